@@ -13,11 +13,13 @@ in ``valence``, that leaves these:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hashpulse.functions.json_values import constant
-from hashpulse.functions.valence import DEGREE_BY_DISTANCE, NEGATION_FACTOR, array_total, contrast_factor
+from hashpulse.functions.valence import DEGREE_BY_DISTANCE, NEGATION_FACTOR, Line, array_total, contrast_factor
 
 # The phrases and constants of the published method.
 IDIOMS = {
@@ -43,31 +45,33 @@ _IDIOM_PLACES = [(0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2)]
 class _Context:
     """The words around one position of a line."""
 
-    def __init__(self, words: Column, entries: Column, position: Column):
-        self.word = {offset: F.get(words, position + offset) for offset in range(-3, 3)}
-        self.entry = {offset: F.get(entries, position + offset) for offset in range(-3, 1)}
+    def __init__(self, line: Line, position: Column):
+        self.word = {offset: F.get(line.words, position + offset) for offset in range(-3, 3)}
+        self.valence = {offset: F.get(line.valences, position + offset) for offset in range(-3, 1)}
+        self.weight = {offset: line.weight_at(position + offset) for offset in range(-3, 1)}
+        self.negates = {offset: line.negates_at(position + offset) for offset in range(-3, 0)}
 
     def phrase(self, first: int, last: int) -> Column:
         words = (self.word[offset] for offset in range(first, last + 1))
         return F.concat_ws(" ", *words)
 
     def can_modify(self, distance: int) -> Column:
-        return self.word[-distance].isNotNull() & self.entry[-distance]["valence"].isNull()
+        return self.word[-distance].isNotNull() & self.valence[-distance].isNull()
 
     def modification(self, distance: int) -> Column:
         """The ``degree`` to add and the ``factor`` to apply for the word at a distance, or null."""
-        factor = F.when(self.entry[-distance]["negates"], NEGATION_FACTOR).otherwise(1.0)
+        factor = F.when(self.negates[-distance], NEGATION_FACTOR).otherwise(1.0)
         if distance > 1:
             never_so = (self.word[-distance] == "never") & self.word[1 - distance].isin(EMPHASIS_WORDS)
             if distance == 2:
                 factor = F.when(never_so, NEAR_EMPHASIS).otherwise(factor)
             else:
                 factor = F.when(never_so | self.word[-1].isin(EMPHASIS_WORDS), FAR_EMPHASIS).otherwise(factor)
-        degree = F.coalesce(self.entry[-distance]["weight"] * DEGREE_BY_DISTANCE[distance], F.lit(0.0))
+        degree = F.coalesce(self.weight[-distance] * DEGREE_BY_DISTANCE[distance], F.lit(0.0))
         return F.when(self.can_modify(distance), F.struct(degree.alias("degree"), factor.alias("factor")))
 
     def value(self) -> Column:
-        """The word's value before contrast, or null if it has none."""
+        """The value of a lexicon word before contrast, or null if it has none."""
 
         def modified(value: Column, step: Column) -> Column:
             away_from_zero = F.when(value < 0, -step["degree"]).otherwise(step["degree"])
@@ -78,42 +82,49 @@ class _Context:
         idiom = F.coalesce(*(idioms[self.phrase(*place)] for place in _IDIOM_PLACES))
         is_hedged = self.phrase(-3, -2).isin(HEDGES) | self.phrase(-2, -1).isin(HEDGES)
         has_phrases = self.can_modify(3)
-        value = F.coalesce(F.when(has_phrases, idiom), F.aggregate(steps, self.entry[0]["valence"], modified))
+        value = F.coalesce(F.when(has_phrases, idiom), F.aggregate(steps, self.valence[0], modified))
         value += F.when(has_phrases & is_hedged, HEDGE_WEIGHT).otherwise(0.0)
         value *= (
             F.when(self.word[-2].isin(NOT_NEGATING_BEFORE_LEAST), 1.0)
             .when((self.word[-1] == "least") & self.can_modify(1), NEGATION_FACTOR)
             .otherwise(1.0)
         )
-        entry = self.entry[0]
-        return F.when(entry["valence"].isNotNull() & entry["weight"].isNull() & (self.phrase(0, 1) != "kind of"), value)
+        return F.when(self.weight[0].isNull() & (self.phrase(0, 1) != "kind of"), value)
 
 
-def values_in_context(words: Column, entries: Column) -> Column:
+def values_in_context(line: Line) -> Column:
     """Each word's value from the words around it, null for a word without one."""
-    return F.transform(entries, lambda _, position: _Context(words, entries, position).value())
+
+    def in_context(valence: Column, position: Column) -> Column:
+        return F.when(valence.isNotNull(), _Context(line, position).value())
+
+    return F.transform(line.valences, in_context)
 
 
-def final_values(words: Column, in_context: Column) -> Column:
+def final_values(line: Line, in_context: Column) -> Column:
     """The values that add up to the line's score: those of first occurrences, weighted by contrast."""
 
-    def final(word: Column, position: Column) -> Column:
-        first = (F.array_position(words, word) - 1).cast("int")
-        return F.get(in_context, first) * contrast_factor(words, position)
+    def final(valence: Column, position: Column) -> Column:
+        first = (F.array_position(line.words, line.words[position]) - 1).cast("int")
+        return F.when(valence.isNotNull(), F.get(in_context, first) * contrast_factor(line.words, position))
 
-    return F.array_compact(F.transform(words, final))
+    return F.array_compact(F.transform(line.valences, final))
 
 
-def proportions(words: Column, values: Column) -> dict[str, Column]:
-    """How much of the line is negative, neutral and positive. A word weighs 1 plus the size of its value."""
+def weights(words: Column, values: Column) -> list[Column]:
+    """The weight of the line's ``neg``, ``neu`` and ``pos`` words. A word weighs 1 plus the size of its value."""
 
-    def weight(is_counted) -> Column:
+    def weight(is_counted: Callable[[Column], Column]) -> Column:
         return array_total(F.transform(F.filter(values, is_counted), lambda value: F.abs(value) + 1))
 
-    weights = {
-        "neg": weight(lambda value: value < 0),
-        "neu": F.size(words) - F.size(F.filter(values, lambda value: value != 0)),
-        "pos": weight(lambda value: value > 0),
-    }
-    whole = F.greatest(weights["pos"] + weights["neg"] + weights["neu"], F.lit(1.0))
-    return {name: F.bround(part / whole, 3) for name, part in weights.items()}
+    return [
+        weight(lambda value: value < 0).alias("neg"),
+        (F.size(words) - F.size(F.filter(values, lambda value: value != 0))).alias("neu"),
+        weight(lambda value: value > 0).alias("pos"),
+    ]
+
+
+def proportions() -> dict[str, Column]:
+    """The columns of ``weights`` as shares of the whole line, with three decimals."""
+    whole = F.greatest(F.col("pos") + F.col("neg") + F.col("neu"), F.lit(1.0))
+    return {name: F.bround(F.col(name) / whole, 3) for name in ("neg", "neu", "pos")}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable
 from itertools import groupby
 
@@ -15,6 +16,9 @@ LINE_END = r"\r\n|\n|\r"
 IN_LINE = " "
 IN_MESSAGE = r" \r\n"
 
+# Java tests a class that lists its characters with one lookup, and ranges one after the other.
+_LETTER_OR_DIGIT = f"[{string.ascii_lowercase}{string.digits}]"
+
 
 def lines_of(text: Column | str) -> Column:
     """The lines of a text. CRLF, LF and CR end a line, and one line end at the very end adds none."""
@@ -52,9 +56,9 @@ def clean_words(text: Column | str, min_length: int = 1) -> Column:
 
     A mention ends at its first underscore, and a link at the next Unicode white space.
     """
-    word = rf"([a-z0-9]{{{min_length},}}+)(?!\w*+://\S)"
-    mention = "@[a-z0-9]+"
-    link = r"[a-z0-9]\w*+://\S+"
+    word = rf"({_LETTER_OR_DIGIT}{{{min_length},}})(?!{_LETTER_OR_DIGIT}|\w*+://\S)"
+    mention = f"@{_LETTER_OR_DIGIT}+"
+    link = rf"{_LETTER_OR_DIGIT}\w*+://\S+"
     # Mentions and links are matched only to be stepped over; they leave the word group empty.
     found = F.regexp_extract_all(F.lower(text), F.lit(f"(?U){word}|{mention}|{link}"), 1)
     return F.array_remove(found, "")

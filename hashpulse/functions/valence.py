@@ -1,12 +1,11 @@
-"""Sentiment rules over the words of a line (after Hutto and Gilbert, ICWSM 2014).
-
-The rules take two arrays of the same length: ``words``, and ``entries`` with what the word lists
-say about each word (``valence``, ``weight`` and ``negates``), null for a word in none of them.
-"""
+"""Sentiment rules over the words of a line (after Hutto and Gilbert, ICWSM 2014)."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
+from operator import add, mul
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +18,28 @@ BEFORE_CONTRAST = 0.5
 AFTER_CONTRAST = 1.5
 NORMALISATION = 15
 
+# A compound score is a whole number of this many steps from 0 to 1: it has four decimals.
+SCORE_STEPS = 10_000
+
 # A line is neutral if its compound score is no further from zero than this.
 NEUTRAL_BAND = 0.2
 POLARITIES = ("positive", "neutral", "negative")
 
 
+class Line(NamedTuple):
+    """The clean ``words`` of a line, and what the word lists say about them.
+
+    ``valences`` has an element for each word, null for one that the lexicon lacks. The two functions take
+    a position from 0 and give null where there is no such word. Most words stand before no lexicon word,
+    and so are never looked up in these lists.
+    """
+
+    words: Column
+    valences: Column
+    weight_at: Callable[[Column], Column]
+    negates_at: Callable[[Column], Column]
+
+
 def contrast_factor(words: Column, position: Column) -> Column:
     """How much the word at ``position`` (from 0) counts, given the line's first contrast word."""
     contrast = F.array_position(words, CONTRAST_WORD) - 1
@@ -35,26 +51,45 @@ def contrast_factor(words: Column, position: Column) -> Column:
     )
 
 
-def scored_words(words: Column, entries: Column) -> Column:
-    """One struct per lexicon word of the line: the ``word``, its ``value`` and if it is ``negated``.
+def _negation_factor(line: Line, position: Column) -> Column:
+    factors = (F.when(line.negates_at(position - d), NEGATION_FACTOR).otherwise(1.0) for d in DEGREE_BY_DISTANCE)
+    return reduce(mul, factors)
+
+
+def _value(line: Line, valence: Column, position: Column) -> Column:
+    degrees = (F.coalesce(line.weight_at(position - d) * share, F.lit(0.0)) for d, share in DEGREE_BY_DISTANCE.items())
+    strengthened = valence + F.signum(valence) * reduce(add, degrees)
+    return strengthened * _negation_factor(line, position) * contrast_factor(line.words, position)
+
+
+def _per_lexicon_word(line: Line, compute: Callable[[Column, Column], Column]) -> Column:
+    def if_listed(valence: Column, position: Column) -> Column:
+        return F.when(valence.isNotNull(), compute(valence, position))
+
+    return F.array_compact(F.transform(line.valences, if_listed))
+
+
+def word_values(line: Line) -> Column:
+    """What each lexicon word of the line adds to its score.
 
     Degree words up to three places before it move its valence away from zero or towards it, each
     negation in those places turns it over and weakens it, and a contrast shifts the weight to the
     end of the line.
     """
+    return _per_lexicon_word(line, partial(_value, line))
+
 
-    def scored(entry: Column, position: Column) -> Column:
-        degree, factor = F.lit(0.0), F.lit(1.0)
-        for distance, strength in DEGREE_BY_DISTANCE.items():
-            earlier = F.get(entries, position - distance)
-            degree += F.coalesce(earlier["weight"] * strength, F.lit(0.0))
-            factor *= F.when(earlier["negates"], NEGATION_FACTOR).otherwise(1.0)
-        valence = entry["valence"]
-        value = (valence + F.signum(valence) * degree) * factor * contrast_factor(words, position)
-        found = F.struct(words[position].alias("word"), value.alias("value"), (factor != 1).alias("negated"))
-        return F.when(valence.isNotNull(), found)
+def scored_words(line: Line) -> Column:
+    """One struct per lexicon word of the line: the ``word``, its ``value`` and if it is ``negated``."""
 
-    return F.array_compact(F.transform(entries, scored))
+    def scored(valence: Column, position: Column) -> Column:
+        return F.struct(
+            line.words[position].alias("word"),
+            _value(line, valence, position).alias("value"),
+            (_negation_factor(line, position) != 1).alias("negated"),
+        )
+
+    return _per_lexicon_word(line, scored)
 
 
 def array_total(values: Column, finish: Callable[[Column], Column] | None = None) -> Column:
@@ -64,7 +99,17 @@ def array_total(values: Column, finish: Callable[[Column], Column] | None = None
 
 def compound(values: Column) -> Column:
     """The sum of a line's word values, squeezed to between -1 and 1, with four decimals."""
-    return array_total(values, lambda total: F.round(total / F.sqrt(total * total + NORMALISATION), 4))
+
+    def squeezed(total: Column) -> Column:
+        # Much cheaper than ``round``, which goes through a decimal. Adding zero turns -0.0 into 0.0.
+        return F.rint(total / F.sqrt(total * total + NORMALISATION) * SCORE_STEPS) / SCORE_STEPS + 0.0
+
+    return array_total(values, squeezed)
+
+
+def in_steps(score: Column) -> Column:
+    """A compound score as a whole number, in which form it compares and adds up exactly."""
+    return F.rint(score * SCORE_STEPS).cast("bigint")
 
 
 def polarity(score: Column, band: Column | float = NEUTRAL_BAND) -> Column:

@@ -7,8 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-# The most rows of a few short columns that are sent to every executor.
-BROADCAST_ROWS = 1_000_000
+# The most that is ever sent to every executor.
+BROADCAST_BYTES = 64 << 20
+
+# What a row is taken to need for each of its columns, besides the bytes of a text.
+_BYTES_PER_VALUE = 32
 
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
@@ -32,9 +35,20 @@ def rows_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     return fetched if len(fetched) <= limit else None
 
 
-def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark the side of a join for broadcast if a count shows it to be small, else let it shuffle."""
-    return F.broadcast(rows) if rows.count() <= limit else rows
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate that measures rows of plain columns, texts at their full length."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return F.zeroifnull(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))))
+
+
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether rows of plain columns, measured now, are few enough to send to every executor."""
+    return rows.agg(total_bytes(rows)).first()[0] <= limit
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join for broadcast if it is measured to be small, else let it shuffle."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -8,29 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import line_tags, lines_of, mentions
 from hashpulse.functions.times import DAY, HOUR, day_of, period_of, period_start
-from hashpulse.functions.valence import POLARITIES, polarity_counts
+from hashpulse.functions.valence import POLARITIES, SCORE_STEPS, in_steps, polarity_counts
 from hashpulse.operators.frames import count_per_key, sum_per_key, top_per_group
 from hashpulse.operators.messages import ENGLISH, first_deliveries, in_languages
 from hashpulse.operators.running import running_totals, so_far
 from hashpulse.operators.sampling import sample_per_group
-from hashpulse.operators.sentiment import Vocabulary, classify, score, word_values
+from hashpulse.operators.sentiment import Vocabulary, classify, score, scored_words
 from hashpulse.operators.topics import TopicRules
 
 # A line that starts like this repeats someone else's words.
 REPOST_PREFIX = "RT @"
 
 
-def _score_sum():
-    """The sum of the compound scores in units of their last decimal, which is exact in any order."""
-    return F.sum(F.rint(F.col("compound") * 10_000).cast("bigint"))
+def _score_sum() -> Column:
+    return F.sum(in_steps(F.col("compound")))
 
 
-def _net():
+def _net() -> Column:
     return (F.col("positive") - F.col("negative")).alias("net")
 
 
@@ -47,7 +46,7 @@ def archive_counts(
     wanted = rules.assign(messages.withColumn("text", F.when(in_languages(languages), F.col("text"))), "text")
     texts = first_deliveries(wanted, F.when(F.col("topic").isNotNull(), F.col("text")).alias("text"))
 
-    def record(line, n_lines: int, n_messages: int):
+    def record(line: Column, n_lines: int, n_messages: int) -> Column:
         return F.struct(line.alias("line"), F.lit(n_lines).alias("n_lines"), F.lit(n_messages).alias("n_messages"))
 
     text = F.col("text")
@@ -77,7 +76,7 @@ def net_sentiment(classified: DataFrame) -> DataFrame:
     daily = classified.groupBy("topic", day_of("received_at").alias("day")).agg(
         *polarity_counts(), _score_sum().alias("score_sum"), F.count("*").alias("n_lines")
     )
-    mean = (F.sum("score_sum") / F.sum("n_lines") / 10_000).alias("mean_compound")
+    mean = (F.sum("score_sum") / F.sum("n_lines") / SCORE_STEPS).alias("mean_compound")
     levels = daily.cube("topic", "day").agg(*(F.sum(name).alias(name) for name in POLARITIES), mean)
     return levels.select("topic", "day", *POLARITIES, _net(), "mean_compound")
 
@@ -91,7 +90,7 @@ def by_tag(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .agg(
             F.count("*").alias("n_lines"),
             *polarity_counts(),
-            (_score_sum() / F.count("*") / 10_000).alias("mean_compound"),
+            (_score_sum() / F.count("*") / SCORE_STEPS).alias("mean_compound"),
         )
     )
 
@@ -112,7 +111,7 @@ def word_contributions(lines: DataFrame, rules: TopicRules, vocabulary: Vocabula
     """How much each lexicon word raises and lowers the scores of each topic's lines."""
     # Word values have at most twelve decimals; as such they add up the same in any order.
     value = F.col("value").cast("decimal(24,12)") * F.col("uses").cast("decimal(13,0)")
-    hits = word_values(rules.matched(lines).select("topic", "line"), vocabulary)
+    hits = scored_words(rules.matched(lines).select("topic", "line"), vocabulary)
     return (
         count_per_key(hits, ["topic", "word", "negated", "value"], "uses")
         .groupBy("topic", "word")

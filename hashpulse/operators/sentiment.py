@@ -2,28 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hashpulse.functions import full_rules, valence
 from hashpulse.functions.json_values import constant
 from hashpulse.functions.text import clean_words
+from hashpulse.functions.valence import Line
 from hashpulse.operators.frames import evaluate_once, join_aggregate, rows_if_few
 from hashpulse.operators.terms import text_digest
 from hashpulse.operators.topics import TopicRules
 
-# Word lists of up to this many words in all become part of the plan; longer ones are joined.
+# Word lists of up to this many rows in all become part of the plan; longer ones are joined.
 INLINE_WORDS = 20_000
 
 # Shorter words are neither scored nor counted in the distance between two words.
 MIN_WORD_LENGTH = 2
 
-_ENTRY_TYPE = "struct<valence double, weight double, negates boolean>"
-_WORDS_PER_BUCKET = 2
+_ROLES = ("valence", "weight", "negates")
+_WORDS_IN_ONE_MAP = 32
 
 
 class Vocabulary:
-    """The three word lists that steer scoring, as one table of ``term`` and ``entry``.
+    """The three word lists that steer scoring.
 
     ``lexicon`` has ``term`` and ``valence``, ``modifiers`` has ``term`` and ``weight``, and
     ``negations`` has ``term``. Terms match cleaned words exactly as they are stored; a term listed
@@ -36,44 +39,67 @@ class Vocabulary:
     def __init__(
         self, lexicon: DataFrame, modifiers: DataFrame, negations: DataFrame, inline_limit: int = INLINE_WORDS
     ):
-        entry = F.struct(
-            F.max("valence").cast("double").alias("valence"),
-            F.max("weight").cast("double").alias("weight"),
-            F.max("negates").alias("negates"),
-        )
-        self.table = (
-            lexicon.select("term", "valence")
-            .unionByName(modifiers.select("term", "weight"), allowMissingColumns=True)
-            .unionByName(negations.select("term", F.lit(True).alias("negates")), allowMissingColumns=True)
-            .groupBy("term")
-            .agg(entry.alias("entry"))
+        def listed(words: DataFrame, role: str, number: Column) -> DataFrame:
+            return words.select("term", F.lit(role).alias("role"), number.cast("double").alias("number"))
+
+        self._rows = (
+            listed(lexicon, "valence", F.col("valence"))
+            .union(listed(modifiers, "weight", F.col("weight")))
+            .union(listed(negations, "negates", F.lit(1)))
+            .dropna()
         )
-        few = rows_if_few(self.table.withColumn("hash", F.hash("term")), inline_limit)
-        self._buckets = None if few is None else _hash_buckets(few)
+        few = rows_if_few(self._rows.withColumn("hash", F.hash("term")), inline_limit)
+        self._inline = None if few is None else {role: _InlineList(few, role) for role in _ROLES}
 
-    def annotate(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``words``, the clean words of ``text``, and ``entries``, what the lists say of each."""
+    def terms(self) -> DataFrame:
+        """Every ``term`` of the three lists, some more than once."""
+        return self._rows.select("term")
+
+    def annotate(self, rows: DataFrame, text: str) -> tuple[DataFrame, Line]:
+        """The rows with the clean ``words`` of ``text``, and expressions for what the lists say of them."""
         rows = evaluate_once(rows, words=F.coalesce(clean_words(text, MIN_WORD_LENGTH), F.array()))
-        if self._buckets is not None:
-            return evaluate_once(rows, entries=F.transform("words", lambda word: self._entry_of(word)))
+        words = F.col("words")
+        if self._inline is None:
+            return self._joined(rows), Line(
+                words,
+                valences=F.col("_entries.valence"),
+                weight_at=lambda position: F.get("_entries", position)["weight"],
+                negates_at=lambda position: F.get("_entries", position)["negates"] > 0,
+            )
+        lexicon, modifiers, negations = (self._inline[role] for role in _ROLES)
+        return rows, Line(
+            words,
+            valences=F.transform(words, lambda word: lexicon.number_of(word)),
+            weight_at=lambda position: modifiers.number_of(F.get(words, position)),
+            negates_at=lambda position: negations.number_of(F.get(words, position)) > 0,
+        )
+
+    def _joined(self, rows: DataFrame) -> DataFrame:
+        """Add ``_entries``, each word's numbers. Copies of a text are looked up once."""
+        numbers = (F.max(F.when(F.col("role") == role, F.col("number"))).alias(role) for role in _ROLES)
+        entries = self._rows.groupBy("term").agg(F.struct(*numbers).alias("entry"))
         rows = rows.withColumn("_digest", text_digest(F.array_join("words", " ")))
         texts = rows.select("_digest", "words").distinct()
         words = texts.select("_digest", F.posexplode("words").alias("position", "term"))
-        in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("entries")
-        per_text = join_aggregate(words, self.table, "term", "left").groupBy("_digest").agg(in_order)
+        in_order = F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_entries")
+        per_text = join_aggregate(words, entries, "term", "left").groupBy("_digest").agg(in_order)
         annotated = join_aggregate(rows, per_text, "_digest", "left").drop("_digest")
-        return annotated.withColumn("entries", F.coalesce("entries", F.array()))
+        return annotated.withColumn("_entries", F.coalesce("_entries", F.array()))
+
 
-    def _entry_of(self, word: Column) -> Column:
-        return self._buckets[F.pmod(F.hash(word), F.size(self._buckets))][word]
+class _InlineList:
+    """One word list as a constant. Spark searches a map key by key, so a long list is hashed into many maps."""
 
+    def __init__(self, listed: Sequence[Row], role: str):
+        entries = sorted((row.number, row.term, row.hash) for row in listed if row.role == role)
+        buckets = [{} for _ in range(len(entries) if len(entries) > _WORDS_IN_ONE_MAP else 1)]
+        for number, term, term_hash in entries:
+            buckets[term_hash % len(buckets)][term] = number
+        self._size = len(buckets)
+        self._buckets = constant([bucket or None for bucket in buckets], "array<map<string, double>>")
 
-def _hash_buckets(entries: list[Row]) -> Column:
-    """The entries as an array of small maps. Spark would search one large map key by key."""
-    buckets = [{} for _ in range(len(entries) // _WORDS_PER_BUCKET + 1)]
-    for term, entry, term_hash in entries:
-        buckets[term_hash % len(buckets)][term] = entry.asDict()
-    return constant(buckets, f"array<map<string, {_ENTRY_TYPE}>>")
+    def number_of(self, word: Column) -> Column:
+        return self._buckets[F.pmod(F.hash(word), self._size) if self._size > 1 else 0][word]
 
 
 def score(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
@@ -81,29 +107,34 @@ def score(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFr
 
     A text without hits, a null one included, has a compound score of 0 and is neutral.
     """
-    values = valence.scored_words(F.col("words"), F.col("entries"))["value"]
-    return _summed(vocabulary.annotate(rows, text), values).drop("entries", "_values")
+    rows, line = vocabulary.annotate(rows, text)
+    return _summed(rows, valence.word_values(line)).drop("_entries")
 
 
 def score_with_full_rules(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
     """Like ``score``, but by ``full_rules``, and with the line's ``neg``, ``neu`` and ``pos`` proportions."""
-    words = F.col("words")
-    in_context = full_rules.values_in_context(words, F.col("entries"))
-    annotated = evaluate_once(vocabulary.annotate(rows, text), _in_context=in_context)
-    summed = _summed(annotated, full_rules.final_values(words, F.col("_in_context")))
-    return summed.withColumns(full_rules.proportions(words, F.col("_values"))).drop("entries", "_in_context", "_values")
+    rows, line = vocabulary.annotate(rows, text)
+    rows, line = evaluate_once(rows, _valences=line.valences), line._replace(valences=F.col("_valences"))
+    rows = evaluate_once(rows, _in_context=full_rules.values_in_context(line))
+    values = full_rules.final_values(line, F.col("_in_context"))
+    summed = _summed(rows, values, lambda found: full_rules.weights(line.words, found))
+    return summed.withColumns(full_rules.proportions()).drop("_entries", "_valences", "_in_context")
+
+
+def _summed(rows: DataFrame, values: Column, more: Callable[[Column], list[Column]] = lambda found: []) -> DataFrame:
+    """Add the score of the word ``values`` and ``more`` measures of them, working the values out once."""
 
+    def measures(found: Column) -> Column:
+        return F.struct(F.size(found).alias("hits"), valence.compound(found).alias("compound"), *more(found))
 
-def _summed(rows: DataFrame, values: Column) -> DataFrame:
-    rows = evaluate_once(rows, _values=values)
-    rows = evaluate_once(rows, hits=F.size("_values"), compound=valence.compound(F.col("_values")))
-    return rows.withColumn("polarity", valence.polarity(F.col("compound")))
+    measured = rows.select("*", F.inline(F.transform(F.array(values), measures)))
+    return measured.withColumn("polarity", valence.polarity(F.col("compound")))
 
 
-def word_values(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
+def scored_words(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
     """One row per lexicon hit: the ``word``, the ``value`` it adds to its line, and if it is ``negated``."""
-    hits = F.inline(valence.scored_words(F.col("words"), F.col("entries")))
-    return vocabulary.annotate(rows, text).select(*rows.columns, hits)
+    annotated, line = vocabulary.annotate(rows, text)
+    return annotated.select(*rows.columns, F.inline(valence.scored_words(line)))
 
 
 def classify(rows: DataFrame, rules: TopicRules, vocabulary: Vocabulary, text: str = "line") -> DataFrame:

@@ -2,32 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import cached_property
+
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.functions.json_values import constant
 from hashpulse.functions.text import contains_any
-from hashpulse.operators.frames import broadcast_if_small, evaluate_once, join_aggregate, rows_if_few
+from hashpulse.operators.frames import broadcast_if_small, evaluate_once, is_small, join_aggregate, rows_if_few
 
-# Lists of up to this many rows become part of the plan; longer ones are joined.
+# Lists of up to this many rows become part of the plan.
 INLINE_TERMS = 500
 
+# Longer lists up to this size are searched for with an automaton, which takes some 20 times as much memory
+# in each Python worker. Still longer ones are joined.
+AUTOMATON_BYTES = 16 << 20
+
 # How many leading bytes of a term are looked for at every position of a text.
 _ANCHOR_BYTES = 4
 
+_TERMS_TYPE = pa.list_(pa.string())
+
 
 class TermList:
     """The distinct lower-cased values of a table's ``term`` column.
 
-    Terms are literal and are not trimmed. A short list is turned into expressions, so that matching
-    needs no shuffle. A list of any greater length gives the same results through joins.
+    Terms are literal and are not trimmed. A short list is turned into expressions, and a longer one into an
+    automaton, so that finding terms in texts needs no shuffle. A list of any greater length gives the same
+    results through joins.
     """
 
-    def __init__(self, terms: DataFrame, inline_limit: int = INLINE_TERMS):
+    def __init__(self, terms: DataFrame, inline_limit: int = INLINE_TERMS, automaton_limit: int = AUTOMATON_BYTES):
         lowered = terms.select(F.lower("term").alias("term")).dropna()
         few = rows_if_few(lowered, inline_limit)
         self.table = lowered.distinct()
         self._inline = None if few is None else sorted({row.term for row in few})
+        self._automaton_limit = automaton_limit
 
     def hashtags(self) -> DataFrame:
         """The terms that a tag can equal: those with a '#'."""
@@ -52,6 +65,8 @@ class TermList:
         if self._inline is not None:
             found = F.filter(constant(self._inline, "array<string>"), lambda term: lowered.contains(term))
             rows = rows.withColumn(name, F.when(contains_any(lowered, self._inline), found))
+        elif self._search is not None:
+            rows = evaluate_once(rows, **{name: self._search(lowered)})
         else:
             rows = rows.withColumn("_digest", text_digest(lowered))
             matches = term_occurrences(rows.select("_digest", "_lowered"), "_lowered", self.table)
@@ -59,6 +74,39 @@ class TermList:
             rows = join_aggregate(rows, per_text, "_digest", "left").drop("_digest")
         return rows.withColumn(name, F.coalesce(name, F.array())).drop("_lowered")
 
+    def occurrences(self, rows: DataFrame, text: str) -> DataFrame:
+        """One row for each ``term`` that a row's ``text`` contains, with the row's other columns."""
+        if self._inline is None and self._search is None:
+            return term_occurrences(rows.withColumn(text, F.lower(text)), text, self.table)
+        return self.with_contained(rows, text, "term").withColumn("term", F.explode("term")).drop(text)
+
+    @cached_property
+    def _search(self) -> Callable[[Column], Column] | None:
+        """A function that finds the terms in a lower-cased text, if the list is small enough to send around."""
+        return _automaton_search(self.table) if is_small(self.table, self._automaton_limit) else None
+
+
+def _automaton_search(terms: DataFrame) -> Callable[[Column], Column]:
+    """Finds all the terms in one pass over a text (Aho and Corasick, 1975). Spark has no such function."""
+    shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].to_pylist())
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for term in shared.value:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        # The automaton leaves out the empty term, which every text contains.
+        everywhere = {term for term in shared.value if not term}
+
+        def terms_in(text: str) -> list[str]:
+            found = (term for _, term in automaton.iter(text)) if len(automaton) else ()
+            return sorted(everywhere.union(found))
+
+        for texts in batches:
+            yield pa.array([None if text is None else terms_in(text) for text in texts.to_pylist()], _TERMS_TYPE)
+
+    return F.arrow_udf(search, "array<string>")
+
 
 def text_digest(text: Column) -> Column:
     """A short key that stands for a text, so that its pieces need not carry the text itself."""

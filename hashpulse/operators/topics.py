@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.text import contains_any
 from hashpulse.operators.frames import evaluate_once, join_aggregate, rows_if_few
-from hashpulse.operators.terms import INLINE_TERMS, term_occurrences, text_digest
+from hashpulse.operators.terms import INLINE_TERMS, TermList, text_digest
 
 
 class TopicRules:
@@ -34,7 +34,7 @@ class TopicRules:
         """Add ``topic``, which is null where no term matches."""
         if self._inline is None:
             return self.with_all(rows, text).withColumn("topic", F.get("topics", 0)).drop("topics")
-        topic = F.when(self._matches_any(), self._first_match())
+        topic = F.when(self._matches_any(), F.coalesce(*self._candidates()))
         return evaluate_once(evaluate_once(rows, _lowered=F.lower(text)), topic=topic).drop("_lowered")
 
     def matched(self, rows: DataFrame, text: str = "line") -> DataFrame:
@@ -43,14 +43,14 @@ class TopicRules:
 
     def with_all(self, rows: DataFrame, text: str = "line") -> DataFrame:
         """Add ``topics``: every topic that matches, once, with the winner first."""
-        rows = evaluate_once(rows, _lowered=F.lower(text))
         if self._inline is not None:
+            rows = evaluate_once(rows, _lowered=F.lower(text))
             topics = F.when(self._matches_any(), F.array_compact(F.array(*self._candidates())))
         else:
-            rows = rows.withColumn("_digest", text_digest(F.col("_lowered")))
-            texts, terms = rows.select("_digest", "_lowered"), self.table.select("term").distinct()
+            rows = rows.withColumn("_digest", text_digest(F.col(text)))
             per_text = (
-                term_occurrences(texts, "_lowered", terms)
+                TermList(self.table)
+                .occurrences(rows.select("_digest", text), text)
                 .join(self.table, "term")
                 .groupBy("_digest")
                 .agg(F.sort_array(F.collect_set(F.struct("priority", "topic"))).alias("_ranked"))
@@ -67,9 +67,6 @@ class TopicRules:
         names = [F.when(contains_any(F.col("_lowered"), terms), topic) for topic, terms in self._inline]
         return names or [F.lit(None).cast("string")]
 
-    def _first_match(self) -> Column:
-        return F.coalesce(*self._candidates())
-
 
 def split_glued_terms(topics: DataFrame) -> DataFrame:
     """Repair terms that lost the comma between them: '#a#b' becomes a row for '#a' and one for '#b'."""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.text import line_tags, message_tags, tokens
+from hashpulse.functions.text import message_tags, tokens
 from hashpulse.functions.times import HOUR, INTERVAL, day_of, period_of, period_start
 from hashpulse.operators import charts
 from hashpulse.operators.charts import TOP
@@ -47,7 +47,8 @@ def token_counts(lines: DataFrame) -> DataFrame:
 
 def tags_of(lines: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per occurrence of a ``tag`` in a line, with the given columns. Works on streams."""
-    return lines.where(F.col("line").contains("#")).select(*columns, F.explode(line_tags("line")).alias("tag"))
+    pieces = lines.where(F.col("line").contains("#")).select(*columns, F.explode(tokens("line")).alias("tag"))
+    return pieces.where(F.col("tag").contains("#")).withColumn("tag", F.lower("tag"))
 
 
 def tracked_totals(lines: DataFrame, terms: TermList) -> DataFrame:

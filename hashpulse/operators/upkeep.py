@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import line_tags
-from hashpulse.functions.valence import POLARITIES, polarity, polarity_counts
+from hashpulse.functions.valence import POLARITIES, SCORE_STEPS, in_steps, polarity, polarity_counts
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.frames import count_per_key, top_per_group
 from hashpulse.operators.sentiment import Vocabulary, score
@@ -109,7 +109,7 @@ def threshold_sweep(classified: DataFrame, percents: Sequence[int] = range(0, 55
     return (
         count_per_key(classified, ["topic", "compound"], "n")
         .withColumn("threshold_pct", F.explode(F.lit(list(percents))))
-        .withColumn("polarity", polarity(F.rint(F.col("compound") * 10_000), F.col("threshold_pct") * 100))
+        .withColumn("polarity", polarity(in_steps(F.col("compound")), F.col("threshold_pct") * (SCORE_STEPS // 100)))
         .groupBy("topic", "threshold_pct")
         .agg(*(F.sum(F.when(F.col("polarity") == p, F.col("n")).otherwise(0)).alias(p) for p in POLARITIES))
     )
@@ -127,7 +127,7 @@ def lexicon_gaps(lines: DataFrame, vocabulary: Vocabulary, min_lines: int = 5) -
             *polarity_counts("positive", "negative"),
         )
         .where(F.when(F.col("n_lines") >= min_lines, F.col("word").rlike("[a-z]")))
-        .join(vocabulary.table.select(F.col("term").alias("word")), "word", "left_anti")
+        .join(vocabulary.terms().toDF("word"), "word", "left_anti")
         .withColumn("lean", (F.col("positive") - F.col("negative")) / F.col("n_lines"))
     )
 

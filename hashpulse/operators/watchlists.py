@@ -9,7 +9,7 @@ from hashpulse.functions.times import DAY, MINUTE, period_of
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.frames import broadcast_if_small, count_per_key, sum_per_key, top_per_group
 from hashpulse.operators.running import running_sum
-from hashpulse.operators.terms import term_occurrences
+from hashpulse.operators.terms import TermList
 from hashpulse.operators.trends import tags_of
 from hashpulse.session import materialize
 
@@ -70,7 +70,8 @@ def term_hits(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
     listed = watchlists.select(F.lower("term").alias("term"), "board_id").where(F.col("term") != "")
     terms = materialize(count_per_key(listed.distinct(), ["term"], "boards"))
     hits = (
-        term_occurrences(lines.select("received_at", F.lower("line").alias("line")), "line", terms)
+        TermList(terms)
+        .occurrences(lines.select("received_at", "line"), "line")
         .groupBy("term")
         .agg(F.count("*").alias("n_lines"), F.max("received_at").alias("last_hit"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from hashpulse.operators.frames import BROADCAST_ROWS, empty, last_per_key
+from hashpulse.operators.frames import BROADCAST_BYTES, empty, last_per_key, total_bytes
 from hashpulse.sinks.folders import Folder
 
 # Every 16th upsert takes in the 15 before it, every 256th the 255 before it, and so on. A table
@@ -159,10 +159,10 @@ class KeyedTable(Table):
         if not commits:
             return rows.drop("_commit")
         is_id = isinstance(wanted.schema[0].dataType, LongType)
-        size, *id_range = wanted.agg(F.count("*"), *([F.min(on[0]), F.max(on[0])] if is_id else [])).first()
+        size, *id_range = wanted.agg(total_bytes(wanted), *([F.min(on[0]), F.max(on[0])] if is_id else [])).first()
         if id_range:
             rows = rows.where(F.col(on[0]).between(*id_range))
-        found = rows.join(F.broadcast(wanted) if size <= BROADCAST_ROWS else wanted, on, "left_semi")
+        found = rows.join(F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted, on, "left_semi")
         return self._combine(found) if len(commits) > 1 else found.select(*self._struct.names)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
