@@ -40,6 +40,11 @@ def topic_label(topic: Column | str = "topic", polarity: Column | str = "polarit
     return F.concat_ws("-", topic, polarity)
 
 
+def poll_reply(labels: str = "labels", counts: str = "counts") -> Column:
+    """A chart as the JSON object that a dashboard page polls for."""
+    return F.to_json(F.struct(F.col(labels).alias("sLabel"), F.col(counts).alias("sData")))
+
+
 def report_lines(time: Column, labels: Column | str = "labels", counts: Column | str = "counts") -> Column:
     """The lines of one interval's report: a separator with the time, then each label and count."""
 

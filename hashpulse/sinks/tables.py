@@ -53,6 +53,10 @@ class Table:
         self._written: set[_Commit] = set()
         self._expiring: dict[int, list[_Commit]] = {}
 
+    def exists(self) -> bool:
+        """Whether the table has been written, with or without rows."""
+        return bool(self._commits())
+
     def next_batch(self) -> int:
         """The smallest batch number that the table would still accept."""
         return _next_batch(self._commits())
