@@ -17,7 +17,12 @@ IN_LINE = " "
 IN_MESSAGE = r" \r\n"
 
 # Java tests a class that lists its characters with one lookup, and ranges one after the other.
-_LETTER_OR_DIGIT = f"[{string.ascii_lowercase}{string.digits}]"
+_PLAIN = string.ascii_lowercase + string.digits
+_IN_WORD = r"\p{L}\p{N}_"
+
+# A link is a word of any script, "://" and the rest up to white space. The word needs a plain character
+# that is not part of a mention. Each word is tried once, from its start, so long ones cost no extra time.
+_LINK = rf"(?U)(?<![{_IN_WORD}])(?:(?<=@)[{_PLAIN}]+)?+[{_IN_WORD}&&[^{_PLAIN}]]*+[{_IN_WORD}]++://\S+"
 
 
 def lines_of(text: Column | str) -> Column:
@@ -56,12 +61,9 @@ def clean_words(text: Column | str, min_length: int = 1) -> Column:
 
     A mention ends at its first underscore, and a link at the next Unicode white space.
     """
-    word = rf"({_LETTER_OR_DIGIT}{{{min_length},}})(?!{_LETTER_OR_DIGIT}|\w*+://\S)"
-    mention = f"@{_LETTER_OR_DIGIT}+"
-    link = rf"{_LETTER_OR_DIGIT}\w*+://\S+"
-    # Mentions and links are matched only to be stepped over; they leave the word group empty.
-    found = F.regexp_extract_all(F.lower(text), F.lit(f"(?U){word}|{mention}|{link}"), 1)
-    return F.array_remove(found, "")
+    lowered = F.lower(text)
+    unlinked = F.when(F.contains(text, F.lit("://")), F.regexp_replace(lowered, _LINK, " ")).otherwise(lowered)
+    return F.regexp_extract_all(unlinked, F.lit(f"(?<![@{_PLAIN}])[{_PLAIN}]{{{min_length},}}"), 0)
 
 
 def clean_text(text: Column | str) -> Column:

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,22 +16,27 @@ from hashpulse.functions.times import day_of
 from hashpulse.functions.valence import POLARITIES
 from hashpulse.operators.frames import evaluate_once
 from hashpulse.operators.topics import TopicRules
-from hashpulse.session import materialize
+from hashpulse.session import cached, materialize
 
-# Evidence is hashed to this many features, so a model's size does not depend on the feed's.
+# A model has at most this many features, so its size does not depend on the feed's.
 FEATURES = 1 << 16
 
+# Evidence that is in fewer ratings than this says more about those lines than about sentiment.
+MIN_RATINGS = 5
+
 logger = logging.getLogger(__name__)
 
 
-def train(examples: DataFrame, classes: list[str], learner: Estimator, model_path: str) -> None:
+def train(
+    examples: DataFrame, classes: list[str], encoder: CountVectorizer | HashingTF, learner: Estimator, model_path: str
+) -> None:
     """Fit ``learner`` to ``evidence`` (an array of texts) and ``truth``, and save it in a new folder."""
-    indexed = StringIndexerModel.from_labels(classes, "truth", "_class").transform(examples)
     stages = [
-        HashingTF(inputCol="evidence", outputCol="features", numFeatures=FEATURES, binary=True),
+        encoder.setParams(inputCol="evidence", outputCol="features", binary=True),
         learner.setLabelCol("_class"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
     ]
+    indexed = StringIndexerModel.from_labels(classes, "truth", "_class").transform(examples)
     Pipeline(stages=stages).fit(indexed).save(model_path)
 
 
@@ -57,11 +62,14 @@ def _constant_prediction(rows: DataFrame, predicted: str | None, confidence: flo
 
 
 def with_polarity_evidence(lines: DataFrame) -> DataFrame:
-    """Add the line's words and its pairs of neighbouring words, from which negation can be learned."""
+    """Add the line's words and its pairs of neighbouring words, from which negation can be learned.
+
+    Every line also has the empty word, so that there is something to learn from even if no word is frequent.
+    """
     words = F.col("_words")
     pairs = F.transform(words, lambda word, position: F.concat_ws(" ", F.get(words, position - 1), word))
     worded = evaluate_once(lines, _words=F.coalesce(clean_words("line"), F.array()))
-    return worded.withColumn("evidence", F.concat(words, pairs)).drop("_words")
+    return worded.withColumn("evidence", F.concat(words, pairs, F.array(F.lit("")))).drop("_words")
 
 
 def predict_held_out_polarity(rated_lines: DataFrame, model_path: str) -> DataFrame:
@@ -79,8 +87,11 @@ def predict_held_out_polarity(rated_lines: DataFrame, model_path: str) -> DataFr
         predicted = _constant_prediction(held_out, next(iter(sizes), "neutral"), float(len(sizes)))
     else:
         # Few words carry sentiment. The lasso penalty finds them, and may ease as ratings pile up.
-        learner = LogisticRegression(regParam=0.7 / sum(sizes.values()) ** 0.5, elasticNetParam=1.0, maxIter=15)
-        train(rated.where(is_example), list(sizes), learner, model_path)
+        size = sum(sizes.values())
+        learner = LogisticRegression(regParam=0.7 / size**0.5, elasticNetParam=1.0, maxIter=15)
+        encoder = CountVectorizer(vocabSize=FEATURES, minDF=min(MIN_RATINGS, size))
+        with cached(rated.where(is_example).select("truth", "evidence")) as examples:
+            train(examples, list(sizes), encoder, learner, model_path)
         predicted = predict(held_out, model_path)
     result = materialize(predicted.select("rating_id", "label", "predicted", "confidence"))
     logger.info("polarity accuracy on the held-out ratings: %s", accuracy(result, valid_label))
@@ -112,7 +123,7 @@ def predict_topics(lines: DataFrame, rules: TopicRules, model_path: str) -> Data
     if len(sizes) < 2:
         predicted = _constant_prediction(others, next(iter(sizes), None), 1.0 if sizes else None)
     else:
-        train(examples, list(sizes), NaiveBayes(smoothing=0.2), model_path)
+        train(examples, list(sizes), HashingTF(numFeatures=FEATURES), NaiveBayes(smoothing=0.2), model_path)
         predicted = predict(others, model_path)
     result = materialize(predicted.select("line_id", "rule_topic", "predicted", "confidence"))
     logger.info("topic accuracy on the last day: %s", accuracy(result, F.col("rule_topic")))

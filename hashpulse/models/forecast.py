@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.times import DAY, HOUR, period_of, period_start
@@ -13,32 +13,52 @@ from hashpulse.session import materialize
 _HOURS = DAY // HOUR
 
 
-def forecast_last_day(lines: DataFrame, rules: TopicRules, pooling: float = 0.3) -> DataFrame:
+def forecast_last_day(lines: DataFrame, rules: TopicRules, max_pooling: float = 0.3) -> DataFrame:
     """The ``actual`` lines of each topic in each hour of the last day, and a ``forecast`` from the days before.
 
-    The forecast is the topic's mean for that hour of the day, moved by the share ``pooling`` towards the
-    daily rhythm of all topics together. That damps the trace which a single burst leaves in one hour.
+    The forecast is the topic's mean for that hour of the day, moved towards the daily rhythm of all topics
+    together, which damps the trace that a single burst leaves. It is moved by the share of the difference
+    that day-to-day noise explains, up to ``max_pooling``, so a topic with a rhythm of its own keeps it.
     """
     days = lines.agg(period_of(F.min("received_at"), DAY), period_of(F.max("received_at"), DAY)).first()
     first_day, last_day = (day or 0 for day in days)
-    is_history = F.col("hour") < last_day * _HOURS
+    n_days = max(last_day - first_day, 1)
+
+    def total(value: Column, per: str) -> Column:
+        return F.sum(value).over(Window.partitionBy(per))
+
+    mean, rhythm = F.col("past") / n_days, F.col("rhythm")
+    noise = (F.col("squares") / n_days - mean**2) / max(n_days - 1, 1)
+    explained = F.try_divide(total(noise, "topic"), total((mean - rhythm) ** 2, "topic"))
+    pooling = F.greatest(F.least(explained, F.lit(max_pooling)), F.lit(0))
+    return (
+        _by_hour_of_day(rules.matched(lines), last_day)
+        .withColumn("rhythm", total(mean, "hour_of_day") * F.col("topic_share"))
+        .select(
+            "topic",
+            period_start(F.col("hour_of_day") + last_day * _HOURS, HOUR).alias("hour_start"),
+            "actual",
+            (mean + pooling * (rhythm - mean)).alias("forecast"),
+        )
+    )
+
+
+def _by_hour_of_day(matched: DataFrame, last_day: int) -> DataFrame:
+    """All 24 hours of each topic with a past: its earlier counts, summed up and squared, and its last day's."""
+    past = F.when(F.col("hour") < last_day * _HOURS, F.col("n"))
     counts = materialize(
-        count_per_key(rules.matched(lines), ["topic", period_of("received_at", HOUR).alias("hour")], "n")
+        count_per_key(matched, ["topic", period_of("received_at", HOUR).alias("hour")], "n")
         .groupBy("topic", F.pmod("hour", F.lit(_HOURS)).alias("hour_of_day"))
-        .agg(F.sum(F.when(is_history, F.col("n"))).alias("past"), F.sum(F.when(~is_history, F.col("n"))).alias("actual"))
+        .agg(
+            F.sum(past).alias("past"),
+            F.sum(past**2).alias("squares"),
+            F.sum(F.when(past.isNull(), F.col("n"))).alias("actual"),
+        )
     )
-    topics = counts.groupBy("topic").agg(F.sum("past").alias("topic_past")).dropna()
-    topic_share = F.col("topic_past") / counts.agg(F.sum("past")).scalar()
-    by_rhythm = F.sum("past").over(Window.partitionBy("hour_of_day")) * F.col("topic_share")
+    topics = counts.groupBy("topic").agg(F.sum("past").alias("past")).dropna()
     return (
-        topics.select("topic", topic_share.alias("topic_share"))
+        topics.select("topic", (F.col("past") / counts.agg(F.sum("past")).scalar()).alias("topic_share"))
         .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
         .join(counts, ["topic", "hour_of_day"], "left")
         .fillna(0)
-        .select(
-            "topic",
-            period_start(F.col("hour_of_day") + last_day * _HOURS, HOUR).alias("hour_start"),
-            "actual",
-            (((1 - pooling) * F.col("past") + pooling * by_rhythm) / max(last_day - first_day, 1)).alias("forecast"),
-        )
     )

@@ -41,7 +41,7 @@ def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node around it."""
     joined = join_aggregate(edges, _smallest_neighbours(edges, "low"), "low", "left")
-    return joined.select("high", F.coalesce("smallest", "low").alias("low")).distinct()
+    return joined.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

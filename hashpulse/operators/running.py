@@ -75,35 +75,43 @@ def running_totals(
     ``counts`` has ``period`` (a number), the keys and ``added``; ``periods`` has each ``period`` to
     report once, those of ``counts`` among them. The result has ``period``, the keys, ``added`` and
     ``total``, for each key from its first period on.
+
+    Totals are worked out only where they change or a block begins. Each is then repeated for the
+    periods for which it holds, so the full grid of keys and periods is never sorted or shuffled.
     """
     block = F.floor(F.col("period") / block_size)
     both = materialize(counts.unionByName(periods, allowMissingColumns=True).withColumn("_block", block))
-    counts = both.where(F.col("added").isNotNull())
-    periods = both.where(F.col("added").isNull()).select("_block", "period")
-
-    next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block"))
-    spans = sum_per_key(counts.drop("period"), [*keys, "_block"]).select(
-        *keys,
+    counts, periods = both.where(F.col("added").isNotNull()), both.where(F.isnull("added"))
+    blocks = periods.groupBy("_block").agg(F.sort_array(F.collect_list("period")).alias("_periods"))
+    openings = _opening_totals(counts, keys, periods.agg(F.max("_block")).scalar())
+
+    # An opening has no period, and so comes before the counts of its block.
+    in_block = ["_block", *keys]
+    steps = counts.unionByName(openings, allowMissingColumns=True).select(
+        *in_block,
         "added",
-        F.col("_block").alias("_first"),
-        (next_block - 1).alias("_last"),
-        F.sum("added").over(so_far(keys, ["_block"])).alias("_closing"),
+        F.sum("added").over(so_far(in_block, ["period"])).alias("total"),
+        F.col("period").alias("_from"),
+        F.lead("period").over(Window.partitionBy(*in_block).orderBy("period")).alias("_until"),
     )
-    within_block = F.when(F.col("_block") == F.col("_first"), F.col("added")).otherwise(0)
-    openings = (
-        spans.withColumn("_last", F.coalesce("_last", periods.agg(F.max("_block")).scalar()))
-        .withColumn("_block", F.explode(F.sequence("_first", "_last")))
-        .select("_block", *keys, (F.col("_closing") - within_block).alias("_opening"))
+    start = F.coalesce(F.array_position("_periods", F.col("_from")), F.lit(1))
+    end = F.coalesce(F.array_position("_periods", F.col("_until")), F.size("_periods") + 1)
+    added = F.when(F.col("period") == F.col("_from"), F.col("added")).otherwise(0)
+    return (
+        steps.join(blocks, "_block")
+        .withColumn("period", F.explode(F.slice("_periods", start, end - start)))
+        .select("period", *keys, added.alias("added"), "total")
     )
-    cells = (
-        periods.join(openings, "_block")
-        .withColumn("added", F.lit(0))
-        .unionByName(counts, allowMissingColumns=True)
-        .repartition("_block", *keys)
+
+
+def _opening_totals(counts: DataFrame, keys: Sequence[str], last_block: Column) -> DataFrame:
+    """For each key and each block after its first, what was ``added`` in all the blocks before."""
+    next_block = F.lead("_block").over(Window.partitionBy(*keys).orderBy("_block"))
+    closings = sum_per_key(counts.drop("period"), [*keys, "_block"]).withColumns(
+        {"added": F.sum("added").over(so_far(keys, ["_block"])), "_next": next_block}
     )
-    total = F.col("_opening") + F.sum("added").over(so_far(["_block", *keys], ["period"]))
     return (
-        sum_per_key(cells, ["_block", *keys, "period"])
-        .select("period", *keys, "added", total.alias("total"))
-        .where(F.col("total") > 0)
+        closings.withColumn("_next", F.coalesce("_next", last_block))
+        .where(F.col("_block") < F.col("_next"))
+        .select(F.explode(F.sequence(F.col("_block") + 1, "_next")).alias("_block"), *keys, "added")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ class Vocabulary:
     twice counts with its largest number, and a word may be in several lists.
 
     Lists of ordinary size are looked up row by row, so scoring is part of the scan and shuffles
-    nothing. Longer lists give the same scores through a join.
+    nothing. Longer lists give the same scores through a join. The expressions are built once, so
+    that a live job does not spend its interval on building them.
     """
 
     def __init__(
@@ -55,25 +57,35 @@ class Vocabulary:
         """Every ``term`` of the three lists, some more than once."""
         return self._rows.select("term")
 
-    def annotate(self, rows: DataFrame, text: str) -> tuple[DataFrame, Line]:
-        """The rows with the clean ``words`` of ``text``, and expressions for what the lists say of them."""
+    def with_words(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add the clean ``words`` of ``text``, which ``line`` and ``measures`` work on."""
         rows = evaluate_once(rows, words=F.coalesce(clean_words(text, MIN_WORD_LENGTH), F.array()))
+        return self._joined(rows) if self._inline is None else rows
+
+    @cached_property
+    def line(self) -> Line:
+        """Expressions for what the lists say about a row's words."""
         words = F.col("words")
         if self._inline is None:
-            return self._joined(rows), Line(
+            return Line(
                 words,
                 valences=F.col("_entries.valence"),
                 weight_at=lambda position: F.get("_entries", position)["weight"],
                 negates_at=lambda position: F.get("_entries", position)["negates"] > 0,
             )
         lexicon, modifiers, negations = (self._inline[role] for role in _ROLES)
-        return rows, Line(
+        return Line(
             words,
             valences=F.transform(words, lambda word: lexicon.number_of(word)),
             weight_at=lambda position: modifiers.number_of(F.get(words, position)),
             negates_at=lambda position: negations.number_of(F.get(words, position)) > 0,
         )
 
+    @cached_property
+    def measures(self) -> Column:
+        """The columns ``hits`` and ``compound`` of a row's words."""
+        return _measures(valence.word_values(self.line))
+
     def _joined(self, rows: DataFrame) -> DataFrame:
         """Add ``_entries``, each word's numbers. Copies of a text are looked up once."""
         numbers = (F.max(F.when(F.col("role") == role, F.col("number"))).alias(role) for role in _ROLES)
@@ -91,7 +103,7 @@ class _InlineList:
     """One word list as a constant. Spark searches a map key by key, so a long list is hashed into many maps."""
 
     def __init__(self, listed: Sequence[Row], role: str):
-        entries = sorted((row.number, row.term, row.hash) for row in listed if row.role == role)
+        entries = sorted((number, term, term_hash) for term, its_role, number, term_hash in listed if its_role == role)
         buckets = [{} for _ in range(len(entries) if len(entries) > _WORDS_IN_ONE_MAP else 1)]
         for number, term, term_hash in entries:
             buckets[term_hash % len(buckets)][term] = number
@@ -107,34 +119,35 @@ def score(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFr
 
     A text without hits, a null one included, has a compound score of 0 and is neutral.
     """
-    rows, line = vocabulary.annotate(rows, text)
-    return _summed(rows, valence.word_values(line)).drop("_entries")
+    return _with_polarity(vocabulary.with_words(rows, text).select("*", vocabulary.measures))
 
 
 def score_with_full_rules(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
     """Like ``score``, but by ``full_rules``, and with the line's ``neg``, ``neu`` and ``pos`` proportions."""
-    rows, line = vocabulary.annotate(rows, text)
-    rows, line = evaluate_once(rows, _valences=line.valences), line._replace(valences=F.col("_valences"))
-    rows = evaluate_once(rows, _in_context=full_rules.values_in_context(line))
+    line = vocabulary.line._replace(valences=F.col("_valences"))
     values = full_rules.final_values(line, F.col("_in_context"))
-    summed = _summed(rows, values, lambda found: full_rules.weights(line.words, found))
-    return summed.withColumns(full_rules.proportions()).drop("_entries", "_valences", "_in_context")
+    rows = evaluate_once(vocabulary.with_words(rows, text), _valences=vocabulary.line.valences)
+    rows = evaluate_once(rows, _in_context=full_rules.values_in_context(line))
+    measured = rows.select("*", _measures(values, lambda found: full_rules.weights(line.words, found)))
+    return _with_polarity(measured.withColumns(full_rules.proportions()).drop("_valences", "_in_context"))
 
 
-def _summed(rows: DataFrame, values: Column, more: Callable[[Column], list[Column]] = lambda found: []) -> DataFrame:
-    """Add the score of the word ``values`` and ``more`` measures of them, working the values out once."""
+def _measures(values: Column, more: Callable[[Column], list[Column]] = lambda found: []) -> Column:
+    """Columns for the score of the word ``values`` and ``more`` measures of them, working the values out once."""
 
-    def measures(found: Column) -> Column:
+    def measured(found: Column) -> Column:
         return F.struct(F.size(found).alias("hits"), valence.compound(found).alias("compound"), *more(found))
 
-    measured = rows.select("*", F.inline(F.transform(F.array(values), measures)))
-    return measured.withColumn("polarity", valence.polarity(F.col("compound")))
+    return F.inline(F.transform(F.array(values), measured))
+
+
+def _with_polarity(measured: DataFrame) -> DataFrame:
+    return measured.withColumn("polarity", valence.polarity(F.col("compound"))).drop("_entries")
 
 
 def scored_words(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
     """One row per lexicon hit: the ``word``, the ``value`` it adds to its line, and if it is ``negated``."""
-    annotated, line = vocabulary.annotate(rows, text)
-    return annotated.select(*rows.columns, F.inline(valence.scored_words(line)))
+    return vocabulary.with_words(rows, text).select(*rows.columns, F.inline(valence.scored_words(vocabulary.line)))
 
 
 def classify(rows: DataFrame, rules: TopicRules, vocabulary: Vocabulary, text: str = "line") -> DataFrame:

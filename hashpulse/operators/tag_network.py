@@ -17,7 +17,7 @@ from hashpulse.session import materialize
 
 MIN_TOGETHER = 2
 
-# A set with more tags than this is rid of the tags that are too rare to matter before it is paired.
+# A set with more tags than this is too wide to be paired in one piece.
 _WIDE_SET = 24
 
 
@@ -40,17 +40,10 @@ def shared_messages(sets: DataFrame, min_together: int = MIN_TOGETHER) -> DataFr
     Pairs are formed only inside one row, a set of tags, and counted before the shuffle. No tag's
     messages are joined with each other, so a hot tag costs no more than its share of the rows.
     """
-    frequent = _messages_per_tag(sets).where(F.col("n") >= min_together).select("tag")
-    wide = sets.where(F.size("tags") > _WIDE_SET).withColumn("set", text_digest(F.array_join("tags", " ")))
-    thinned = (
-        join_aggregate(wide.select("set", "n", F.explode("tags").alias("tag")), frequent, "tag", "left_semi")
-        .groupBy("set", "n")
-        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    )
     return (
         sets.where(F.size("tags").between(2, _WIDE_SET))
-        .unionByName(thinned.drop("set"))
-        .select("*", F.posexplode("tags").alias("position", "tag_a"))
+        .unionByName(_pieces_of_wide_sets(sets, min_together))
+        .select("*", F.posexplode(F.slice("tags", 1, _WIDE_SET)).alias("position", "tag_a"))
         .select("tag_a", F.explode(F.slice("tags", F.col("position") + 2, F.size("tags"))).alias("tag_b"), "n")
         .groupBy("tag_a", "tag_b")
         .agg(F.sum("n").alias("together"))
@@ -58,6 +51,24 @@ def shared_messages(sets: DataFrame, min_together: int = MIN_TOGETHER) -> DataFr
     )
 
 
+def _pieces_of_wide_sets(sets: DataFrame, min_together: int) -> DataFrame:
+    """Share out the work on wide sets, without losing a pair that could reach ``min_together``.
+
+    Tags that are too rare for that are taken out. Each piece is a tail of what is left, and stands
+    for the pairs that begin with one of its first ``_WIDE_SET`` tags.
+    """
+    frequent = _messages_per_tag(sets).where(F.col("n") >= min_together).select("tag")
+    wide = sets.where(F.size("tags") > _WIDE_SET).withColumn("set", text_digest(F.array_join("tags", " ")))
+    return (
+        join_aggregate(wide.select("set", "n", F.explode("tags").alias("tag")), frequent, "tag", "left_semi")
+        .groupBy("set", "n")
+        .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(_WIDE_SET))))
+        .select(F.slice("tags", F.col("start"), F.size("tags")).alias("tags"), "n")
+        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
+    )
+
+
 def _with_tag_counts(sets: DataFrame, min_together: int) -> DataFrame:
     pairs = shared_messages(sets, min_together)
     for side in "ab":

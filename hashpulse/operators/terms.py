@@ -136,7 +136,7 @@ def term_occurrences(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(data) - F.col("_width") + 1)))
         .withColumn("_anchor", F.substring(data, start, F.col("_width")))
     )
-    is_first_occurrence = ~F.contains(F.substring(data, 1, start + length - 2), F.col("_piece"))
+    is_first_occurrence = (start == 1) | ~F.contains(F.substring(data, 1, start + length - 2), F.col("_piece"))
     carried = [name for name in rows.columns if name != text]
     pieces = (
         positions.join(broadcast_if_small(anchors), "_anchor")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ class TopicRules:
         """Add ``topic``, which is null where no term matches."""
         if self._inline is None:
             return self.with_all(rows, text).withColumn("topic", F.get("topics", 0)).drop("topics")
-        topic = F.when(self._matches_any(), F.coalesce(*self._candidates()))
+        topic = F.when(self._matches_any, F.coalesce(*self._candidates))
         return evaluate_once(evaluate_once(rows, _lowered=F.lower(text)), topic=topic).drop("_lowered")
 
     def matched(self, rows: DataFrame, text: str = "line") -> DataFrame:
@@ -45,7 +46,7 @@ class TopicRules:
         """Add ``topics``: every topic that matches, once, with the winner first."""
         if self._inline is not None:
             rows = evaluate_once(rows, _lowered=F.lower(text))
-            topics = F.when(self._matches_any(), F.array_compact(F.array(*self._candidates())))
+            topics = F.when(self._matches_any, F.array_compact(F.array(*self._candidates)))
         else:
             rows = rows.withColumn("_digest", text_digest(F.col(text)))
             per_text = (
@@ -59,9 +60,11 @@ class TopicRules:
         topics = F.coalesce(F.array_distinct(topics), F.array())
         return evaluate_once(rows, topics=topics).drop("_lowered", "_digest", "_ranked")
 
+    @cached_property
     def _matches_any(self) -> Column:
         return contains_any(F.col("_lowered"), {term for _, terms in self._inline for term in terms})
 
+    @cached_property
     def _candidates(self) -> list[Column]:
         """In order of precedence, each topic's name where it matches and null where it does not."""
         names = [F.when(contains_any(F.col("_lowered"), terms), topic) for topic, terms in self._inline]

@@ -74,7 +74,7 @@ def topics_of(source: str, term_list: str = "topics", name: str = "line_topics")
 
 # DuckDB's \w and \S know only ASCII, so their Unicode meanings are spelled out.
 CLEANED_LINE = r"""trim(regexp_replace(regexp_replace(lower(line),
-    '(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|([\pL\pM\p{Nd}\p{Nl}\p{Pc}]+://[^\s\pZ\x0B\x{85}]+)', ' ', 'g'),
+    '(@[A-Za-z0-9]+)|([^0-9A-Za-z \t])|([\pL\pN_]+://[^\s\pZ\x0B\x{85}]+)', ' ', 'g'),
     '[ \t]+', ' ', 'g'))"""
 
 

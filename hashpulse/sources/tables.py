@@ -48,13 +48,12 @@ class Tables:
         return Vocabulary(self.read("lexicon"), self.read("modifiers"), self.read("negations"))
 
     def _spread(self, rows: DataFrame, table: Folder) -> DataFrame:
-        """Share out a table that is one row group, which Spark cannot split. Others are not shuffled."""
-        if not _is_one_large_row_group(table):
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism)
+        """Share out a file that would leave most cores idle, as Spark cannot split a row group."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if _is_large_file_of_few_row_groups(table, cores // 4) else rows
 
 
-def _is_one_large_row_group(table: Folder) -> bool:
+def _is_large_file_of_few_row_groups(table: Folder, few: int) -> bool:
     status = table.file_system.getFileStatus(table.hadoop_path)
     if not status.isFile() or status.getLen() < _WORTH_SPREADING_BYTES:
         return False
@@ -62,6 +61,6 @@ def _is_one_large_row_group(table: Folder) -> bool:
     source = parquet.util.HadoopInputFile.fromStatus(status, table.file_system.getConf())
     reader = parquet.ParquetFileReader.open(source)
     try:
-        return reader.getRowGroups().size() == 1
+        return reader.getRowGroups().size() <= few
     finally:
         reader.close()

@@ -16,6 +16,14 @@ from hashpulse.sources.replay import Replay
 
 DEFAULT_INTERVAL = f"{INTERVAL} seconds"
 
+# Settings for a job whose state grows with the feed: keep it off the heap, and checkpoint only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class LiveJob(ABC):
     """A Structured Streaming job that keeps its results in tables below one ``output`` folder.

@@ -13,13 +13,14 @@ from hashpulse.operators.trends import tags_of
 from hashpulse.session import cached
 from hashpulse.sinks.folders import BatchLog
 from hashpulse.sinks.tables import KeyedTable, Table
-from hashpulse.streaming.job import LiveJob
+from hashpulse.streaming.job import STATE_ON_DISK, LiveJob
 
 
 class OpenTagTotals(LiveJob):
     """Keeps every tag's total and its first and last use. Each batch upserts only the tags it changed."""
 
     state_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
