@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         # The tables cover a night on which this zone's clocks jump, and no result may depend on that.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -35,3 +36,24 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return awkward_feed.write(tmp_path_factory.mktemp("empty"), size=0)
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, awkward_dir, empty_dir):
+    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Starts ``work`` with the parameters of each selected case of a test, and returns the futures by case id.
+
+    Small Spark jobs mostly wait for planning, so running the cases at once saves most of their time.
+    """
+    pool = ThreadPoolExecutor(6)
+
+    def start(test, work):
+        cases = [item.callspec for item in request.session.items if item.function is test]
+        return {case.id: pool.submit(work, **case.params) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -1,5 +1,7 @@
 """Building small inputs and comparing results."""
 
+import importlib.util
+import json
 import math
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -13,6 +15,7 @@ from hashpulse.operators.frames import empty
 from hashpulse.operators.sentiment import Vocabulary
 from hashpulse.operators.terms import TermList
 from hashpulse.operators.topics import TopicRules
+from hashpulse.plans.catalog import QUERIES
 from hashpulse.sources.schemas import SCHEMAS
 
 START = datetime(2024, 3, 10)
@@ -35,6 +38,23 @@ def lines(spark, *texts):
     return frame(spark, "feed_lines", [(n, at(seconds), n, 0, text) for n, (seconds, text) in enumerate(timed)])
 
 
+def messages(spark, *rows):
+    """Archive rows numbered from 0. Each is a text, or a dict of the columns that matter."""
+    given = ({"text": row} if isinstance(row, str) else row for row in rows)
+    usual = {"created_at": START, "received_at": START, "lang": "en"}
+    return frame(spark, "messages", [{"msg_id": n, **usual, **row} for n, row in enumerate(given)])
+
+
+def deliveries(spark, *payloads, first_id=0):
+    """Raw deliveries one second apart. A payload that is a dict is written as JSON."""
+    values = (json.dumps(payload) if isinstance(payload, dict) else payload for payload in payloads)
+    return frame(spark, "raw_messages", [(n, at(n), value) for n, value in enumerate(values, first_id)])
+
+
+def payload(msg_id, text, **more):
+    return {"id": msg_id, "text": text, "lang": "en", "created_at": "2024-03-10T00:00:00Z", **more}
+
+
 def term_list(spark, *terms, **options):
     return TermList(frame(spark, "track_terms", [(term,) for term in terms]), **options)
 
@@ -51,6 +71,12 @@ def vocabulary(spark, valences, weights=None, negations=(), **options):
     return Vocabulary(numbers("lexicon", valences), numbers("modifiers", weights or {}), negating, **options)
 
 
+def evaluate(spark, function, values, data_type="string"):
+    """What a column function gives for each of the values."""
+    rows = frame(spark, f"n int, value {data_type}", list(enumerate(values)))
+    return [result for _, result in sorted(rows.select("n", function(rows["value"])).collect())]
+
+
 def rows_of(result, *columns):
     """The rows of a DataFrame as tuples, in a fixed order."""
     return in_order(tuple(row) for row in (result.select(*columns) if columns else result).collect())
@@ -82,3 +108,21 @@ def duck(data_dir):
         path = Path(data_dir) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection
+
+
+def fetch(data_dir, sql):
+    with duck(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def statement_of(name):
+    """The DuckDB statement of a ready-made query, or None."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+
+
+def assert_matches_sql(result, data_dir, sql):
+    with duck(data_dir) as connection:
+        expected, actual = connection.sql(sql), result.toArrow()
+        assert actual.column_names == expected.columns
+        assert_same_rows([tuple(row.values()) for row in actual.to_pylist()], expected.fetchall())

@@ -1,25 +1,25 @@
 """Each query that has a statement in SQL returns exactly what DuckDB computes from that statement."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from hashpulse.plans.catalog import QUERIES
-from tests.helpers import assert_same_rows, duck
+from tests.helpers import assert_matches_sql, statement_of
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, data_dirs, side_by_side):
+    def compare(tables, name):
+        assert_matches_sql(QUERIES[name](spark, data_dirs[tables]), data_dirs[tables], statement_of(name))
+
+    return side_by_side(test_query_matches_its_sql, compare)
 
 
-def _statement(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(comparisons, request, tables, name):
+    comparisons[request.node.callspec.id].result()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if _statement(name)])
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    with duck(data_dir) as connection:
-        expected = connection.sql(_statement(name))
-        actual = QUERIES[name](spark, data_dir).toArrow()
-        assert actual.column_names == expected.columns
-        assert_same_rows([tuple(row.values()) for row in actual.to_pylist()], expected.fetchall())
+@pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(name)])
+def test_other_queries_find_nothing_in_empty_tables(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
