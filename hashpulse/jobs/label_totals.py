@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.operators.dashboards import REQUEST_ORDER, readings
+from hashpulse.operators.dashboards import REQUEST_ORDER, readings, updates
 from hashpulse.operators.frames import join_aggregate, last_per_key
 from hashpulse.sinks.tables import KeyedTable
 
@@ -27,7 +27,7 @@ class LabelTotals:
 
     def apply(self, requests: DataFrame) -> None:
         """Upsert the totals of the accepted updates whose lists are equally long."""
-        self.table.upsert(_last_published(readings(requests), self.table.keys))
+        self.table.upsert(_last_published(readings(updates(requests)), self.table.keys))
 
     def read(self) -> DataFrame:
         """Each label's ``total``, when it was published, and whether its board's last update has it."""

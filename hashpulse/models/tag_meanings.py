@@ -6,13 +6,12 @@ one pass over the feed, the work is on one profile per tag.
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import IN_MESSAGE, clean_words, message_tags, without_tags
-from hashpulse.operators.frames import count_per_key, evaluate_once, join_aggregate, top_per_group
+from hashpulse.operators.frames import count_per_key, evaluate_once, join_aggregate, sum_per_key, top_per_group
+from hashpulse.operators.graphs import tree_tops
 from hashpulse.operators.messages import first_deliveries
 from hashpulse.operators.topics import TopicRules
 from hashpulse.session import materialize
@@ -20,22 +19,31 @@ from hashpulse.session import materialize
 # A word is typical of a tag if it has this weight in the tag's profile, which has a length of 1.
 TYPICAL_WEIGHT = 0.1
 
+# However much an account writes, all of it together weighs no more than this many texts.
+TEXTS_PER_ACCOUNT = 50
+
 _MIN_WORD_LENGTH = 3
-_FEATURES = 1 << 14
 
 
-def word_counts(texts: DataFrame, text: str, min_texts: int) -> DataFrame:
-    """For each ``tag`` in enough distinct ``texts``: in how many of them (``n``) each ``word`` stands.
+def word_counts(texts: DataFrame, min_texts: int) -> DataFrame:
+    """For each ``tag`` in enough distinct ``texts``: the weight (``n``) of those in which each ``word`` stands.
 
-    Copies of a text count once, so that a much reposted message does not speak for its tags alone.
+    The input has ``text`` and its weight ``n``. Copies of a text count once, so that a much reposted
+    message does not speak for its tags alone.
     """
-    tagged = texts.select(text).where(F.col(text).contains("#")).distinct()
+    tagged = texts.where(F.col("text").contains("#")).groupBy("text").agg(F.max("n").alias("n"))
     # The empty word is in every text, and so counts the texts of a tag in the same pass.
-    words = F.array_append(F.array_distinct(clean_words(without_tags(text, IN_MESSAGE), _MIN_WORD_LENGTH)), "")
-    uses = evaluate_once(tagged, words=words).select("words", F.explode(F.array_distinct(message_tags(text))).alias("tag"))
-    counts = materialize(count_per_key(uses.select("tag", F.explode("words").alias("word")), ["tag", "word"], "n"))
-    tags = counts.where((F.col("word") == "") & (F.col("n") >= min_texts)).select("tag", F.col("n").alias("texts"))
-    return materialize(counts.where(F.col("word").rlike("[a-z]")).join(tags, "tag"))
+    words = F.array_append(F.array_distinct(clean_words(without_tags("text", IN_MESSAGE), _MIN_WORD_LENGTH)), "")
+    uses = (
+        evaluate_once(tagged, words=words)
+        .select("n", "words", F.explode(F.array_distinct(message_tags("text"))).alias("tag"))
+        .select("n", "tag", F.explode("words").alias("word"))
+        .withColumn("n", F.when(F.col("word") == "", 1.0).otherwise(F.col("n")))
+    )
+    counts = materialize(sum_per_key(uses, ["tag", "word"]))
+    tags = counts.where((F.col("word") == "") & (F.col("n") >= min_texts) & F.col("tag").rlike(r"\pL"))
+    sized = tags.select("tag", F.col("n").cast("bigint").alias("texts"))
+    return materialize(counts.where(F.col("word").rlike("[a-z]")).join(sized, "tag"))
 
 
 def _associations(counts: DataFrame, group: str) -> DataFrame:
@@ -45,7 +53,8 @@ def _associations(counts: DataFrame, group: str) -> DataFrame:
         rows = join_aggregate(rows, counts.groupBy(key).agg(F.sum("n").alias(f"{key}_n")), key)
     lift = F.col("n") * F.col("all_n") / F.col(f"{group}_n") / F.col("word_n")
     # One occurrence is discounted, since any single word is a surprise in a small group.
-    return rows.select(*counts.columns, ((F.col("n") - 1) * F.log(lift)).alias("weight")).where("weight > 0")
+    weight = ((F.col("n") - 1) * F.log(lift)).alias("weight")
+    return rows.where("n > 1").select(*counts.columns, weight).where("weight > 0")
 
 
 def profiles(counts: DataFrame) -> DataFrame:
@@ -56,66 +65,73 @@ def profiles(counts: DataFrame) -> DataFrame:
     return materialize(scaled.select("tag", "texts", "word", "weight"))
 
 
-def similar_tags(messages: DataFrame, min_texts: int = 5, min_similarity: float = 0.3) -> DataFrame:
-    """For each tag that has one, a more used tag with a similar profile to ``merge_into``.
+def families(vectors: DataFrame, min_similarity: float) -> DataFrame:
+    """From ``profiles``: each ``tag`` that is ``similar_to`` a more used one, and the ``head`` of that chain.
 
     Tags are not compared with all others. Each word that is typical of a tag proposes the most used tag
     of which it is typical too, and the proposal with the best cosine ``similarity`` is kept. The two tags
     need never have been used together.
     """
-    tagged = first_deliveries(messages, F.when(F.col("text").contains("#"), F.col("text")).alias("text"))
-    vectors = profiles(word_counts(tagged, "text", min_texts))
     typical = vectors.where(F.col("weight") >= TYPICAL_WEIGHT)
-    leaders = typical.groupBy("word").agg(F.min_by("tag", F.struct(-F.col("texts"), "tag")).alias("merge_into"))
-    proposals = join_aggregate(typical, leaders, "word").select("tag", "merge_into").where("tag != merge_into")
-    theirs = vectors.select(F.col("tag").alias("merge_into"), "word", F.col("weight").alias("their_weight"))
+    leaders = typical.groupBy("word").agg(F.min_by("tag", F.struct(-F.col("texts"), "tag")).alias("similar_to"))
+    proposals = join_aggregate(typical, leaders, "word").select("tag", "similar_to").where("tag != similar_to")
+    theirs = vectors.select(F.col("tag").alias("similar_to"), "word", F.col("weight").alias("their_weight"))
     compared = (
         proposals.distinct()
         .join(vectors, "tag")
-        .join(theirs, ["merge_into", "word"])
-        .groupBy("tag", "texts", "merge_into")
+        .join(theirs, ["similar_to", "word"])
+        .groupBy("tag", "texts", "similar_to")
         .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 6).alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )
-    return top_per_group(compared, ["tag"], [F.desc("similarity"), "merge_into"], 1).drop("rank")
+    links = materialize(top_per_group(compared, ["tag"], [F.desc("similarity"), "similar_to"], 1).drop("rank"))
+    heads = tree_tops(links.select(F.col("tag").alias("node"), F.col("similar_to").alias("parent")))
+    return links.join(heads.select(F.col("node").alias("tag"), F.col("top").alias("head")), "tag")
+
+
+def similar_tags(messages: DataFrame, min_texts: int = 5, min_similarity: float = 0.5) -> DataFrame:
+    """Each ``tag`` that is ``similar_to`` a more used one, and the tag to ``merge_into`` in trends.
+
+    That tag is never merged itself. Automated accounts write the same words around unrelated tags, so
+    the texts of very busy accounts are weighted down.
+    """
+    busy = count_per_key(messages, ["author_id"], "written").where(F.col("written") > TEXTS_PER_ACCOUNT)
+    firsts = first_deliveries(messages, "author_id", F.when(F.col("text").contains("#"), F.col("text")).alias("text"))
+    weight = F.coalesce(TEXTS_PER_ACCOUNT / F.col("written"), F.lit(1.0)).alias("n")
+    counts = word_counts(join_aggregate(firsts, busy, "author_id", "left").select("text", weight), min_texts)
+    return families(profiles(counts), min_similarity).withColumnRenamed("head", "merge_into")
 
 
 def discover_themes(
-    lines: DataFrame, rules: TopicRules, themes: int = 12, min_texts: int = 5, shown: int = 10, seed: int = 0
+    lines: DataFrame,
+    rules: TopicRules,
+    min_texts: int = 5,
+    min_similarity: float = 0.4,
+    min_share: float = 0.01,
+    shown: int = 10,
 ) -> DataFrame:
-    """Up to ``themes`` groups of tags that share their typical words, in the lines without a topic.
+    """The groups of tags that share their typical words, in the lines without a topic.
 
     Each ``theme`` is named after its most used tag, and comes with its number of tags, their ``uses`` in
-    distinct lines, its most typical ``words`` and its most used ``hashtags``.
+    distinct lines, its most typical ``words`` and its most used ``hashtags``. The number of themes is not
+    fixed: a group is a theme if it has ``min_share`` of all uses.
     """
-    counts = word_counts(rules.assign(lines).where(F.isnull("topic")), "line", min_texts)
-    tags = materialize(
-        profiles(counts)
-        .where(F.col("weight") >= TYPICAL_WEIGHT)
-        .groupBy("tag", "texts")
-        .agg(F.collect_list("word").alias("typical"))
-    )
-    members = materialize(_clustered(tags, min(themes, tags.count()), seed).select("cluster", "tag", "texts"))
+    unmatched = rules.assign(lines).where(F.isnull("topic"))
+    counts = word_counts(unmatched.select(F.col("line").alias("text"), F.lit(1.0).alias("n")), min_texts)
+    heads = families(profiles(counts), min_similarity).select("tag", "head")
+    themed = materialize(counts.join(heads, "tag", "left").withColumn("theme", F.coalesce("head", "tag")))
 
-    def in_rank_order(name: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct("rank", name)))[name]
+    def leading(rows: DataFrame, by: str, name: str) -> DataFrame:
+        top = top_per_group(rows, ["theme"], [F.desc(by), name], shown)
+        return top.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("rank", name)))[name])
 
-    pooled = counts.join(members.drop("texts"), "tag").groupBy("cluster", "word").agg(F.sum("n").alias("n"))
-    top_words = top_per_group(_associations(materialize(pooled), "cluster"), ["cluster"], [F.desc("weight"), "word"], shown)
-    top_tags = top_per_group(members, ["cluster"], [F.desc("texts"), "tag"], shown)
+    members = themed.select("theme", "tag", "texts").distinct()
+    pooled = materialize(sum_per_key(themed.select("theme", "word", "n"), ["theme", "word"]))
     return (
-        members.groupBy("cluster")
+        members.groupBy("theme")
         .agg(F.count("*").alias("n_tags"), F.sum("texts").alias("uses"))
-        .join(top_tags.groupBy("cluster").agg(in_rank_order("tag").alias("hashtags")), "cluster")
-        .join(top_words.groupBy("cluster").agg(in_rank_order("word").alias("words")), "cluster", "left")
+        .where(F.col("uses") >= members.agg(F.sum("texts") * min_share).scalar())
+        .join(leading(_associations(pooled, "theme"), "weight", "word").toDF("theme", "words"), "theme", "left")
+        .join(leading(members, "texts", "tag").toDF("theme", "hashtags"), "theme")
         .withColumn("words", F.coalesce("words", F.array()))
-        .select(F.get("hashtags", 0).alias("theme"), "n_tags", "uses", "words", "hashtags")
     )
-
-
-def _clustered(tags: DataFrame, k: int, seed: int) -> DataFrame:
-    if k < 2:
-        return tags.withColumn("cluster", F.lit(0))
-    vectors = HashingTF(inputCol="typical", outputCol="features", numFeatures=_FEATURES).transform(tags)
-    k_means = KMeans(k=k, seed=seed, distanceMeasure="cosine", weightCol="texts", predictionCol="cluster")
-    return k_means.fit(vectors).transform(vectors)

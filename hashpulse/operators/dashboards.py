@@ -3,7 +3,7 @@
 A publisher posts a chart, a page polls for the latest one, and loading the page empties it. The log
 may hold copies of a row; each request counts once. A board's requests are in order of
 ``received_at``, then ``request_id``. One board may hold much of the log, so nothing here sorts a
-whole board: requests are summed up per block of time first.
+whole board: its requests are summed up in blocks first.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from hashpulse.functions.payloads import decode_counts, decode_labels, is_valid_
 from hashpulse.functions.times import MINUTE, duration, period_of, whole_seconds
 from hashpulse.operators.charts import with_empty_lists
 from hashpulse.operators.frames import evaluate_once
-from hashpulse.operators.running import carry_forward, earlier, so_far
+from hashpulse.operators.running import carry_forward, earlier, so_far, with_blocks
 from hashpulse.session import materialize
 
 # The dashboard's routes, as method and path.
@@ -29,7 +29,6 @@ FIELD_MISSING = 400
 UNREADABLE = 500
 
 REQUEST_ORDER = ["received_at", "request_id"]
-BLOCK_SECONDS = 2 * MINUTE
 
 
 def is_request(route: tuple[str, str]) -> Column:
@@ -52,31 +51,37 @@ def decode(requests: DataFrame) -> DataFrame:
     return decoded.withColumns({"status": F.when(is_update, status), **lists})
 
 
-def updates(requests: DataFrame) -> DataFrame:
+def updates(requests: DataFrame, in_blocks: bool = False) -> DataFrame:
     """Every posted update once, decoded. ``aligned`` tells if an accepted one's lists are equally long."""
+    posted = requests.where(is_request(UPDATE)).distinct()
+    decoded = decode(_in_blocks(posted) if in_blocks else posted)
     aligned = F.when(F.col("status") == ACCEPTED, is_valid_chart()).alias("aligned")
-    decoded = decode(requests.where(is_request(UPDATE)).distinct())
-    return decoded.select("request_id", "board_id", "received_at", "status", "labels", "counts", aligned)
+    block = ["block"] if in_blocks else []
+    return decoded.select("request_id", "board_id", "received_at", "status", "labels", "counts", aligned, *block)
 
 
-def readings(requests: DataFrame) -> DataFrame:
-    """One row per ``label`` of each aligned update, with its ``total``; of two alike the last counts.
+def _in_blocks(requests: DataFrame) -> DataFrame:
+    return with_blocks(requests, ["board_id"], REQUEST_ORDER)
+
+
+def readings(posted: DataFrame, *keep: str) -> DataFrame:
+    """From ``updates``: one row per ``label`` of each aligned one, with its ``total``; of two alike the last.
 
     An update with empty lists gives one row with a null label.
     """
     is_repeated_later = F.array_contains(F.slice("labels", F.col("position") + 2, F.size("labels")), F.col("label"))
     return (
-        updates(requests)
-        .where("aligned")
+        posted.where("aligned")
         .withColumn("has_repeats", F.size(F.array_distinct("labels")) < F.size("labels"))
         .select("*", F.posexplode_outer("labels").alias("position", "label"))
         .where(~(F.col("has_repeats") & is_repeated_later))
-        .select("board_id", "label", *REQUEST_ORDER, F.get("counts", "position").alias("total"))
+        .select("board_id", "label", *REQUEST_ORDER, F.get("counts", "position").alias("total"), *keep)
     )
 
 
-def poll_replies(requests: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def poll_replies(requests: DataFrame) -> DataFrame:
     """The chart that each poll was shown, the update it came from, and that update's age."""
+    routed = requests.where(is_request(POLL) | is_request(UPDATE) | is_request(PAGE_LOAD))
     is_accepted = F.col("status") == ACCEPTED
     shown = F.struct(
         F.when(is_accepted, F.col("request_id")).alias("update_id"),
@@ -85,12 +90,12 @@ def poll_replies(requests: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Dat
         "counts",
     )
     events = materialize(
-        decode(requests.where(is_request(POLL) | is_request(UPDATE) | is_request(PAGE_LOAD)).distinct())
+        decode(_in_blocks(routed.distinct()))
         .where(F.isnull("status") | is_accepted)
         .withColumn("is_poll", is_request(POLL))
-        .select("board_id", *REQUEST_ORDER, "is_poll", F.when(~F.col("is_poll"), shown).alias("shown"))
+        .select("board_id", "block", *REQUEST_ORDER, "is_poll", F.when(~F.col("is_poll"), shown).alias("shown"))
     )
-    replies = carry_forward(events, ["board_id"], REQUEST_ORDER, period_of("received_at", block_seconds), "shown")
+    replies = carry_forward(events, ["board_id"], REQUEST_ORDER, "shown")
     age = whole_seconds("shown.updated_at", "received_at").alias("age_seconds")
     polls = replies.where("is_poll")
     return with_empty_lists(
@@ -98,7 +103,7 @@ def poll_replies(requests: DataFrame, block_seconds: int = BLOCK_SECONDS) -> Dat
     )
 
 
-def lifetime_totals(requests: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def lifetime_totals(requests: DataFrame) -> DataFrame:
     """Each label's total over all its publisher's runs. A count that falls marks a restart."""
     keys, total = ["board_id", "label"], F.col("total")
 
@@ -108,9 +113,8 @@ def lifetime_totals(requests: DataFrame, block_seconds: int = BLOCK_SECONDS) ->
 
     following = F.lead("total").over(Window.partitionBy(*keys, "block").orderBy(*REQUEST_ORDER))
     blocks = (
-        readings(requests)
+        readings(updates(requests, in_blocks=True), "block")
         .where(F.col("label").isNotNull())
-        .withColumn("block", period_of("received_at", block_seconds))
         .withColumn("banked", banked(total, following))
         .groupBy(*keys, "block")
         .agg(
@@ -137,10 +141,10 @@ def lifetime_totals(requests: DataFrame, block_seconds: int = BLOCK_SECONDS) ->
 def publishing_sessions(requests: DataFrame, max_pause_seconds: int = MINUTE) -> DataFrame:
     """Each board's runs of updates without a longer pause, and how many of them were of no use.
 
-    Updates are first summed up in blocks as long as the longest allowed pause. No session can end
+    Updates are first summed up in blocks no longer than the longest allowed pause. No session can end
     inside such a block, so sessions are then put together from whole blocks.
     """
-    blocks = _update_blocks(updates(requests), max_pause_seconds)
+    blocks = _update_blocks(updates(requests, in_blocks=True), max_pause_seconds)
     gap = F.col("started_at") - F.lag("ended_at").over(Window.partitionBy("board_id").orderBy("block"))
     session = ["board_id", "session"]
     chart_before = F.last("last_chart", ignorenulls=True).over(earlier(session, ["block"]))
@@ -161,12 +165,13 @@ def publishing_sessions(requests: DataFrame, max_pause_seconds: int = MINUTE) ->
 
 
 def _update_blocks(posted: DataFrame, seconds: int) -> DataFrame:
+    """One row per block and period. Neither number ever falls, so their sum tells these pieces apart."""
     block, is_accepted = ["board_id", "block"], F.col("status") == ACCEPTED
     time_before = F.lag("received_at").over(Window.partitionBy(*block).orderBy(*REQUEST_ORDER))
     chart_before = F.last("chart", ignorenulls=True).over(earlier(block, REQUEST_ORDER))
     place = F.when(is_accepted, F.struct(*REQUEST_ORDER))
     return (
-        posted.withColumn("block", period_of("received_at", seconds))
+        posted.withColumn("block", F.col("block") + period_of("received_at", seconds))
         .withColumn("chart", F.when(is_accepted, F.struct("labels", "counts")))
         .withColumns({"pause": whole_seconds(time_before, "received_at"), "same": F.col("chart") == chart_before})
         .groupBy(*block)

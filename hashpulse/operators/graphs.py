@@ -114,7 +114,7 @@ def page_rank(
         ranks = materialize(ranks)
         jumps = F.col("rank") * F.col("jump_chance")
         total, jumping, change = ranks.agg(F.sum("rank"), F.sum(jumps), F.sum("change")).first()
-    return ranks.select("node", (F.col("rank") / total).alias("rank"))
+    return ranks.select("node", F.try_divide("rank", F.lit(total)).alias("rank"))
 
 
 def _transitions(edges: DataFrame, damping: float, links_per_shard: int) -> DataFrame:

@@ -1,13 +1,14 @@
 """Running sums and carried values that never put all the rows of a key through one task.
 
 A window over a whole key sorts that key in one task, however hot it is. These operators cut each
-key's rows into blocks of time, work within the blocks in parallel, and run a window over the whole
-key only on one summary row per block.
+key's rows into blocks, work within the blocks in parallel, and run a window over the whole key only
+on one summary row per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -28,43 +29,46 @@ def earlier(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def running_sum(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: Column, name: str
-) -> DataFrame:
+def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``block``, which numbers about equally large stretches of the rows along the keys and ``order``.
+
+    Blocks follow the data, so a hot key is cut into many even if all its rows fall into one moment. Their
+    borders are sampled anew for each use of the result; materialize it before reading it twice.
+    """
+    return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+
+
+def running_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
     """Add as ``name`` the sum of ``value`` over the key's rows up to and including each row.
 
-    ``block`` must never fall along ``order``, and neither it nor the keys may be null. ``rows`` is
-    read twice, so materialize it if it is costly.
+    ``rows`` is read twice. It has a ``block`` that never falls along ``order``, and no null keys.
     """
-    rows = rows.withColumn("_block", block)
-    blocks = [*keys, "_block"]
-    carried = (
-        rows.groupBy(*blocks)
-        .agg(F.sum(value).alias("_sum"))
-        .select(*blocks, (F.sum("_sum").over(so_far(keys, ["_block"])) - F.col("_sum")).alias("_carried"))
-    )
-    total = F.col("_carried") + F.sum(value).over(so_far(blocks, order))
-    return rows.join(carried, blocks).withColumn(name, total).drop("_block", "_carried")
+    carried = _with_carried(rows, keys, F.sum(value), F.sum)
+    total = F.zeroifnull("_carried") + F.sum(value).over(so_far([*keys, "block"], order))
+    return carried.withColumn(name, total).drop("_carried")
 
 
-def carry_forward(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, value: str
-) -> DataFrame:
+def carry_forward(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Fill the nulls of ``value`` with the key's last value before them: an as-of join within one table.
 
-    ``block`` must never fall along ``order``, and neither it nor the keys may be null. ``rows`` is
-    read twice, so materialize it if it is costly.
+    ``rows`` is read twice. It has a ``block`` that never falls along ``order``, and no null keys.
     """
-    rows = rows.withColumn("_block", block)
-    blocks = [*keys, "_block"]
+    last = partial(F.last, ignorenulls=True)
     place = F.when(F.col(value).isNotNull(), F.struct(*order))
+    carried = _with_carried(rows, keys, F.max_by(value, place), last)
+    filled = F.coalesce(last(value).over(so_far([*keys, "block"], order)), "_carried")
+    return carried.withColumn(value, filled).drop("_carried")
+
+
+def _with_carried(rows: DataFrame, keys: Sequence[str], summary: Column, combine: Callable[[str], Column]) -> DataFrame:
+    """Add ``_carried``, the combined summaries of the key's earlier blocks; null if there are none."""
+    blocks = [*keys, "block"]
     carried = (
         rows.groupBy(*blocks)
-        .agg(F.max_by(value, place).alias("_last"))
-        .select(*blocks, F.last("_last", ignorenulls=True).over(earlier(keys, ["_block"])).alias("_carried"))
+        .agg(summary.alias("_summary"))
+        .select(*blocks, combine("_summary").over(earlier(keys, ["block"])).alias("_carried"))
     )
-    filled = F.coalesce(F.last(value, ignorenulls=True).over(so_far(blocks, order)), "_carried")
-    return rows.join(carried, blocks).withColumn(value, filled).drop("_block", "_carried")
+    return rows.join(carried.where(F.col("_carried").isNotNull()), blocks, "left")
 
 
 def running_totals(

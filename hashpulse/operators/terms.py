@@ -21,7 +21,7 @@ INLINE_TERMS = 500
 # in each Python worker. Still longer ones are joined.
 AUTOMATON_BYTES = 16 << 20
 
-# How many leading bytes of a term are looked for at every position of a text.
+# Up to how many leading bytes of a term are looked for at every position of a text.
 _ANCHOR_BYTES = 4
 
 _TERMS_TYPE = pa.list_(pa.string())
@@ -122,9 +122,7 @@ def term_occurrences(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     The work per text therefore depends on its length and not on the size of the list.
     """
     terms = terms.select("term", F.col("term").cast("binary").alias("_piece"))
-    anchors = terms.select(
-        F.substring("_piece", 1, _ANCHOR_BYTES).alias("_anchor"), F.length("_piece").alias("_length")
-    ).distinct()
+    anchors = _small_anchors(terms)
     widths = anchors.agg(F.collect_set(F.length("_anchor"))).first()[0]
 
     data, start, length = F.col("_bytes"), F.col("_start"), F.col("_length")
@@ -139,9 +137,19 @@ def term_occurrences(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     is_first_occurrence = (start == 1) | ~F.contains(F.substring(data, 1, start + length - 2), F.col("_piece"))
     carried = [name for name in rows.columns if name != text]
     pieces = (
-        positions.join(broadcast_if_small(anchors), "_anchor")
+        positions.join(anchors, "_anchor")
         .withColumn("_piece", F.substring(data, start, length))
         .where((start + length - 1 <= F.length(data)) & is_first_occurrence)
         .select(*carried, "_piece")
     )
     return pieces.join(broadcast_if_small(terms), "_piece").drop("_piece")
+
+
+def _small_anchors(terms: DataFrame) -> DataFrame:
+    """The terms' first bytes and lengths, with fewer bytes if that makes them small enough to broadcast."""
+    for width in range(_ANCHOR_BYTES, 0, -1):
+        first_bytes = F.substring("_piece", 1, width).alias("_anchor")
+        anchors = terms.select(first_bytes, F.length("_piece").alias("_length")).distinct()
+        if is_small(anchors):
+            return F.broadcast(anchors)
+    return anchors

@@ -107,7 +107,7 @@ def snapshot_history(lines: DataFrame, terms: TermList, seconds: int = INTERVAL,
     """The snapshot that the trend job would have published for each interval in which a line arrived."""
     periods = materialize(_periods(lines, seconds))
     block = F.floor(F.col("period") / PERIODS_PER_BLOCK)
-    numbered = running_sum(periods, [], ["period"], block, F.lit(1), "number")
+    numbered = running_sum(periods.withColumn("block", block), [], ["period"], F.lit(1), "number")
     published = charts.top_chart(_totals_per_period(lines, terms, periods, seconds), k, per=["period"])
     snapshots = charts.with_empty_lists(numbered.join(published, "period", "left"))
     return snapshots.select((F.col("number") - 1).alias("batch_id"), _interval_end(seconds), "labels", "counts")

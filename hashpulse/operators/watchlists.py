@@ -5,16 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.functions.times import DAY, MINUTE, period_of
+from hashpulse.functions.times import HOUR, period_of
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.frames import broadcast_if_small, count_per_key, sum_per_key, top_per_group
-from hashpulse.operators.running import running_sum
+from hashpulse.operators.running import running_sum, with_blocks
 from hashpulse.operators.terms import TermList
 from hashpulse.operators.trends import tags_of
 from hashpulse.session import materialize
 
-BLOCK_SECONDS = 10 * MINUTE
-
 _END_OF_TIME = "TIMESTAMP_NTZ '9999-12-31 23:59:59.999999'"
 
 
@@ -31,13 +29,14 @@ def tracking_switches(watchlists: DataFrame) -> DataFrame:
     ).where(F.col("tag").contains("#") & (F.col("added_at") < F.col("removed_at")))
     ends = F.stack(F.lit(2), "added_at", F.lit(1), "removed_at", F.lit(-1)).alias("at", "opened")
     steps = sum_per_key(periods.select("board_id", "tag", ends), ["board_id", "tag", "at"])
-    depth = running_sum(steps, ["board_id", "tag"], ["at"], period_of("at", DAY), F.col("opened"), "open")
+    hourly = steps.withColumn("block", period_of("at", HOUR))
+    depth = running_sum(hourly, ["board_id", "tag"], ["at"], F.col("opened"), "open")
     was_tracked, is_tracked = F.col("open") > F.col("opened"), F.col("open") > 0
     sign = F.when(is_tracked, -1).otherwise(1).alias("sign")
     return depth.where(was_tracked != is_tracked).select("board_id", "tag", "at", sign)
 
 
-def top_tags(lines: DataFrame, watchlists: DataFrame, k: int = TOP, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def top_tags(lines: DataFrame, watchlists: DataFrame, k: int = TOP) -> DataFrame:
     """Each board's ``k`` tags with the most uses during the times in which it tracked them.
 
     A popular tag is on very many boards, so its uses are never joined to boards. Instead the tag's
@@ -49,9 +48,9 @@ def top_tags(lines: DataFrame, watchlists: DataFrame, k: int = TOP, block_second
     uses = tags_of(lines, F.col("received_at").alias("at")).join(watched, "tag", "left_semi")
     marks = switches.select("tag", "at", F.lit(0).alias("uses"), F.lit(1).alias("switches"))
     events = marks.unionByName(uses.withColumns({"uses": F.lit(1), "switches": F.lit(0)}))
-    timeline = materialize(sum_per_key(events, ["tag", "at"]))
+    timeline = materialize(with_blocks(sum_per_key(events, ["tag", "at"]), ["tag"], ["at"]))
     counts = (
-        running_sum(timeline, ["tag"], ["at"], period_of("at", block_seconds), F.col("uses"), "count")
+        running_sum(timeline, ["tag"], ["at"], F.col("uses"), "count")
         .where(F.col("switches") > 0)
         .select("tag", "at", (F.col("count") - F.col("uses")).alias("count_before"))
     )

@@ -6,7 +6,7 @@ import sys
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from hashpulse.session import scratch_path
+from hashpulse.session import batch_bytes, scratch_path
 from hashpulse.sinks.snapshots import print_report
 from hashpulse.sources.replay import Replay
 from hashpulse.sources.tables import Tables
@@ -33,6 +33,10 @@ class Run(Tables):
         job.catch_up(self.stream(table), self.checkpoint)
         return job.result()
 
-    def replay(self, table: str, stretches: int = 3) -> Replay:
-        """A table cut into stretches of time, for a job that needs its rows in order of arrival."""
+    def replay(self, table: str, stretches: int | None = None) -> Replay:
+        """A table cut into stretches of time, for a job that needs its rows in order of arrival.
+
+        By default there are as many as it takes to keep them about the size of a batch, and at least three.
+        """
+        stretches = stretches or max(3, self.size(table) // batch_bytes(self.spark) + 1)
         return Replay(self.read(table), f"{self._root}/replay", stretches)

@@ -22,8 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the partition of a hot join key even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# A live job takes about this much of a backlog per core into one batch.
+BATCH_BYTES_PER_CORE = 1 << 30
+
 _settings_lock = threading.RLock()
 
 
@@ -52,6 +57,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one batch of a live job should take at most."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach.
 

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from hashpulse.operators.frames import empty
+from hashpulse.session import batch_bytes
 
 
 class Folder:
@@ -94,4 +95,5 @@ class BatchLog:
     def stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
         self._folder.make()
-        return self.spark.readStream.schema(self.schema).parquet(self._folder.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes(self.spark))
+        return reader.parquet(self._folder.path, recursiveFileLookup=True)

@@ -139,7 +139,9 @@ class KeyedTable(Table):
             reach *= FOLD_EVERY
         folded = [commit for commit in commits if commit.includes_from > number - reach]
         if folded:
-            rows = self._combine(self._scan(folded).unionByName(self._stamped(rows, number)))
+            # In sorted files, a reader of a range of keys can skip the rest.
+            together = self._scan(folded).unionByName(self._stamped(rows, number))
+            rows = self._combine(together).sortWithinPartitions(self.keys[0])
         self._write(rows, commits, superseded=folded, batch=batch)
 
     def read(self, before: int | None = None) -> DataFrame:

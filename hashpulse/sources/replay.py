@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.functions.times import exact_seconds
+from hashpulse.functions.times import to_instant
 from hashpulse.sinks.folders import Folder
 
 
@@ -22,12 +22,8 @@ class Replay:
         self._inbox = Folder(rows.sparkSession, path) / "inbox"
         self._unreleased = list(range(stretches))
 
-        span = rows.agg(F.struct(F.min("received_at").alias("start"), F.max("received_at").alias("end"))).scalar()
-        elapsed = exact_seconds("_span.start", "received_at")
-        length = exact_seconds("_span.start", "_span.end")
-        borders_passed = ((elapsed * stretches >= length * border).cast("int") for border in range(1, stretches))
-        numbered = rows.withColumn("_span", span).withColumn("stretch", sum(borders_passed, F.lit(0)))
-        numbered.drop("_span").write.partitionBy("stretch").parquet(self._waiting.path)
+        numbered = rows.withColumn("stretch", _stretch_of(rows, stretches))
+        numbered.write.partitionBy("stretch").parquet(self._waiting.path)
         self._inbox.make()
 
     def stream(self) -> DataFrame:
@@ -43,3 +39,15 @@ class Replay:
         if (self._waiting / name).exists():
             (self._waiting / name).move_to(self._inbox / name)
         return True
+
+
+def _stretch_of(rows: DataFrame, stretches: int) -> Column:
+    """The number of each row's stretch. If all the rows arrived at once, it is the last."""
+
+    def micros(time: Column) -> Column:
+        return F.zeroifnull(F.unix_micros(to_instant(time)))
+
+    start, end = rows.agg(micros(F.min("received_at")), micros(F.max("received_at"))).first()
+    length = (end - start + stretches - 1) // stretches
+    passed = F.floor(F.try_divide(micros(F.col("received_at")) - start, F.lit(length)))
+    return F.least(passed, F.lit(stretches - 1))

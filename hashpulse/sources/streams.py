@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.times import to_wall_clock
 from hashpulse.operators.frames import empty
+from hashpulse.session import batch_bytes
 from hashpulse.sources.schemas import SCHEMAS
 
 ROW_FORMATS = ("parquet", "orc", "json", "csv")
@@ -31,8 +32,10 @@ def open_stream(
     for Kafka (whose connector and servers the caller supplies). ``options`` go to Spark's reader.
     A socket cannot be read again after a failure, so it suits demonstrations only.
     """
-    reader = spark.readStream.format(source_format).options(**_address(source, source_format))
-    reader = reader.options(**(options or {}))
+    options = {**_address(source, source_format), **(options or {})}
+    if "path" in options and "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
+    reader = spark.readStream.format(source_format).options(**options)
     if source_format in ROW_FORMATS:
         return reader.schema(SCHEMAS[table]).load()
     return from_payloads(reader.load(), table)

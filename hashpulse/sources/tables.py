@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from hashpulse.operators.sentiment import Vocabulary
 from hashpulse.operators.terms import TermList
 from hashpulse.operators.topics import TopicRules
+from hashpulse.session import batch_bytes
 from hashpulse.sinks.folders import Folder
 from hashpulse.sources.schemas import SCHEMAS
 
-# A stream over a stored table takes at most this much of it per core into one batch.
-_BATCH_BYTES_PER_CORE = 1 << 30
-
 # One task gets through a smaller file sooner than its rows could be handed to others.
 _WORTH_SPREADING_BYTES = 1 << 20
 
@@ -34,10 +32,14 @@ class Tables:
         """The table as a stream of its files, in no particular order and without copying it."""
         # Unlike a plain path, a pattern may stand for a single file as well as for a folder.
         pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder.path) + f"/{{{name}.parquet}}"
-        batch_bytes = _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(self.spark))
         return self._spread(reader.parquet(pattern), self._folder / f"{name}.parquet")
 
+    def size(self, name: str) -> int:
+        """The bytes that the table takes up."""
+        table = self._folder / f"{name}.parquet"
+        return table.file_system.getContentSummary(table.hadoop_path).getLength()
+
     def tracked_terms(self) -> TermList:
         return TermList(self.read("track_terms"))
 

@@ -23,7 +23,7 @@ from hashpulse.session import cached
 from hashpulse.sinks.folders import BatchLog
 from hashpulse.sinks.tables import KeyedTable
 from hashpulse.sources.schemas import SCHEMAS
-from hashpulse.streaming.job import LiveJob
+from hashpulse.streaming.job import STATE_ON_DISK, LiveJob
 
 
 class TagWindows(LiveJob):
@@ -114,7 +114,7 @@ class TagEpisodes(LiveJob):
     state_mode = "append"
 
     # Uses are merged into episodes before the shuffle, so a hot tag arrives as a few rows per task.
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = {**STATE_ON_DISK, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def __init__(
         self, spark: SparkSession, output: str, gap_seconds: int = 30 * MINUTE, max_disorder_seconds: int = MINUTE

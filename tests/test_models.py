@@ -126,9 +126,15 @@ def test_tags_that_never_meet_are_merged_by_the_words_around_them(spark):
     assert rows_of(merges, "tag", "merge_into") == [("#boats", "#sailing"), ("#bread", "#baking")]
 
 
+def test_an_automated_account_does_not_make_unrelated_tags_alike(spark):
+    people = planted({"sea": {"#sailing": 400}, "food": {"#baking": 300}, "sky": {"#stars": 4000}})
+    adverts = [{"author_id": 1, "text": f"best offer {n} {tag}"} for n in range(900) for tag in ("#sailing", "#baking")]
+    assert tag_meanings.similar_tags(messages(spark, *people, *adverts)).collect() == []
+
+
 def test_themes_are_found_among_the_lines_without_a_topic(spark):
     tags = {"sea": {"#sailing": 60, "#boats": 25}, "food": {"#baking": 50, "#bread": 20}, "sky": {"#stars": 40}}
     rows, rules = lines(spark, *planted(tags), None, "", "#"), topic_rules(spark, (1, "Sky", "#stars"))
-    food, sea = rows_of(tag_meanings.discover_themes(rows, rules, themes=2, shown=5), "hashtags", "words")
+    food, sea = rows_of(tag_meanings.discover_themes(rows, rules, shown=5), "hashtags", "words")
     assert (food[0], sea[0]) == (["#baking", "#bread"], ["#sailing", "#boats"])
     assert len(set(food[1]) & set(SUBJECTS["food"])) == len(set(sea[1]) & set(SUBJECTS["sea"])) == 5

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hashpulse.operators import dashboards, watchlists
-from hashpulse.operators.running import carry_forward, running_sum, running_totals
-from hashpulse.sources.tables import Tables
+from hashpulse.operators.running import carry_forward, running_sum, running_totals, with_blocks
+from hashpulse.plans.catalog import QUERIES
+from hashpulse.session import session_settings
 from tests.helpers import assert_matches_sql, frame, rows_of, statement_of
 
 BLOCK_SIZES = [1, 7, 1000]
@@ -29,10 +29,10 @@ def test_running_sum_and_carried_value(spark, events, size):
         expected_sums.append((time, sums[key]))
         expected_last.append((time, last.get(key)))
 
-    rows, block = frame(spark, "time int, key string, value bigint", events), F.floor(F.col("time") / size)
-    summed = running_sum(rows, ["key"], ["time"], block, F.zeroifnull("value"), "sum")
+    rows = frame(spark, "time int, key string, value bigint", events).withColumn("block", F.floor(F.col("time") / size))
+    summed = running_sum(rows, ["key"], ["time"], F.zeroifnull("value"), "sum")
     assert rows_of(summed, "time", "sum") == expected_sums
-    assert rows_of(carry_forward(rows, ["key"], ["time"], block, "value"), "time", "value") == expected_last
+    assert rows_of(carry_forward(rows, ["key"], ["time"], "value"), "time", "value") == expected_last
 
 
 @pytest.mark.parametrize("size", BLOCK_SIZES)
@@ -50,13 +50,21 @@ def test_every_key_is_reported_in_every_period_from_its_first(spark, size):
     assert rows_of(running_totals(counts, ["key"], reported, block_size=size)) == expected
 
 
-@pytest.mark.parametrize("seconds", [1, 1_000_000])
-def test_dashboard_reports_do_not_depend_on_their_blocks(spark, awkward_dir, seconds):
-    read = Tables(spark, awkward_dir).read
-    results = {
-        "poll_replies": dashboards.poll_replies(read("dashboard_requests"), seconds),
-        "totals_across_restarts": dashboards.lifetime_totals(read("dashboard_requests"), seconds),
-        "watchlist_top_tags": watchlists.top_tags(read("feed_lines"), read("watchlists"), block_seconds=seconds),
-    }
-    for name, result in results.items():
-        assert_matches_sql(result, awkward_dir, statement_of(name))
+def many_blocks(spark, number):
+    settings = {"spark.sql.shuffle.partitions": str(number), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_settings(spark, settings)
+
+
+def test_a_hot_key_is_cut_up_even_if_its_rows_share_one_moment(spark):
+    is_hot = F.col("id") % 3 == 0
+    rows = spark.range(30_000).withColumns({name: F.when(is_hot, 0).otherwise(F.col("id")) for name in ("key", "time")})
+    with many_blocks(spark, 30):
+        sizes = rows_of(with_blocks(rows, ["key"], ["time", "id"]).groupBy("block").count(), "count")
+    assert max(sizes) < (2000,)
+
+
+@pytest.mark.parametrize("blocks", [1, 41])
+@pytest.mark.parametrize("name", ["poll_replies", "totals_across_restarts", "publisher_audit", "watchlist_top_tags"])
+def test_dashboard_reports_do_not_depend_on_their_blocks(spark, awkward_dir, name, blocks):
+    with many_blocks(spark, blocks):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement_of(name))
