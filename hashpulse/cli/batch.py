@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashpulse.cli.options import OUTPUT, TERMS, TOPICS, Command, Options, topic_list, tracked_terms
 from hashpulse.functions.payloads import poll_reply
+from hashpulse.functions.times import INTERVAL
 from hashpulse.jobs.archive import DailyArchive, MergedArchive
 from hashpulse.jobs.backfill import backfill_snapshots, write_report
 from hashpulse.jobs.daily_tag_counts import DailyTagCounts
@@ -73,7 +74,8 @@ def load_label_totals(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Write the snapshots that the trend job would have published for stored lines."""
-    snapshots = backfill_snapshots(_source(spark, args, "feed_lines"), tracked_terms(spark, args), args.output)
+    lines, terms = _source(spark, args, "feed_lines"), tracked_terms(spark, args)
+    snapshots = backfill_snapshots(lines, terms, args.output, args.seconds, args.fill_empty)
     if args.report:
         write_report(snapshots, args.report)
 
@@ -119,7 +121,16 @@ COMMANDS = [
     _command(merge_archive, {**_FILES, "--start-from": dict(metavar="PATH", help="the messages of a new archive")}),
     _command(load_tag_counts, _FILES),
     _command(load_label_totals, _FILES),
-    _command(backfill, {**_FILES, **TERMS, "--report": dict(metavar="FOLDER", help="a new folder for a text report")}),
+    _command(
+        backfill,
+        {
+            **_FILES,
+            **TERMS,
+            "--seconds": dict(type=int, default=INTERVAL, help="the length of an interval (default: %(default)s)"),
+            "--fill-empty": dict(action="store_true", help="also write the intervals in which nothing arrived"),
+            "--report": dict(metavar="FOLDER", help="a new folder for a text report"),
+        },
+    ),
     _command(classify, {**_FILES, **TOPICS, "--split-glued": dict(action="store_true", help="read #a#b as #a and #b")}),
     _command(
         compact,

@@ -19,10 +19,11 @@ from hashpulse.cli.options import (
     topic_list,
     tracked_terms,
 )
+from hashpulse.functions.times import INTERVAL
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.messages import ENGLISH
 from hashpulse.operators.terms import TermList
-from hashpulse.sinks.snapshots import Listener, post_to_dashboard, print_report
+from hashpulse.sinks.snapshots import DashboardPoster, Listener, print_report
 from hashpulse.sources.streams import PAYLOAD_FORMATS, ROW_FORMATS, open_stream
 from hashpulse.streaming.charts import TagTrends, TopicSentiment
 from hashpulse.streaming.corrections import EarlyReposts, OriginalTagTotals, RetractingTagTotals
@@ -45,7 +46,7 @@ _STREAM = {
     "--once": dict(action="store_true", help="work through the input that is there, then stop"),
 }
 _LANGUAGES = {"--languages": dict(nargs="+", default=ENGLISH, metavar="CODE", help="what to keep (default: en)")}
-_DASHBOARD = {"--dashboard": dict(metavar="URL", help="also post each chart to this address")}
+_DASHBOARD = {"--dashboard": dict(type=DashboardPoster, metavar="URL", help="also post each chart to this address")}
 _TOP = {"--top": dict(type=int, default=TOP, help="the number of hashtags to publish (default: %(default)s)")}
 _SENTIMENT = TOPICS | WORD_LISTS
 
@@ -66,14 +67,20 @@ def _live(
             job.catch_up(stream, args.checkpoint)
         else:
             job.start(stream, args.checkpoint, args.interval)
-            spark.streams.awaitAnyTermination()
+            _keep_running(spark, getattr(args, "dashboard", None))
 
     source_format = dict(choices=formats, default="parquet", help=f"how {table} arrive (default: %(default)s)")
     return Command(name, summary, {**_STREAM, "--format": source_format, **(options or {})}, run)
 
 
+def _keep_running(spark: SparkSession, dashboard: DashboardPoster | None) -> None:
+    while not spark.streams.awaitAnyTermination(INTERVAL):
+        if dashboard:
+            dashboard.repeat_if_idle()
+
+
 def _listeners(args: Namespace) -> list[Listener]:
-    return [print_report, post_to_dashboard(args.dashboard)] if args.dashboard else [print_report]
+    return [print_report, args.dashboard] if args.dashboard else [print_report]
 
 
 def _relay(spark: SparkSession, args: Namespace) -> FeedRelay:

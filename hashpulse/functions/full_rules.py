@@ -106,7 +106,7 @@ def final_values(line: Line, in_context: Column) -> Column:
 
     def final(valence: Column, position: Column) -> Column:
         first = (F.array_position(line.words, line.words[position]) - 1).cast("int")
-        return F.when(valence.isNotNull(), F.get(in_context, first) * contrast_factor(line.words, position))
+        return F.when(valence.isNotNull(), F.get(in_context, first) * contrast_factor(line, position))
 
     return F.array_compact(F.transform(line.valences, final))
 

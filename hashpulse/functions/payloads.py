@@ -20,14 +20,13 @@ def _list_of(item: str) -> str:
 
 def decode_labels(field: Column) -> Column:
     """The items of a list of quoted texts, or null if the field is not such a list."""
-    items = F.regexp_extract_all(field, F.lit(r"""(?s)(['"])(.*?)\1"""), 2)
+    items = F.from_json(field, "array<string>", {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"})
     return F.when(field.rlike(_list_of(_QUOTED_TEXT)), items)
 
 
 def decode_counts(field: Column) -> Column:
     """The items of a list of whole numbers, or null if the field is not such a list."""
-    items = F.regexp_extract_all(field, F.lit("-?[0-9]+"), 0)
-    return F.when(field.rlike(_list_of(_WHOLE_NUMBER)), items.cast("array<bigint>"))
+    return F.when(field.rlike(_list_of(_WHOLE_NUMBER)), F.from_json(field, "array<bigint>"))
 
 
 def is_valid_chart(labels: Column | str = "labels", counts: Column | str = "counts") -> Column:

@@ -29,26 +29,27 @@ POLARITIES = ("positive", "neutral", "negative")
 class Line(NamedTuple):
     """The clean ``words`` of a line, and what the word lists say about them.
 
-    ``valences`` has an element for each word, null for one that the lexicon lacks. The two functions take
-    a position from 0 and give null where there is no such word. Most words stand before no lexicon word,
-    and so are never looked up in these lists.
+    Positions count from 0, and ``contrast`` is that of ``first_contrast``. ``valences`` has an element for
+    each word, null for one that the lexicon lacks. The two functions take a position and give null where
+    there is no such word. Most words stand before no lexicon word, and so are never looked up in these lists.
     """
 
     words: Column
+    contrast: Column
     valences: Column
     weight_at: Callable[[Column], Column]
     negates_at: Callable[[Column], Column]
 
 
-def contrast_factor(words: Column, position: Column) -> Column:
-    """How much the word at ``position`` (from 0) counts, given the line's first contrast word."""
-    contrast = F.array_position(words, CONTRAST_WORD) - 1
-    return (
-        F.when(contrast < 0, 1.0)
-        .when(position < contrast, BEFORE_CONTRAST)
-        .when(position > contrast, AFTER_CONTRAST)
-        .otherwise(1.0)
-    )
+def first_contrast(words: Column) -> Column:
+    """The position of the first contrast word, or null."""
+    return F.nullifzero(F.array_position(words, CONTRAST_WORD)) - 1
+
+
+def contrast_factor(line: Line, position: Column) -> Column:
+    """How much the word at ``position`` counts, given the line's first contrast word."""
+    before, after = position < line.contrast, position > line.contrast
+    return F.when(before, BEFORE_CONTRAST).when(after, AFTER_CONTRAST).otherwise(1.0)
 
 
 def _negation_factor(line: Line, position: Column) -> Column:
@@ -59,7 +60,7 @@ def _negation_factor(line: Line, position: Column) -> Column:
 def _value(line: Line, valence: Column, position: Column) -> Column:
     degrees = (F.coalesce(line.weight_at(position - d) * share, F.lit(0.0)) for d, share in DEGREE_BY_DISTANCE.items())
     strengthened = valence + F.signum(valence) * reduce(add, degrees)
-    return strengthened * _negation_factor(line, position) * contrast_factor(line.words, position)
+    return strengthened * _negation_factor(line, position) * contrast_factor(line, position)
 
 
 def _per_lexicon_word(line: Line, compute: Callable[[Column, Column], Column]) -> Column:

@@ -70,9 +70,9 @@ class MergedArchive:
 
         versions = validated.where(is_message).select("msg_id", "received_at", "delivery_id", "lang", "text")
         notices = validated.where(is_notice).select(F.col("deleted_id").alias("msg_id"), F.lit(True).alias("deletes"))
-        incoming = last_per_key(
-            versions.unionByName(notices, allowMissingColumns=True), ["msg_id"], ["deletes", "received_at", "delivery_id"]
-        )
+        # A notice outranks every version of its message, whenever either arrived.
+        order = ["deletes", "received_at", "delivery_id"]
+        incoming = last_per_key(versions.unionByName(notices, allowMissingColumns=True), ["msg_id"], order)
         stored = self.table.lookup(incoming.select("msg_id")).select(
             "msg_id", F.col("received_at").alias("stored_at"), F.col("action").alias("stored_action")
         )

@@ -11,10 +11,12 @@ from hashpulse.sinks.snapshots import SNAPSHOT_SCHEMA
 from hashpulse.sinks.tables import Table
 
 
-def backfill_snapshots(lines: DataFrame, terms: TermList, path: str, seconds: int = INTERVAL) -> DataFrame:
+def backfill_snapshots(
+    lines: DataFrame, terms: TermList, path: str, seconds: int = INTERVAL, fill_empty: bool = False
+) -> DataFrame:
     """Store one validated snapshot per interval at ``path``, in place of earlier ones, and read them back."""
     table = Table(lines.sparkSession, path, SNAPSHOT_SCHEMA)
-    table.replace(charts.validated(trends.snapshot_history(lines, terms, seconds)))
+    table.replace(charts.validated(trends.snapshot_history(lines, terms, seconds, fill_empty)))
     return table.read()
 
 

@@ -54,7 +54,8 @@ class DailyTagCounts:
         if applied and pending[0] < applied[-1]:
             raise ValueError(f"the load of {pending[0]} is older than that of {applied[-1]}, which is applied")
 
-        firsts = first_deliveries(arrivals, "load", day_of("created_at").alias("day"), message_tags("text").alias("tags"))
+        day, tags = day_of("created_at").alias("day"), message_tags("text").alias("tags")
+        firsts = first_deliveries(arrivals, "load", day, tags)
         seen = self._loaded_messages.read([load.toordinal() for load in applied])
         new = materialize(firsts.join(seen, "msg_id", "left_anti"), partition_by=["load"])
         for load in pending:

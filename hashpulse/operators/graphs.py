@@ -17,7 +17,9 @@ from hashpulse.session import materialize
 # The links of a node that has more than this are shared out over several tasks.
 LINKS_PER_SHARD = 500_000
 
+# How many joins with the same table make one pass, in which that table is shuffled once.
 _STEPS_PER_PASS = 8
+_JUMPS_PER_PASS = 3
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -77,8 +79,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 def tree_tops(parents: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``: the ``top`` of its chain of parents, and the ``hops`` to it.
 
-    The links must not form a cycle. Each pass doubles the distance covered, and writes only the nodes
-    that are still on their way.
+    The links must not form a cycle. Each pass multiplies the distance covered by four, and writes only
+    the nodes that are still on their way.
     """
     parents = materialize(parents.select("node", F.col("parent").alias("top")))
     has_parent = parents.select(F.col("node").alias("top"), F.lit(False).alias("arrived"))
@@ -87,8 +89,14 @@ def tree_tops(parents: DataFrame) -> DataFrame:
     arrived = moved.where("arrived")
     while not (climbing := moved.where("NOT arrived")).isEmpty():
         ahead = arrived.union(climbing).toDF("top", "next_top", "next_hops", "next_arrived")
-        jumped = climbing.join(ahead, "top").select("node", "next_top", F.expr("hops + next_hops"), "next_arrived")
-        moved = materialize(jumped.toDF(*moved.columns))
+        for _ in range(_JUMPS_PER_PASS):
+            climbing = climbing.join(ahead, "top", "left").select(
+                "node",
+                F.coalesce("next_top", "top").alias("top"),
+                (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
+                F.coalesce("next_arrived", "arrived").alias("arrived"),
+            )
+        moved = materialize(climbing)
         arrived = arrived.union(moved.where("arrived"))
     return arrived.drop("arrived")
 

@@ -16,7 +16,7 @@ from hashpulse.functions.times import DAY, HOUR, day_of, period_of, period_start
 from hashpulse.functions.valence import POLARITIES, SCORE_STEPS, in_steps, polarity_counts
 from hashpulse.operators.frames import count_per_key, sum_per_key, top_per_group
 from hashpulse.operators.messages import ENGLISH, first_deliveries, in_languages
-from hashpulse.operators.running import running_totals, so_far
+from hashpulse.operators.running import arrival_periods, running_totals, so_far
 from hashpulse.operators.sampling import sample_per_group
 from hashpulse.operators.sentiment import Vocabulary, classify, score, scored_words
 from hashpulse.operators.topics import TopicRules
@@ -61,13 +61,9 @@ def archive_counts(
 def running_hourly_totals(lines: DataFrame, rules: TopicRules, vocabulary: Vocabulary) -> DataFrame:
     """The sentiment job's totals after every hour of the feed, also after hours without a line."""
     hour, hours_per_day = period_of("received_at", HOUR), DAY // HOUR
-    hours = (
-        lines.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
-        .select(F.explode(F.sequence(period_of("first", HOUR), period_of("last", HOUR))).alias("period"))
-    )
     keys = ["topic", "polarity"]
     counts = count_per_key(classify(lines, rules, vocabulary), [hour.alias("period"), *keys], "added")
-    totals = running_totals(counts, keys, hours, block_size=hours_per_day)
+    totals = running_totals(counts, keys, arrival_periods(lines, HOUR, fill_empty=True), block_size=hours_per_day)
     return totals.select(period_start("period", HOUR).alias("hour_start"), *keys, "added", "total")
 
 

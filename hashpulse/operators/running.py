@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hashpulse.functions.times import period_of
 from hashpulse.operators.frames import sum_per_key
 from hashpulse.session import materialize
 
@@ -33,7 +34,7 @@ def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     """Add ``block``, which numbers about equally large stretches of the rows along the keys and ``order``.
 
     Blocks follow the data, so a hot key is cut into many even if all its rows fall into one moment. Their
-    borders are sampled anew for each use of the result; materialize it before reading it twice.
+    borders are sampled anew for each use of the result; materialize or cache it before reading it twice.
     """
     return rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
 
@@ -71,6 +72,15 @@ def _with_carried(rows: DataFrame, keys: Sequence[str], summary: Column, combine
     return rows.join(carried.where(F.col("_carried").isNotNull()), blocks, "left")
 
 
+def arrival_periods(rows: DataFrame, seconds: int, fill_empty: bool = False) -> DataFrame:
+    """Each numbered ``period`` in which a row arrived; with ``fill_empty`` also those in between."""
+    if not fill_empty:
+        return rows.select(period_of("received_at", seconds).alias("period")).distinct()
+    first, last = (period_of(extreme("received_at"), seconds) for extreme in (F.min, F.max))
+    start, end = rows.agg(first, last + 1).first()
+    return rows.sparkSession.range(start or 0, end or 0).toDF("period")
+
+
 def running_totals(
     counts: DataFrame, keys: Sequence[str], periods: DataFrame, block_size: int = PERIODS_PER_BLOCK
 ) -> DataFrame:

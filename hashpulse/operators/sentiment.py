@@ -60,15 +60,17 @@ class Vocabulary:
     def with_words(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the clean ``words`` of ``text``, which ``line`` and ``measures`` work on."""
         rows = evaluate_once(rows, words=F.coalesce(clean_words(text, MIN_WORD_LENGTH), F.array()))
+        rows = rows.withColumn("_contrast", valence.first_contrast(F.col("words")))
         return self._joined(rows) if self._inline is None else rows
 
     @cached_property
     def line(self) -> Line:
         """Expressions for what the lists say about a row's words."""
-        words = F.col("words")
+        words, contrast = F.col("words"), F.col("_contrast")
         if self._inline is None:
             return Line(
                 words,
+                contrast,
                 valences=F.col("_entries.valence"),
                 weight_at=lambda position: F.get("_entries", position)["weight"],
                 negates_at=lambda position: F.get("_entries", position)["negates"] > 0,
@@ -76,6 +78,7 @@ class Vocabulary:
         lexicon, modifiers, negations = (self._inline[role] for role in _ROLES)
         return Line(
             words,
+            contrast,
             valences=F.transform(words, lambda word: lexicon.number_of(word)),
             weight_at=lambda position: modifiers.number_of(F.get(words, position)),
             negates_at=lambda position: negations.number_of(F.get(words, position)) > 0,
@@ -142,7 +145,7 @@ def _measures(values: Column, more: Callable[[Column], list[Column]] = lambda fo
 
 
 def _with_polarity(measured: DataFrame) -> DataFrame:
-    return measured.withColumn("polarity", valence.polarity(F.col("compound"))).drop("_entries")
+    return measured.withColumn("polarity", valence.polarity(F.col("compound"))).drop("_entries", "_contrast")
 
 
 def scored_words(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:

@@ -13,7 +13,7 @@ from hashpulse.functions.times import HOUR, period_of, period_start
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.frames import count_per_key, top_per_group
 from hashpulse.operators.messages import first_deliveries, tag_uses
-from hashpulse.operators.running import so_far
+from hashpulse.operators.running import so_far, with_blocks
 from hashpulse.session import materialize
 
 
@@ -66,44 +66,51 @@ def bursts(messages: DataFrame, min_uses: int = 5, factor: int = 4, baseline_hou
 def lifecycle(messages: DataFrame) -> DataFrame:
     """For each tag: its first message and author, its middle and last message, and its busiest hour.
 
-    The middle message is found without sorting a tag's messages: hourly counts tell which hour holds
-    it, and only that hour's moments are then counted through.
+    The middle message is found without sorting a tag's messages in one task: counts per hour and block
+    tell which piece holds it, and only that piece's moments are then counted through.
     """
-    moments = materialize(
+    moments = (
         tag_uses(messages, "created_at", "author_id", once_per_message=True)
         .groupBy("tag", "created_at")
         .agg(F.count("*").alias("n"), F.min_by("author_id", "msg_id").alias("author_id"))
         .withColumn("hour", period_of("created_at", HOUR))
     )
-    hours = (
-        moments.groupBy("tag", "hour")
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("created_at").alias("first_at"),
-            F.max("created_at").alias("last_at"),
-            F.min_by("author_id", "created_at").alias("author_id"),
-        )
-        .withColumn("passed", F.sum("n").over(so_far(["tag"], ["hour"])) - F.col("n"))
-        .withColumn("starts_before_half", F.col("passed") * 2 < F.sum("n").over(Window.partitionBy("tag")))
-    )
-    tags = hours.groupBy("tag").agg(
-        F.max(F.when(F.col("starts_before_half"), F.col("hour"))).alias("hour"),
-        F.max(F.when(F.col("starts_before_half"), F.col("passed"))).alias("passed"),
-        F.sum("n").alias("n_messages"),
-        F.min("first_at").alias("first_at"),
-        F.min_by("author_id", "first_at").alias("first_author_id"),
-        F.max("last_at").alias("last_at"),
-        period_start(F.min_by("hour", F.struct(-F.col("n"), "hour")), HOUR).alias("peak_hour"),
-        F.max("n").alias("peak_messages"),
-    )
+    moments, piece = materialize(with_blocks(moments, ["tag"], ["created_at"])), ["tag", "hour", "block"]
     reached, size = F.col("reached"), F.col("n_messages")
     return (
-        moments.join(tags, ["tag", "hour"])
-        .withColumn("reached", F.col("passed") + F.sum("n").over(so_far(["tag", "hour"], ["created_at"])))
+        moments.join(_life_summaries(moments), piece)
+        .withColumn("reached", F.col("passed") + F.sum("n").over(so_far(piece, ["created_at"])))
         .where((reached * 2 >= size) & ((reached - F.col("n")) * 2 < size))
         .withColumnRenamed("created_at", "half_at")
-        .select(
-            "tag", "n_messages", "first_at", "first_author_id", "half_at", "last_at", "peak_hour", "peak_messages"
+        .select("tag", "n_messages", "first_at", "first_author_id", "half_at", "last_at", "peak_hour", "peak_messages")
+    )
+
+
+def _life_summaries(moments: DataFrame) -> DataFrame:
+    """One row per tag, with the ``hour`` and ``block`` of its middle message and those ``passed`` before."""
+    pieces = moments.groupBy("tag", "hour", "block").agg(
+        F.sum("n").alias("n"),
+        F.min("created_at").alias("first_at"),
+        F.max("created_at").alias("last_at"),
+        F.min_by("author_id", "created_at").alias("author_id"),
+    )
+    sums = {
+        "passed": F.sum("n").over(so_far(["tag"], ["hour", "block"])) - F.col("n"),
+        "in_hour": F.sum("n").over(Window.partitionBy("tag").orderBy("hour").rangeBetween(0, 0)),
+        "in_all": F.sum("n").over(Window.partitionBy("tag")),
+    }
+    starts_before_half = F.col("passed") * 2 < F.col("in_all")
+    return (
+        pieces.withColumns(sums)
+        .groupBy("tag")
+        .agg(
+            *(F.max(F.when(starts_before_half, F.col(name))).alias(name) for name in ("hour", "block", "passed")),
+            F.sum("n").alias("n_messages"),
+            F.min("first_at").alias("first_at"),
+            F.min_by("author_id", "first_at").alias("first_author_id"),
+            F.max("last_at").alias("last_at"),
+            period_start(F.min_by("hour", F.struct(-F.col("in_hour"), "hour")), HOUR).alias("peak_hour"),
+            F.max("in_hour").alias("peak_messages"),
         )
     )
 

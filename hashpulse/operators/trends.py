@@ -25,7 +25,7 @@ from hashpulse.operators.messages import (
     in_languages,
     tag_uses,
 )
-from hashpulse.operators.running import PERIODS_PER_BLOCK, running_sum, running_totals, so_far
+from hashpulse.operators.running import PERIODS_PER_BLOCK, arrival_periods, running_sum, running_totals, so_far
 from hashpulse.operators.terms import TermList
 from hashpulse.session import materialize
 
@@ -83,10 +83,6 @@ def top_daily(messages: DataFrame, k: int = TOP) -> DataFrame:
     return top.select("day", "lang", "rank", "tag", "total")
 
 
-def _periods(lines: DataFrame, seconds: int) -> DataFrame:
-    return lines.select(period_of("received_at", seconds).alias("period")).distinct()
-
-
 def _totals_per_period(lines: DataFrame, terms: TermList, periods: DataFrame, seconds: int) -> DataFrame:
     uses = terms.keep_equal(tags_of(lines, "received_at"))
     counts = count_per_key(uses, [period_of("received_at", seconds).alias("period"), "tag"], "added")
@@ -97,15 +93,22 @@ def _interval_end(seconds: int) -> Column:
     return period_start(F.col("period") + 1, seconds).alias("interval_end")
 
 
-def running_tag_totals(lines: DataFrame, terms: TermList, seconds: int = INTERVAL) -> DataFrame:
-    """For each interval in which a line arrived and each tracked tag seen so far: ``added`` and ``total``."""
-    totals = _totals_per_period(lines, terms, _periods(lines, seconds), seconds)
+def running_tag_totals(
+    lines: DataFrame, terms: TermList, seconds: int = INTERVAL, fill_empty: bool = False
+) -> DataFrame:
+    """For each interval and each tracked tag seen so far: ``added`` and ``total``.
+
+    Intervals in which no line arrived are left out, unless ``fill_empty`` is set.
+    """
+    totals = _totals_per_period(lines, terms, arrival_periods(lines, seconds, fill_empty), seconds)
     return totals.select(_interval_end(seconds), "tag", "added", "total")
 
 
-def snapshot_history(lines: DataFrame, terms: TermList, seconds: int = INTERVAL, k: int = TOP) -> DataFrame:
-    """The snapshot that the trend job would have published for each interval in which a line arrived."""
-    periods = materialize(_periods(lines, seconds))
+def snapshot_history(
+    lines: DataFrame, terms: TermList, seconds: int = INTERVAL, fill_empty: bool = False, k: int = TOP
+) -> DataFrame:
+    """The snapshot that the trend job would have published for each interval of ``running_tag_totals``."""
+    periods = materialize(arrival_periods(lines, seconds, fill_empty))
     block = F.floor(F.col("period") / PERIODS_PER_BLOCK)
     numbered = running_sum(periods.withColumn("block", block), [], ["period"], F.lit(1), "number")
     published = charts.top_chart(_totals_per_period(lines, terms, periods, seconds), k, per=["period"])
@@ -119,7 +122,7 @@ def leaderboard_history(lines: DataFrame, k: int = TOP) -> DataFrame:
     Totals only grow. So a tag on the board was, in the hour of its last use, among the ``k`` largest
     of the tags used in that hour. Only those few are carried forward, not every tag to every hour.
     """
-    hours = materialize(_periods(lines, HOUR))
+    hours = materialize(arrival_periods(lines, HOUR))
     uses = tags_of(lines, period_of("received_at", HOUR).alias("period"))
     totals = count_per_key(uses, ["period", "tag"], "added").select(
         "period",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.functions.times import HOUR, period_of
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.frames import broadcast_if_small, count_per_key, sum_per_key, top_per_group
 from hashpulse.operators.running import running_sum, with_blocks
@@ -28,9 +27,9 @@ def tracking_switches(watchlists: DataFrame) -> DataFrame:
         F.coalesce("removed_at", F.expr(_END_OF_TIME)).alias("removed_at"),
     ).where(F.col("tag").contains("#") & (F.col("added_at") < F.col("removed_at")))
     ends = F.stack(F.lit(2), "added_at", F.lit(1), "removed_at", F.lit(-1)).alias("at", "opened")
-    steps = sum_per_key(periods.select("board_id", "tag", ends), ["board_id", "tag", "at"])
-    hourly = steps.withColumn("block", period_of("at", HOUR))
-    depth = running_sum(hourly, ["board_id", "tag"], ["at"], F.col("opened"), "open")
+    keys = ["board_id", "tag"]
+    steps = materialize(with_blocks(sum_per_key(periods.select(*keys, ends), [*keys, "at"]), keys, ["at"]))
+    depth = running_sum(steps, keys, ["at"], F.col("opened"), "open")
     was_tracked, is_tracked = F.col("open") > F.col("opened"), F.col("open") > 0
     sign = F.when(is_tracked, -1).otherwise(1).alias("sign")
     return depth.where(was_tracked != is_tracked).select("board_id", "tag", "at", sign)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Sequence
+from http.client import HTTPException
 from typing import TextIO
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -29,21 +31,41 @@ def print_report(snapshot: Row, file: TextIO | None = None) -> None:
     print(*snapshot.report, sep="\n", file=file, flush=True)
 
 
-def post_to_dashboard(url: str, timeout_seconds: float = 5) -> Listener:
+class DashboardPoster:
     """A listener that posts both lists to a dashboard, as the form fields ``label`` and ``data``.
 
     A dashboard that is down does not stop the counting: the next snapshot holds all the totals again.
     """
 
-    def post(snapshot: Row) -> None:
+    def __init__(self, url: str, timeout_seconds: float = 5):
+        self._url = url
+        self._timeout = timeout_seconds
+        self._lock = threading.Lock()
+        self._latest: Row | None = None
+        self._is_fresh = False
+
+    def __call__(self, snapshot: Row) -> None:
+        with self._lock:
+            self._latest, self._is_fresh = snapshot, True
+            self._post(snapshot)
+
+    def repeat_if_idle(self) -> None:
+        """Post the latest snapshot again, unless a new one came since the last call.
+
+        Loading the page empties the chart. Called once an interval, this fills it even while the feed is quiet.
+        """
+        with self._lock:
+            if self._latest and not self._is_fresh:
+                self._post(self._latest)
+            self._is_fresh = False
+
+    def _post(self, snapshot: Row) -> None:
         form = urlencode({"label": repr(snapshot.labels), "data": repr(snapshot.counts)})
         try:
-            urlopen(Request(url, data=form.encode(), method="POST"), timeout=timeout_seconds).close()
-        except OSError as error:
+            urlopen(Request(self._url, data=form.encode(), method="POST"), timeout=self._timeout).close()
+        except (OSError, HTTPException) as error:
             logger.warning("snapshot %s did not reach the dashboard: %s", snapshot.batch_id, error)
 
-    return post
-
 
 class SnapshotTable:
     """The charts that a live job has published, one row per interval."""

@@ -15,7 +15,8 @@ from hashpulse.sinks.folders import BatchLog
 from hashpulse.sinks.tables import KeyedTable
 from hashpulse.streaming.job import LiveJob
 
-STATE_SCHEMA = "board_id bigint, labels array<string>, counts array<bigint>, changed_by bigint, changed_at timestamp_ntz"
+STATE_SCHEMA = """
+    board_id bigint, labels array<string>, counts array<bigint>, changed_by bigint, changed_at timestamp_ntz"""
 REJECTED_SCHEMA = "request_id bigint, board_id bigint, received_at timestamp_ntz, status int, label string, data string"
 
 # A request that changes nothing has nulls here, and so loses against every one that does.

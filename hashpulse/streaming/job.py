@@ -88,7 +88,7 @@ class LiveJob(ABC):
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(handle)
         )
-        with session_settings(stream.sparkSession, self.settings):
+        with session_settings(stream.sparkSession, {**_local_settings(stream.sparkSession), **self.settings}):
             return writer.start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
@@ -132,3 +132,10 @@ class LiveJob(ABC):
         first = self.first_batch_of_new_run()
         (checkpoint / f"first_batch={first}").make()
         return first
+
+
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a partition per core in place of Spark's default of 200, which a stream never merges."""
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    is_default = context.master.startswith("local") and spark.conf.get(partitions, None) is None
+    return {partitions: str(context.defaultParallelism)} if is_default else {}

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import line_tags
-from hashpulse.functions.times import HOUR, MINUTE, exact_seconds, floor_time, period_of
+from hashpulse.functions.times import HOUR, exact_seconds, floor_time
 from hashpulse.operators.frames import count_per_key, sum_per_key
-from hashpulse.operators.running import so_far
+from hashpulse.operators.running import so_far, with_blocks
 from hashpulse.operators.trends import tags_of
 from hashpulse.session import cached
 from hashpulse.sinks.folders import BatchLog
@@ -58,7 +58,7 @@ class DecayedTrends(LiveJob):
         schema = "tag string, as_of timestamp_ntz, score double, last_seen timestamp_ntz"
         self.scores = Table(spark, f"{output}/scores", schema)
 
-    def _weight(self, since: str, until: str):
+    def _weight(self, since: str, until: str) -> Column:
         return F.pow(0.5, exact_seconds(since, until).cast("double") / self._half_life)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ class MilestoneAlerts(LiveJob):
     """Raises one alert when a tag's total reaches 10, 100, 1,000 and so on, naming the line that did it.
 
     Batches are taken in their order, and a batch's lines in order of ``received_at``, then ``line_id``.
-    Only the lines of the minutes in which a tag passes a milestone are ever sorted.
+    A batch is cut into blocks, and a tag's lines are sorted only where it passes a milestone.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -98,18 +98,18 @@ class MilestoneAlerts(LiveJob):
         self.alerts = BatchLog(spark, f"{output}/alerts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return tags_of(stream, "line_id", "received_at", period_of("received_at", MINUTE).alias("minute"))
+        return tags_of(stream, "line_id", "received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.totals.upsert(count_per_key(rows, ["tag"], "uses"), batch)
-            known = self.totals.lookup(rows.select("tag").distinct(), before=batch).toDF("tag", "opening")
-            minutes = count_per_key(rows, ["tag", "minute"], "uses").join(known, "tag", "left").fillna({"opening": 0})
-            decisive = _passing_milestones(minutes, ["tag"], ["minute"]).select("tag", "minute", "opening")
-            block, order = ["tag", "minute"], ["received_at", "line_id"]
-            lines = count_per_key(rows.join(decisive, block), [*block, "opening", *order], "uses")
+        piece, order = ["tag", "block"], ["received_at", "line_id"]
+        with cached(with_blocks(rows, [], order)) as uses:
+            self.totals.upsert(count_per_key(uses, ["tag"], "uses"), batch)
+            known = self.totals.lookup(uses.select("tag").distinct(), before=batch).toDF("tag", "opening")
+            pieces = count_per_key(uses, piece, "uses").join(known, "tag", "left").fillna({"opening": 0})
+            decisive = _passing_milestones(pieces, ["tag"], ["block"]).select(*piece, "opening")
+            lines = count_per_key(uses.join(decisive, piece), [*piece, "opening", *order], "uses")
             alerts = (
-                _passing_milestones(lines, block, order)
+                _passing_milestones(lines, piece, order)
                 .withColumn("exponent", F.explode(F.sequence(_digits("opening"), _digits("total") - 1)))
                 .withColumns({"milestone": F.pow(10.0, "exponent").cast("bigint"), "reached_at": F.col("received_at")})
             )
@@ -119,7 +119,7 @@ class MilestoneAlerts(LiveJob):
         return self.alerts.read()
 
 
-def _digits(number: str):
+def _digits(number: str) -> Column:
     return F.length(F.col(number).cast("string"))
 
 

@@ -127,7 +127,8 @@ class TagEpisodes(LiveJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # The extra second keeps an episode open for a use that comes exactly one gap after its last.
-        uses = tags_of(stream, to_instant("received_at").alias("at")).withWatermark("at", f"{self._disorder + 1} seconds")
+        delay = f"{self._disorder + 1} seconds"
+        uses = tags_of(stream, to_instant("received_at").alias("at")).withWatermark("at", delay)
         return self._episodes(uses.groupBy("tag", F.session_window("at", f"{self._gap} seconds")).count())
 
     def _episodes(self, sessions: DataFrame) -> DataFrame:

@@ -12,9 +12,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-TAGS = [f"#t{n}" for n in range(14)] + ["#T1", "#t1,", "x#t2", "#t10x", "#", "#a#b", "#a", "#b", "#É", "#r&b", "#😀", "#ﬀ"]
+TAGS = [f"#t{n}" for n in range(14)]
+TAGS += ["#T1", "#t1,", "x#t2", "#t10x", "#", "#a#b", "#a", "#b", "#É", "#r&b", "#😀", "#ﬀ"]
 WORDS = ["good", "GOOD!", "bad", "fine", "meh", "very", "hardly", "not", "never", "but", "a", "2024", "thing", "slang"]
-CLUTTER = ["", "@ann", "@Bob_1", "@cy", "https://x.example/good", "é://good", "don't", "good\tbad", "good\u00a0#t3", "\u2028"]
+CLUTTER = ["", "@ann", "@Bob_1", "@cy", "https://x.example/good", "é://good", "don't"]
+CLUTTER += ["good\tbad", "good\u00a0#t3", "\u2028"]
 LONG_TAG = "#" + "long" * 11
 BORDERS = [0, 0, 1, 2, 59, 60, 61, 120, 600, 1200, 1800, 3599]
 
@@ -81,10 +83,11 @@ class _Maker(random.Random):
             "author": self.pick({"id": 3}, {"id": "3"}, "ann", [3], None),
             "extended": self.pick({"full_text": "whole"}, {"full_text": 1}, "", {}),
         }
-        encoded = json.dumps(dict(self.sample(list(message.items()), len(message))), ensure_ascii=self.pick(True, False))
+        shuffled = dict(self.sample(list(message.items()), len(message)))
+        encoded = json.dumps(shuffled, ensure_ascii=self.pick(True, False))
         notices = [{"delete": {"id": self.pick(msg_id, msg_id, str(msg_id))}}, {"limit": {"missed": self.pick(3, 1.5)}}]
-        damaged = self.pick(None, "", " ", "busy", "[]", "null", f"[{encoded}]", encoded[:-9], encoded + "}", encoded * 2)
-        return self.pick(*[encoded] * 8, *map(json.dumps, notices), damaged)
+        damaged = [None, "", " ", "busy", "[]", "null", f"[{encoded}]", encoded[:-9], encoded + "}", encoded * 2]
+        return self.pick(*[encoded] * 8, *map(json.dumps, notices), self.choice(damaged))
 
     def request(self, request_id):
         route = self.pick(*[("POST", "/updateData")] * 8, *[("GET", "/refreshData")] * 4, ("GET", "/"), ("POST", "/"))
@@ -138,7 +141,8 @@ def write(folder, size=600, seed=0):
     requests = [make.request(n) for n in range(size)]
     request_types = dict(request_id=ID, board_id=ID, received_at=TIME, method=TEXT, path=TEXT, label=TEXT, data=TEXT)
     table("dashboard_requests", requests + requests[:30], **request_types)
-    table("watchlists", [make.watch() for _ in range(size // 2)], board_id=ID, term=TEXT, added_at=TIME, removed_at=TIME)
+    watches = [make.watch() for _ in range(size // 2)]
+    table("watchlists", watches, board_id=ID, term=TEXT, added_at=TIME, removed_at=TIME)
     labels = ["positive", "negative", "Positive", "unsure", None]
     ratings = [(n, make.sometimes_null(make.line()), make.choice(labels), n % 5 == 0) for n in range(size)]
     table("rated_lines", ratings, rating_id=ID, line=TEXT, label=TEXT, holdout=pa.bool_())

@@ -15,7 +15,18 @@ from hashpulse.jobs.topic_counts import TopicCounts
 from hashpulse.operators.topics import split_glued_terms
 from hashpulse.sinks.folders import Folder
 from hashpulse.sources.tables import Tables
-from tests.helpers import assert_matches_sql, at, deliveries, fetch, frame, lines, messages, payload, rows_of, statement_of
+from tests.helpers import (
+    assert_matches_sql,
+    at,
+    deliveries,
+    fetch,
+    frame,
+    lines,
+    messages,
+    payload,
+    rows_of,
+    statement_of,
+)
 
 
 @contextmanager
@@ -36,7 +47,8 @@ def stopped_at_write(number):
 def test_loading_quarantines_what_is_no_message_and_can_be_rerun(spark, tmp_path):
     next_day = payload(2, "other", created_at="2024-03-11T00:00:00Z")
     bad = ["{oops", {"delete": {"id": 1}}, payload("3", "a"), payload(4, "a", created_at="today")]
-    feed, archive = deliveries(spark, payload(1, "first"), payload(1, "edit"), next_day, *bad), DailyArchive(spark, tmp_path)
+    feed = deliveries(spark, payload(1, "first"), payload(1, "edit"), next_day, *bad)
+    archive = DailyArchive(spark, tmp_path)
     for _ in range(2):
         archive.load(feed)
         assert rows_of(archive.messages.read(), "msg_id", "text") == [(1, "first"), (2, "other")]
@@ -66,7 +78,8 @@ def test_merging_is_whole_and_can_be_repeated(spark, tmp_path):
 
 def test_daily_loads_resume_with_the_first_that_is_not_applied(spark, tmp_path, awkward_dir):
     archive, days = Tables(spark, awkward_dir).read("messages"), [date(2024, 3, day) for day in range(8, 13)]
-    assert DailyTagCounts(spark, tmp_path).apply(archive.where(F.col("received_at").cast("date") <= days[1])) == days[:2]
+    first_days = archive.where(F.col("received_at").cast("date") <= days[1])
+    assert DailyTagCounts(spark, tmp_path).apply(first_days) == days[:2]
     with stopped_at_write(4):
         DailyTagCounts(spark, tmp_path).apply(archive)
 

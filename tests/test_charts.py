@@ -15,12 +15,13 @@ CHART = "labels array<string>, counts array<bigint>"
 
 def test_posted_labels(spark):
     readable = {"[]": [], " [ '#a' , \"it's\" ] ": ["#a", "it's"], "['a, ]','']": ["a, ]", ""]}
+    readable["['\0\t\n\r😀\"', '/* null']"] = ['\0\t\n\r😀"', "/* null"]
     unreadable = ["", "['a',]", "['a' 'b']", "[a]", "['a\\n']", "['a']\n", "[\t'a']", None]
     assert evaluate(spark, payloads.decode_labels, [*readable, *unreadable]) == [*readable.values()] + [None] * 8
 
 
 def test_posted_counts(spark):
-    readable = {"[ ]": [], "[0,-7 , 999999999999999999]": [0, -7, 10**18 - 1], repr([1] * 50_000): [1] * 50_000}
+    readable = {"[ ]": [], "[-0,-7 , 999999999999999999]": [0, -7, 10**18 - 1], repr([1] * 50_000): [1] * 50_000}
     unreadable = ["[01]", "[+1]", "[1.0]", f"[{10**18}]", "['1']", "[1", "[１]"]
     assert evaluate(spark, payloads.decode_counts, [*readable, *unreadable]) == [*readable.values()] + [None] * 7
 
@@ -68,7 +69,7 @@ def test_what_is_posted_to_a_dashboard_decodes_to_the_chart(spark, tmp_path, mon
 
     monkeypatch.setattr(snapshots, "urlopen", refuse)
     labels, counts = ["#r&b", "#it's", "#é"], [3, 2, 1]
-    table = snapshots.SnapshotTable(spark, tmp_path / "out", [snapshots.post_to_dashboard("http://board.invalid/")])
+    table = snapshots.SnapshotTable(spark, tmp_path / "out", [snapshots.DashboardPoster("http://board.invalid/")])
     table.publish(frame(spark, CHART, [(labels, counts)]), 0)
 
     assert evaluate(spark, payloads.decode_labels, posted[0]["label"]) == [labels]

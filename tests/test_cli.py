@@ -1,12 +1,15 @@
 """The commands, from their arguments to their stored output. The feed in here is made up."""
 
 import json
+from io import BytesIO
+from urllib.parse import parse_qs
 
 import pytest
 
 from hashpulse.cli import COMMANDS, build_parser, live, main
 from hashpulse.jobs.archive import MergedArchive
 from hashpulse.jobs.topic_counts import TopicCounts
+from hashpulse.sinks import snapshots
 from tests.helpers import assert_matches_sql, fetch, payload, statement_of
 
 LISTS = {
@@ -67,6 +70,24 @@ def test_from_json_text_files_to_the_polled_chart(spark, tmp_path, capsys):
     assert json.loads(capsys.readouterr().out) == {"sLabel": [], "sData": []}
 
 
+def test_a_running_job_refills_the_dashboard_while_the_feed_is_quiet(spark, tmp_path, monkeypatch):
+    posted = []
+
+    def receive(request, timeout):
+        posted.append(parse_qs(request.data.decode()))
+        if len(posted) == 2:
+            spark.streams.active[0].stop()
+        return BytesIO()
+
+    monkeypatch.setattr(snapshots, "urlopen", receive)
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "lines.txt").write_text("#nba #NBA\n")
+    folders = ["--source", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
+    spark.streams.resetTerminated()
+    main(["trends", "--format", "text", "--dashboard", "http://board.invalid/updateData", *folders])
+    assert posted == [{"label": ["['#nba']"], "data": ["[2]"]}] * 2
+
+
 def test_a_query_is_written_to_a_folder(spark, tmp_path, awkward_dir):
     main(["query", "top_tracked_tags", "--tables", awkward_dir, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), awkward_dir, statement_of("top_tracked_tags"))
@@ -74,7 +95,8 @@ def test_a_query_is_written_to_a_folder(spark, tmp_path, awkward_dir):
 
 def test_an_archive_is_started_and_merged(spark, tmp_path, awkward_dir):
     main([*arguments_of("merge-archive", awkward_dir, tmp_path), "--start-from", f"{awkward_dir}/messages.parquet"])
-    assert_matches_sql(MergedArchive(spark, f"{tmp_path}/output").read(), awkward_dir, statement_of("feed_archive_merge"))
+    merged = MergedArchive(spark, f"{tmp_path}/output").read()
+    assert_matches_sql(merged, awkward_dir, statement_of("feed_archive_merge"))
 
 
 def test_the_history_of_a_live_job_is_compacted(spark, tmp_path, awkward_dir):

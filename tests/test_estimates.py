@@ -66,7 +66,8 @@ def test_reach_of_a_feed(spark, data_dirs, tables):
 
 
 def test_a_sketch_of_many_authors_is_small_and_close(spark):
-    posts = [{"text": "#a", "author_id": n + 20_000 * day, "created_at": at(days=day)} for day in (0, 1) for n in range(40_000)]
+    authors = {at(days=0): range(40_000), at(days=1): range(20_000, 60_000)}
+    posts = [{"text": "#a", "author_id": n, "created_at": day} for day in authors for n in authors[day]]
     stored = sketches.author_sketches(messages(spark, *posts))
     assert stored.agg(F.max(F.length("authors"))).first()[0] < 17_000
     estimates = [n for row in rows_of(sketches.reach(stored)) for n in row[2:]]

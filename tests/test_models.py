@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hashpulse.models import classifiers, forecast, lexicon, tag_meanings
 from hashpulse.plans import learning
-from hashpulse.plans.common_sql import topics_of
-from tests.helpers import at, fetch, frame, lines, messages, rows_of, topic_rules
+from hashpulse.plans.common_sql import CLEANED_LINE, topics_of
+from tests.helpers import assert_matches_sql, at, fetch, frame, lines, messages, rows_of, topic_rules
 
 DAY = 86_400
 SUBJECTS = {
@@ -36,7 +36,8 @@ def share_right(pairs):
 
 def test_polarity_model_beats_guessing_on_held_out_ratings(spark, sample_dir):
     predictions = rows_of(learning.polarity_classifier(spark, sample_dir))
-    assert [row[:2] for row in predictions] == fetch(sample_dir, "SELECT rating_id, label FROM rated_lines WHERE holdout ORDER BY 1")
+    held_out = fetch(sample_dir, "SELECT rating_id, label FROM rated_lines WHERE holdout ORDER BY rating_id")
+    assert [row[:2] for row in predictions] == held_out
     judged = [(label, predicted) for _, label, predicted, _ in predictions if label not in (None, "unsure")]
     best_guess = max(Counter(label for label, _ in judged).values()) / len(judged)
     assert share_right(judged) >= best_guess + 0.25
@@ -64,6 +65,20 @@ def test_topic_model_beats_guessing_on_the_last_day(spark, sample_dir):
     assert share_right(judged) >= best_guess + 0.2
 
 
+def test_every_line_with_evidence_is_either_learned_from_or_predicted(spark, awkward_dir):
+    sql = f"""
+        WITH {topics_of("feed_lines")},
+        untagged AS (
+            SELECT line_id, received_at,
+                   array_to_string(list_filter(string_split(line, ' '), lambda p: NOT contains(p, '#')), ' ') AS line
+            FROM feed_lines
+        )
+        SELECT line_id, topic AS rule_topic FROM untagged LEFT JOIN line_topics USING (line_id)
+        WHERE {CLEANED_LINE} != ''
+            AND (topic IS NULL OR received_at::DATE = (SELECT max(received_at)::DATE FROM feed_lines))"""
+    assert_matches_sql(learning.topic_classifier(spark, awkward_dir).select("line_id", "rule_topic"), awkward_dir, sql)
+
+
 def test_topics_are_learned_from_the_words_outside_the_tags(spark, tmp_path):
     rules = topic_rules(spark, (1, "Sea", "#sea"), (2, "Food", "#food"))
     others = [(DAY, "dough and flour #sea"), "rope on deck", "#sea", None, "!!"]
@@ -92,7 +107,8 @@ def test_a_word_is_learned_from_enough_valid_ratings_of_its_own(spark):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_forecast_is_as_good_as_the_mean_for_the_hour(spark, data_dirs, tables):
-    ((first_day, last_day),) = fetch(data_dirs[tables], "SELECT min(received_at::DATE), max(received_at::DATE) FROM feed_lines")
+    extent = "SELECT min(received_at::DATE), max(received_at::DATE) FROM feed_lines"
+    ((first_day, last_day),) = fetch(data_dirs[tables], extent)
     sql = f"WITH {topics_of('feed_lines')} SELECT topic, received_at FROM feed_lines JOIN line_topics USING (line_id)"
     counts = defaultdict(Counter)
     for topic, time in fetch(data_dirs[tables], sql):

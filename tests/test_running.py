@@ -7,11 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashpulse.operators.running import carry_forward, running_sum, running_totals, with_blocks
+from hashpulse.operators.trends import snapshot_history
 from hashpulse.plans.catalog import QUERIES
 from hashpulse.session import session_settings
-from tests.helpers import assert_matches_sql, frame, rows_of, statement_of
+from tests.helpers import assert_matches_sql, at, frame, lines, rows_of, statement_of, term_list
 
 BLOCK_SIZES = [1, 7, 1000]
+QUERIES_IN_BLOCKS = [
+    "poll_replies",
+    "totals_across_restarts",
+    "publisher_audit",
+    "watchlist_top_tags",
+    "tag_lifecycle",
+    "stream_milestone_alerts",
+]
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +59,13 @@ def test_every_key_is_reported_in_every_period_from_its_first(spark, size):
     assert rows_of(running_totals(counts, ["key"], reported, block_size=size)) == expected
 
 
+def test_empty_intervals_repeat_the_snapshot_on_request(spark):
+    rows, terms = lines(spark, (0, None), (2, "#a"), (7.9, "#a")), term_list(spark, "#a")
+    assert rows_of(snapshot_history(rows, terms), "batch_id", "counts") == [(0, []), (1, [1]), (2, [2])]
+    filled = rows_of(snapshot_history(rows, terms, fill_empty=True), "interval_end", "counts")
+    assert filled == [(at(2), []), (at(4), [1]), (at(6), [1]), (at(8), [2])]
+
+
 def many_blocks(spark, number):
     settings = {"spark.sql.shuffle.partitions": str(number), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     return session_settings(spark, settings)
@@ -64,7 +80,7 @@ def test_a_hot_key_is_cut_up_even_if_its_rows_share_one_moment(spark):
 
 
 @pytest.mark.parametrize("blocks", [1, 41])
-@pytest.mark.parametrize("name", ["poll_replies", "totals_across_restarts", "publisher_audit", "watchlist_top_tags"])
-def test_dashboard_reports_do_not_depend_on_their_blocks(spark, awkward_dir, name, blocks):
+@pytest.mark.parametrize("name", QUERIES_IN_BLOCKS)
+def test_results_do_not_depend_on_their_blocks(spark, awkward_dir, name, blocks):
     with many_blocks(spark, blocks):
         assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, statement_of(name))

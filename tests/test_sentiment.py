@@ -42,6 +42,11 @@ def test_each_rule_by_hand(spark, words):
     assert scored == list(enumerate(map(squeezed, sums.values())))
 
 
+def test_a_very_long_text_is_scored_to_its_end(spark, words):
+    scored = score(lines(spark, "meh " * 200_000 + "but good"), words)
+    assert rows_of(scored, "hits", "compound") == [(200_001, squeezed(1.9 * 1.5))]
+
+
 def test_the_words_of_a_line_explain_its_score(spark, words):
     explained = rows_of(scored_words(lines(spark, "not good but so very bad"), words), "word", "negated", "value")
     assert_same_rows(explained, [("good", True, 1.9 * -0.74 * 0.5), ("bad", False, (-2.5 - 0.293 * 1.95) * 1.5)])
@@ -93,7 +98,8 @@ def scores_by_full_rules(text):
 
 def test_full_rules_equal_the_plain_version(spark, words):
     make = random.Random(3)
-    pool = [*VALENCES, *WEIGHTS, *NEGATIONS, *IDIOMS, *HEDGES, "never so", "this", "least", "at least", "but", "it", "a"]
+    pool = [*VALENCES, *WEIGHTS, *NEGATIONS, *IDIOMS, *HEDGES]
+    pool += ["never so", "this", "least", "at least", "but", "it", "a"]
     texts = [None, "", *(" ".join(make.choices(pool, k=make.randrange(9))) for _ in range(3000))]
     scored = score_with_full_rules(lines(spark, *texts), words)
     for number, hits, compound, *shares in rows_of(scored, "line_id", "hits", "compound", "neg", "neu", "pos"):

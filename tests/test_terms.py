@@ -36,7 +36,8 @@ def test_a_tracked_tag_has_to_be_a_whole_token(spark, way):
 
 @pytest.mark.parametrize("options", [{}, {"inline_limit": 0}], ids=["short list", "long list"])
 def test_the_first_topic_by_priority_wins(spark, options):
-    table = [(1, "Sport", "#Cup"), (2, "Tech", "#tech"), (2, "Gear", "#gear"), (3, "Tech", "#a#b"), (4, "Sport", "#run")]
+    table = [(1, "Sport", "#Cup"), (2, "Tech", "#tech"), (2, "Gear", "#gear")]
+    table += [(3, "Tech", "#a#b"), (4, "Sport", "#run")]
     cases = {
         "#tech about #cup": ["Sport", "Tech"],
         "#TechTalk today": ["Tech"],

@@ -8,7 +8,7 @@ import pytest
 from hashpulse.functions import text
 from tests.helpers import evaluate
 
-PIECES = [*"aZ7_ #@:/.\t\n\r", "://", "http", " ", " ", "é", "É", "Σ", "İ", "я", "日", "😀", " ", " ", "&amp;"]
+PIECES = [*"aZ7_ #@:/.\t\n\r", "://", "http", " ", " ", "é", "É", "Σ", "İ", "я", "日", "😀", "\u00a0", "\u2028", "&amp;"]
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def test_only_one_final_line_end_is_dropped(spark):
         "x\n\ny": ["x", "", "y"],
         "x\r\ny\rz\r\n": ["x", "y", "z"],
         "x\n\n": ["x", ""],
-        "x y": ["x y"],
+        "x\u2028y": ["x\u2028y"],
         "": [""],
         None: None,
     }
@@ -53,7 +53,7 @@ def test_cleaning_by_example(spark):
     cases = {
         "@user_name hi": "name hi",
         "see https://x.example/a b c": "see b c",
-        "https://x.example/a next": "next",
+        "https://x.example/a\u00a0next": "next",
         "#Word &amp; more!": "word amp more",
         "don't!!! :)": "don t",
         "a\tb  c": "a b c",

@@ -14,4 +14,5 @@ def test_periods_start_on_even_seconds_and_exclude_their_end(spark):
 
 def test_a_time_survives_the_way_through_an_instant(spark):
     moments = [at(0.000001, hours=2, minutes=30), datetime(1960, 1, 1, 0, 0, 0, 7), None]
-    assert evaluate(spark, lambda time: times.to_wall_clock(times.to_instant(time)), moments, "timestamp_ntz") == moments
+    returned = evaluate(spark, lambda time: times.to_wall_clock(times.to_instant(time)), moments, "timestamp_ntz")
+    assert returned == moments
