@@ -1,14 +1,13 @@
-"""The commands that run once: reports, loads, and the upkeep of stored tables."""
+"""The commands that run once: reports, loads, the upkeep of stored tables, and training."""
 
 from __future__ import annotations
 
 from argparse import Namespace
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashpulse.cli.options import OUTPUT, TERMS, TOPICS, Command, Options, topic_list, tracked_terms
+from hashpulse.cli.options import OUTPUT, TERMS, TOPICS, Action, Command, Options, topic_list, tracked_terms
 from hashpulse.functions.payloads import poll_reply
 from hashpulse.functions.times import INTERVAL
 from hashpulse.jobs.archive import DailyArchive, MergedArchive
@@ -16,8 +15,11 @@ from hashpulse.jobs.backfill import backfill_snapshots, write_report
 from hashpulse.jobs.daily_tag_counts import DailyTagCounts
 from hashpulse.jobs.label_totals import LabelTotals
 from hashpulse.jobs.line_topics import LineTopics
+from hashpulse.jobs.summaries import AuthorReach
 from hashpulse.jobs.topic_counts import TopicCounts
-from hashpulse.operators.topics import split_glued_terms
+from hashpulse.models.classifiers import predict_held_out_polarity, predict_topics
+from hashpulse.models.lexicon import write_lexicon
+from hashpulse.operators.topics import TopicRules, split_glued_terms
 from hashpulse.plans.catalog import QUERIES
 from hashpulse.sinks.snapshots import SnapshotTable
 from hashpulse.sources.schemas import SCHEMAS
@@ -48,39 +50,54 @@ def chart(spark: SparkSession, args: Namespace) -> None:
     print(SnapshotTable(spark, args.snapshots).latest(args.since_batch).select(poll_reply()).first()[0])
 
 
-def load_archive(spark: SparkSession, args: Namespace) -> None:
+def load_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load raw feed files into a message table that is stored by day."""
-    DailyArchive(spark, args.output).load(_source(spark, args, "raw_messages"))
+    archive = DailyArchive(spark, args.output)
+    archive.load(_source(spark, args, "raw_messages"))
+    return archive.messages.read()
 
 
-def merge_archive(spark: SparkSession, args: Namespace) -> None:
+def merge_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge raw feed files into the archive: inserts, updates and deletes."""
     archive = MergedArchive(spark, args.output)
     if args.start_from and not archive.table.exists():
         archive.start_from(spark.read.schema(SCHEMAS["messages"]).parquet(args.start_from))
     archive.merge(_source(spark, args, "raw_messages"))
+    return archive.read()
 
 
-def load_tag_counts(spark: SparkSession, args: Namespace) -> None:
+def load_tag_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the new days of a message table to the daily hashtag counts."""
-    for load in DailyTagCounts(spark, args.output).apply(_source(spark, args, "messages")):
+    table = DailyTagCounts(spark, args.output)
+    for load in table.apply(_source(spark, args, "messages")):
         print(f"applied {load}")
+    return table.counts.read()
 
 
-def load_label_totals(spark: SparkSession, args: Namespace) -> None:
+def load_label_totals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep the latest published total of each label, from a request log."""
-    LabelTotals(spark, args.output).apply(_source(spark, args, "dashboard_requests"))
+    totals = LabelTotals(spark, args.output)
+    totals.apply(_source(spark, args, "dashboard_requests"))
+    return totals.read()
 
 
-def backfill(spark: SparkSession, args: Namespace) -> None:
+def load_reach(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add messages to the estimates of how many accounts use each hashtag."""
+    stored = AuthorReach(spark, args.output)
+    stored.add(_source(spark, args, "messages"))
+    return stored.read()
+
+
+def backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the snapshots that the trend job would have published for stored lines."""
     lines, terms = _source(spark, args, "feed_lines"), tracked_terms(spark, args)
     snapshots = backfill_snapshots(lines, terms, args.output, args.seconds, args.fill_empty)
     if args.report:
         write_report(snapshots, args.report)
+    return snapshots
 
 
-def classify(spark: SparkSession, args: Namespace) -> None:
+def classify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the topic of each line, or bring stored topics up to a changed list."""
     lines, term_list = _source(spark, args, "feed_lines"), topic_list(spark, args)
     stored = LineTopics(spark, args.output)
@@ -90,15 +107,33 @@ def classify(spark: SparkSession, args: Namespace) -> None:
         print(f"lines with a new topic: {stored.backfill(lines, term_list).count()}")
     else:
         stored.classify(lines, term_list)
+    return stored.topics.read()
 
 
-def compact(spark: SparkSession, args: Namespace) -> None:
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Sum up the finished days of a stopped topic-history job."""
-    TopicCounts(spark, f"{args.output}/counts").compact(args.before)
+    counts = TopicCounts(spark, f"{args.output}/counts")
+    counts.compact(args.before)
+    return counts.table.read()
+
+
+def train_polarity(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn polarity from people's ratings, and predict the held-out ones."""
+    return predict_held_out_polarity(_source(spark, args, "rated_lines"), args.output)
+
+
+def train_topics(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn the topics from the lines that have one, and predict the others."""
+    return predict_topics(_source(spark, args, "feed_lines"), TopicRules(topic_list(spark, args)), args.output)
+
+
+def learn_lexicon(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Learn a lexicon for the sentiment job from people's ratings."""
+    return write_lexicon(_source(spark, args, "rated_lines"), args.output)
 
 
-def _command(run: Callable[[SparkSession, Namespace], None], options: Options) -> Command:
-    return Command(run.__name__.replace("_", "-"), run.__doc__, options, run)
+def _command(action: Action, options: Options) -> Command:
+    return Command(action.__name__.replace("_", "-"), action.__doc__, options, action)
 
 
 COMMANDS = [
@@ -121,6 +156,7 @@ COMMANDS = [
     _command(merge_archive, {**_FILES, "--start-from": dict(metavar="PATH", help="the messages of a new archive")}),
     _command(load_tag_counts, _FILES),
     _command(load_label_totals, _FILES),
+    _command(load_reach, _FILES),
     _command(
         backfill,
         {
@@ -136,4 +172,7 @@ COMMANDS = [
         compact,
         {**OUTPUT, "--before": dict(required=True, type=date.fromisoformat, help="the first day to leave as it is")},
     ),
+    _command(train_polarity, _FILES),
+    _command(train_topics, _FILES | TOPICS),
+    _command(learn_lexicon, _FILES),
 ]

@@ -61,13 +61,14 @@ def _live(
 ) -> Command:
     """A command that streams rows of the standard ``table`` to the job that ``build`` returns."""
 
-    def run(spark: SparkSession, args: Namespace) -> None:
+    def run(spark: SparkSession, args: Namespace) -> DataFrame:
         job, stream = build(spark, args), open_stream(spark, table, args.source, args.format, dict(args.option))
         if args.once:
             job.catch_up(stream, args.checkpoint)
         else:
             job.start(stream, args.checkpoint, args.interval)
             _keep_running(spark, getattr(args, "dashboard", None))
+        return job.result()
 
     source_format = dict(choices=formats, default="parquet", help=f"how {table} arrive (default: %(default)s)")
     return Command(name, summary, {**_STREAM, "--format": source_format, **(options or {})}, run)

@@ -16,7 +16,10 @@ from hashpulse.sources.lists import read_list, starter_tags, starter_topics
 # Each option's flag, with its settings for argparse.
 Options = Mapping[str, Mapping[str, Any]]
 
-OUTPUT = {"--output": dict(required=True, metavar="FOLDER", help="where the job keeps its tables")}
+OUTPUT = {
+    "--output": dict(required=True, metavar="FOLDER", help="where the job keeps its tables or its model"),
+    "--export": dict(metavar="FOLDER", help="a new folder for the job's result as plain Parquet, once it has ended"),
+}
 TERMS = {"--terms": dict(metavar="FILE", help="the tracked hashtags: term (default: the starter list)")}
 TOPICS = {"--topics": dict(metavar="FILE", help="the topics: priority, topic, term (default: the starter list)")}
 WORD_LISTS = {
@@ -25,17 +28,25 @@ WORD_LISTS = {
     "--negations": dict(required=True, metavar="FILE", help="the negating words: term"),
 }
 
+# A command's work. It returns what ``--export`` writes, if it has that option.
+Action = Callable[[SparkSession, Namespace], DataFrame | None]
+
 
 class Command(NamedTuple):
     name: str
     summary: str
     options: Options
-    run: Callable[[SparkSession, Namespace], None]
+    action: Action
 
     def declare(self, parser: ArgumentParser) -> None:
         for flag, settings in self.options.items():
             parser.add_argument(flag, **settings)
-        parser.set_defaults(run=self.run)
+        parser.set_defaults(run=self.run, export=None)
+
+    def run(self, spark: SparkSession, args: Namespace) -> None:
+        result = self.action(spark, args)
+        if args.export:
+            result.write.parquet(args.export)
 
 
 def name_and_value(argument: str) -> tuple[str, str]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hashpulse.functions.text import clean_words
 from hashpulse.functions.valence import POLARITIES, polarity_sign
 from hashpulse.operators.sentiment import MIN_WORD_LENGTH
+from hashpulse.session import materialize
 
 MAX_VALENCE = 4
 
@@ -34,6 +35,13 @@ def learn_valences(rated_lines: DataFrame, min_support: int = 10) -> DataFrame:
     )
 
 
+def write_lexicon(rated_lines: DataFrame, path: str) -> DataFrame:
+    """Learn valences, write them as a lexicon to a new folder, and return them with their ``support``."""
+    learned = materialize(learn_valences(rated_lines))
+    learned.select("term", "valence").write.parquet(path)
+    return learned
+
+
 def beside_known(learned: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each learned term's ``known_valence`` from a lexicon; null marks a word that it lacks."""
     known = lexicon.groupBy("term").agg(F.max("valence").alias("known_valence"))

@@ -102,26 +102,26 @@ def tree_tops(parents: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_shard: int = LINKS_PER_SHARD
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """The PageRank (``rank``) of each ``node`` of ``edges``, which has ``source``, ``target`` and ``weight``.
 
     A walker follows an edge in proportion to its weight with chance ``damping``. Otherwise, or where
-    there is none, it jumps to any node. Steps go on until one moves the ranks, which add up to 1, by
-    less than ``tolerance`` in all.
+    there is none, it jumps to any node. The ranks add up to 1. Steps go on until none of them, however
+    small, moves by more than the share ``tolerance`` of itself.
     """
     links = materialize(_transitions(materialize(edges), damping, links_per_shard))
     ranks = links.where(F.col("shards").isNotNull()).select("node", "shards", "jump_chance", F.lit(1.0).alias("rank"))
     size, jumping, most_shards = ranks.agg(F.count("*"), F.sum("jump_chance"), F.max("shards")).first()
     total = change = size
-    while change > tolerance * total:
+    while change > tolerance:
         # The jumping mass is measured between passes only, so that several steps make one Spark job.
         # That changes the scale of the ranks along the way, but not the proportions they settle at.
         for _ in range(_STEPS_PER_PASS):
             ranks = _rank_step(links, ranks, jumping / size, is_sharded=most_shards > 1)
         ranks = materialize(ranks)
         jumps = F.col("rank") * F.col("jump_chance")
-        total, jumping, change = ranks.agg(F.sum("rank"), F.sum(jumps), F.sum("change")).first()
+        total, jumping, change = ranks.agg(F.sum("rank"), F.sum(jumps), F.max("change")).first()
     return ranks.select("node", F.try_divide("rank", F.lit(total)).alias("rank"))
 
 
@@ -158,7 +158,7 @@ def _rank_step(links: DataFrame, ranks: DataFrame, landing: float, is_sharded: b
     rank_before = F.expr("max(rank) FILTER (WHERE shards IS NOT NULL)")
     return flows.groupBy(F.col("target").alias("node")).agg(
         rank.alias("rank"),
-        F.abs(rank - rank_before).alias("change"),
+        F.abs(1 - rank_before / rank).alias("change"),
         F.max("shards").alias("shards"),
         F.max("jump_chance").alias("jump_chance"),
     )

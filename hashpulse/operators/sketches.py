@@ -13,9 +13,6 @@ from hashpulse.operators.frames import count_per_key, sum_per_key
 from hashpulse.operators.running import so_far
 from hashpulse.operators.trends import tags_of
 
-AUTHOR_SKETCH_SCHEMA = "tag string, day date, authors binary"
-COUNT_SKETCH_SCHEMA = "cell bigint, uses bigint"
-
 # With 2**14 registers, HyperLogLog's standard error is 0.8% and a sketch has 16 kB at most.
 _REGISTER_BITS = 14
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashpulse.jobs.label_totals import LabelTotals
-from hashpulse.operators import dashboards, sketches, watchlists
+from hashpulse.jobs.summaries import TagUseSummary
+from hashpulse.operators import dashboards, watchlists
 from hashpulse.operators.terms import TermList
 from hashpulse.plans.runs import Run
-from hashpulse.sinks.tables import Table
 from hashpulse.sources.tables import Tables
 from hashpulse.streaming.dashboards import DashboardState
 
@@ -61,7 +61,7 @@ def watchlist_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watchlist_count_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how often each watched hashtag was used, from a stored sketch of fixed size."""
-    run, sketch = Run(spark, data_dir), sketches.CountMin()
-    stored = Table(spark, run.output, sketches.COUNT_SKETCH_SCHEMA)
-    stored.replace(sketch.summarise(run.read("feed_lines")))
-    return sketch.estimate(stored.read(), TermList(run.read("watchlists")).hashtags())
+    run = Run(spark, data_dir)
+    stored = TagUseSummary(spark, run.output)
+    stored.add(run.read("feed_lines"))
+    return stored.estimate(TermList(run.read("watchlists")))

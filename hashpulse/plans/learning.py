@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashpulse.models import classifiers, forecast, lexicon, tag_meanings
 from hashpulse.plans.runs import Run
-from hashpulse.session import materialize
 from hashpulse.sources.tables import Tables
 
 
@@ -25,9 +24,7 @@ def topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word valences learned from people's ratings, which are also written as a lexicon."""
     run = Run(spark, data_dir)
-    learned = materialize(lexicon.learn_valences(run.read("rated_lines")))
-    learned.select("term", "valence").write.parquet(run.output)
-    return lexicon.beside_known(learned, run.read("lexicon"))
+    return lexicon.beside_known(lexicon.write_lexicon(run.read("rated_lines"), run.output), run.read("lexicon"))
 
 
 def topic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

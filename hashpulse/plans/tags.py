@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hashpulse.jobs.daily_tag_counts import DailyTagCounts
-from hashpulse.operators import sketches, tag_dynamics, trends
+from hashpulse.jobs.summaries import AuthorReach
+from hashpulse.operators import tag_dynamics, trends
 from hashpulse.plans.runs import Run
-from hashpulse.sinks.tables import Table
 from hashpulse.sources.tables import Tables
 from hashpulse.streaming.open_tags import DecayedTrends, HeavyHitters, MilestoneAlerts, OpenTagTotals
 from hashpulse.streaming.windows import SlidingTopTags, TagEpisodes, TagWindows
@@ -59,9 +59,9 @@ def daily_tag_counts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_reach_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many accounts used each hashtag per day and so far, from stored daily sketches."""
     run = Run(spark, data_dir)
-    stored = Table(spark, run.output, sketches.AUTHOR_SKETCH_SCHEMA)
-    stored.replace(sketches.author_sketches(run.read("messages")))
-    return sketches.reach(stored.read())
+    stored = AuthorReach(spark, run.output)
+    stored.add(run.read("messages"))
+    return stored.read()
 
 
 def stream_open_tag_totals(spark: SparkSession, data_dir: str) -> DataFrame:

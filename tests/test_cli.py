@@ -6,7 +6,7 @@ from urllib.parse import parse_qs
 
 import pytest
 
-from hashpulse.cli import COMMANDS, build_parser, live, main
+from hashpulse.cli import COMMANDS, build_parser, main
 from hashpulse.jobs.archive import MergedArchive
 from hashpulse.jobs.topic_counts import TopicCounts
 from hashpulse.sinks import snapshots
@@ -21,7 +21,8 @@ LISTS = {
 }
 NOT_FROM_LINES = {
     "raw_messages": ["relay", "trend-flow", "sentiment-flow", "retracting-totals", "load-archive", "merge-archive"],
-    "messages": ["tag-windows", "early-reposts", "load-tag-counts"],
+    "messages": ["tag-windows", "early-reposts", "load-tag-counts", "load-reach"],
+    "rated_lines": ["train-polarity", "learn-lexicon"],
     "dashboard_requests": ["dashboard-state", "load-label-totals"],
 }
 
@@ -30,29 +31,28 @@ def arguments_of(name, data_dir, folder):
     """The arguments that run a command on the standard tables."""
     table = next((table for table, names in NOT_FROM_LINES.items() if name in names), "feed_lines")
     values = {flag: [f"{data_dir}/{file}.parquet"] for flag, file in {**LISTS, "--source": table}.items()}
-    values |= {"--output": [f"{folder}/output"], "--checkpoint": [f"{folder}/checkpoint"], "--once": []}
+    values |= {f"--{name}": [f"{folder}/{name}"] for name in ("output", "checkpoint")} | {"--once": []}
     (options,) = (command.options for command in COMMANDS if command.name == name)
     return [name, *(part for flag in values if flag in options for part in (flag, *values[flag]))]
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, awkward_dir, tmp_path_factory, side_by_side):
+def exports(spark, awkward_dir, tmp_path_factory, side_by_side):
     root = tmp_path_factory.mktemp("commands")
 
     def run(name):
-        args = build_parser().parse_args(arguments_of(name, awkward_dir, root / name))
+        export = f"{root}/{name}/export"
+        args = build_parser().parse_args([*arguments_of(name, awkward_dir, root / name), "--export", export])
         args.run(spark, args)
-        return root / name / "output"
+        assert list((root / name / "output").rglob("*.parquet"))
+        return spark.read.parquet(export)
 
-    return side_by_side(test_a_job_stores_its_output, run)
+    return side_by_side(test_a_job_stores_its_output_and_exports_its_result, run)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [*(command.name for command in live.COMMANDS), "load-archive", "load-tag-counts", "load-label-totals", "backfill"],
-)
-def test_a_job_stores_its_output(outputs, name):
-    assert list(outputs[name].result().rglob("*.parquet"))
+@pytest.mark.parametrize("name", [command.name for command in COMMANDS if "--source" in command.options])
+def test_a_job_stores_its_output_and_exports_its_result(exports, name):
+    assert not exports[name].result().isEmpty()
 
 
 def test_from_json_text_files_to_the_polled_chart(spark, tmp_path, capsys):

@@ -7,14 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from hashpulse.operators import moods, sketches
-from hashpulse.operators.frames import sum_per_key
+from hashpulse.jobs.summaries import AuthorReach, TagUseSummary
+from hashpulse.operators import moods
 from hashpulse.operators.sampling import sample_per_group
+from hashpulse.operators.sketches import CountMin
 from hashpulse.plans.catalog import QUERIES
 from hashpulse.plans.common_sql import LINE_TAGS, classified
 from hashpulse.sources.tables import Tables
 from hashpulse.streaming.open_tags import HeavyHitters
-from tests.helpers import at, fetch, frame, lines, messages, rows_of
+from tests.helpers import at, fetch, lines, messages, rows_of, term_list
 
 both_feeds = pytest.mark.parametrize("tables", ["sample", "awkward"])
 
@@ -65,12 +66,14 @@ def test_reach_of_a_feed(spark, data_dirs, tables):
         assert estimate[2:] == pytest.approx(exact[2:], rel=0.05, abs=2)
 
 
-def test_a_sketch_of_many_authors_is_small_and_close(spark):
+def test_stored_sketches_of_many_authors_are_small_and_close(spark, tmp_path):
     authors = {at(days=0): range(40_000), at(days=1): range(20_000, 60_000)}
     posts = [{"text": "#a", "author_id": n, "created_at": day} for day in authors for n in authors[day]]
-    stored = sketches.author_sketches(messages(spark, *posts))
-    assert stored.agg(F.max(F.length("authors"))).first()[0] < 17_000
-    estimates = [n for row in rows_of(sketches.reach(stored)) for n in row[2:]]
+    stored = AuthorReach(spark, tmp_path)
+    for overlapping in (posts[:50_000], posts[30_000:]):
+        stored.add(messages(spark, *overlapping))
+    assert stored.table.read().agg(F.max(F.length("authors"))).first()[0] < 17_000
+    estimates = [n for row in rows_of(stored.read()) for n in row[2:]]
     assert estimates == pytest.approx([40_000, 40_000, 40_000, 60_000], rel=0.03)
 
 
@@ -85,14 +88,14 @@ def test_count_estimates_of_a_feed(spark, data_dirs, tables):
     assert sum(n <= math.ceil(uses.total() / 10_000) for n in excess) >= 0.99 * len(excess)
 
 
-def test_crowded_count_sketches_add_up_and_never_estimate_too_low(spark):
-    make, sketch = random.Random(9), sketches.CountMin(width=16, depth=3)
-    tags = [f"#t{make.randrange(200)}" for _ in range(1000)]
-    halves = sketch.summarise(lines(spark, *tags[:500])).union(sketch.summarise(lines(spark, *tags[500:])))
-    whole = sketch.summarise(lines(spark, *tags))
-    assert rows_of(sum_per_key(halves, ["cell"])) == rows_of(whole)
-    assert whole.count() <= 48
-    estimates = rows_of(sketch.estimate(whole, frame(spark, "term string", [(tag,) for tag in set(tags)])))
+def test_crowded_count_sketches_add_up_and_never_estimate_too_low(spark, tmp_path):
+    make, sketch = random.Random(9), CountMin(width=16, depth=3)
+    tags, stored = [f"#t{make.randrange(200)}" for _ in range(1000)], TagUseSummary(spark, tmp_path, sketch)
+    for batch in (0, 0, 1):
+        stored.add(lines(spark, *tags[batch::2]), batch)
+    assert rows_of(stored.table.read()) == rows_of(sketch.summarise(lines(spark, *tags)))
+    assert stored.table.read().count() <= 48
+    estimates = rows_of(stored.estimate(term_list(spark, *tags)))
     assert all(estimate >= tags.count(tag) for tag, estimate in estimates)
 
 

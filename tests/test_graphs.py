@@ -54,6 +54,13 @@ def test_page_rank_with_a_hub_whose_links_are_shared_out(spark):
     assert ranks == pytest.approx(exact_page_rank(weights), rel=1e-7)
 
 
+def test_a_small_closed_circle_is_ranked_as_exactly_as_a_large_graph_around_it(spark):
+    fans = spark.range(3, 50_003).selectExpr("id AS source", "2L AS target", "1L AS weight")
+    circle = frame(spark, "source bigint, target bigint, weight bigint", [(0, 1, 1), (1, 0, 1)])
+    ranks = dict(rows_of(graphs.page_rank(fans.union(circle)).where("node <= 3")))
+    assert ranks[0] / ranks[3] == pytest.approx(1 / 0.15, rel=1e-7)
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_influence_is_the_page_rank_of_the_mentions(spark, data_dirs, tables):
     sql = f"WITH {FIRST_DELIVERIES} SELECT lower(author), text FROM firsts WHERE author NOTNULL AND text NOTNULL"
