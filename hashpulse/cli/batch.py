@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashpulse.cli.options import OUTPUT, TERMS, TOPICS, Action, Command, Options, topic_list, tracked_terms
+from hashpulse.cli.options import OUTPUT, READER, TERMS, TOPICS, Action, Command, Options, topic_list, tracked_terms
 from hashpulse.functions.payloads import poll_reply
 from hashpulse.functions.times import INTERVAL
 from hashpulse.jobs.archive import DailyArchive, MergedArchive
@@ -28,12 +28,14 @@ from hashpulse.sources.streams import ROW_FORMATS
 _FILES = {
     "--source": dict(required=True, metavar="PATH", help="the file or folder to read"),
     "--format": dict(choices=ROW_FORMATS, default="parquet", help="the format of the source (default: %(default)s)"),
+    **READER,
     **OUTPUT,
 }
 
 
 def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return spark.read.load(args.source, args.format, SCHEMAS[table], recursiveFileLookup=True)
+    options = {"recursiveFileLookup": "true", **dict(args.option)}
+    return spark.read.load(args.source, args.format, SCHEMAS[table], **options)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

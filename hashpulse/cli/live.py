@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 
 from hashpulse.cli.options import (
     OUTPUT,
+    READER,
     TERMS,
     TOPICS,
     WORD_LISTS,
     Command,
     Options,
-    name_and_value,
     rules_and_vocabulary,
     topic_list,
     tracked_terms,
@@ -37,9 +37,7 @@ from hashpulse.streaming.windows import SlidingTopTags, TagEpisodes, TagWindows
 
 _STREAM = {
     "--source": dict(required=True, help="a folder into which files arrive, host:port, or a Kafka topic"),
-    "--option": dict(
-        action="append", default=[], type=name_and_value, metavar="NAME=VALUE", help="an option for Spark's reader"
-    ),
+    **READER,
     **OUTPUT,
     "--checkpoint": dict(required=True, metavar="FOLDER", help="the job's progress; give it again to resume"),
     "--interval": dict(default=DEFAULT_INTERVAL, help="the time between batches (default: %(default)s)"),

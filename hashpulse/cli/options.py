@@ -13,9 +13,22 @@ from hashpulse.operators.terms import TermList
 from hashpulse.operators.topics import TopicRules
 from hashpulse.sources.lists import read_list, starter_tags, starter_topics
 
+
+def _name_and_value(argument: str) -> tuple[str, str]:
+    name, separator, value = argument.partition("=")
+    if not (name and separator):
+        raise ArgumentTypeError(f"{argument!r} is not of the form NAME=VALUE")
+    return name, value
+
+
 # Each option's flag, with its settings for argparse.
 Options = Mapping[str, Mapping[str, Any]]
 
+READER = {
+    "--option": dict(
+        action="append", default=[], type=_name_and_value, metavar="NAME=VALUE", help="an option for Spark's reader"
+    )
+}
 OUTPUT = {
     "--output": dict(required=True, metavar="FOLDER", help="where the job keeps its tables or its model"),
     "--export": dict(metavar="FOLDER", help="a new folder for the job's result as plain Parquet, once it has ended"),
@@ -49,13 +62,6 @@ class Command(NamedTuple):
             result.write.parquet(args.export)
 
 
-def name_and_value(argument: str) -> tuple[str, str]:
-    name, separator, value = argument.partition("=")
-    if not (name and separator):
-        raise ArgumentTypeError(f"{argument!r} is not of the form NAME=VALUE")
-    return name, value
-
-
 def tracked_terms(spark: SparkSession, args: Namespace) -> TermList:
     return TermList(read_list(spark, "track_terms", args.terms) if args.terms else starter_tags(spark))
 

@@ -42,19 +42,24 @@ class TermList:
         self._inline = None if few is None else sorted({row.term for row in few})
         self._automaton_limit = automaton_limit
 
+    @property
+    def is_short(self) -> bool:
+        """Whether the list is short enough to be part of a plan."""
+        return self._inline is not None
+
     def hashtags(self) -> DataFrame:
         """The terms that a tag can equal: those with a '#'."""
         return self.table.where(F.col("term").contains("#"))
 
     def keep_equal(self, rows: DataFrame, column: str = "tag") -> DataFrame:
         """The rows whose ``column``, which is in lower case already, is a term. Works on streams."""
-        if self._inline is not None:
+        if self.is_short:
             return rows.where(F.col(column).isin(self._inline))
         return rows.join(self.table.toDF(column), column, "left_semi")
 
     def keep_containing(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows whose ``text`` contains a term, whatever its case."""
-        if self._inline is not None:
+        if self.is_short:
             return rows.where(contains_any(F.lower(text), self._inline))
         return self.with_contained(rows, text, "_terms").where(F.size("_terms") > 0).drop("_terms")
 
@@ -62,7 +67,7 @@ class TermList:
         """Add the sorted array of the terms that ``text`` contains, whatever its case."""
         rows = evaluate_once(rows, _lowered=F.lower(text))
         lowered = F.col("_lowered")
-        if self._inline is not None:
+        if self.is_short:
             found = F.filter(constant(self._inline, "array<string>"), lambda term: lowered.contains(term))
             rows = rows.withColumn(name, F.when(contains_any(lowered, self._inline), found))
         elif self._search is not None:
@@ -76,7 +81,7 @@ class TermList:
 
     def occurrences(self, rows: DataFrame, text: str) -> DataFrame:
         """One row for each ``term`` that a row's ``text`` contains, with the row's other columns."""
-        if self._inline is None and self._search is None:
+        if not self.is_short and self._search is None:
             return term_occurrences(rows.withColumn(text, F.lower(text)), text, self.table)
         return self.with_contained(rows, text, "term").withColumn("term", F.explode("term")).drop(text)
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hashpulse.operators.frames import empty
 from hashpulse.session import batch_bytes
@@ -24,7 +25,7 @@ class Folder:
 
     @cached_property
     def hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def file_system(self):
@@ -40,7 +41,10 @@ class Folder:
         """The names in the folder that start with ``prefix``, without it."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
+        # The paths are fetched as one text; one by one, a long listing would take many seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self.file_system.listStatus(self.hadoop_path))
+        listing = self._java("scala.collection.mutable.ArraySeq").make(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def move_to(self, target: Folder) -> None:
@@ -57,6 +61,9 @@ class Folder:
         write(staging.path)
         staging.move_to(self / name)
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
 
 class BatchLog:
     """An append-only output with one folder, ``batch=N``, per numbered batch.
@@ -72,7 +79,7 @@ class BatchLog:
 
     @cached_property
     def columns(self) -> Sequence[str]:
-        return empty(self.spark, self.schema).columns
+        return StructType.fromDDL(self.schema).names
 
     def batches(self) -> list[int]:
         return sorted(int(number) for number in self._folder.names("batch="))

@@ -73,7 +73,7 @@ class Table:
 
     @cached_property
     def _struct(self) -> StructType:
-        return empty(self.spark, self.schema).schema
+        return StructType.fromDDL(self.schema)
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The commits that make up the table, oldest first."""

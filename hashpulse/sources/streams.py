@@ -6,9 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hashpulse.functions.times import to_wall_clock
-from hashpulse.operators.frames import empty
 from hashpulse.session import batch_bytes
 from hashpulse.sources.schemas import SCHEMAS
 
@@ -65,5 +65,5 @@ def from_payloads(payloads: DataFrame, table: str) -> DataFrame:
     if "offset" in payloads.columns:
         known[id_column] = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
         known["received_at"] = to_wall_clock("timestamp")
-    fields = empty(payloads.sparkSession, SCHEMAS[table]).schema
+    fields = StructType.fromDDL(SCHEMAS[table])
     return payloads.select(*(known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))

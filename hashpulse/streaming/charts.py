@@ -13,7 +13,7 @@ from hashpulse.operators.terms import TermList
 from hashpulse.operators.topics import TopicRules
 from hashpulse.sinks.snapshots import Listener, SnapshotTable, print_report
 from hashpulse.sinks.tables import KeyedTable
-from hashpulse.streaming.job import LiveJob
+from hashpulse.streaming.job import STATE_ON_DISK, LiveJob
 
 
 class ChartJob(LiveJob):
@@ -37,9 +37,6 @@ class TagTrends(ChartJob):
 
     state_mode = "complete"
 
-    # Each task sends on one count per tracked tag, so a few state partitions do for a feed of any size.
-    settings = {"spark.sql.shuffle.partitions": "4"}
-
     def __init__(
         self,
         spark: SparkSession,
@@ -51,6 +48,8 @@ class TagTrends(ChartJob):
         super().__init__(spark, output, listeners)
         self._terms = terms
         self._k = k
+        # Each task sends on one count per tag, so for a short list a few partitions do for a feed of any size.
+        self.settings = {"spark.sql.shuffle.partitions": "4"} if terms.is_short else STATE_ON_DISK
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return trends.tracked_totals(stream, self._terms)

@@ -28,8 +28,9 @@ def feed(spark, tmp_path):
     return run
 
 
-def test_trend_totals_never_expire_and_a_new_checkpoint_starts_from_zero(spark, tmp_path, feed, capsys):
-    job = TagTrends(spark, tmp_path / "output", term_list(spark, "#cup", "#goal", "#cupfinal"))
+@pytest.mark.parametrize("options", [{}, {"inline_limit": 0}], ids=["short list", "long list"])
+def test_trend_totals_never_expire_and_a_new_checkpoint_starts_from_zero(spark, tmp_path, feed, capsys, options):
+    job = TagTrends(spark, tmp_path / "output", term_list(spark, "#cup", "#goal", "#cupfinal", **options))
     for texts in (["x #cup y", "#CUP, #goal"], ["nothing here"], ["#goal #goal #cupfinal"]):
         feed(job, "feed_lines", lines(spark, *texts))
     feed(job, "feed_lines", lines(spark, "#cup"), checkpoint="new")

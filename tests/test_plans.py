@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashpulse.operators.frames import count_per_key, is_small, join_aggregate
+from hashpulse.operators.messages import tag_uses
 from hashpulse.plans.catalog import QUERIES
 from hashpulse.session import session_settings
-from tests.helpers import frame
+from tests.helpers import frame, messages
 
 
 @pytest.fixture
@@ -47,6 +48,11 @@ def test_redeliveries_and_ranks_are_cut_down_before_the_shuffle(plan_of):
     assert not re.search(r"Exchange\nInput \[\d+\]: \[[^\]]*text#", plan)
 
 
+def test_an_archive_that_is_bucketed_by_message_is_not_shuffled(spark, tmp_path, plan_of):
+    messages(spark, "#a").write.bucketBy(4, "msg_id").saveAsTable("archive", path=f"{tmp_path}/archive")
+    assert "Exchange" not in plan_of(tag_uses(spark.table("archive")))
+
+
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
     tiny_partitions = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

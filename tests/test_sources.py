@@ -9,7 +9,7 @@ import pytest
 from hashpulse import session
 from hashpulse.operators.topics import TopicRules
 from hashpulse.sources.lists import read_list, starter_topics
-from hashpulse.sources.streams import from_payloads, open_stream
+from hashpulse.sources.streams import ROW_FORMATS, from_payloads, open_stream
 from tests.helpers import at, frame, lines, rows_of
 
 
@@ -30,6 +30,16 @@ def test_the_starter_topics(spark):
     assert dict(rows_of(matched, "line", "topic")) == cases
 
 
+@pytest.mark.parametrize("file_format", ROW_FORMATS)
+def test_rows_arrive_unchanged_in_each_file_format(spark, tmp_path, file_format):
+    sent, received = lines(spark, (9000.5, 'é, "#a"'), None), []
+    sent.write.save(f"{tmp_path}/inbox/day=1", file_format)
+    writer = open_stream(spark, "feed_lines", f"{tmp_path}/inbox", file_format).writeStream.trigger(availableNow=True)
+    collecting = writer.foreachBatch(lambda rows, _: received.extend(rows_of(rows)))
+    collecting.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    assert received == rows_of(sent)
+
+
 def test_queue_records_keep_their_place_and_time(spark):
     record = (b"#a", 1, 5, datetime(2024, 3, 10, 2, 30, tzinfo=timezone.utc))
     records = frame(spark, "value binary, partition int, offset bigint, timestamp timestamp", [record])
