@@ -85,6 +85,14 @@ class TermList:
             return term_occurrences(rows.withColumn(text, F.lower(text)), text, self.table)
         return self.with_contained(rows, text, "term").withColumn("term", F.explode("term")).drop(text)
 
+    def tally(self, rows: DataFrame, text: str, *aggregates: Column) -> DataFrame:
+        """For each ``term`` that occurs, the ``aggregates`` of the rows whose ``text`` contains it."""
+        if self.is_short or self._search is not None:
+            return self.occurrences(rows, text).groupBy("term").agg(*aggregates)
+        # Equal pieces of text are summed up in each task, before they are shuffled to meet the list.
+        pieces = _candidate_pieces(rows.withColumn(text, F.lower(text)), text, self.table)
+        return _as_pieces(self.table).join(pieces.groupBy("_piece").agg(*aggregates), "_piece").drop("_piece")
+
     @cached_property
     def _search(self) -> Callable[[Column], Column] | None:
         """A function that finds the terms in a lower-cased text, if the list is small enough to send around."""
@@ -126,8 +134,16 @@ def term_occurrences(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     of the terms that could start there, and only pieces of those lengths are joined to the list.
     The work per text therefore depends on its length and not on the size of the list.
     """
-    terms = terms.select("term", F.col("term").cast("binary").alias("_piece"))
-    anchors = _small_anchors(terms)
+    return _candidate_pieces(rows, text, terms).join(broadcast_if_small(_as_pieces(terms)), "_piece").drop("_piece")
+
+
+def _as_pieces(terms: DataFrame) -> DataFrame:
+    return terms.select("term", F.col("term").cast("binary").alias("_piece"))
+
+
+def _candidate_pieces(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
+    """Each distinct ``_piece`` of a row's text that has the beginning and the length of a term."""
+    anchors = _small_anchors(_as_pieces(terms))
     widths = anchors.agg(F.collect_set(F.length("_anchor"))).first()[0]
 
     data, start, length = F.col("_bytes"), F.col("_start"), F.col("_length")
@@ -141,13 +157,12 @@ def term_occurrences(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     )
     is_first_occurrence = (start == 1) | ~F.contains(F.substring(data, 1, start + length - 2), F.col("_piece"))
     carried = [name for name in rows.columns if name != text]
-    pieces = (
+    return (
         positions.join(anchors, "_anchor")
         .withColumn("_piece", F.substring(data, start, length))
         .where((start + length - 1 <= F.length(data)) & is_first_occurrence)
         .select(*carried, "_piece")
     )
-    return pieces.join(broadcast_if_small(terms), "_piece").drop("_piece")
 
 
 def _small_anchors(terms: DataFrame) -> DataFrame:

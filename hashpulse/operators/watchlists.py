@@ -67,10 +67,6 @@ def term_hits(lines: DataFrame, watchlists: DataFrame) -> DataFrame:
     """For every term on any list: its boards, and the lines that contain it anywhere, at any time."""
     listed = watchlists.select(F.lower("term").alias("term"), "board_id").where(F.col("term") != "")
     terms = materialize(count_per_key(listed.distinct(), ["term"], "boards"))
-    hits = (
-        TermList(terms)
-        .occurrences(lines.select("received_at", "line"), "line")
-        .groupBy("term")
-        .agg(F.count("*").alias("n_lines"), F.max("received_at").alias("last_hit"))
-    )
+    measures = [F.count("*").alias("n_lines"), F.max("received_at").alias("last_hit")]
+    hits = TermList(terms).tally(lines.select("received_at", "line"), "line", *measures)
     return terms.join(hits, "term", "left").fillna({"n_lines": 0})

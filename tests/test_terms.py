@@ -1,8 +1,10 @@
 """Term lists and topics give the same results whichever way their size makes them take."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hashpulse.operators.topics import split_glued_terms
 from hashpulse.operators.trends import tracked_totals
@@ -25,6 +27,7 @@ def test_contained_terms_equal_a_plain_search(spark, way, terms):
     assert rows_of(listed.keep_containing(rows, "line"), "line_id") == [(n,) for n, hit in enumerate(found) if hit]
     pairs = [(n, term) for n, hits in enumerate(found) for term in hits]
     assert rows_of(listed.occurrences(rows, "line"), "line_id", "term") == pairs
+    assert dict(rows_of(listed.tally(rows, "line", F.count("*")))) == Counter(term for _, term in pairs)
 
 
 @pytest.mark.parametrize("way", ["expressions", "joins"])
