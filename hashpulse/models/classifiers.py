@@ -24,6 +24,9 @@ FEATURES = 1 << 16
 # Evidence that is in fewer ratings than this says more about those lines than about sentiment.
 MIN_RATINGS = 5
 
+# Every task returns a whole gradient in each iteration, which is not worth it for fewer ratings than this.
+_RATINGS_PER_TASK = 40_000
+
 logger = logging.getLogger(__name__)
 
 
@@ -79,25 +82,28 @@ def predict_held_out_polarity(rated_lines: DataFrame, model_path: str) -> DataFr
     one label is predicted, or 'neutral' if there is none.
     """
     valid_label = F.when(F.col("label").isin(*POLARITIES), F.col("label"))
-    rated = with_polarity_evidence(rated_lines.withColumn("truth", valid_label))
-    is_example = ~F.col("holdout") & F.col("truth").isNotNull()
-    sizes = _class_sizes(rated_lines.withColumn("truth", valid_label).where(is_example))
-    held_out = rated.where("holdout")
+    training = rated_lines.where(~F.col("holdout")).select("line", valid_label.alias("truth")).dropna(subset="truth")
+    sizes, held_out = _class_sizes(training), with_polarity_evidence(rated_lines.where("holdout"))
     if len(sizes) < 2:
         predicted = _constant_prediction(held_out, next(iter(sizes), "neutral"), float(len(sizes)))
     else:
-        # Few words carry sentiment. The lasso penalty finds them, and may ease as ratings pile up.
-        size = sum(sizes.values())
-        learner = LogisticRegression(regParam=0.7 / size**0.5, elasticNetParam=1.0, maxIter=15)
-        encoder = CountVectorizer(vocabSize=FEATURES, minDF=min(MIN_RATINGS, size))
-        with cached(rated.where(is_example).select("truth", "evidence")) as examples:
-            train(examples, list(sizes), encoder, learner, model_path)
+        _train_polarity(training, sizes, model_path)
         predicted = predict(held_out, model_path)
     result = materialize(predicted.select("rating_id", "label", "predicted", "confidence"))
     logger.info("polarity accuracy on the held-out ratings: %s", accuracy(result, valid_label))
     return result
 
 
+def _train_polarity(training: DataFrame, sizes: dict[str, int], model_path: str) -> None:
+    size = sum(sizes.values())
+    tasks = min(size // _RATINGS_PER_TASK + 1, training.sparkSession.sparkContext.defaultParallelism)
+    encoder = CountVectorizer(vocabSize=FEATURES, minDF=min(MIN_RATINGS, size))
+    # Few words carry sentiment. The lasso penalty finds them, and may ease as ratings pile up.
+    learner = LogisticRegression(regParam=0.7 / size**0.5, elasticNetParam=1.0, maxIter=15)
+    with cached(with_polarity_evidence(training.repartition(tasks)).drop("line")) as examples:
+        train(examples, list(sizes), encoder, learner, model_path)
+
+
 def with_topic_evidence(lines: DataFrame) -> DataFrame:
     """The lines that have words outside their tags, with those words. The tags would give the topic away."""
     return evaluate_once(lines, evidence=clean_words(without_tags("line"))).where(F.size("evidence") > 0)

@@ -29,6 +29,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that mean much more work than their size suggests, and that Spark would give to few tasks."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def rows_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are at most ``limit``, else None. Never fetches more than one extra."""
     fetched = rows.limit(limit + 1).collect()

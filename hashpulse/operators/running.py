@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hashpulse.functions.times import period_of
-from hashpulse.operators.frames import sum_per_key
+from hashpulse.operators.frames import over_all_cores, sum_per_key
 from hashpulse.session import materialize
 
 PERIODS_PER_BLOCK = 1800
@@ -101,7 +101,7 @@ def running_totals(
 
     # An opening has no period, and so comes before the counts of its block.
     in_block = ["_block", *keys]
-    steps = counts.unionByName(openings, allowMissingColumns=True).select(
+    steps = over_all_cores(counts.unionByName(openings, allowMissingColumns=True), *in_block).select(
         *in_block,
         "added",
         F.sum("added").over(so_far(in_block, ["period"])).alias("total"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.text import message_tags
 from hashpulse.operators import graphs
-from hashpulse.operators.frames import count_per_key, join_aggregate, sum_per_key
+from hashpulse.operators.frames import count_per_key, join_aggregate, over_all_cores, sum_per_key
 from hashpulse.operators.messages import first_deliveries
 from hashpulse.operators.terms import text_digest
 from hashpulse.operators.topics import TopicRules
@@ -59,13 +59,12 @@ def _pieces_of_wide_sets(sets: DataFrame, min_together: int) -> DataFrame:
     """
     frequent = _messages_per_tag(sets).where(F.col("n") >= min_together).select("tag")
     wide = sets.where(F.size("tags") > _WIDE_SET).withColumn("set", text_digest(F.array_join("tags", " ")))
-    return (
+    return over_all_cores(
         join_aggregate(wide.select("set", "n", F.explode("tags").alias("tag")), frequent, "tag", "left_semi")
         .groupBy("set", "n")
         .agg(F.sort_array(F.collect_list("tag")).alias("tags"))
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tags"), F.lit(_WIDE_SET))))
         .select(F.slice("tags", F.col("start"), F.size("tags")).alias("tags"), "n")
-        .repartition(sets.sparkSession.sparkContext.defaultParallelism)
     )
 
 
