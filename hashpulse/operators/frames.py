@@ -13,6 +13,9 @@ BROADCAST_BYTES = 64 << 20
 # What a row is taken to need for each of its columns, besides the bytes of a text.
 _BYTES_PER_VALUE = 32
 
+# A key with no more rows than this is never split.
+_FEW_ROWS = 100
+
 
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of the given schema (DDL), in a form that the optimizer knows to be empty."""
@@ -41,9 +44,11 @@ def rows_if_few(rows: DataFrame, limit: int) -> list[Row] | None:
 
 
 def total_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures rows of plain columns, texts at their full length."""
-    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind in ("string", "binary"))
-    return F.zeroifnull(F.sum(sum(texts, F.lit(_BYTES_PER_VALUE * len(rows.columns)).cast("bigint"))))
+    """An aggregate that measures rows of plain columns and arrays of numbers, texts at their full length."""
+    value = F.lit(_BYTES_PER_VALUE).cast("bigint")
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    arrays = [value * F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
+    return F.zeroifnull(F.sum(sum(map(F.zeroifnull, texts + arrays), value * len(rows.columns))))
 
 
 def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
@@ -66,6 +71,27 @@ def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "in
     return rows.join(copied.drop("_key"), key, how)
 
 
+def join_skewed(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, where some keys may be very frequent, to a table with few rows for each key.
+
+    The keys of ``rows`` are counted first, so it should be cheap to read. A key with more than one
+    partition's share of the rows is spread over several shards, each of which gets its own copy of
+    the other side. There cannot be more such keys than partitions. ``how`` is an inner or a left join.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(_FEW_ROWS, rows.count() // partitions)
+    key = F.xxhash64(*keys)
+    hot = rows.groupBy(key).count().where(F.col("count") > share).collect()
+    if not hot:
+        return rows.join(per_key, list(keys), how)
+    shards_by_key = F.expr("map(" + ", ".join(f"{hashed}L, {2 * count // share}" for hashed, count in hot) + ")")
+    shards = F.coalesce(F.try_element_at(shards_by_key, key), F.lit(1))
+    spread = rows.withColumn("_shard", F.pmod(F.hash(*rows.columns), shards))
+    alike = per_key.withColumns({name: F.col(name).cast(rows.schema[name].dataType) for name in keys})
+    copied = alike.withColumn("_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    return spread.join(copied, [*keys, "_shard"], how).drop("_shard")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first in ``order``. Each task sends on one row per key."""
     return _one_per_key(rows, keys, F.min_by(_rest(rows, keys), F.struct(*order)))

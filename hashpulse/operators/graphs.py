@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.operators.frames import join_aggregate
-from hashpulse.session import materialize
+from hashpulse.session import discard, materialize
 
 # The links of a node that has more than this are shared out over several tasks.
 LINKS_PER_SHARD = 500_000
@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = materialize(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        discard(earlier)
     centres = edges.select("low").distinct().select("low", "low")
     return edges.select("high", "low").union(centres).toDF("node", "component")
 

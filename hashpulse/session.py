@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,9 @@ BATCH_BYTES_PER_CORE = 1 << 30
 
 _settings_lock = threading.RLock()
 
+# The folder that ``materialize`` made for each table that it returned.
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's defaults. Leave ``master`` out under spark-submit."""
@@ -94,7 +98,17 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "step")
     rows.write.partitionBy(list(partition_by)).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    step = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _step_folders[step] = path
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the folders of tables that ``materialize`` returned, once nothing is going to read them again."""
+    for step in steps:
+        spark = step.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_step_folders.pop(step))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @contextmanager
