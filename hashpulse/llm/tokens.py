@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import string
+import struct
 from collections.abc import Iterator
-from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -26,9 +28,17 @@ ID_TYPE = np.dtype("<u4")
 _MEMORY_BYTES = 192 << 20
 _BYTES_PER_ENTRY = 120
 
+_BEFORE, _BETWEEN = 1, 2
+
 # The bytes that a white-space character outside ASCII can begin with in UTF-8.
 _WIDE_SPACE_STARTS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Letters of ASCII and Latin-1 in UTF-8, after one space at most.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+
+# A byte-level vocabulary spells the bytes that do not print with the characters from U+0100 on.
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 def token_pieces(
     documents: DataFrame, capacity: int, tokenizer_file: str | None = None, end_id: int = 0
@@ -78,15 +88,18 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: in
 class Encoder:
     """Gives a tokenizer's own ids, but asks it only once for each different word.
 
-    A byte-level tokenizer always begins a new token at the last white space before a word, so a text
-    can be cut there without changing its ids. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer always begins a new token at the last white space before a word, and at a
+    mark that follows a letter, so a text can be cut there without changing its ids. Any other kind of
+    tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._begins_word = _word_start_bytes(json.loads(definition))
+        self._merge = self._tokenizer.model.tokenize
+        self._cuts = _safe_cuts(json.loads(definition)).ravel()
+        self._is_byte_level = self._cuts.any()
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -94,8 +107,9 @@ class Encoder:
         """The ids of all the texts in a row, and the offsets at which each text's begin and end."""
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[spaces] = self._begins_word[data[spaces + 1]]
+        kinds = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[:-2] = kinds == _BEFORE
+        is_cut[1:-1] |= kinds == _BETWEEN
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_at(data, cuts).dictionary_encode()
@@ -106,26 +120,34 @@ class Encoder:
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = map(self._known.get, words, repeat(b""))
+        ids = map(self._known.get, words)
         return pa.array([found or self._learn(word) for word, found in zip(words, ids)], pa.large_binary())
 
     def _learn(self, word: bytes) -> bytes:
-        ids = np.array(self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids, ID_TYPE)
-        self._known[word] = ids.tobytes()
-        self._known_bytes += len(word) + ids.nbytes + _BYTES_PER_ENTRY
-        return self._known[word]
-
-
-def _word_start_bytes(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space or line feed that this byte follows."""
+        if self._is_byte_level and _LATIN_WORD.fullmatch(word):
+            # The tokenizer's own splitting would leave this word whole, and takes longer than the merges.
+            numbers = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+        else:
+            numbers = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        ids = self._known[word] = struct.pack(f"<{len(numbers)}I", *numbers)
+        self._known_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
+        return ids
+
+
+def _safe_cuts(definition: dict) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut ``_BEFORE`` or ``_BETWEEN`` them."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    is_byte_level = (
+    cuts = np.zeros((256, 256), np.uint8)
+    if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or set(token["content"]) & {" ", "\n"} for token in added)
-    )
-    allowed = (np.arange(256) > ord(" ")) & is_byte_level
-    allowed[[*_WIDE_SPACE_STARTS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
+        and not any(token["lstrip"] or token["rstrip"] or token["content"][-1].isspace() for token in added)
+    ):
+        begins_word = [byte for byte in range(ord("!"), 256) if byte not in _WIDE_SPACE_STARTS]
+        cuts[np.ix_(list(b" \n"), begins_word)] = _BEFORE
+        cuts[np.ix_(list(string.ascii_letters.encode()), list(b".,;:!?"))] = _BETWEEN
+    for content in (token["content"].encode() for token in added):
+        cuts[:, content[0]] = cuts[list(content[:-1]), list(content[1:])] = 0
+    return cuts
