@@ -108,9 +108,10 @@ class Encoder:
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         kinds = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
-        is_cut[:-2] = kinds == _BEFORE
-        is_cut[1:-1] |= kinds == _BETWEEN
         is_cut[bounds] = True
+        # White space at the end of a text does not stand before the first word of the next.
+        is_cut[:-2] |= (kinds == _BEFORE) & ~is_cut[1:-1]
+        is_cut[1:-1] |= kinds == _BETWEEN
         cuts = np.flatnonzero(is_cut)
         words = cut_at(data, cuts).dictionary_encode()
         ids, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
