@@ -1,6 +1,6 @@
 """Deleting runs of lines that occurred before, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-A window is the shortest run, from some line on, that is long enough to be deleted. The smallest line
+A window is the shortest run, from or up to some line, that is long enough to be deleted. The smallest line
 hash of each window is a fingerprint, so two copies of such a run are certain to share one. Positions
 are joined on their fingerprints, and each match is extended both ways over the windows that chose it.
 All positions of a fingerprint are extended together, by grouping on what they extend to, so a passage
@@ -9,9 +9,11 @@ in a million documents makes no pairs. Extensions that overlap add up to the who
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -61,7 +63,7 @@ def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words:
 
     A run counts from ``min_lines`` lines or from ``min_words`` words on, so a long paragraph counts
     alone. Lines end at a line feed and are compared without the white space around them. Blank lines
-    are skipped, and go only if they lie inside a run. A run's first occurrence, by id and then by line,
+    are skipped, and go with the line before them. A run's first occurrence, by id and then by line,
     is no repeat; so every different line survives somewhere. Rows equal in id and text are one document.
     """
     if min_lines < 1 or min_words < 1:
@@ -99,22 +101,25 @@ def _positions(batches: Iterator[pa.RecordBatch], min_lines: int, min_words: int
 
 def winnowed(text: bytes, min_lines: int, min_words: int) -> list[tuple[int, list[tuple[int, int, int]]]]:
     """A text's fingerprints, each with the first line, last line and hash of the windows that chose it."""
-    numbers, hashes, words = [], [], []
-    for number, line in enumerate(text.split(b"\n")):
+    lines, numbers, hashes, words = text.split(b"\n"), [], [], [0]
+    for number, line in enumerate(lines):
         if line := line.strip():
             numbers.append(number)
             hashes.append(xxh3_128_digest(line))
-            words.append(len(line.split(maxsplit=min_words)))
+            words.append(words[-1] + len(line.split(maxsplit=min_words)))
+    numbers.append(len(lines))
 
     chosen = defaultdict(list)
-    for first in range(len(numbers)):
-        total, smallest = 0, first
-        for last in range(first, min(first + min_lines, len(numbers))):
-            total += words[last]
-            if hashes[last] <= hashes[smallest]:
-                smallest = last
-            if total >= min_words or last - first + 1 == min_lines:
-                run = xxh3_64_intdigest(b"".join(hashes[first : last + 1])) - (1 << 63)
-                chosen[smallest].append((numbers[first], numbers[last], run))
-                break
+    for start, end in _windows(words, min_lines, min_words):
+        window = hashes[start:end]
+        run = xxh3_64_intdigest(b"".join(window)) - (1 << 63)
+        chosen[start + window.index(min(window))].append((numbers[start], numbers[end] - 1, run))
     return [(int.from_bytes(hashes[line][:8], "big", signed=True), windows) for line, windows in chosen.items()]
+
+
+def _windows(words: list[int], min_lines: int, min_words: int) -> set[tuple[int, int]]:
+    """The shortest long enough run from each line on, and up to each line, given the ``words`` before each."""
+    count = len(words) - 1
+    onward = ((at, min(at + min_lines, bisect_left(words, words[at] + min_words))) for at in range(count))
+    backward = ((max(at - min_lines, bisect_right(words, words[at] - min_words) - 1), at) for at in range(1, count + 1))
+    return {(start, end) for start, end in chain(onward, backward) if start >= 0 and end <= count}
