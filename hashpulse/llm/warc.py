@@ -29,6 +29,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _MAGIC, _BLANK_LINE = b"WARC/1.", b"\r\n\r\n"
 _VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
+_SINGLE_FIELDS = re.compile(rb"\r\n(warc-type|warc-record-id|content-length):")
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 
 
@@ -199,7 +200,9 @@ def split_records(stretches: Iterator[bytes]) -> Iterator[tuple[str | None, byte
                 taken.append(more)
             head = b"".join(taken)
             start = head.find(_BLANK_LINE) + len(_BLANK_LINE)
-            if (length := _CONTENT_LENGTH.search(head, 0, start)) and not any(map(_VERSION_LINE.match, taken[1:])):
+            # A header that was cut off runs into the next one, and so has a field twice.
+            fields = _SINGLE_FIELDS.findall(head[:start].lower())
+            if (length := _CONTENT_LENGTH.search(head, 0, start)) and len(fields) == len(set(fields)):
                 end, size = start + int(length[1]), len(head)
                 while size < end + len(_BLANK_LINE) and (more := take()) is not None:
                     taken.append(more)
