@@ -64,11 +64,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 def join_aggregate(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, where one key may be very frequent, to a result that was grouped by ``key``.
 
-    Spark splits the partition of a hot key only if both sides are shuffled for the join, and it
-    would leave the grouped side where it is. Passing on a copy of the key makes it shuffle both.
+    With its default settings, Spark splits the partition of a hot key only if both sides are shuffled
+    for the join and no later step relies on where the keys went. It cannot tell that a copy of the key
+    is the key, so passing on a copy before and after the join brings both about.
     """
-    copied = evaluate_once(per_key.withColumnRenamed(key, "_key"), **{key: F.col("_key")})
-    return rows.join(copied.drop("_key"), key, how)
+
+    def with_copied_key(side: DataFrame) -> DataFrame:
+        return evaluate_once(side.withColumnRenamed(key, "_key"), **{key: F.col("_key")}).select(*side.columns)
+
+    return with_copied_key(rows.join(with_copied_key(per_key), key, how))
 
 
 def join_skewed(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

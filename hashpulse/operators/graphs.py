@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.operators.frames import join_aggregate
-from hashpulse.session import discard, materialize
+from hashpulse.session import discard, materialize, tidy
 
 # The links of a node that has more than this are shared out over several tasks.
 LINKS_PER_SHARD = 500_000
@@ -61,6 +61,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return unsettled.where("unsettled").isEmpty()
 
 
+@tidy
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` that a source reaches, its distance in ``hops``, and the smallest ``label`` there.
 
@@ -77,6 +78,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
 
 
+@tidy
 def tree_tops(parents: DataFrame) -> DataFrame:
     """For each ``node`` with a ``parent``: the ``top`` of its chain of parents, and the ``hops`` to it.
 
@@ -102,6 +104,7 @@ def tree_tops(parents: DataFrame) -> DataFrame:
     return arrived.drop("arrived")
 
 
+@tidy
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,9 @@ _settings_lock = threading.RLock()
 # The folder that ``materialize`` made for each table that it returned.
 _step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# The tables that the innermost running ``tidy`` function has materialized.
+_own_steps: ContextVar[list[DataFrame]] = ContextVar("own_steps")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session with the library's defaults. Leave ``master`` out under spark-submit."""
@@ -100,6 +105,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(list(partition_by)).parquet(path)
     step = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _step_folders[step] = path
+    _own_steps.get([]).append(step)
     return step
 
 
@@ -111,6 +117,25 @@ def discard(*steps: DataFrame) -> None:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of several steps return a written table, and free all its other steps, also if it fails."""
+
+    @wraps(job)
+    def run(*args, **options) -> DataFrame:
+        steps, result = [], None
+        outer = _own_steps.set(steps)
+        try:
+            result = job(*args, **options)
+            result = result if result in steps else materialize(result)
+        finally:
+            _own_steps.reset(outer)
+            discard(*(step for step in steps if step is not result and step in _step_folders))
+        _own_steps.get([]).append(result)
+        return result
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are computed again."""

@@ -13,9 +13,6 @@ from hashpulse.session import batch_bytes
 from hashpulse.sinks.folders import Folder
 from hashpulse.sources.schemas import SCHEMAS
 
-# One task gets through a smaller file sooner than its rows could be handed to others.
-_WORTH_SPREADING_BYTES = 1 << 20
-
 
 class Tables:
     """Reads the standard tables below ``data_dir`` with their declared schemas."""
@@ -25,15 +22,14 @@ class Tables:
         self._folder = Folder(spark, data_dir)
 
     def read(self, name: str) -> DataFrame:
-        table = self._folder / f"{name}.parquet"
-        return self._spread(self.spark.read.schema(SCHEMAS[name]).parquet(table.path), table)
+        return self.spark.read.schema(SCHEMAS[name]).parquet((self._folder / f"{name}.parquet").path)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in no particular order and without copying it."""
         # Unlike a plain path, a pattern may stand for a single file as well as for a folder.
         pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", self._folder.path) + f"/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return self._spread(reader.parquet(pattern), self._folder / f"{name}.parquet")
+        return reader.parquet(pattern)
 
     def size(self, name: str) -> int:
         """The bytes that the table takes up."""
@@ -48,21 +44,3 @@ class Tables:
 
     def vocabulary(self) -> Vocabulary:
         return Vocabulary(self.read("lexicon"), self.read("modifiers"), self.read("negations"))
-
-    def _spread(self, rows: DataFrame, table: Folder) -> DataFrame:
-        """Share out a file that would leave most cores idle, as Spark cannot split a row group."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores) if _is_large_file_of_few_row_groups(table, cores // 4) else rows
-
-
-def _is_large_file_of_few_row_groups(table: Folder, few: int) -> bool:
-    status = table.file_system.getFileStatus(table.hadoop_path)
-    if not status.isFile() or status.getLen() < _WORTH_SPREADING_BYTES:
-        return False
-    parquet = table.spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromStatus(status, table.file_system.getConf())
-    reader = parquet.ParquetFileReader.open(source)
-    try:
-        return reader.getRowGroups().size() <= few
-    finally:
-        reader.close()
