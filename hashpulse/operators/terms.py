@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
-import ahocorasick
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.json_values import constant
@@ -47,6 +47,11 @@ class TermList:
         """Whether the list is short enough to be part of a plan."""
         return self._inline is not None
 
+    @cached_property
+    def fits_executors(self) -> bool:
+        """Whether ``keep_equal`` leaves the rows where they are, because the list is small enough to send around."""
+        return self.is_short or is_small(self.table, self._automaton_limit)
+
     def hashtags(self) -> DataFrame:
         """The terms that a tag can equal: those with a '#'."""
         return self.table.where(F.col("term").contains("#"))
@@ -55,7 +60,12 @@ class TermList:
         """The rows whose ``column``, which is in lower case already, is a term. Works on streams."""
         if self.is_short:
             return rows.where(F.col(column).isin(self._inline))
-        return rows.join(self.table.toDF(column), column, "left_semi")
+        terms = self.table.toDF(column)
+        return rows.join(F.broadcast(terms) if self.fits_executors else terms, column, "left_semi")
+
+    def may_equal(self, value: Column) -> Column:
+        """A test within the row that every term passes. With a long list, so does everything else."""
+        return value.isin(self._inline) if self.is_short else F.lit(True)
 
     def keep_containing(self, rows: DataFrame, text: str) -> DataFrame:
         """The rows whose ``text`` contains a term, whatever its case."""
@@ -96,27 +106,43 @@ class TermList:
     @cached_property
     def _search(self) -> Callable[[Column], Column] | None:
         """A function that finds the terms in a lower-cased text, if the list is small enough to send around."""
-        return _automaton_search(self.table) if is_small(self.table, self._automaton_limit) else None
+        if not self.fits_executors:
+            return None
+        terms = sorted(self.table.toArrow()["term"].to_pylist())
+        return automaton_search(self.table.sparkSession, list(zip(terms, terms)))
 
 
-def _automaton_search(terms: DataFrame) -> Callable[[Column], Column]:
-    """Finds all the terms in one pass over a text (Aho and Corasick, 1975). Spark has no such function."""
-    shared = terms.sparkSession.sparkContext.broadcast(terms.toArrow()["term"].to_pylist())
+def automaton_search(spark: SparkSession, labelled_terms: Sequence[tuple[str, str]]) -> Callable[[Column], Column]:
+    """A function that lists the labels of all the terms in a text, each once and in the order given here.
 
-    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for term in shared.value:
-            automaton.add_word(term, term)
+    It takes one pass over a text, however many terms there are (Aho and Corasick, 1975). Spark has no such function.
+    """
+    shared = spark.sparkContext.broadcast({"terms": labelled_terms})
+
+    def build(terms: Sequence[tuple[str, str]]) -> Callable[[str], list[str]]:
+        import ahocorasick
+
+        places, automaton = defaultdict(list), ahocorasick.Automaton()
+        for place, (term, _) in enumerate(terms):
+            places[term].append(place)
+            automaton.add_word(term, places[term])
         automaton.make_automaton()
         # The automaton leaves out the empty term, which every text contains.
-        everywhere = {term for term in shared.value if not term}
+        everywhere = set(places[""])
 
-        def terms_in(text: str) -> list[str]:
-            found = (term for _, term in automaton.iter(text)) if len(automaton) else ()
-            return sorted(everywhere.union(found))
+        def labels_in(text: str) -> list[str]:
+            found = (own for _, own in automaton.iter(text)) if len(automaton) else ()
+            return list(dict.fromkeys(terms[place][1] for place in sorted(everywhere.union(*found))))
 
+        return labels_in
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker keeps a broadcast value between tasks, and with it the automaton.
+        if "labels_in" not in shared.value:
+            shared.value["labels_in"] = build(shared.value["terms"])
+        labels_in = shared.value["labels_in"]
         for texts in batches:
-            yield pa.array([None if text is None else terms_in(text) for text in texts.to_pylist()], _TERMS_TYPE)
+            yield pa.array([None if text is None else labels_in(text) for text in texts.to_pylist()], _TERMS_TYPE)
 
     return F.arrow_udf(search, "array<string>")
 
@@ -144,23 +170,25 @@ def _as_pieces(terms: DataFrame) -> DataFrame:
 def _candidate_pieces(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     """Each distinct ``_piece`` of a row's text that has the beginning and the length of a term."""
     anchors = _small_anchors(_as_pieces(terms))
-    widths = anchors.agg(F.collect_set(F.length("_anchor"))).first()[0]
+    widths, longest = anchors.agg(F.collect_set(F.length("_anchor")), F.zeroifnull(F.max("_length"))).first()
 
-    data, start, length = F.col("_bytes"), F.col("_start"), F.col("_length")
+    # In the sorted list of the stretches from each position on, those that begin alike lie side by side.
+    starts = F.sequence(F.lit(1), F.greatest(F.length("_bytes"), F.lit(1)))
+    stretches = F.sort_array(F.transform(starts, lambda start: F.substring("_bytes", start, longest)))
+    encoded = evaluate_once(rows.where(F.col(text).isNotNull()), _bytes=F.col(text).cast("binary"))
     positions = (
-        rows.where(F.col(text).isNotNull())
-        .withColumn("_bytes", F.col(text).cast("binary"))
+        evaluate_once(encoded, _stretches=stretches)
+        .select("*", F.posexplode("_stretches").alias("_place", "_stretch"))
         .withColumn("_width", F.explode(constant(widths, "array<int>")))
-        .where(F.length(data) >= F.col("_width"))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(data) - F.col("_width") + 1)))
-        .withColumn("_anchor", F.substring(data, start, F.col("_width")))
+        .where(F.length("_stretch") >= F.col("_width"))
+        .withColumn("_anchor", F.substring("_stretch", 1, F.col("_width")))
     )
-    is_first_occurrence = (start == 1) | ~F.contains(F.substring(data, 1, start + length - 2), F.col("_piece"))
+    piece_before = F.substring(F.get("_stretches", F.col("_place") - 1), 1, F.col("_length"))
     carried = [name for name in rows.columns if name != text]
     return (
         positions.join(anchors, "_anchor")
-        .withColumn("_piece", F.substring(data, start, length))
-        .where((start + length - 1 <= F.length(data)) & is_first_occurrence)
+        .withColumn("_piece", F.substring("_stretch", 1, F.col("_length")))
+        .where((F.length("_piece") == F.col("_length")) & ~F.col("_piece").eqNullSafe(piece_before))
         .select(*carried, "_piece")
     )
 

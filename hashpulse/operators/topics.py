@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import contains_any
-from hashpulse.operators.frames import evaluate_once, join_aggregate, rows_if_few
-from hashpulse.operators.terms import INLINE_TERMS, TermList, text_digest
+from hashpulse.operators.frames import evaluate_once, is_small, join_aggregate, rows_if_few
+from hashpulse.operators.terms import AUTOMATON_BYTES, INLINE_TERMS, TermList, automaton_search, text_digest
 
 
 class TopicRules:
@@ -18,10 +19,12 @@ class TopicRules:
 
     A term matches anywhere in a line, also inside a longer word, whatever the case of either. Of the
     matching rows the smallest priority wins, then the smallest topic. A short table is turned into
-    expressions, so that lines are not shuffled; a longer one gives the same results through joins.
+    expressions and a longer one into an automaton, so that lines are not shuffled. One that is too large
+    for that gives the same results through joins.
     """
 
-    def __init__(self, topics: DataFrame, inline_limit: int = INLINE_TERMS):
+    def __init__(self, topics: DataFrame, inline_limit: int = INLINE_TERMS, automaton_limit: int = AUTOMATON_BYTES):
+        self._automaton_limit = automaton_limit
         self.table = topics.select("priority", "topic", F.lower("term").alias("term"))
         self._inline: list[tuple[str, list[str]]] | None = None
         few = rows_if_few(self.table, inline_limit)
@@ -47,10 +50,12 @@ class TopicRules:
         if self._inline is not None:
             rows = evaluate_once(rows, _lowered=F.lower(text))
             topics = F.when(self._matches_any, F.array_compact(F.array(*self._candidates)))
+        elif self._search is not None:
+            topics = self._search(F.lower(text))
         else:
             rows = rows.withColumn("_digest", text_digest(F.col(text)))
             per_text = (
-                TermList(self.table)
+                TermList(self.table, inline_limit=0, automaton_limit=0)
                 .occurrences(rows.select("_digest", text), text)
                 .join(self.table, "term")
                 .groupBy("_digest")
@@ -60,6 +65,14 @@ class TopicRules:
         topics = F.coalesce(F.array_distinct(topics), F.array())
         return evaluate_once(rows, topics=topics).drop("_lowered", "_digest", "_ranked")
 
+    @cached_property
+    def _search(self) -> Callable[[Column], Column] | None:
+        """A function that finds the topics of a lower-cased text, if the table is small enough to send around."""
+        if not is_small(self.table, self._automaton_limit):
+            return None
+        ranked = [(term, topic) for _, topic, term in sorted(set(self.table.collect()))]
+        return automaton_search(self.table.sparkSession, ranked)
+
     @cached_property
     def _matches_any(self) -> Column:
         return contains_any(F.col("_lowered"), {term for _, terms in self._inline for term in terms})

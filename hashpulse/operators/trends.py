@@ -52,8 +52,13 @@ def tags_of(lines: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def tracked_totals(lines: DataFrame, terms: TermList) -> DataFrame:
-    """The ``total`` of each tracked ``tag`` that occurs. On a stream, these are running totals."""
-    return count_per_key(terms.keep_equal(tags_of(lines)), ["tag"], "total")
+    """The ``total`` of each tracked ``tag`` that occurs. On a stream, these are running totals.
+
+    If the list has to be shuffled to meet the tags, they are counted first, so that a hot tag is one row by then.
+    """
+    if terms.fits_executors:
+        return count_per_key(terms.keep_equal(tags_of(lines)), ["tag"], "total")
+    return terms.keep_equal(count_per_key(tags_of(lines), ["tag"], "total"))
 
 
 def tracked_by_area(
@@ -63,7 +68,8 @@ def tracked_by_area(
     tags = F.when(in_languages(languages), message_tags("text")).alias("tags")
     firsts = first_deliveries(messages, area.holds(F.col("geo")).alias("is_inside"), tags)
     counted = (
-        terms.keep_equal(firsts.select("is_inside", F.explode("tags").alias("tag")))
+        firsts.select("is_inside", F.explode("tags").alias("tag"))
+        .where(terms.may_equal(F.col("tag")))
         .groupBy("tag")
         .agg(
             F.count("*").alias("total"),

@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hashpulse.operators.frames import count_per_key, is_small, join_aggregate
+from hashpulse.operators.frames import count_per_key, is_small, join_aggregate, join_skewed
 from hashpulse.operators.messages import tag_uses
 from hashpulse.plans.catalog import QUERIES
-from hashpulse.session import session_settings
-from tests.helpers import frame, messages
+from hashpulse.session import materialize, session_settings, tidy
+from tests.helpers import frame, lines, messages, topic_rules
 
 
 @pytest.fixture
@@ -55,6 +55,7 @@ def test_an_archive_that_is_bucketed_by_message_is_not_shuffled(spark, tmp_path,
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
     tiny_partitions = {
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "40",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -62,11 +63,39 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
     }
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     with session_settings(spark, tiny_partitions):
-        joined = join_aggregate(rows, count_per_key(rows, ["key"], "n"), "key")
-        assert len(joined.collect()) == 60_000
+        joined = join_aggregate(rows, count_per_key(rows, ["key"], "n"), "key").groupBy("key").agg(F.sum("n"), F.sum("id"))
+        assert len(joined.collect()) == 40_001
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_a_measured_hot_key_is_spread_over_many_tasks(spark, hot_key):
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id")))
+    per_key = spark.range(30_000).select(F.col("id").cast("int").alias("key"), F.lit(1).alias("found"))
+    with session_settings(spark, {**no_help, "spark.sql.shuffle.partitions": "40"}):
+        joined = join_skewed(rows, per_key, ["key"], "left")
+        sizes = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()
+    assert [sum(size[n] for size in sizes) for n in (1, 2)] == [60_000, 20_000 if hot_key is None else 40_000]
+    assert max(size[1] for size in sizes) < 5000
+
+
+def test_a_tidy_job_leaves_only_its_result(spark, tmp_path):
+    @tidy
+    def job(rows):
+        return materialize(materialize(rows).where("id > 0")).where("id < 2")
+
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            assert [row.id for row in job(spark.range(3)).collect()] == [1]
+    assert len(list(tmp_path.glob("*/step-*"))) == 1
+
+
+def test_a_long_list_of_topic_terms_needs_no_shuffle(spark, plan_of):
+    rules = topic_rules(spark, *((n % 5, f"T{n % 5}", f"#t{n}") for n in range(600)))
+    assert not re.search("Exchange|Join", plan_of(rules.assign(lines(spark, "#t7"))))
+
+
 def test_size_checks_measure_texts_at_their_full_length(spark):
     rows = frame(spark, "term string", [("é" * 600,)])
     assert (is_small(rows, 1000), is_small(rows, 2000)) == (False, True)

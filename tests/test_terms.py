@@ -30,14 +30,21 @@ def test_contained_terms_equal_a_plain_search(spark, way, terms):
     assert dict(rows_of(listed.tally(rows, "line", F.count("*")))) == Counter(term for _, term in pairs)
 
 
-@pytest.mark.parametrize("way", ["expressions", "joins"])
+@pytest.mark.parametrize("way", WAYS)
+def test_every_term_of_a_very_long_line_is_found_once(spark, way):
+    rows = lines(spark, " ".join(f"#tag{n}" for n in range(60_000)))
+    found = term_list(spark, "#tag59999", "#tag1", "#tagx", **WAYS[way]).tally(rows, "line", F.count("*"))
+    assert rows_of(found) == [("#tag1", 1), ("#tag59999", 1)]
+
+
+@pytest.mark.parametrize("way", WAYS)
 def test_a_tracked_tag_has_to_be_a_whole_token(spark, way):
     terms = term_list(spark, "#Cup", "#cup", "#cupfinal", "#goal", "match", **WAYS[way])
     rows = lines(spark, "x #cup y", "#CUP, #goal", "x#cup match", "#Goal #goal #cupfinal", "#cup\t", None)
     assert rows_of(tracked_totals(rows, terms)) == [("#cup", 1), ("#cupfinal", 1), ("#goal", 3)]
 
 
-@pytest.mark.parametrize("options", [{}, {"inline_limit": 0}], ids=["short list", "long list"])
+@pytest.mark.parametrize("options", WAYS.values(), ids=WAYS)
 def test_the_first_topic_by_priority_wins(spark, options):
     table = [(1, "Sport", "#Cup"), (2, "Tech", "#tech"), (2, "Gear", "#gear")]
     table += [(3, "Tech", "#a#b"), (4, "Sport", "#run")]
