@@ -6,11 +6,12 @@ from argparse import Namespace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hashpulse.cli.options import OUTPUT, READER, TERMS, TOPICS, Action, Command, Options, topic_list, tracked_terms
 from hashpulse.functions.payloads import poll_reply
-from hashpulse.functions.times import INTERVAL
-from hashpulse.jobs.archive import DailyArchive, MergedArchive
+from hashpulse.functions.times import HOUR, INTERVAL
+from hashpulse.jobs.archive import DailyArchive, MergedArchive, PayloadArchive
 from hashpulse.jobs.backfill import backfill_snapshots, write_report
 from hashpulse.jobs.daily_tag_counts import DailyTagCounts
 from hashpulse.jobs.label_totals import LabelTotals
@@ -22,8 +23,9 @@ from hashpulse.models.lexicon import write_lexicon
 from hashpulse.operators.topics import TopicRules, split_glued_terms
 from hashpulse.plans.catalog import QUERIES
 from hashpulse.sinks.snapshots import SnapshotTable
+from hashpulse.sinks.tables import DayTable, Table
 from hashpulse.sources.schemas import SCHEMAS
-from hashpulse.sources.streams import ROW_FORMATS
+from hashpulse.sources.streams import ROW_FORMATS, from_payloads
 
 _FILES = {
     "--source": dict(required=True, metavar="PATH", help="the file or folder to read"),
@@ -31,10 +33,14 @@ _FILES = {
     **READER,
     **OUTPUT,
 }
+_FEED_FILES = {**_FILES, "--format": {**_FILES["--format"], "choices": (*ROW_FORMATS, "text")}}
 
 
 def _source(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
     options = {"recursiveFileLookup": "true", **dict(args.option)}
+    if args.format == "text":
+        payloads = spark.read.load(args.source, "text", **options)
+        return from_payloads(payloads, table, arrival=F.col("_metadata.file_modification_time"))
     return spark.read.load(args.source, args.format, SCHEMAS[table], **options)
 
 
@@ -68,6 +74,20 @@ def merge_archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return archive.read()
 
 
+def load_payloads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Add one load of bare JSON payloads to the archive of all versions of each message."""
+    archive = PayloadArchive(spark, args.output)
+    archive.load(args.payloads, args.load)
+    return archive.read()
+
+
+def replaced(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a stored table that were replaced long enough ago to be deleted."""
+    for kind in (Table, DayTable):
+        for path in kind(spark, args.table, schema="").retire(args.grace_seconds):
+            print(path)
+
+
 def load_tag_counts(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add the new days of a message table to the daily hashtag counts."""
     table = DailyTagCounts(spark, args.output)
@@ -154,8 +174,23 @@ COMMANDS = [
             "--since-batch": dict(type=int, metavar="N", help="show nothing until a snapshot after this one"),
         },
     ),
-    _command(load_archive, _FILES),
-    _command(merge_archive, {**_FILES, "--start-from": dict(metavar="PATH", help="the messages of a new archive")}),
+    _command(load_archive, _FEED_FILES),
+    _command(merge_archive, {**_FEED_FILES, "--start-from": dict(metavar="PATH", help="the messages to begin with")}),
+    _command(
+        load_payloads,
+        {
+            "payloads": dict(help="a folder of text files with one payload per line"),
+            "--load": dict(required=True, type=date.fromisoformat, metavar="DATE", help="the date of this load"),
+            **OUTPUT,
+        },
+    ),
+    _command(
+        replaced,
+        {
+            "table": dict(help="the table's folder, such as 'messages' in an archive"),
+            "--grace-seconds": dict(type=int, default=HOUR, help="how long a reader may take (default: %(default)s)"),
+        },
+    ),
     _command(load_tag_counts, _FILES),
     _command(load_label_totals, _FILES),
     _command(load_reach, _FILES),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from hashpulse.cli.options import (
     OUTPUT,
@@ -19,19 +19,19 @@ from hashpulse.cli.options import (
     topic_list,
     tracked_terms,
 )
-from hashpulse.functions.times import INTERVAL
 from hashpulse.operators.charts import TOP
 from hashpulse.operators.messages import ENGLISH
 from hashpulse.operators.terms import TermList
 from hashpulse.sinks.snapshots import DashboardPoster, Listener, print_report
-from hashpulse.sources.streams import PAYLOAD_FORMATS, ROW_FORMATS, open_stream
+from hashpulse.sources.streams import PAYLOAD_FORMATS, RELAY_FORMAT, ROW_FORMATS, open_stream, with_heartbeat
 from hashpulse.streaming.charts import TagTrends, TopicSentiment
 from hashpulse.streaming.corrections import EarlyReposts, OriginalTagTotals, RetractingTagTotals
 from hashpulse.streaming.dashboards import DashboardState
 from hashpulse.streaming.flows import ChartFlow, sentiment_flow, trend_flow
-from hashpulse.streaming.job import DEFAULT_INTERVAL, LiveJob
+from hashpulse.streaming.job import DEFAULT_INTERVAL, GRACE_SECONDS, SMALL_STATE, STATE_ON_DISK, JobGroup, LiveJob
 from hashpulse.streaming.moods import MoodShifts, TopicHistory
 from hashpulse.streaming.open_tags import DecayedTrends, HeavyHitters, MilestoneAlerts, OpenTagTotals
+from hashpulse.streaming.publisher import SentimentPublisher
 from hashpulse.streaming.relay import FeedRelay
 from hashpulse.streaming.windows import SlidingTopTags, TagEpisodes, TagWindows
 
@@ -46,38 +46,46 @@ _STREAM = {
 _LANGUAGES = {"--languages": dict(nargs="+", default=ENGLISH, metavar="CODE", help="what to keep (default: en)")}
 _DASHBOARD = {"--dashboard": dict(type=DashboardPoster, metavar="URL", help="also post each chart to this address")}
 _TOP = {"--top": dict(type=int, default=TOP, help="the number of hashtags to publish (default: %(default)s)")}
+_STATE = {"--state-on-disk": dict(action="store_true", help="for very many terms: keep the totals in RocksDB")}
+_GRACE = {
+    "--grace-seconds": dict(
+        type=int, default=GRACE_SECONDS, help="how far behind a line may be before it is set aside (default: %(default)s)"
+    )
+}
 _SENTIMENT = TOPICS | WORD_LISTS
 
+_ALL_FORMATS = (*ROW_FORMATS, *PAYLOAD_FORMATS, RELAY_FORMAT)
+
+# The formats that two queries can read at once, which a socket does not allow.
+_SHARED_FORMATS = (*ROW_FORMATS, "text", "kafka")
+
 
 def _live(
     name: str,
     summary: str,
     table: str,
-    build: Callable[[SparkSession, Namespace], LiveJob | ChartFlow],
+    build: Callable[[SparkSession, Namespace], LiveJob | JobGroup],
     options: Options | None = None,
-    formats: Sequence[str] = ROW_FORMATS + PAYLOAD_FORMATS,
+    formats: Sequence[str] = _ALL_FORMATS,
+    heartbeat: bool = False,
 ) -> Command:
     """A command that streams rows of the standard ``table`` to the job that ``build`` returns."""
 
     def run(spark: SparkSession, args: Namespace) -> DataFrame:
         job, stream = build(spark, args), open_stream(spark, table, args.source, args.format, dict(args.option))
+        stream = with_heartbeat(stream) if heartbeat else stream
         if args.once:
             job.catch_up(stream, args.checkpoint)
         else:
             job.start(stream, args.checkpoint, args.interval)
-            _keep_running(spark, getattr(args, "dashboard", None))
+            spark.streams.awaitAnyTermination()
         return job.result()
 
-    source_format = dict(choices=formats, default="parquet", help=f"how {table} arrive (default: %(default)s)")
+    choices = [name for name in formats if name != RELAY_FORMAT or table == "feed_lines"]
+    source_format = dict(choices=choices, default="parquet", help=f"how {table} arrive (default: %(default)s)")
     return Command(name, summary, {**_STREAM, "--format": source_format, **(options or {})}, run)
 
 
-def _keep_running(spark: SparkSession, dashboard: DashboardPoster | None) -> None:
-    while not spark.streams.awaitAnyTermination(INTERVAL):
-        if dashboard:
-            dashboard.repeat_if_idle()
-
-
 def _listeners(args: Namespace) -> list[Listener]:
     return [print_report, args.dashboard] if args.dashboard else [print_report]
 
@@ -87,12 +95,26 @@ def _relay(spark: SparkSession, args: Namespace) -> FeedRelay:
     return FeedRelay(spark, args.output, subscriptions, args.languages)
 
 
+def _trends(spark: SparkSession, args: Namespace) -> TagTrends:
+    settings = STATE_ON_DISK if args.state_on_disk else SMALL_STATE
+    return TagTrends(spark, args.output, tracked_terms(spark, args), args.top, _listeners(args), settings)
+
+
 def _trend_flow(spark: SparkSession, args: Namespace) -> ChartFlow:
-    return trend_flow(spark, args.output, tracked_terms(spark, args), args.languages, _listeners(args))
+    return trend_flow(spark, args.output, tracked_terms(spark, args), args.languages, _listeners(args), heartbeat=True)
 
 
 def _sentiment_flow(spark: SparkSession, args: Namespace) -> ChartFlow:
-    return sentiment_flow(spark, args.output, *rules_and_vocabulary(spark, args), args.languages, _listeners(args))
+    lists = rules_and_vocabulary(spark, args)
+    return sentiment_flow(spark, args.output, *lists, args.languages, _listeners(args), heartbeat=True)
+
+
+def _mood_shifts(spark: SparkSession, args: Namespace) -> MoodShifts:
+    return MoodShifts(spark, args.output, *rules_and_vocabulary(spark, args), grace_seconds=args.grace_seconds)
+
+
+def _publisher(spark: SparkSession, args: Namespace) -> SentimentPublisher:
+    return SentimentPublisher(spark, args.output, *rules_and_vocabulary(spark, args), _listeners(args))
 
 
 COMMANDS = [
@@ -107,8 +129,9 @@ COMMANDS = [
         "trends",
         "Count tracked hashtags in lines, and publish the largest totals.",
         "feed_lines",
-        lambda spark, args: TagTrends(spark, args.output, tracked_terms(spark, args), args.top, _listeners(args)),
-        TERMS | _TOP | _DASHBOARD,
+        _trends,
+        TERMS | _TOP | _STATE | _DASHBOARD,
+        heartbeat=True,
     ),
     _live(
         "sentiment",
@@ -116,20 +139,31 @@ COMMANDS = [
         "feed_lines",
         lambda spark, args: TopicSentiment(spark, args.output, *rules_and_vocabulary(spark, args), _listeners(args)),
         _SENTIMENT | _DASHBOARD,
+        heartbeat=True,
+    ),
+    _live(
+        "sentiment-runs",
+        "Publish the sentiment totals for every interval of arrival time, run after run.",
+        "feed_lines",
+        _publisher,
+        _SENTIMENT | _DASHBOARD,
+        heartbeat=True,
     ),
     _live(
         "trend-flow",
-        "Run the relay and the trend job together.",
+        "Take the raw feed straight to the trend chart.",
         "raw_messages",
         _trend_flow,
         TERMS | _LANGUAGES | _DASHBOARD,
+        formats=_SHARED_FORMATS,
     ),
     _live(
         "sentiment-flow",
-        "Run the relay and the sentiment job together.",
+        "Take the raw feed straight to the sentiment chart.",
         "raw_messages",
         _sentiment_flow,
         _SENTIMENT | _LANGUAGES | _DASHBOARD,
+        formats=_SHARED_FORMATS,
     ),
     _live(
         "dashboard-state",
@@ -189,7 +223,8 @@ COMMANDS = [
         "episodes",
         "Find each hashtag's episodes of activity.",
         "feed_lines",
-        lambda spark, args: TagEpisodes(spark, args.output),
+        lambda spark, args: TagEpisodes(spark, args.output, grace_seconds=args.grace_seconds),
+        _GRACE,
     ),
     _live(
         "milestones",
@@ -216,7 +251,7 @@ COMMANDS = [
         "mood-shifts",
         "Follow each topic's hourly mood, and flag sharp swings.",
         "feed_lines",
-        lambda spark, args: MoodShifts(spark, args.output, *rules_and_vocabulary(spark, args)),
-        _SENTIMENT,
+        _mood_shifts,
+        _SENTIMENT | _GRACE,
     ),
 ]

@@ -13,7 +13,7 @@ in ``valence``, that leaves these:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -70,7 +70,7 @@ class _Context:
         degree = F.coalesce(self.weight[-distance] * DEGREE_BY_DISTANCE[distance], F.lit(0.0))
         return F.when(self.can_modify(distance), F.struct(degree.alias("degree"), factor.alias("factor")))
 
-    def value(self) -> Column:
+    def value(self, idiom_valences: Mapping[str, float]) -> Column:
         """The value of a lexicon word before contrast, or null if it has none."""
 
         def modified(value: Column, step: Column) -> Column:
@@ -78,7 +78,7 @@ class _Context:
             return F.coalesce((value + away_from_zero) * step["factor"], value)
 
         steps = F.array(*(self.modification(distance) for distance in DEGREE_BY_DISTANCE))
-        idioms = constant(IDIOMS, "map<string, double>")
+        idioms = constant(dict(idiom_valences), "map<string, double>")
         idiom = F.coalesce(*(idioms[self.phrase(*place)] for place in _IDIOM_PLACES))
         is_hedged = self.phrase(-3, -2).isin(HEDGES) | self.phrase(-2, -1).isin(HEDGES)
         has_phrases = self.can_modify(3)
@@ -92,11 +92,11 @@ class _Context:
         return F.when(self.weight[0].isNull() & (self.phrase(0, 1) != "kind of"), value)
 
 
-def values_in_context(line: Line) -> Column:
+def values_in_context(line: Line, idioms: Mapping[str, float]) -> Column:
     """Each word's value from the words around it, null for a word without one."""
 
     def in_context(valence: Column, position: Column) -> Column:
-        return F.when(valence.isNotNull(), _Context(line, position).value())
+        return F.when(valence.isNotNull(), _Context(line, position).value(idioms))
 
     return F.transform(line.valences, in_context)
 

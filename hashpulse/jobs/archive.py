@@ -1,93 +1,171 @@
-"""Building and updating the message archive from the raw feed."""
+"""Building and updating message archives from the raw feed.
+
+All are stored by day of writing. A load rewrites only the days that it touches, and they appear at once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.times import day_of
 from hashpulse.operators.deliveries import OK, QUARANTINE_SCHEMA, parse
-from hashpulse.operators.frames import first_per_key, last_per_key
-from hashpulse.session import materialize
-from hashpulse.sinks.tables import KeyedTable, Table
+from hashpulse.operators.frames import broadcast_if_small, count_per_key, first_per_key, last_per_key
+from hashpulse.session import discard, materialize
+from hashpulse.sinks.tables import DayTable, KeyedTable
 
 LOADED_SCHEMA = """
     msg_id bigint, day date, created_at timestamp_ntz, received_at timestamp_ntz, text string,
-    lang string, author_id bigint, full_text string"""
-MERGED_SCHEMA = "msg_id bigint, received_at timestamp_ntz, lang string, text string, action string, merge_no bigint"
+    lang string, author_id bigint, full_text string, delivery_id bigint"""
+MERGED_SCHEMA = """
+    msg_id bigint, day date, received_at timestamp_ntz, lang string, text string, action string, merge_no bigint"""
+VERSION_SCHEMA = "msg_id bigint, created_at timestamp_ntz, text string, deliveries bigint, load date, day date"
+
+
+@contextmanager
+def _written(rows: DataFrame) -> Iterator[DataFrame]:
+    step = materialize(rows)
+    try:
+        yield step
+    finally:
+        discard(step)
 
 
 def _validated(deliveries: DataFrame, *fields: str) -> DataFrame:
-    """Parsed deliveries. Those that are no storable message keep their ``value`` and get a ``reason``."""
+    """Parsed deliveries with their ``day``. Those that are no message keep their ``value`` and get a ``reason``."""
     reason = (
         F.when(F.col("status") != OK, F.col("status"))
         .when(F.isnull("msg_id"), "no_id")
         .when(F.isnull("created_at"), "no_creation_time")
     )
-    parsed = parse(deliveries, "msg_id", "created_at", "lang", *fields).withColumn("reason", reason)
-    return materialize(parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).drop("status"))
+    parsed = parse(deliveries, "msg_id", "created_at", *fields).withColumn("reason", reason).drop("status")
+    value = F.when(F.col("reason").isNotNull(), F.col("value"))
+    return parsed.withColumns({"value": value, "day": day_of("created_at")})
+
+
+def _days(rows: DataFrame) -> list[date]:
+    return [row.day for row in rows.select("day").distinct().collect()]
+
+
+class _Quarantine(DayTable):
+    """The deliveries that are no message, by day of arrival. One that comes again is kept once."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, f"{output}/quarantine", f"{QUARANTINE_SCHEMA}, day date")
+
+    def add(self, rejected: DataFrame) -> None:
+        rejected = rejected.withColumn("day", day_of("received_at"))
+        stored = self.read(days := _days(rejected))
+        self.replace_days(stored.union(rejected.select(*stored.columns)).distinct(), days)
 
 
 class DailyArchive:
     """A typed table of messages with one folder per day of writing, so that reruns can pick their days."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.messages = Table(spark, f"{output}/messages", LOADED_SCHEMA, partition_by=["day"])
-        self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINE_SCHEMA)
+        self.messages = DayTable(spark, f"{output}/messages", LOADED_SCHEMA)
+        self.quarantine = _Quarantine(spark, output)
 
     def load(self, deliveries: DataFrame) -> None:
-        """Make the table hold the earliest valid delivery of each message. A rerun gives the same table."""
-        validated = _validated(deliveries, "author_id", "full_text")
-        self.quarantine.replace(validated.where(F.col("reason").isNotNull()))
-        valid = validated.where(F.isnull("reason")).drop("value", "reason")
-        earliest = first_per_key(valid, ["msg_id"], ["received_at", "delivery_id"])
-        # Rebalancing gives each day few files, and still shares a very busy day out over many tasks.
-        self.messages.replace(earliest.withColumn("day", day_of("created_at")).hint("rebalance", "day"))
+        """Add the earliest valid delivery of each message. Loads may come in any order, and again.
+
+        Only the days that the load names are searched for earlier deliveries, so a message is stored
+        twice if two loads disagree on its day of writing.
+        """
+        with _written(_validated(deliveries, "lang", "author_id", "full_text")) as validated:
+            self.quarantine.add(validated.where(F.col("reason").isNotNull()))
+            valid = validated.where(F.isnull("reason"))
+            stored = self.messages.read(days := _days(valid))
+            together = stored.union(valid.select(*stored.columns))
+            self.messages.replace_days(first_per_key(together, ["msg_id"], ["received_at", "delivery_id"]), days)
 
 
 class MergedArchive:
     """The latest version of every message, into which new stretches of feed are merged.
 
-    A merge writes only the messages that it changes, and they appear all at once. A deleted message
-    leaves a marker without text, so that it stays deleted if a later stretch delivers it again.
+    A merge rewrites the days in which it changes something, without the messages that are withdrawn.
+    Their ids are kept apart, so that they stay deleted if a later stretch delivers them again. Notices
+    name no day, so the days are found from the archive's column of ids; no stored text is read for that.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = KeyedTable(spark, f"{output}/messages", MERGED_SCHEMA, ["msg_id"])
-        self.quarantine = KeyedTable(spark, f"{output}/quarantine", QUARANTINE_SCHEMA, ["delivery_id"])
+        self.table = DayTable(spark, f"{output}/messages", MERGED_SCHEMA)
+        self.quarantine = _Quarantine(spark, output)
+        self._withdrawn = KeyedTable(spark, f"{output}/withdrawn", "msg_id bigint", ["msg_id"])
 
     def start_from(self, messages: DataFrame) -> None:
-        """Make the archive hold the latest delivery of each of ``messages``."""
-        latest = last_per_key(messages.select("msg_id", "received_at", "lang", "text"), ["msg_id"], ["received_at"])
-        number = self.table.next_batch()
-        self.table.replace(latest.withColumns({"action": F.lit("kept"), "merge_no": F.lit(number)}), number)
+        """Fill a new archive with the latest delivery of each of ``messages``."""
+        dated = messages.select("msg_id", day_of("created_at").alias("day"), "received_at", "lang", "text")
+        latest = last_per_key(dated, ["msg_id"], ["received_at"])
+        self.table.replace_days(latest.withColumns({"action": F.lit("kept"), "merge_no": F.lit(0)}), _days(dated))
 
     def merge(self, deliveries: DataFrame) -> None:
         """Insert new messages, update those that are received later again, and honour delete notices."""
-        validated = _validated(deliveries, "deleted_id")
-        is_message, is_notice = F.isnull("reason"), F.col("deleted_id").isNotNull()
-        self.quarantine.upsert(validated.where(~is_message & ~is_notice))
-
-        versions = validated.where(is_message).select("msg_id", "received_at", "delivery_id", "lang", "text")
-        notices = validated.where(is_notice).select(F.col("deleted_id").alias("msg_id"), F.lit(True).alias("deletes"))
-        # A notice outranks every version of its message, whenever either arrived.
-        order = ["deletes", "received_at", "delivery_id"]
-        incoming = last_per_key(versions.unionByName(notices, allowMissingColumns=True), ["msg_id"], order)
-        stored = self.table.lookup(incoming.select("msg_id")).select(
-            "msg_id", F.col("received_at").alias("stored_at"), F.col("action").alias("stored_action")
-        )
+        with _written(_validated(deliveries, "lang", "deleted_id")) as validated:
+            is_message, is_notice = F.isnull("reason"), F.col("deleted_id").isNotNull()
+            self.quarantine.add(validated.where(~is_message & ~is_notice))
+            notices = validated.where(is_notice).select(F.col("deleted_id").alias("msg_id")).distinct()
+            self._withdrawn.upsert(notices)
+            versions = validated.where(is_message).select("msg_id", "day", "received_at", "delivery_id", "lang", "text")
+            with _written(self._changes(versions.unionByName(notices, allowMissingColumns=True))) as changes:
+                new = changes.where("action != 'deleted'").withColumn("merge_no", F.lit(self.table.writes() + 1))
+                days = _days(new.select("day").union(changes.select("stored_day").dropna()))
+                kept = self.table.read(days).join(broadcast_if_small(changes.select("msg_id")), "msg_id", "left_anti")
+                self.table.replace_days(kept.union(new.select(*kept.columns)), days)
+
+    def _changes(self, arrived: DataFrame) -> DataFrame:
+        """The latest version of each message that changes, with the ``action`` and its ``stored_day``."""
+        ids = arrived.select("msg_id")
+        stored = self.table.read().select("msg_id", "day", "received_at").toDF("msg_id", "stored_day", "stored_at")
         action = (
-            F.when(F.col("stored_action") == "deleted", None)
-            .when(F.col("deletes"), "deleted")
-            .when(F.isnull("stored_action"), "inserted")
+            F.when(F.col("is_withdrawn"), "deleted")
+            .when(F.isnull("stored_at"), "inserted")
             .when(F.col("received_at") > F.col("stored_at"), "updated")
         )
-        number = self.table.next_batch()
-        changes = incoming.join(stored, "msg_id", "left").withColumns({"action": action, "merge_no": F.lit(number)})
-        self.table.upsert(changes.where(F.col("action").isNotNull()), number)
+        return (
+            last_per_key(arrived, ["msg_id"], ["received_at", "delivery_id", "text"])
+            .join(stored.join(broadcast_if_small(ids), "msg_id", "left_semi"), "msg_id", "left")
+            .join(self._withdrawn.lookup(ids).withColumn("is_withdrawn", F.lit(True)), "msg_id", "left")
+            .withColumn("action", action)
+            .dropna(subset="action")
+        )
 
     def read(self) -> DataFrame:
         """The messages, each with what the last merge did to it: 'inserted', 'updated' or 'kept'."""
-        in_last_merge = F.col("merge_no") == self.table.next_batch() - 1
-        remaining = self.table.read().where(F.col("action") != "deleted")
-        return remaining.withColumn("action", F.when(in_last_merge, F.col("action")).otherwise("kept")).drop("merge_no")
+        action = F.when(F.col("merge_no") == self.table.writes(), F.col("action")).otherwise("kept")
+        return self.table.read().withColumn("action", action).drop("day", "merge_no")
+
+
+class PayloadArchive:
+    """Every version of every message, from text files of bare payloads that tell neither id nor time of delivery.
+
+    Counts are stored per load, and a load replaces its own. So applying it again, also after a stop
+    midway, changes nothing, and the order of loads does not matter.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.versions = DayTable(spark, f"{output}/versions", VERSION_SCHEMA)
+        self._rejected = DayTable(spark, f"{output}/quarantine", "day date, value string, reason string")
+
+    def load(self, payload_folder: str, load: date) -> None:
+        """Add the load of one date: the files in a folder, with one payload per line."""
+        lines = self.versions.spark.read.text(payload_folder, recursiveFileLookup=True)
+        with _written(_validated(lines)) as validated:
+            self._rejected.replace_days(validated.dropna(subset="reason").withColumn("day", F.lit(load)), [load])
+            valid = validated.where(F.isnull("reason")).withColumn("load", F.lit(load))
+            counted = count_per_key(valid, ["msg_id", "created_at", "text", "load", "day"], "deliveries")
+            others = self.versions.read(days := _days(valid)).where(F.col("load") != load)
+            self.versions.replace_days(others.unionByName(counted), days)
+
+    def read(self) -> DataFrame:
+        """Each version with its ``deliveries`` over all loads, and the ``first_load`` that brought it."""
+        versions = self.versions.read().groupBy("msg_id", "created_at", "text")
+        return versions.agg(F.sum("deliveries").alias("deliveries"), F.min("load").alias("first_load"))
+
+    def quarantine(self) -> DataFrame:
+        """Each ``line`` that is no message, with its ``load`` and the ``reason``."""
+        return self._rejected.read().toDF("load", "line", "reason")

@@ -11,7 +11,7 @@ from hashpulse.functions.text import message_tags
 from hashpulse.functions.times import day_of
 from hashpulse.operators.frames import count_per_key
 from hashpulse.operators.messages import first_deliveries
-from hashpulse.session import materialize
+from hashpulse.session import discard, materialize
 from hashpulse.sinks.folders import BatchLog
 from hashpulse.sinks.tables import KeyedTable
 
@@ -38,7 +38,7 @@ class DailyTagCounts:
     def applied_loads(self) -> list[date]:
         """The days of arrival that are in the counts."""
         reached = self.counts.next_batch()
-        return [date.fromordinal(number) for number in self._loaded_messages.batches() if number < reached]
+        return sorted(date.fromordinal(number) for number in self._loaded_messages.newest_first() if number < reached)
 
     def apply(self, messages: DataFrame) -> list[date]:
         """Apply the loads in ``messages`` that are not applied yet, oldest first, and return their dates.
@@ -60,6 +60,7 @@ class DailyTagCounts:
         new = materialize(firsts.join(seen, "msg_id", "left_anti"), partition_by=["load"])
         for load in pending:
             self._apply_load(new.where(F.col("load") == load), load)
+        discard(new)
         return pending
 
     def _apply_load(self, new: DataFrame, load: date) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -125,12 +125,22 @@ def score(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFr
     return _with_polarity(vocabulary.with_words(rows, text).select("*", vocabulary.measures))
 
 
-def score_with_full_rules(rows: DataFrame, vocabulary: Vocabulary, text: str = "line") -> DataFrame:
+def idiom_valences(idioms: DataFrame) -> dict[str, float]:
+    """A hand-kept table of ``term`` and ``valence`` as the rules take it. A repeated term has its largest value."""
+    listed = rows_if_few(idioms.select("term", "valence").dropna(), INLINE_WORDS)
+    if listed is None:
+        raise ValueError(f"a list of idioms may have {INLINE_WORDS} rows at most")
+    return {term: float(value) for term, value in sorted(listed)}
+
+
+def score_with_full_rules(
+    rows: DataFrame, vocabulary: Vocabulary, text: str = "line", idioms: Mapping[str, float] = full_rules.IDIOMS
+) -> DataFrame:
     """Like ``score``, but by ``full_rules``, and with the line's ``neg``, ``neu`` and ``pos`` proportions."""
     line = vocabulary.line._replace(valences=F.col("_valences"))
     values = full_rules.final_values(line, F.col("_in_context"))
     rows = evaluate_once(vocabulary.with_words(rows, text), _valences=vocabulary.line.valences)
-    rows = evaluate_once(rows, _in_context=full_rules.values_in_context(line))
+    rows = evaluate_once(rows, _in_context=full_rules.values_in_context(line, idioms))
     measured = rows.select("*", _measures(values, lambda found: full_rules.weights(line.words, found)))
     return _with_polarity(measured.withColumns(full_rules.proportions()).drop("_valences", "_in_context"))
 

@@ -50,7 +50,7 @@ def feed_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     archive = DailyArchive(spark, run.output)
     archive.load(run.read("raw_messages"))
-    return archive.messages.read()
+    return archive.messages.read().drop("delivery_id")
 
 
 def feed_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,7 @@ def feed_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = MergedArchive(spark, run.output)
     archive.start_from(run.read("messages"))
     archive.merge(run.read("raw_messages"))
+    archive.table.retire(grace_seconds=0)
     return archive.read()
 
 

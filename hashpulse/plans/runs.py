@@ -10,8 +10,7 @@ from hashpulse.session import batch_bytes, scratch_path
 from hashpulse.sinks.snapshots import print_report
 from hashpulse.sources.replay import Replay
 from hashpulse.sources.tables import Tables
-from hashpulse.streaming.flows import ChartFlow
-from hashpulse.streaming.job import LiveJob
+from hashpulse.streaming.job import JobGroup, LiveJob
 
 
 def report_to_stderr(snapshot: Row) -> None:
@@ -28,15 +27,15 @@ class Run(Tables):
         self.output = f"{self._root}/output"
         self.checkpoint = f"{self._root}/checkpoint"
 
-    def over(self, table: str, job: LiveJob | ChartFlow) -> DataFrame:
+    def over(self, table: str, job: LiveJob | JobGroup) -> DataFrame:
         """Stream a table to a job for which the order of rows does not matter, and return its result."""
         job.catch_up(self.stream(table), self.checkpoint)
         return job.result()
 
     def replay(self, table: str, stretches: int | None = None) -> Replay:
-        """A table cut into stretches of time, for a job that needs its rows in order of arrival.
+        """A table cut into stretches of time, for a job that needs its rows in order of arrival."""
+        return Replay(self.read(table), f"{self._root}/replay", stretches or self.stretches(table))
 
-        By default there are as many as it takes to keep them about the size of a batch, and at least three.
-        """
-        stretches = stretches or max(3, self.size(table) // batch_bytes(self.spark) + 1)
-        return Replay(self.read(table), f"{self._root}/replay", stretches)
+    def stretches(self, table: str) -> int:
+        """As many stretches as it takes to keep them about the size of a batch, and at least three."""
+        return max(3, self.size(table) // batch_bytes(self.spark) + 1)

@@ -44,6 +44,14 @@ def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("line_id", "hits", "neg", "neu", "pos", "compound", "polarity")
 
 
+def casual_line_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of chatty lines under the complete rules, with the idioms that are kept in a table."""
+    tables = Tables(spark, data_dir)
+    idioms = sentiment.idiom_valences(tables.read("idioms"))
+    scored = sentiment.score_with_full_rules(tables.read("casual_lines"), tables.vocabulary(), idioms=idioms)
+    return scored.select("line_id", "hits", "neg", "neu", "pos", "compound", "polarity")
+
+
 def topic_polarity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive by topic and polarity, counted per line and per whole message."""
     tables = Tables(spark, data_dir)
@@ -123,6 +131,7 @@ def topic_counts_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = TopicCounts(spark, run.output)
     counts.add(_classified_lines(spark, data_dir))
     counts.compact(before=run.read("feed_lines").agg(day_of(F.max("received_at"))).first()[0])
+    counts.table.retire(grace_seconds=0)
     return counts.table.read()
 
 

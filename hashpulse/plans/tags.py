@@ -99,7 +99,7 @@ def stream_tag_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run(spark, data_dir)
     job = TagEpisodes(spark, run.output)
     job.play(run.replay("feed_lines"), run.checkpoint)
-    return job.result().union(job.open_episodes(run.checkpoint))
+    return job.result()
 
 
 def stream_milestone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hashpulse.operators.frames import empty
-from hashpulse.session import batch_bytes
+from hashpulse.sources.batch_logs import LEVELS, batch_path, follow
+
+# The folders that this process has made with ``Folder.add``. No others are ever removed.
+_made_here: set[str] = set()
 
 
 class Folder:
@@ -31,6 +35,10 @@ class Folder:
     def file_system(self):
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified_path(self) -> str:
+        """The path with its file system, as libraries other than Spark need it."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -58,18 +66,35 @@ class Folder:
         file system with an atomic rename.
         """
         staging = self / f"_staging-{uuid.uuid4().hex}"
-        write(staging.path)
-        staging.move_to(self / name)
+        _made_here.add(staging.path)
+        try:
+            write(staging.path)
+            staging.move_to(self / name)
+            _made_here.add((self / name).path)
+        finally:
+            staging.remove_if_made_here()
+
+    def remove_if_made_here(self) -> bool:
+        """Remove this folder if this process made it, or the folder that it is in. Returns whether it did."""
+        if _made_here.isdisjoint((self.path, self.path.rpartition("/")[0])):
+            return False
+        self.file_system.delete(self.hadoop_path, True)
+        _made_here.discard(self.path)
+        return True
+
+    def age_seconds(self) -> float:
+        return time.time() - self.file_system.getFileStatus(self.hadoop_path).getModificationTime() / 1000
 
     def _java(self, class_name: str):
         return getattr(self.spark._jvm, class_name)
 
 
 class BatchLog:
-    """An append-only output with one folder, ``batch=N``, per numbered batch.
+    """An append-only output with one folder per numbered batch.
 
-    A batch that is written again, as happens after a failure, is stored once. The log is an
-    ordinary partitioned Parquet table, and another job can follow it as a stream.
+    A batch that is written again, as happens after a failure, is stored once. The log is an ordinary
+    partitioned Parquet table. Its folders form a tree, so that finding the latest batch, or following
+    the log as a stream, takes no longer after a year than after a minute.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -81,26 +106,36 @@ class BatchLog:
     def columns(self) -> Sequence[str]:
         return StructType.fromDDL(self.schema).names
 
-    def batches(self) -> list[int]:
-        return sorted(int(number) for number in self._folder.names("batch="))
+    def newest_first(self) -> Iterator[int]:
+        """The numbers of the batches. Only the folders of those that are asked for are listed."""
+        return _batches_below(self._folder, list(LEVELS))
+
+    def next_batch(self) -> int:
+        """The number after that of the latest batch."""
+        return next(self.newest_first(), -1) + 1
 
     def has(self, batch: int) -> bool:
-        return (self._folder / f"batch={batch}").exists()
+        return (self._folder / batch_path(batch)).exists()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has(batch):
-            self._folder.add(f"batch={batch}", rows.select(*self.columns).write.parquet)
+            parent, _, name = batch_path(batch).rpartition("/")
+            (self._folder / parent).add(name, rows.select(*self.columns).write.parquet)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all."""
-        folders = [self._folder] if batches is None else [self._folder / f"batch={batch}" for batch in batches]
-        if not folders or not self._folder.exists():
+        """The rows of the given batches, as far as they exist, or of all."""
+        folders = [self._folder] if batches is None else [self._folder / batch_path(batch) for batch in batches]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
             return empty(self.spark, self.schema)
-        paths = [folder.path for folder in folders]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def stream(self) -> DataFrame:
         """The rows of all batches, present and future, as a stream."""
-        self._folder.make()
-        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        return follow(self.spark, self._folder.qualified_path(), self.schema)
+
+
+def _batches_below(folder: Folder, levels: Sequence[str]) -> Iterator[int]:
+    level, *lower = levels
+    for number in sorted(map(int, folder.names(f"{level}=")), reverse=True):
+        yield from _batches_below(folder / f"{level}={number}", lower) if lower else [number]

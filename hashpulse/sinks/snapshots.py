@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Callable, Sequence
 from http.client import HTTPException
 from typing import TextIO
@@ -40,26 +39,8 @@ class DashboardPoster:
     def __init__(self, url: str, timeout_seconds: float = 5):
         self._url = url
         self._timeout = timeout_seconds
-        self._lock = threading.Lock()
-        self._latest: Row | None = None
-        self._is_fresh = False
 
     def __call__(self, snapshot: Row) -> None:
-        with self._lock:
-            self._latest, self._is_fresh = snapshot, True
-            self._post(snapshot)
-
-    def repeat_if_idle(self) -> None:
-        """Post the latest snapshot again, unless a new one came since the last call.
-
-        Loading the page empties the chart. Called once an interval, this fills it even while the feed is quiet.
-        """
-        with self._lock:
-            if self._latest and not self._is_fresh:
-                self._post(self._latest)
-            self._is_fresh = False
-
-    def _post(self, snapshot: Row) -> None:
         form = urlencode({"label": repr(snapshot.labels), "data": repr(snapshot.counts)})
         try:
             urlopen(Request(self._url, data=form.encode(), method="POST"), timeout=self._timeout).close()
@@ -75,7 +56,7 @@ class SnapshotTable:
         self._listeners = listeners
 
     def next_batch(self) -> int:
-        return max(self._log.batches(), default=-1) + 1
+        return self._log.next_batch()
 
     def publish(self, chart: DataFrame, batch: int) -> None:
         """Validate and store a one-row chart of ``labels`` and ``counts``, then tell the listeners."""
@@ -93,4 +74,4 @@ class SnapshotTable:
 
     def latest(self, since_batch: int | None = None) -> DataFrame:
         """The one row that a chart shows now; see ``charts.latest_snapshot``."""
-        return charts.latest_snapshot(self._log.read(self._log.batches()[-1:]), since_batch)
+        return charts.latest_snapshot(self._log.read([self.next_batch() - 1]), since_batch)

@@ -3,11 +3,17 @@
 Files are never changed in place. Every write adds one folder, a commit, in one step, and readers
 take the commits that no later one includes. So a reader always sees a whole table, and a job that
 stops in the middle of a write leaves the table as it was. A table has one writer at a time.
+
+What a write replaces stays for a grace period, for readers that began before it. After that it is removed
+if this process wrote it. The folders of earlier runs are never removed here; ``retire`` names them instead.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -22,8 +28,9 @@ from hashpulse.sinks.folders import Folder
 # then has few folders, and each row is rewritten only a few times in its life.
 FOLD_EVERY = 16
 
-# For this many commits after a folder was superseded, it stays for readers that started before.
-GRACE_COMMITS = 30
+GRACE_SECONDS = 60
+
+_DAY_FOLDER = "of_day"
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -45,13 +52,10 @@ class Table:
     whose number the table has reached already is a repeat and is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._partition_by = list(partition_by)
-        self._written: set[_Commit] = set()
-        self._expiring: dict[int, list[_Commit]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written, with or without rows."""
@@ -71,19 +75,32 @@ class Table:
         if batch is None or batch >= _next_batch(commits):
             self._write(rows, commits, superseded=commits, batch=batch)
 
+    def retire(self, grace_seconds: float | None = None) -> list[str]:
+        """Remove what was replaced more than the grace period ago, and return those paths that earlier runs wrote."""
+        grace = GRACE_SECONDS if grace_seconds is None else grace_seconds
+        stored = self._settling()
+        recent = bisect_left(stored, grace, key=lambda commit: (self._folder / commit.name).age_seconds())
+        return [folder.path for folder in self._replaced(stored[recent:]) if not folder.remove_if_made_here()]
+
+    def _settling(self) -> list[_Commit]:
+        """The stored commits, less that of the latest batch: if that is repeated, it reads the table as it was."""
+        stored = self._stored()
+        return stored[1:] if len(stored) > 1 and stored[0].next_batch > stored[1].next_batch else stored
+
+    def _replaced(self, stored: Sequence[_Commit]) -> list[Folder]:
+        return [self._folder / commit.name for commit in sorted(set(stored) - set(_current(stored)))]
+
     @cached_property
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    def _stored(self) -> list[_Commit]:
+        """All commits in the folder, newest first."""
+        return sorted((_Commit(*map(int, name.split("-"))) for name in self._folder.names("commit=")), reverse=True)
+
     def _commits(self, before: int | None = None) -> list[_Commit]:
         """The commits that make up the table, oldest first."""
-        stored = (_Commit(*map(int, name.split("-"))) for name in self._folder.names("commit="))
-        current: list[_Commit] = []
-        for commit in sorted(stored, reverse=True):
-            is_included = current and commit.number >= current[-1].includes_from
-            if not is_included and (before is None or commit.next_batch <= before):
-                current.append(commit)
-        return current[::-1]
+        return _current([commit for commit in self._stored() if before is None or commit.next_batch <= before])
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = f"{self.schema}, _commit bigint"
@@ -104,14 +121,50 @@ class Table:
             includes_from=superseded[0].includes_from if superseded else number,
             next_batch=_next_batch(commits) if batch is None else batch + 1,
         )
-        self._folder.add(commit.name, self._stamped(rows, number).write.partitionBy(self._partition_by).parquet)
-        # Only folders that this very object wrote are ever cleared away.
-        self._written.add(commit)
-        self._expiring[number + GRACE_COMMITS] = [old for old in superseded if old in self._written]
-        for old in self._expiring.pop(number, []):
-            self._written.remove(old)
-            expired = self._folder / old.name
-            expired.file_system.delete(expired.hadoop_path, True)
+        self._folder.add(commit.name, self._stamped(rows, number).write.parquet)
+        self.retire()
+
+
+class DayTable(Table):
+    """A table with a column ``day`` and a folder for each, in which a write replaces only the days that it names."""
+
+    def replace_days(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """Make ``rows`` the whole content of these days, all in one step. They may be derived from the table."""
+        number = _next_number(self._commits())
+        # Rebalancing gives each day few files, and still shares a very busy day out over many tasks.
+        stored = rows.to(self._struct).withColumn(_DAY_FOLDER, F.col("day")).hint("rebalance", "day")
+
+        def write(path: str) -> None:
+            stored.write.partitionBy(_DAY_FOLDER).parquet(path)
+            for day in days:
+                Folder(self.spark, f"{path}/{_DAY_FOLDER}={day}").make()
+
+        self._folder.add(_Commit(number, includes_from=number, next_batch=0).name, write)
+        self.retire()
+
+    def writes(self) -> int:
+        """How many writes the table has seen."""
+        return _next_number(self._commits()) - 1
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The given days, or all."""
+        versions = self._versions(self._stored())
+        wanted = versions if days is None else versions.keys() & map(str, days)
+        paths = [versions[day][0].path for day in wanted]
+        if not paths:
+            return empty(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _replaced(self, stored: Sequence[_Commit]) -> list[Folder]:
+        return [folder for folders in self._versions(stored).values() for folder in folders[1:]]
+
+    def _versions(self, stored: Sequence[_Commit]) -> dict[str, list[Folder]]:
+        """The folders of each day, newest first."""
+        versions = defaultdict(list)
+        for commit in stored:
+            for day in (self._folder / commit.name).names(f"{_DAY_FOLDER}="):
+                versions[day].append(self._folder / commit.name / f"{_DAY_FOLDER}={day}")
+        return versions
 
 
 class KeyedTable(Table):
@@ -177,6 +230,15 @@ class KeyedTable(Table):
         return last_per_key(rows, self.keys, ["_commit"]).select(*self._struct.names)
 
 
+def _current(newest_first: Sequence[_Commit]) -> list[_Commit]:
+    """The commits that no later one includes, oldest first."""
+    current: list[_Commit] = []
+    for commit in newest_first:
+        if not current or commit.number < current[-1].includes_from:
+            current.append(commit)
+    return current[::-1]
+
+
 def _next_number(commits: Sequence[_Commit]) -> int:
     return commits[-1].number + 1 if commits else 1
 

@@ -18,10 +18,14 @@ SCHEMAS = {
     "watchlists": "board_id bigint, term string, added_at timestamp_ntz, removed_at timestamp_ntz",
     # People's sentiment ratings of lines.
     "rated_lines": "rating_id bigint, line string, label string, holdout boolean",
+    # Further lines in a chatty style, and posts on many narrow subjects.
+    "casual_lines": "line_id bigint, line string",
+    "tagged_posts": "post_id bigint, text string",
     # The lists that steer the analyses.
     "track_terms": "term string",
     "topics": "priority int, topic string, term string",
     "lexicon": "term string, valence decimal(6,3)",
     "modifiers": "term string, weight decimal(6,3)",
     "negations": "term string",
+    "idioms": "term string, valence decimal(6,3)",
 }

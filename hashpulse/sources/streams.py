@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashpulse.functions.times import to_wall_clock
 from hashpulse.session import batch_bytes
+from hashpulse.sinks.folders import BatchLog
 from hashpulse.sources.schemas import SCHEMAS
 
 ROW_FORMATS = ("parquet", "orc", "json", "csv")
 PAYLOAD_FORMATS = ("text", "socket", "kafka")
 
+# The lines that a relay forwards to one subscription.
+RELAY_FORMAT = "relay"
+
 # The tables that can be filled from bare payloads, with the columns for a payload's id and text.
 _PAYLOAD_COLUMNS = {"raw_messages": ("delivery_id", "value"), "feed_lines": ("line_id", "line")}
 
@@ -32,6 +36,8 @@ def open_stream(
     for Kafka (whose connector and servers the caller supplies). ``options`` go to Spark's reader.
     A socket cannot be read again after a failure, so it suits demonstrations only.
     """
+    if source_format == RELAY_FORMAT:
+        return BatchLog(spark, source, SCHEMAS[table]).stream()
     options = {**_address(source, source_format), **(options or {})}
     if "path" in options and "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(batch_bytes(spark)))
@@ -41,6 +47,16 @@ def open_stream(
     return from_payloads(reader.load(), table)
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add one row to every trigger, so that a job also runs while the feed is quiet and right after a start.
+
+    Such a row has ``is_tick`` set and the trigger's time as ``received_at``; its other columns are null.
+    """
+    ticks = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    stamped = ticks.select(to_wall_clock(F.current_timestamp()).alias("received_at"), F.lit(True).alias("is_tick"))
+    return stream.unionByName(stamped, allowMissingColumns=True)
+
+
 def _address(source: str, source_format: str) -> dict[str, str]:
     if source_format == "socket":
         host, _, port = source.rpartition(":")
@@ -52,16 +68,16 @@ def _address(source: str, source_format: str) -> dict[str, str]:
     raise ValueError(f"unknown source format {source_format!r}")
 
 
-def from_payloads(payloads: DataFrame, table: str) -> DataFrame:
+def from_payloads(payloads: DataFrame, table: str, arrival: Column | None = None) -> DataFrame:
     """Bare payloads in ``value`` as rows of ``raw_messages`` or ``feed_lines``.
 
     Records of a queue take their id from their partition and offset, and their arrival from their
-    timestamp. Other payloads have no id, and arrive at the time of the batch that reads them.
+    timestamp. Other payloads have no id, and arrive at the instant ``arrival``, or when a batch reads them.
     """
     if table not in _PAYLOAD_COLUMNS:
         raise ValueError(f"{table} cannot be read from bare payloads; use one of {', '.join(ROW_FORMATS)}")
     id_column, text_column = _PAYLOAD_COLUMNS[table]
-    known = {text_column: F.col("value"), "received_at": to_wall_clock(F.current_timestamp())}
+    known = {text_column: F.col("value"), "received_at": to_wall_clock(F.now() if arrival is None else arrival)}
     if "offset" in payloads.columns:
         known[id_column] = F.shiftleft(F.col("partition").cast("bigint"), 48) + F.col("offset")
         known["received_at"] = to_wall_clock("timestamp")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +11,18 @@ from hashpulse.operators.frames import sum_per_key
 from hashpulse.operators.sentiment import Vocabulary, classify
 from hashpulse.operators.terms import TermList
 from hashpulse.operators.topics import TopicRules
+from hashpulse.sinks.folders import Folder
 from hashpulse.sinks.snapshots import Listener, SnapshotTable, print_report
 from hashpulse.sinks.tables import KeyedTable
-from hashpulse.streaming.job import STATE_ON_DISK, LiveJob
+from hashpulse.streaming.job import SMALL_STATE, LiveJob
 
 
 class ChartJob(LiveJob):
-    """A job over lines that publishes a chart each interval, to its snapshot table and its listeners."""
+    """A job over lines that publishes a chart each interval, to its snapshot table and its listeners.
+
+    With a new checkpoint the totals start from zero, while the numbers of the snapshots go on from the
+    last one in the output. Give it a stream ``with_heartbeat`` to publish in quiet intervals too.
+    """
 
     def __init__(self, spark: SparkSession, output: str, listeners: Sequence[Listener]):
         super().__init__(spark, output)
@@ -27,12 +32,15 @@ class ChartJob(LiveJob):
         """The latest snapshot."""
         return self.snapshots.latest()
 
+    def first_batch_of_new_run(self) -> int:
+        return self.snapshots.next_batch()
+
 
 class TagTrends(ChartJob):
     """Keeps a running total of each tracked tag, and publishes the ``k`` largest.
 
-    The totals live in the checkpoint and never expire. With a new checkpoint they start from zero,
-    while the numbers of the snapshots go on from the last one in the output.
+    The totals live in the checkpoint and never expire. For a list of very many tags, pass
+    ``STATE_ON_DISK`` as the ``settings``.
     """
 
     state_mode = "complete"
@@ -44,12 +52,12 @@ class TagTrends(ChartJob):
         terms: TermList,
         k: int = charts.TOP,
         listeners: Sequence[Listener] = (print_report,),
+        settings: Mapping[str, str] = SMALL_STATE,
     ):
         super().__init__(spark, output, listeners)
         self._terms = terms
         self._k = k
-        # Each task sends on one count per tag, so for a short list a few partitions do for a feed of any size.
-        self.settings = {"spark.sql.shuffle.partitions": "4"} if terms.is_short else STATE_ON_DISK
+        self.settings = settings
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return trends.tracked_totals(stream, self._terms)
@@ -57,9 +65,6 @@ class TagTrends(ChartJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         self.snapshots.publish(charts.top_chart(rows, self._k), batch)
 
-    def first_batch_of_new_run(self) -> int:
-        return self.snapshots.next_batch()
-
     def totals(self, checkpoint: str) -> DataFrame:
         """The ``total`` of every ``tag``, not just the largest, read from the state in a checkpoint."""
         return self.read_state(checkpoint, "tag string, count bigint").toDF("tag", "total")
@@ -79,8 +84,21 @@ class TopicSentiment(ChartJob):
         super().__init__(spark, output, listeners)
         self._rules = rules
         self._vocabulary = vocabulary
-        schema = "topic string, polarity string, total bigint"
-        self.totals = KeyedTable(spark, f"{output}/totals", schema, ["topic", "polarity"], merge=sum_per_key)
+        self._runs = Folder(spark, f"{output}/totals")
+        self.totals = self._totals_of(self._newest_run())
+
+    def _newest_run(self) -> int:
+        return max(map(int, self._runs.names("first_batch=")), default=-1)
+
+    def _totals_of(self, first_batch: int) -> KeyedTable:
+        path, schema = f"{self._runs.path}/first_batch={first_batch}", "topic string, polarity string, total bigint"
+        return KeyedTable(self.spark, path, schema, ["topic", "polarity"], merge=sum_per_key)
+
+    def first_batch_of_new_run(self) -> int:
+        return max(super().first_batch_of_new_run(), self._newest_run() + 1)
+
+    def begin_run(self, first_batch: int) -> None:
+        self.totals = self._totals_of(first_batch)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("line")

@@ -1,8 +1,8 @@
 """Live counts that stay right although the feed repeats, reorders and withdraws its messages.
 
-A redelivery or a delete notice may come at any time, so these jobs remember every message. They do
-so in Parquet tables, which may grow far beyond what a state store should hold, and each batch looks
-up only the messages that it brings.
+A redelivery or a delete notice may come at any time, so these jobs remember every message, in Spark's
+state store on disk and without expiry. A batch touches only the keys that it brings. Facts are stamped
+with the time of the batch that read them, which a repeated batch keeps; that tells news from what was known.
 """
 
 from __future__ import annotations
@@ -15,87 +15,64 @@ from pyspark.sql import functions as F
 from hashpulse.functions.text import line_tags, message_tags
 from hashpulse.functions.times import HOUR, duration, whole_seconds
 from hashpulse.operators.deliveries import parse
-from hashpulse.operators.frames import first_per_key, join_aggregate, sum_per_key
+from hashpulse.operators.frames import join_aggregate, sum_per_key
 from hashpulse.operators.messages import ENGLISH, in_languages
 from hashpulse.operators.terms import TermList
+from hashpulse.operators.trends import tags_of
 from hashpulse.session import cached
 from hashpulse.sinks.tables import KeyedTable
-from hashpulse.streaming.job import LiveJob
-
-
-def _net_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return sum_per_key(rows, keys).where("sign != 0")
-
-
-class FirstDeliveries:
-    """Remembers, for each ``identity``, the delivery that comes first in ``order``, whenever it is read.
-
-    The table holds a row with ``sign`` 1 for a delivery that is first, and gets the same row with
-    ``sign`` -1 if an earlier one turns up. The two cancel out, so it can be searched by any column.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: dict[str, str], identity: list[str], order: list[str]):
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in {**columns, "sign": "bigint"}.items())
-        self.table = KeyedTable(spark, path, schema, list(columns), merge=_net_rows)
-        self._identity = identity
-        self._order = order
-
-    def changes(self, arrived: DataFrame, batch: int) -> DataFrame:
-        """The rows to upsert for a batch: its deliveries that are first, and those that they displace."""
-        row = F.struct(*self.table.keys)
-        firsts = first_per_key(arrived, self._identity, self._order)
-        known = self.table.lookup(arrived.select(*self._identity).distinct(), before=batch)
-        both = firsts.select(*self._identity, row.alias("new")).join(
-            known.select(*self._identity, row.alias("old")), self._identity, "left"
-        )
-
-        def place(side: str) -> Column:
-            return F.struct(*(F.col(side)[name].alias(name) for name in self._order))
-
-        return (
-            both.where(F.isnull("old") | (place("new") < place("old")))
-            .select(F.stack(F.lit(2), "new", F.lit(1), "old", F.lit(-1)).alias("row", "sign"))
-            .where(F.col("row").isNotNull())
-            .select("row.*", "sign")
-        )
+from hashpulse.streaming.job import STATE_ON_DISK, JobGroup, LiveJob
 
 
 class OriginalTagTotals(LiveJob):
     """Totals of tracked tags over a stream of lines, in which a line that is delivered again counts once.
 
-    Of the rows with the same ``msg_id`` and ``line_no`` the earliest received is the original. The
-    uses in the others are counted as ``skipped``.
+    Of the rows with the same ``msg_id`` and ``line_no`` the earliest received is the original. The uses
+    in the others are counted as ``skipped``. A line is counted when it is first read. In the rare case
+    that an earlier delivery with other tags turns up afterwards, the difference goes to ``corrections``.
     """
 
+    state_mode = "update"
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, output: str, terms: TermList):
         super().__init__(spark, output)
         self._terms = terms
-        columns = {
-            "msg_id": "bigint",
-            "line_no": "int",
-            "received_at": "timestamp_ntz",
-            "line_id": "bigint",
-            "tags": "array<string>",
-        }
-        identity, order = ["msg_id", "line_no"], ["received_at", "line_id"]
-        self._originals = FirstDeliveries(spark, f"{output}/originals", columns, identity, order)
-        schema = "tag string, total bigint, skipped bigint"
-        self.totals = KeyedTable(spark, f"{output}/totals", schema, ["tag"], merge=sum_per_key)
+        total_schema = "tag string, total bigint, skipped bigint"
+        correction_schema = "msg_id bigint, line_no int, counted array<string>, original array<string>"
+        self.totals = KeyedTable(spark, f"{output}/totals", total_schema, ["tag"], merge=sum_per_key)
+        self.corrections = KeyedTable(spark, f"{output}/corrections", correction_schema, ["msg_id", "line_no"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumn("tags", line_tags("line")).select(*self._originals.table.keys)
+        stamped = stream.withColumns({"tags": F.coalesce(line_tags("line"), F.array()), "read_at": F.now()})
+        known = stamped.groupBy("msg_id", "line_no").agg(
+            F.min(F.struct("read_at", "received_at", "line_id", "tags")).alias("counted"),
+            F.min(F.struct("received_at", "line_id", "tags"))["tags"].alias("original"),
+            (F.min(F.xxhash64("tags")) != F.max(F.xxhash64("tags"))).alias("is_edited"),
+        )
+        lines = known.withColumns({"is_new": F.col("counted.read_at") == F.now(), "counted": F.col("counted.tags")})
+        return lines.unionByName(tags_of(stream), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        tag = F.explode("tags").alias("tag")
-        with cached(rows), cached(self._originals.changes(rows, batch)) as changes:
-            # Every use starts as skipped, and moves to the total for as long as its row is the original.
-            seen = rows.select(tag, F.lit(0).alias("total"), F.lit(1).alias("skipped"))
-            moves = seen.union(changes.select(tag, "sign", -F.col("sign")))
-            self.totals.upsert(sum_per_key(self._terms.keep_equal(moves), ["tag"]), batch)
-            self._originals.table.upsert(changes, batch)
+        with cached(rows):
+            # Every use starts as skipped, and moves to the total if its row is the one that is counted.
+            seen = rows.dropna(subset="tag").select("tag", F.lit(0).alias("total"), F.lit(1).alias("skipped"))
+            self.totals.upsert(self._tracked_sums(seen.union(_moves(rows.where("is_new"), "counted", 1))), batch)
+            corrections = rows.where("is_edited AND NOT is_new")
+            if not corrections.isEmpty():
+                self.corrections.upsert(corrections, batch)
+
+    def _tracked_sums(self, moves: DataFrame) -> DataFrame:
+        return self._terms.keep_equal(sum_per_key(moves, ["tag"]))
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        corrections = self.corrections.read()
+        moves = _moves(corrections, "original", 1).union(_moves(corrections, "counted", -1))
+        return self._tracked_sums(self.totals.read().union(moves))
+
+
+def _moves(lines: DataFrame, tags: str, sign: int) -> DataFrame:
+    return lines.select(F.explode(tags).alias("tag"), F.lit(sign).alias("total"), F.lit(-sign).alias("skipped"))
 
 
 class RetractingTagTotals(LiveJob):
@@ -104,98 +81,127 @@ class RetractingTagTotals(LiveJob):
     A delete notice may come before or after its message, and a message's later deliveries add their tags.
     """
 
+    state_mode = "update"
+    settings = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, output: str, terms: TermList, languages: Sequence[str] = ENGLISH):
         super().__init__(spark, output)
         self._terms = terms
         self._languages = languages
-        message_schema = "msg_id bigint, tags array<string>, is_deleted boolean"
-        total_schema = "tag string, live bigint, deleted bigint"
-        self._messages = KeyedTable(spark, f"{output}/messages", message_schema, ["msg_id"])
-        self.totals = KeyedTable(spark, f"{output}/totals", total_schema, ["tag"], merge=sum_per_key)
+        schema = "tag string, live bigint, deleted bigint"
+        self.totals = KeyedTable(spark, f"{output}/totals", schema, ["tag"], merge=sum_per_key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        tags = F.when(in_languages(self._languages), message_tags("text")).alias("tags")
-        return parse(stream, "lang", "msg_id", "deleted_id").select("msg_id", "deleted_id", tags)
+        """The ``facts`` of each message that the batch has news about: its tags, and a null tag if it is deleted."""
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows), cached(self._news(rows)) as news:
-            with cached(self._messages.lookup(news.select("msg_id"), before=batch)) as known:
-                updated = news.join(known.toDF("msg_id", "old_tags", "was_deleted"), "msg_id", "left").select(
-                    "msg_id",
-                    F.array_union("tags", F.coalesce("old_tags", F.array())).alias("tags"),
-                    F.greatest("is_deleted", "was_deleted").alias("is_deleted"),
-                )
-                self.totals.upsert(sum_per_key(_holdings(updated, 1).union(_holdings(known, -1)), ["tag"]), batch)
-                self._messages.upsert(updated, batch)
-
-    def _news(self, rows: DataFrame) -> DataFrame:
-        """What the batch says about each message: its tracked tags, and whether it is deleted."""
-        uses = self._terms.keep_equal(rows.select("msg_id", F.explode("tags").alias("tag")))
-        facts = uses.unionByName(rows.select(F.col("deleted_id").alias("msg_id")), allowMissingColumns=True)
+        def fact(msg_id: str, tag: Column) -> Column:
+            return F.struct(F.col(msg_id).alias("msg_id"), tag.alias("tag"))
+
+        tags = F.coalesce(F.when(in_languages(self._languages), message_tags("text")), F.array())
+        stated = F.array_append(F.transform(tags, lambda tag: fact("msg_id", tag)), fact("deleted_id", F.lit(None)))
         return (
-            facts.where(F.col("msg_id").isNotNull())
+            parse(stream, "lang", "msg_id", "deleted_id")
+            .select(F.inline(stated))
+            .where(F.col("msg_id").isNotNull() & (F.isnull("tag") | self._terms.may_equal(F.col("tag"))))
+            .dropDuplicates()
             .groupBy("msg_id")
-            .agg(F.collect_set("tag").alias("tags"), F.bool_or(F.isnull("tag")).alias("is_deleted"))
+            .agg(F.collect_list(F.struct("tag", F.now().alias("read_at"))).alias("facts"))
+            .withColumn("known", F.filter("facts", lambda known: known["read_at"] != F.now()))
+        )
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        after_and_before = rows.select(F.posexplode(F.array("facts.tag", "known.tag")).alias("is_old", "tags"))
+        sign, deleted = 1 - 2 * F.col("is_old"), F.exists("tags", F.isnull).cast("int")
+        moves = after_and_before.select(
+            F.explode("tags").alias("tag"), (sign * (1 - deleted)).alias("live"), (sign * deleted).alias("deleted")
         )
+        self.totals.upsert(self._terms.keep_equal(sum_per_key(moves, ["tag"])), batch)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
-def _holdings(messages: DataFrame, sign: int) -> DataFrame:
-    deleted = F.col("is_deleted").cast("int")
-    return messages.select(
-        F.explode("tags").alias("tag"), (sign * (1 - deleted)).alias("live"), (sign * deleted).alias("deleted")
-    )
+def _version() -> Column:
+    """A hash of what a delivery says about its message's place among reposts."""
+    return F.xxhash64(F.to_json(F.struct("repost_of", "author_id")), "created_at").alias("version")
 
 
-class EarlyReposts(LiveJob):
-    """For each original in a stream of messages, sums up the reposts written soon after it.
+class _RepostMatches(LiveJob):
+    """Joins every version of a repost to every version of its original, whichever is read first."""
 
-    Only a message's earliest delivery counts, and it does not matter whether the original or the repost
-    is read first. Each batch works out again just the originals that it says something about.
-    """
+    state_mode = "append"
+    settings = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
 
-    def __init__(self, spark: SparkSession, output: str, within_seconds: int = HOUR):
+    def __init__(self, spark: SparkSession, output: str, within_seconds: int, shards: int):
         super().__init__(spark, output)
         self._within = within_seconds
-        columns = {
-            "msg_id": "bigint",
-            "received_at": "timestamp_ntz",
-            "created_at": "timestamp_ntz",
-            "author_id": "bigint",
-            "is_repost": "boolean",
-            "original_id": "bigint",
-        }
-        self._messages = FirstDeliveries(spark, f"{output}/messages", columns, ["msg_id"], ["received_at"])
-        schema = "msg_id bigint, reposts bigint, reposters bigint, first_after_seconds int"
-        self.spread = KeyedTable(spark, f"{output}/spread", schema, ["msg_id"])
+        self._shards = shards
+        keys = ["msg_id", "msg_version", "repost_id", "repost_version"]
+        schema = ", ".join(f"{name} bigint" for name in (*keys, "author_id", "delay"))
+        self._table = KeyedTable(spark, output, schema, keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        lineage = {"is_repost": F.col("repost_of").isNotNull(), "original_id": F.coalesce("repost_of", "msg_id")}
-        return stream.withColumns(lineage).select(*self._messages.table.keys)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(self._messages.changes(rows, batch)) as changes:
-            self._messages.table.upsert(changes, batch)
-            affected = changes.select("original_id").distinct()
-            summaries = self._summaries(self._messages.table.lookup(affected))
-            # An original that has lost its early reposts to a correction is overwritten with nulls.
-            published = self.spread.lookup(affected.toDF("msg_id"), before=batch).select("msg_id")
-            self.spread.upsert(summaries.join(published, "msg_id", "full"), batch)
-
-    def _summaries(self, messages: DataFrame) -> DataFrame:
-        originals = messages.where("NOT is_repost").select("original_id", F.col("created_at").alias("posted_at"))
+        rows = stream.select("msg_id", _version(), "created_at", "repost_of", "author_id")
+        originals = rows.where(F.isnull("repost_of")).drop("repost_of", "author_id").dropDuplicates()
+        originals = originals.toDF("msg_id", "msg_version", "posted_at")
+        reposts = rows.dropna(subset="repost_of").dropDuplicates()
+        reposts = reposts.toDF("repost_id", "repost_version", "created_at", "msg_id", "author_id")
+        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self._shards - 1)))
         return (
-            join_aggregate(messages.where("is_repost"), originals, "original_id")
+            reposts.withColumn("shard", F.pmod(F.hash("repost_id"), self._shards))
+            .join(originals.withColumn("shard", every_shard), ["msg_id", "shard"])
             .where((F.col("created_at") - F.col("posted_at")).between(duration(0), duration(self._within)))
-            .groupBy(F.col("original_id").alias("msg_id"))
-            .agg(
-                F.count("*").alias("reposts"),
-                F.count_distinct("author_id").alias("reposters"),
-                F.min(whole_seconds("posted_at", "created_at")).cast("int").alias("first_after_seconds"),
-            )
+            .withColumn("delay", whole_seconds("posted_at", "created_at"))
         )
 
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self._table.upsert(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+class _FirstVersions(LiveJob):
+    """Stores the ``first`` received version of the few messages whose deliveries contradict each other."""
+
+    state_mode = "update"
+    settings = STATE_ON_DISK
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._table = KeyedTable(spark, output, "msg_id bigint, first bigint", ["msg_id"])
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        versions = stream.select("msg_id", "received_at", _version()).groupBy("msg_id")
+        differ = (F.min("version") != F.max("version")).alias("differ")
+        return versions.agg(F.min_by("version", "received_at").alias("first"), differ).where("differ")
+
+    def process(self, rows: DataFrame, batch: int) -> None:
+        self._table.upsert(rows, batch)
+
+    def result(self) -> DataFrame:
+        return self._table.read()
+
+
+class EarlyReposts(JobGroup):
+    """For each original in a stream of messages, sums up the reposts written soon after it.
+
+    Only a message's earliest delivery counts, and it does not matter whether the original or the repost
+    is read first. The reposts of one original are spread over ``shards`` tasks, each with a copy of it.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, within_seconds: int = HOUR, shards: int = 4):
+        self._matches = _RepostMatches(spark, f"{output}/matches", within_seconds, shards)
+        self._versions = _FirstVersions(spark, f"{output}/versions")
+        super().__init__({"matches": self._matches, "versions": self._versions})
+
     def result(self) -> DataFrame:
-        return self.spread.read().where(F.col("reposts").isNotNull())
+        pairs = self._matches.result()
+        for side in ("msg", "repost"):
+            pairs = join_aggregate(pairs, self._versions.result().toDF(f"{side}_id", "first"), f"{side}_id", "left")
+            pairs = pairs.where(F.isnull("first") | (F.col("first") == F.col(f"{side}_version"))).drop("first")
+        return pairs.groupBy("msg_id").agg(
+            F.count("*").alias("reposts"),
+            F.count_distinct("author_id").alias("reposters"),
+            F.min("delay").cast("int").alias("first_after_seconds"),
+        )

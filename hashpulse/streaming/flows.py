@@ -1,43 +1,42 @@
-"""The whole way from raw deliveries to a chart: the relay, followed by a counting job."""
+"""The whole way from raw deliveries to a chart."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
-from hashpulse.operators.messages import ENGLISH
+from hashpulse.operators.deliveries import frame, parse
+from hashpulse.operators.messages import ENGLISH, in_languages
 from hashpulse.operators.sentiment import Vocabulary
 from hashpulse.operators.terms import TermList
 from hashpulse.operators.topics import TopicRules
 from hashpulse.sinks.snapshots import Listener, print_report
+from hashpulse.sources.streams import with_heartbeat
 from hashpulse.streaming.charts import ChartJob, TagTrends, TopicSentiment
-from hashpulse.streaming.job import DEFAULT_INTERVAL
+from hashpulse.streaming.job import JobGroup, LiveJob
 from hashpulse.streaming.relay import FeedRelay
 
 
-class ChartFlow:
-    """Runs a relay with one subscription, and a chart job that follows the relayed lines."""
+class ChartFlow(JobGroup):
+    """One query takes deliveries straight to a chart, and a second one quarantines those without a text.
 
-    def __init__(self, relay: FeedRelay, chart: ChartJob):
-        self.relay = relay
-        self.chart = chart
-        (self._lines,) = relay.lines.values()
+    Nothing is stored on the way, since a chart job picks the lines with its terms anyway. With
+    ``heartbeat`` the chart is published in quiet intervals too; a checkpoint has to keep that choice.
+    """
 
-    def start(
-        self, deliveries: DataFrame, checkpoint: str, interval: str = DEFAULT_INTERVAL
-    ) -> tuple[StreamingQuery, StreamingQuery]:
-        """Start or resume both queries."""
-        return (
-            self.relay.start(deliveries, f"{checkpoint}/relay", interval),
-            self.chart.start(self._lines.stream(), f"{checkpoint}/chart", interval),
-        )
+    def __init__(self, spark: SparkSession, output: str, chart: ChartJob, languages: Sequence[str], heartbeat: bool):
+        self.relay = FeedRelay(spark, f"{output}/relay", subscriptions={})
+        self.chart = chart
+        self._languages = languages
+        self._heartbeat = heartbeat
+        super().__init__({"relay": self.relay, "chart": chart})
 
-    def catch_up(self, deliveries: DataFrame, checkpoint: str) -> None:
-        """Take the deliveries that are there all the way to the chart."""
-        self.relay.catch_up(deliveries, f"{checkpoint}/relay")
-        self.chart.catch_up(self._lines.stream(), f"{checkpoint}/chart")
+    def input_of(self, job: LiveJob, stream: DataFrame) -> DataFrame:
+        if job is self.relay:
+            return stream
+        lines = frame(parse(stream, "lang").where(in_languages(self._languages)).select("text"))
+        return with_heartbeat(lines) if self._heartbeat else lines
 
     def result(self) -> DataFrame:
         """The latest snapshot, with the number of deliveries ``rejected`` so far."""
@@ -50,10 +49,11 @@ def trend_flow(
     terms: TermList,
     languages: Sequence[str] = ENGLISH,
     listeners: Sequence[Listener] = (print_report,),
+    heartbeat: bool = False,
 ) -> ChartFlow:
     """From raw deliveries to the chart of the most used tracked tags."""
-    relay = FeedRelay(spark, f"{output}/relay", {"trends": terms}, languages)
-    return ChartFlow(relay, TagTrends(spark, f"{output}/chart", terms, listeners=listeners))
+    chart = TagTrends(spark, f"{output}/chart", terms, listeners=listeners)
+    return ChartFlow(spark, output, chart, languages, heartbeat)
 
 
 def sentiment_flow(
@@ -63,7 +63,8 @@ def sentiment_flow(
     vocabulary: Vocabulary,
     languages: Sequence[str] = ENGLISH,
     listeners: Sequence[Listener] = (print_report,),
+    heartbeat: bool = False,
 ) -> ChartFlow:
     """From raw deliveries to the chart of lines per topic and polarity."""
-    relay = FeedRelay(spark, f"{output}/relay", {"topics": TermList(rules.table)}, languages)
-    return ChartFlow(relay, TopicSentiment(spark, f"{output}/chart", rules, vocabulary, listeners))
+    chart = TopicSentiment(spark, f"{output}/chart", rules, vocabulary, listeners)
+    return ChartFlow(spark, output, chart, languages, heartbeat)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hashpulse.functions.times import INTERVAL
+from hashpulse.functions.times import INTERVAL, MINUTE
 from hashpulse.operators.frames import empty
 from hashpulse.session import session_settings
 from hashpulse.sinks.folders import Folder
@@ -16,6 +17,9 @@ from hashpulse.sources.replay import Replay
 
 DEFAULT_INTERVAL = f"{INTERVAL} seconds"
 
+# How long a job that finishes stretches of time waits for lines that are read out of order.
+GRACE_SECONDS = 5 * MINUTE
+
 # Settings for a job whose state grows with the feed: keep it off the heap, and checkpoint only its changes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +28,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings for a job with few keys: each task sends on one row per key, so a few partitions do for any feed.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 class LiveJob(ABC):
     """A Structured Streaming job that keeps its results in tables below one ``output`` folder.
@@ -70,6 +77,7 @@ class LiveJob(ABC):
         folder = Folder(self.spark, checkpoint)
         may_repeat = folder.exists()
         first = self._first_batch(folder)
+        self.begin_run(first)
 
         def handle(rows: DataFrame, batch_id: int) -> None:
             nonlocal may_repeat
@@ -125,6 +133,9 @@ class LiveJob(ABC):
             )
         return 0
 
+    def begin_run(self, first_batch: int) -> None:
+        """Called at every start, with the number of the first batch that was run with the checkpoint."""
+
     def _first_batch(self, checkpoint: Folder) -> int:
         noted = checkpoint.names("first_batch=")
         if noted:
@@ -134,6 +145,34 @@ class LiveJob(ABC):
         return first
 
 
+class JobGroup(ABC):
+    """Live jobs that read the same stream side by side, each with a checkpoint of its own name."""
+
+    def __init__(self, jobs: Mapping[str, LiveJob]):
+        self._jobs = jobs
+
+    def input_of(self, job: LiveJob, stream: DataFrame) -> DataFrame:
+        """What one of the jobs gets of the stream."""
+        return stream
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What the jobs have found so far, read from their outputs."""
+
+    def start(
+        self, stream: DataFrame, checkpoint: str, interval: str | None = DEFAULT_INTERVAL
+    ) -> list[StreamingQuery]:
+        """Start or resume all the jobs."""
+        named = self._jobs.items()
+        return [job.start(self.input_of(job, stream), f"{checkpoint}/{name}", interval) for name, job in named]
+
+    def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
+        """Work through the input that is there. If one job fails, the others still come to their end."""
+        with ExitStack() as waiting:
+            for query in self.start(stream, checkpoint, interval=None):
+                waiting.callback(query.awaitTermination)
+
+
 def _local_settings(spark: SparkSession) -> dict[str, str]:
     """On one machine, a partition per core in place of Spark's default of 200, which a stream never merges."""
     context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.times import HOUR, period_of, period_start
+from hashpulse.functions.times import HOUR, duration, period_of, period_start
 from hashpulse.functions.valence import polarity_sign
 from hashpulse.jobs.topic_counts import TopicCounts
-from hashpulse.operators.frames import sum_per_key
 from hashpulse.operators.sentiment import Vocabulary, classify
 from hashpulse.operators.topics import TopicRules
+from hashpulse.session import cached
 from hashpulse.sinks.folders import BatchLog
 from hashpulse.sinks.tables import KeyedTable
-from hashpulse.streaming.job import LiveJob
+from hashpulse.streaming.job import GRACE_SECONDS, LiveJob
 
 MOOD_SCHEMA = "topic string, hour_start timestamp_ntz, n_lines bigint, mood double, shift double, alert boolean"
+_LATE_SCHEMA = "received_at timestamp_ntz, line string, topic string, polarity string"
 
 
 class TopicHistory(LiveJob):
@@ -43,8 +45,8 @@ class MoodShifts(LiveJob):
     """Follows each topic's hourly ``mood``, its positive minus negative lines as a share of all its lines.
 
     An hour raises an alert if its mood differs from that of the hour before by ``min_shift`` or more, and
-    both have ``min_lines``. An hour is finished, and written once, when a later one has a line with a
-    topic. So lines have to come in order of ``received_at``; stragglers only show in ``counts``.
+    both have ``min_lines``. An hour is finished, and written once, when a line with a topic has arrived
+    ``grace_seconds`` after its end. Lines with a topic that are read later than that are kept in ``late_lines``.
     """
 
     def __init__(
@@ -55,39 +57,45 @@ class MoodShifts(LiveJob):
         vocabulary: Vocabulary,
         min_shift: Fraction = Fraction(1, 4),
         min_lines: int = 5,
+        grace_seconds: int = GRACE_SECONDS,
     ):
         super().__init__(spark, output)
         self._rules = rules
         self._vocabulary = vocabulary
         self._min_shift = min_shift
         self._min_lines = min_lines
-        schema = "topic string, hour bigint, n_lines bigint, net bigint"
-        self.counts = KeyedTable(spark, f"{output}/counts", schema, ["topic", "hour"], merge=sum_per_key)
+        self._grace = grace_seconds
+        schema = "topic string, hour bigint, n_lines bigint, net bigint, received_at timestamp_ntz"
+        self.counts = KeyedTable(spark, f"{output}/counts", schema, ["topic", "hour"], merge=_hourly_sums)
+        self.late_lines = BatchLog(spark, f"{output}/late", _LATE_SCHEMA)
         self.hours = BatchLog(spark, f"{output}/hours", MOOD_SCHEMA)
         self.alerts = BatchLog(spark, f"{output}/alerts", MOOD_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(period_of("received_at", HOUR).alias("hour"), "line")
+        return stream.select(period_of("received_at", HOUR).alias("hour"), "received_at", "line")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        counts = (
-            classify(rows, self._rules, self._vocabulary)
-            .groupBy("topic", "hour")
-            .agg(F.count("*").alias("n_lines"), F.sum(polarity_sign(F.col("polarity"))).alias("net"))
-        )
-        self.counts.upsert(counts, batch)
-        was_open, is_open = self._open_hour(before=batch), self._open_hour()
+        was_open = self._open_hour(before=batch)
+        with cached(classify(rows, self._rules, self._vocabulary).select("hour", *self.late_lines.columns)) as lines:
+            is_late = F.col("hour") < was_open
+            counted = lines.where(~is_late).withColumns({"n_lines": F.lit(1), "net": polarity_sign(F.col("polarity"))})
+            self.counts.upsert(_hourly_sums(counted, self.counts.keys), batch)
+            if not lines.where(is_late).isEmpty():
+                self.late_lines.append(lines.where(is_late), batch)
+        is_open = self._open_hour()
         if is_open > was_open:
             self.hours.append(self._moods(was_open, is_open - 1), batch)
             self.alerts.append(self.hours.read([batch]).where("alert"), batch)
 
     def result(self) -> DataFrame:
-        """The finished hours, and the open one as it stands."""
+        """The finished hours, and the open ones as they stand."""
         open_hour = self._open_hour()
-        return self.hours.read().union(self._moods(open_hour, open_hour))
+        return self.hours.read().union(self._moods(open_hour, open_hour + self._grace // HOUR + 1))
 
     def _open_hour(self, before: int | None = None) -> int:
-        return self.counts.read(before).agg(F.max("hour")).first()[0] or 0
+        """The first hour that is not finished."""
+        clock = F.max("received_at") - duration(self._grace)
+        return self.counts.read(before).agg(period_of(clock, HOUR)).first()[0] or 0
 
     def _moods(self, first_hour: int, last_hour: int) -> DataFrame:
         hour_before = Window.partitionBy("topic").orderBy("hour").rangeBetween(-1, -1)
@@ -111,3 +119,8 @@ class MoodShifts(LiveJob):
             .where(F.col("hour") >= first_hour)
             .drop("hour")
         )
+
+
+def _hourly_sums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_lines", "net"))
+    return rows.groupBy(*keys).agg(*sums, F.max("received_at").alias("received_at"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import line_tags
@@ -44,44 +46,44 @@ class OpenTagTotals(LiveJob):
 class DecayedTrends(LiveJob):
     """Scores tags by their uses, each of which loses half its weight per half-life.
 
-    The clock is the latest arrival of any line, so the order of lines does not matter. The stored row
-    with a null tag stands for the lines without tags, and only keeps that clock.
+    A tag's score is stored as of its last use, so a batch writes only the tags that it brings, and
+    scores fade when they are read. The clock is the latest arrival of any line, so the order of lines
+    does not matter. The stored row with a null tag stands for the lines without tags, and only keeps that clock.
     """
 
-    # Below this share of the smallest reported score, a remainder cannot change a double any more.
-    _FADED = 2.0**-64
-
     def __init__(self, spark: SparkSession, output: str, half_life_seconds: int = HOUR, min_score: float = 0.01):
         super().__init__(spark, output)
         self._half_life = half_life_seconds
         self._min_score = min_score
-        schema = "tag string, as_of timestamp_ntz, score double, last_seen timestamp_ntz"
-        self.scores = Table(spark, f"{output}/scores", schema)
+        schema = "tag string, score double, last_seen timestamp_ntz"
+        self.scores = KeyedTable(spark, f"{output}/scores", schema, ["tag"], merge=self._summed)
 
-    def _weight(self, since: str, until: str) -> Column:
+    def _weight(self, since: Column | str, until: Column | str) -> Column:
         return F.pow(0.5, exact_seconds(since, until).cast("double") / self._half_life)
 
+    def _summed(self, parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+        latest = F.max("last_seen").over(Window.partitionBy(*keys))
+        faded = parts.withColumn("score", F.col("score") * self._weight("last_seen", latest))
+        return faded.groupBy(*keys).agg(F.sum("score").alias("score"), F.max("last_seen").alias("last_seen"))
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("received_at", F.explode_outer(line_tags("line")).alias("tag"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        # Uses are first weighed as of a time close to them, since the batch's clock is not known yet.
-        fresh = (
+        # Uses are first weighed as of a time close to them, since a tag's last use is not known yet.
+        parts = (
             rows.withColumn("as_of", floor_time("received_at", self._half_life * 16))
             .groupBy("tag", "as_of")
             .agg(F.sum(self._weight("received_at", "as_of")).alias("score"), F.max("received_at").alias("last_seen"))
+            .withColumn("score", F.col("score") * self._weight("as_of", "last_seen"))
         )
-        with cached(fresh.unionByName(self.scores.read(before=batch))) as parts:
-            scores = (
-                parts.withColumn("now", parts.agg(F.max("last_seen")).scalar())
-                .withColumn("score", F.col("score") * self._weight("as_of", "now"))
-                .groupBy("tag")
-                .agg(F.max("now").alias("as_of"), F.sum("score").alias("score"), F.max("last_seen").alias("last_seen"))
-            )
-            self.scores.replace(scores.where(F.col("score") >= self._min_score * self._FADED), batch)
+        self.scores.upsert(self._summed(parts, ["tag"]), batch)
 
     def result(self) -> DataFrame:
-        return self.scores.read().where(F.col("tag").isNotNull() & (F.col("score") >= self._min_score)).drop("as_of")
+        stored = self.scores.read()
+        now = stored.agg(F.max("last_seen")).scalar()
+        current = stored.withColumn("score", F.col("score") * self._weight("last_seen", now))
+        return current.where(F.col("tag").isNotNull() & (F.col("score") >= self._min_score))
 
 
 class MilestoneAlerts(LiveJob):

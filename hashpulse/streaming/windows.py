@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import message_tags
-from hashpulse.functions.times import (
-    HOUR,
-    MINUTE,
-    duration,
-    floor_time,
-    period_of,
-    period_start,
-    to_instant,
-    to_wall_clock,
-)
+from hashpulse.functions.times import HOUR, MINUTE, duration, floor_time, period_of, period_start
 from hashpulse.operators import charts
 from hashpulse.operators.frames import count_per_key, sum_per_key
+from hashpulse.operators.running import earlier
 from hashpulse.operators.trends import tags_of
 from hashpulse.session import cached
 from hashpulse.sinks.folders import BatchLog
-from hashpulse.sinks.tables import KeyedTable
+from hashpulse.sinks.tables import KeyedTable, Table
 from hashpulse.sources.schemas import SCHEMAS
-from hashpulse.streaming.job import STATE_ON_DISK, LiveJob
+from hashpulse.streaming.job import GRACE_SECONDS, LiveJob
 
 
 class TagWindows(LiveJob):
@@ -90,15 +82,14 @@ class SlidingTopTags(LiveJob):
         return tags_of(stream, period_of("received_at", self._step).alias("pane"))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            panes = rows.select("pane").distinct()
-            first, last = rows.agg(F.min("pane") - self._overlap, F.max("pane") + self._overlap).first()
-            self.panes.upsert(count_per_key(rows, self.panes.keys, "total"), batch)
+        with cached(count_per_key(rows, self.panes.keys, "total")) as counts:
+            self.panes.upsert(counts, batch)
             windows = F.explode(F.sequence(F.col("pane") - self._overlap, "pane")).alias("window")
-            nearby = self.panes.read().where(F.col("pane").between(first, last)).select(windows, "tag", "total")
-            top = charts.top_chart(sum_per_key(nearby, ["window", "tag"]), self._k, per=["window"])
-            touched = top.join(panes.select(windows), "window", "left_semi")
-            self.charts.upsert(touched.withColumn("window_start", period_start("window", self._step)), batch)
+            touched = counts.select(windows).distinct()
+            wanted = touched.select(F.explode(F.sequence("window", F.col("window") + self._overlap)).alias("pane"))
+            parts = self.panes.lookup(wanted).select(windows, "tag", "total").join(touched, "window", "left_semi")
+            top = charts.top_chart(sum_per_key(parts, ["window", "tag"]), self._k, per=["window"])
+            self.charts.upsert(top.withColumn("window_start", period_start("window", self._step)), batch)
 
     def result(self) -> DataFrame:
         return charts.ranking(self.charts.read(), "window_start")
@@ -107,46 +98,56 @@ class SlidingTopTags(LiveJob):
 class TagEpisodes(LiveJob):
     """Finds each tag's episodes in a stream of lines: runs of uses without a longer gap between them.
 
-    An episode is written once, when the feed has moved on so far that nothing can extend it. Lines
-    have to come in order of ``received_at``, give or take ``max_disorder_seconds``.
+    A use counts unless an earlier batch had one that arrived more than ``grace_seconds`` after it; then
+    it is kept in ``late_uses``. A watermark would drop it without a trace. An episode is written to
+    ``finished`` once, when no use that counts can extend it, and only the open ones are carried along.
     """
 
-    state_mode = "append"
-
-    # Uses are merged into episodes before the shuffle, so a hot tag arrives as a few rows per task.
-    settings = {**STATE_ON_DISK, "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
     def __init__(
-        self, spark: SparkSession, output: str, gap_seconds: int = 30 * MINUTE, max_disorder_seconds: int = MINUTE
+        self, spark: SparkSession, output: str, gap_seconds: int = 30 * MINUTE, grace_seconds: int = GRACE_SECONDS
     ):
         super().__init__(spark, output)
         self._gap = gap_seconds
-        self._disorder = max_disorder_seconds
+        self._grace = grace_seconds
         schema = "tag string, started_at timestamp_ntz, ended_at timestamp_ntz, uses bigint"
         self.finished = BatchLog(spark, f"{output}/episodes", schema)
+        self.open = Table(spark, f"{output}/open", schema)
+        self.late_uses = BatchLog(spark, f"{output}/late", "tag string, received_at timestamp_ntz")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # The extra second keeps an episode open for a use that comes exactly one gap after its last.
-        delay = f"{self._disorder + 1} seconds"
-        uses = tags_of(stream, to_instant("received_at").alias("at")).withWatermark("at", delay)
-        return self._episodes(uses.groupBy("tag", F.session_window("at", f"{self._gap} seconds")).count())
-
-    def _episodes(self, sessions: DataFrame) -> DataFrame:
-        return sessions.select(
-            "tag",
-            to_wall_clock("session_window.start").alias("started_at"),
-            (to_wall_clock("session_window.end") - duration(self._gap)).alias("ended_at"),
-            F.col("count").alias("uses"),
-        )
+        return tags_of(stream, "received_at")
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.finished.append(rows, batch)
+        was_open = self.open.read(before=batch)
+        is_late = F.coalesce(F.col("received_at") < self._oldest_in_time(was_open), F.lit(False))
+        # Uses within one gap of each other are summed up before the shuffle, so a hot tag is a few rows per task.
+        pieces = (
+            rows.where(~is_late)
+            .groupBy("tag", period_of("received_at", self._gap).alias("period"))
+            .agg(F.min("received_at"), F.max("received_at"), F.count("*"))
+        )
+        with cached(self._joined_up(was_open.union(pieces.drop("period")))) as episodes:
+            is_over = F.col("ended_at") + duration(self._gap) < self._oldest_in_time(episodes)
+            if not rows.where(is_late).isEmpty():
+                self.late_uses.append(rows.where(is_late), batch)
+            self.finished.append(episodes.where(is_over), batch)
+            self.open.replace(episodes.where(~is_over), batch)
+
+    def _oldest_in_time(self, episodes: DataFrame) -> Column:
+        oldest = episodes.agg((F.max("ended_at") - duration(self._grace)).cast("string")).first()[0]
+        return F.lit(oldest).cast("timestamp_ntz")
+
+    def _joined_up(self, pieces: DataFrame) -> DataFrame:
+        order = ["started_at", "ended_at"]
+        begins = F.col("started_at") > F.max("ended_at").over(earlier(["tag"], order)) + duration(self._gap)
+        return (
+            pieces.withColumn("begins", begins)
+            .withColumn("episode", F.count_if("begins").over(Window.partitionBy("tag").orderBy(*order)))
+            .groupBy("tag", "episode")
+            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("uses").alias("uses"))
+            .drop("episode")
+        )
 
     def result(self) -> DataFrame:
-        """The finished episodes."""
-        return self.finished.read()
-
-    def open_episodes(self, checkpoint: str) -> DataFrame:
-        """The episodes that could still go on, read from the state in the job's checkpoint."""
-        schema = "tag string, session_window struct<start timestamp, end timestamp>, count bigint"
-        return self._episodes(self.read_state(checkpoint, schema))
+        """The finished episodes, and the open ones as they stand."""
+        return self.finished.read().union(self.open.read())

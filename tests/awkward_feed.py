@@ -146,6 +146,8 @@ def write(folder, size=600, seed=0):
     labels = ["positive", "negative", "Positive", "unsure", None]
     ratings = [(n, make.sometimes_null(make.line()), make.choice(labels), n % 5 == 0) for n in range(size)]
     table("rated_lines", ratings, rating_id=ID, line=TEXT, label=TEXT, holdout=pa.bool_())
+    table("casual_lines", [(line[0], line[-1]) for line in lines], line_id=ID, line=TEXT)
+    table("tagged_posts", [(line[0], line[-1]) for line in lines], post_id=ID, text=TEXT)
 
     tracked = [*TAGS[:13], "#T1", "#é", "#😀", "#ﬀ", "#r&b", "thing", "#unused", LONG_TAG]
     table("track_terms", [(term,) for term in tracked], term=TEXT)
@@ -158,4 +160,5 @@ def write(folder, size=600, seed=0):
     weights = [("very", "0.293"), ("very", "0.1"), ("hardly", "-0.293"), ("fine", "-2")]
     table("modifiers", [(term, Decimal(value)) for term, value in weights], term=TEXT, weight=NUMBER)
     table("negations", [("not",), ("not",), ("never",), ("hardly",), ("don't",)], term=TEXT)
+    table("idioms", [("very bad", Decimal("-1")), ("very bad", Decimal("2"))], term=TEXT, valence=NUMBER)
     return str(folder)

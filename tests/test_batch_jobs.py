@@ -1,12 +1,13 @@
 """Loads and upkeep can be run again, also after a stop midway. The damaged payloads are made up."""
 
+import json
 from contextlib import contextmanager
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from hashpulse.jobs.archive import DailyArchive, MergedArchive
+from hashpulse.jobs.archive import DailyArchive, MergedArchive, PayloadArchive
 from hashpulse.jobs.backfill import backfill_snapshots, write_report
 from hashpulse.jobs.daily_tag_counts import DailyTagCounts
 from hashpulse.jobs.label_totals import LabelTotals
@@ -55,7 +56,34 @@ def test_loading_quarantines_what_is_no_message_and_can_be_rerun(spark, tmp_path
     kept = rows_of(archive.quarantine.read(), "delivery_id", "reason", "value")
     assert [row[1] for row in kept] == ["malformed", "no_text", "no_id", "no_creation_time"]
     assert kept[0][2] == "{oops"
-    assert {path.name for path in tmp_path.rglob("day=*")} == {"day=2024-03-10", "day=2024-03-11"}
+    assert {path.name for path in tmp_path.rglob("of_day=*")} == {"of_day=2024-03-10", "of_day=2024-03-11"}
+
+
+def test_a_load_keeps_what_other_loads_brought(spark, tmp_path):
+    next_day = payload(2, "next day", created_at="2024-03-11T00:00:00Z")
+    for first_id, *payloads in [(10, payload(1, "edit"), payload(3, "kept")), (20, next_day), (0, payload(1, "first"))]:
+        DailyArchive(spark, tmp_path).load(deliveries(spark, *payloads, first_id=first_id))
+    stored = DailyArchive(spark, tmp_path).messages.read()
+    assert rows_of(stored, "msg_id", "text") == [(1, "first"), (2, "next day"), (3, "kept")]
+    assert len(list(tmp_path.glob("messages/*/of_day=2024-03-11"))) == 1
+
+
+def test_payload_loads_add_up_and_can_be_applied_again(spark, tmp_path):
+    first, edit = (json.dumps(payload(1, text)) for text in ("first", "edit"))
+    loads = {date(2024, 3, 10): f"{first}\r\n{first}\r{{oops\n\n", date(2024, 3, 11): f"{first}\n{edit}"}
+    for load in [*loads, *loads][:3]:
+        (tmp_path / f"{load}.txt").write_bytes(loads[load].encode())
+        PayloadArchive(spark, tmp_path / "archive").load(f"{tmp_path}/{load}.txt", load)
+    archive, (one, other) = PayloadArchive(spark, tmp_path / "archive"), loads
+    assert rows_of(archive.read()) == [(1, at(), "edit", 1, other), (1, at(), "first", 3, one)]
+    assert rows_of(archive.quarantine()) == [(one, "", "malformed"), (one, "{oops", "malformed")]
+
+
+def test_withdrawn_text_leaves_the_disk_and_other_days_are_not_rewritten(spark, tmp_path):
+    MergedArchive(spark, tmp_path).start_from(messages(spark, "doomed", {"text": "stays", "created_at": at(days=1)}))
+    MergedArchive(spark, tmp_path).merge(deliveries(spark, {"delete": {"id": 0}}))
+    MergedArchive(spark, tmp_path).table.retire(grace_seconds=0)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/messages"), "text", "merge_no") == [("stays", 0)]
 
 
 def test_merging_is_whole_and_can_be_repeated(spark, tmp_path):
@@ -115,6 +143,8 @@ def test_compaction_keeps_every_total(spark, tmp_path):
     counts.compact(today)
     expected = [(at(0), "day", 4), (at(2, days=1), "interval", 1)]
     assert rows_of(counts.table.read(), "period_start", "grain", "n_lines") == expected
+    TopicCounts(spark, tmp_path).table.retire(grace_seconds=0)
+    assert rows_of(spark.read.parquet(str(tmp_path)), "period_start", "grain", "n_lines") == expected
 
 
 def test_a_second_backfill_of_topics_changes_nothing(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 from hashpulse.cli import COMMANDS, build_parser, main
 from hashpulse.jobs.archive import MergedArchive
 from hashpulse.jobs.topic_counts import TopicCounts
-from hashpulse.sinks import snapshots
+from hashpulse.sinks import folders, snapshots
 from tests.helpers import assert_matches_sql, fetch, payload, statement_of
 
 LISTS = {
@@ -58,11 +58,11 @@ def test_a_job_stores_its_output_and_exports_its_result(exports, name):
 def test_from_json_text_files_to_the_polled_chart(spark, tmp_path, capsys):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    folders = ["--source", str(inbox), "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
+    places = ["--source", str(inbox), "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
     for number, text in enumerate(["#NBA\n#nets", "go #Nets"]):
         sent = [json.dumps(payload(number, text)), json.dumps(payload(9, "#nba", lang="fr")), "{oops"]
         (inbox / f"{number}.jsonl").write_text("\n".join(sent))
-        main(["trend-flow", "--format", "text", "--once", *folders])
+        main(["trend-flow", "--format", "text", "--once", *places])
 
     main(["chart", f"{tmp_path}/out/chart/snapshots"])
     assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"sLabel": ["#nets", "#nba"], "sData": [2, 1]}
@@ -82,12 +82,38 @@ def test_a_running_job_refills_the_dashboard_while_the_feed_is_quiet(spark, tmp_
     monkeypatch.setattr(snapshots, "urlopen", receive)
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "lines.txt").write_text("#nba #NBA\n")
-    folders = ["--source", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
+    places = ["--source", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/checkpoint"]
     spark.streams.resetTerminated()
-    main(["trends", "--format", "text", "--dashboard", "http://board.invalid/updateData", *folders])
+    main(["trends", "--format", "text", "--dashboard", "http://board.invalid/updateData", *places])
     assert posted == [{"label": ["['#nba']"], "data": ["[2]"]}] * 2
 
 
+def test_a_restarted_job_publishes_without_waiting_for_lines(spark, tmp_path, awkward_dir, capsys):
+    reports = []
+    for _ in range(2):
+        main(arguments_of("sentiment", awkward_dir, tmp_path))
+        reports.append(capsys.readouterr().out.splitlines()[1:])
+    assert reports[0] and reports[1] == reports[0]
+
+
+@pytest.mark.parametrize("name", ["load-archive", "merge-archive", "load-payloads"])
+def test_bare_payloads_are_archived_once(spark, tmp_path, name):
+    (tmp_path / "feed.jsonl").write_text(json.dumps(payload(1, "hello")) + "\n{oops\n")
+    source = ["--load", "2024-03-10"] if name == "load-payloads" else ["--format", "text", "--source"]
+    for export in ("first", "again"):
+        main([name, *source, f"{tmp_path}/feed.jsonl", "--output", f"{tmp_path}/out", "--export", f"{tmp_path}/{export}"])
+    assert [row.text for row in spark.read.parquet(f"{tmp_path}/again").collect()] == ["hello"]
+
+
+def test_the_folders_that_an_earlier_run_left_replaced_are_listed(spark, tmp_path, awkward_dir, capsys, monkeypatch):
+    for _ in range(2):
+        main(arguments_of("load-archive", awkward_dir, tmp_path))
+    monkeypatch.setattr(folders, "_made_here", set())
+    main(["replaced", f"{tmp_path}/output/messages", "--grace-seconds", "0"])
+    first_load = sorted(map(str, tmp_path.glob("output/messages/commit=1-*/of_day=*")))
+    assert sorted(capsys.readouterr().out.split()) == first_load != []
+
+
 def test_a_query_is_written_to_a_folder(spark, tmp_path, awkward_dir):
     main(["query", "top_tracked_tags", "--tables", awkward_dir, "--output", f"{tmp_path}/out"])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), awkward_dir, statement_of("top_tracked_tags"))

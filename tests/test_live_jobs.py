@@ -4,14 +4,18 @@ import time
 
 import pytest
 
+from hashpulse.sources.batch_logs import batch_path
 from hashpulse.sources.replay import Replay
 from hashpulse.sources.streams import open_stream
 from hashpulse.streaming.charts import TagTrends, TopicSentiment
-from hashpulse.streaming.corrections import RetractingTagTotals
+from hashpulse.streaming.corrections import EarlyReposts, OriginalTagTotals, RetractingTagTotals
 from hashpulse.streaming.dashboards import DashboardState
 from hashpulse.streaming.flows import trend_flow
 from hashpulse.streaming.moods import MoodShifts
-from hashpulse.streaming.windows import TagWindows
+from hashpulse.streaming.open_tags import DecayedTrends
+from hashpulse.streaming.publisher import SentimentPublisher
+from hashpulse.streaming.relay import FeedRelay
+from hashpulse.streaming.windows import SlidingTopTags, TagEpisodes, TagWindows
 from tests.helpers import at, deliveries, frame, lines, messages, payload, rows_of, term_list, topic_rules, vocabulary
 
 HOUR = 3600
@@ -44,16 +48,96 @@ def test_trend_totals_never_expire_and_a_new_checkpoint_starts_from_zero(spark,
     assert f"{'#goal':40} 3\n" in capsys.readouterr().out
 
 
-def test_sentiment_keeps_absent_keys_and_refuses_to_count_twice(spark, tmp_path, feed):
+def test_sentiment_keeps_absent_keys_and_a_new_checkpoint_starts_from_zero(spark, tmp_path, feed):
     rules, words = topic_rules(spark, (1, "A", "#a"), (2, "B", "#b")), vocabulary(spark, {"good": 2})
+    for texts, checkpoint in [(["good #a", "#b"], "old"), (["#b", "good"], "old"), (["#a"], "new"), (["#a"], "new")]:
+        feed(TopicSentiment(spark, tmp_path / "output", rules, words), "feed_lines", lines(spark, *texts), checkpoint)
     job = TopicSentiment(spark, tmp_path / "output", rules, words)
-    feed(job, "feed_lines", lines(spark, "good #a", "#b"))
-    feed(job, "feed_lines", lines(spark, "#b", "good"))
-    assert rows_of(job.result(), "labels", "counts") == [(["A-positive", "B-neutral"], [1, 2])]
+    assert rows_of(job.snapshots.history(), "batch_id", "counts") == [(0, [1, 1]), (1, [1, 2]), (2, [1]), (3, [2])]
+    assert (rows_of(job.result(), "labels"), rows_of(job.totals.read())) == ([(["A-neutral"],)], [("A", "neutral", 2)])
+
+
+def test_a_job_without_runs_refuses_to_count_twice(spark, tmp_path, feed):
+    job = DecayedTrends(spark, tmp_path / "output")
+    feed(job, "feed_lines", lines(spark, "#a"))
     with pytest.raises(FileExistsError, match="new checkpoint"):
         feed(job, "feed_lines", lines(spark, "#a"), checkpoint="new")
 
 
+def test_every_interval_of_every_run_is_published_whatever_the_batches(spark, tmp_path, feed):
+    lists, published = (topic_rules(spark, (1, "A", "#a")), vocabulary(spark, {"good": 2})), []
+    batches = [([(0, None), (3, "#a")], "old"), ([(3.5, "#a"), (1, "late"), (6, "#a good")], "old"), ([(9, "#a")], "new")]
+    for arrived, checkpoint in batches:
+        job = SentimentPublisher(spark, tmp_path / "output", *lists, [published.append])
+        feed(job, "feed_lines", lines(spark, *arrived), checkpoint)
+    assert rows_of(job.result()) == [
+        (at(2), 1, 1, [], []),
+        (at(4), 1, 3, ["A-neutral"], [2]),
+        (at(6), 1, 0, ["A-neutral"], [2]),
+        (at(8), 1, 1, ["A-neutral", "A-positive"], [2, 1]),
+        (at(10), 2, 1, ["A-neutral"], [1]),
+    ]
+    assert ([row.counts for row in published], rows_of(job.latest(), "run")) == ([[1], [2, 1], [1]], [(2,)])
+
+
+def test_a_job_follows_the_relay_across_restarts_and_folder_borders(spark, tmp_path):
+    terms, relayed = term_list(spark, "#a"), tmp_path / "relay é" / "lines" / "trends"
+    log = FeedRelay(spark, tmp_path / "relay é", {"trends": terms}).lines["trends"]
+    job, totals = TagTrends(spark, tmp_path / "output", terms), []
+    for batches in ([], [0, 99], [], [100, 230]):
+        for batch in batches:
+            for quiet in range(log.next_batch(), batch):
+                (relayed / batch_path(quiet)).mkdir(parents=True)
+            log.append(lines(spark, "#a").withColumnRenamed("line_id", "delivery_id"), batch)
+        job.catch_up(open_stream(spark, "feed_lines", str(relayed), "relay"), str(tmp_path / "checkpoint"))
+        totals += rows_of(job.result(), "counts")
+    assert totals == [([],), ([2],), ([2],), ([4],)]
+
+
+def test_an_earlier_delivery_that_is_read_later_takes_the_place_of_the_original(spark, tmp_path, feed):
+    job = OriginalTagTotals(spark, tmp_path / "output", term_list(spark, "#a", "#b", "#c"))
+    for line in [(9, "#a"), (5, "#b #b"), (7, "#a"), (1, "#c")]:
+        feed(job, "feed_lines", lines(spark, line))
+    assert rows_of(job.result()) == [("#a", 0, 2), ("#b", 0, 2), ("#c", 1, 0)]
+
+
+def test_the_reposts_of_a_viral_message_are_matched_in_several_tasks(spark, tmp_path, feed):
+    job = EarlyReposts(spark, tmp_path / "output", shards=16)
+    reposts = [{"msg_id": n, "repost_of": 0, "author_id": n % 7, "created_at": at(n)} for n in range(1, 301)]
+    feed(job, "messages", messages(spark, *reposts))
+    feed(job, "messages", messages(spark, "the original, read last"))
+    assert rows_of(job.result()) == [(0, 300, 7, 1)]
+    assert len(list((tmp_path / "output" / "matches").glob("commit=2-*/*.parquet"))) > 1
+
+
+def test_uses_out_of_order_extend_their_episode_or_are_set_aside(spark, tmp_path, feed):
+    job = TagEpisodes(spark, tmp_path / "output", gap_seconds=100, grace_seconds=150)
+    for times in ([0, 200], [100, 49], [1000], [210, 850]):
+        feed(job, "feed_lines", lines(spark, *((seconds, "#a") for seconds in times)))
+    assert rows_of(job.finished.read()) == [("#a", at(0), at(200), 3)]
+    assert rows_of(job.result(), "started_at", "uses") == [(at(0), 3), (at(850), 1), (at(1000), 1)]
+    assert rows_of(job.late_uses.read(), "received_at") == [(at(49),), (at(210),)]
+
+
+def test_stragglers_count_within_the_grace_and_are_set_aside_after_it(spark, tmp_path, feed):
+    rules, words = topic_rules(spark, (1, "A", "#a")), vocabulary(spark, {"good": 2})
+    job, straggler = MoodShifts(spark, tmp_path / "output", rules, words, grace_seconds=60), (HOUR - 1, "#a good")
+    for arrived in ([(0, "#a"), (HOUR, "#a")], [straggler] * 3, [(HOUR + 60, "#a")], [straggler] * 2):
+        feed(job, "feed_lines", lines(spark, *arrived))
+    assert rows_of(job.result(), "hour_start", "n_lines", "mood", "shift") == [(at(), 4, 0.75, None), (at(HOUR), 2, 0, -0.75)]
+    assert rows_of(job.late_lines.read(), "line") == [("#a good",)] * 2
+
+
+def test_a_small_batch_writes_only_what_it_touches(spark, tmp_path, feed):
+    def written_for_one_old_line(job, table):
+        feed(job, "feed_lines", lines(spark, *((n * 900, f"#t{n}") for n in range(100))), table)
+        feed(job, "feed_lines", lines(spark, (9000, "#old")), table)
+        return spark.read.parquet(f"{job.output}/{table}/commit=2-*").count()
+
+    assert written_for_one_old_line(DecayedTrends(spark, tmp_path / "decayed"), "scores") == 1
+    assert written_for_one_old_line(SlidingTopTags(spark, tmp_path / "sliding"), "charts") == 4
+
+
 def test_a_running_flow_takes_new_deliveries_to_the_chart(spark, tmp_path):
     published, inbox = [], tmp_path / "inbox"
     inbox.mkdir()
@@ -103,7 +187,7 @@ def test_a_swing_of_exactly_a_quarter_raises_one_alert_when_its_hour_ends(spark,
     job = MoodShifts(spark, tmp_path / "output", topic_rules(spark, (1, "A", "#a")), vocabulary(spark, {"good": 2}))
 
     def hour(number, positive, neutral):
-        return [(number * HOUR, "#a good")] * positive + [(number * HOUR, "#a")] * neutral
+        return [((number + 0.5) * HOUR, text) for text in ["#a good"] * positive + ["#a"] * neutral]
 
     feed(job, "feed_lines", lines(spark, *hour(0, 1, 9), *hour(1, 7, 0)))
     assert job.alerts.read().collect() == []

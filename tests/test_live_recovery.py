@@ -75,12 +75,7 @@ CASES = {
     "topic_sentiment_recovery": Case(TopicHistory, "feed_lines", rules_and_words),
     "stream_mood_shifts": Case(MoodShifts, "feed_lines", rules_and_words, in_order=True),
     "stream_milestone_alerts": Case(MilestoneAlerts, "feed_lines", in_order=True),
-    "stream_tag_episodes": Case(
-        TagEpisodes,
-        "feed_lines",
-        result=lambda job, checkpoint: job.result().union(job.open_episodes(checkpoint)),
-        in_order=True,
-    ),
+    "stream_tag_episodes": Case(TagEpisodes, "feed_lines", in_order=True),
 }
 
 

@@ -2,13 +2,14 @@
 
 import math
 import random
+from decimal import Decimal
 
 import pytest
 
 from hashpulse.functions import valence
 from hashpulse.functions.full_rules import HEDGES, IDIOMS
-from hashpulse.operators.sentiment import score, score_with_full_rules, scored_words
-from tests.helpers import assert_same_rows, evaluate, lines, rows_of, vocabulary
+from hashpulse.operators.sentiment import idiom_valences, score, score_with_full_rules, scored_words
+from tests.helpers import assert_same_rows, evaluate, frame, lines, rows_of, vocabulary
 
 VALENCES = {"good": 1.9, "bad": -2.5, "meh": 0, "kind": 2.4, "bomb": -2.2, "death": -2.9, "no": -1.2, "yeah": 1.2}
 WEIGHTS = {"very": 0.293, "so": 0.293, "hardly": -0.293}
@@ -57,6 +58,29 @@ def test_the_neutral_band_includes_its_borders(spark):
     assert found == ["positive", "neutral", "neutral", "neutral", "negative"]
 
 
+def test_each_of_the_full_rules_by_hand(spark, words):
+    sums = {
+        "it was really the bomb": 3.0,
+        "what came was kiss of death": -1.5,
+        "the bomb": -2.2,
+        "the least good": 1.9 * -0.74,
+        "at least good": 1.9,
+        "never so good": (1.9 + 0.293) * 1.5,
+        "never this much good": 1.9 * 1.25,
+        "it is kind of good": 1.9 - 0.293,
+        "not good and then it was good": 2 * 1.9 * -0.74,
+        "good and then it was not good": 2 * 1.9,
+    }
+    scored = rows_of(score_with_full_rules(lines(spark, *sums), words), "line", "compound")
+    assert dict(scored) == {text: squeezed(total) for text, total in sums.items()}
+
+
+def test_idioms_can_come_from_a_table(spark, words):
+    idioms = idiom_valences(frame(spark, "idioms", [("good grief", Decimal(-2)), ("good grief", Decimal("-1.5"))]))
+    scored = score_with_full_rules(lines(spark, "oh well then good grief", "it was really the bomb"), words, idioms=idioms)
+    assert rows_of(scored, "line_id", "compound") == [(0, squeezed(-1.5)), (1, squeezed(-2.2))]
+
+
 def value_by_full_rules(line, place):
     def word(offset):
         return line[place + offset] if 0 <= place + offset < len(line) else "?"

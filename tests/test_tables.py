@@ -2,15 +2,16 @@
 
 import random
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hashpulse.operators.frames import sum_per_key
-from hashpulse.sinks import tables
+from hashpulse.sinks import folders, tables
 from hashpulse.sinks.folders import BatchLog
-from hashpulse.sinks.tables import KeyedTable, Table
+from hashpulse.sinks.tables import DayTable, KeyedTable, Table
 from tests.helpers import frame, rows_of
 
 SCHEMA = "key bigint, n bigint"
@@ -24,10 +25,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException):
         table.replace(spark.range(100).toDF("key").withColumn("n", broken))
     assert rows_of(Table(spark, tmp_path, SCHEMA).read()) == [(1, 1)]
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_a_table_can_be_replaced_by_what_is_derived_from_it(spark, tmp_path):
-    table = Table(spark, tmp_path, SCHEMA, partition_by=["key"])
+    table = Table(spark, tmp_path, SCHEMA)
     table.replace(frame(spark, SCHEMA, [(1, 1), (2, 5)]))
     earlier = table.read()
     table.replace(earlier.withColumn("n", F.col("n") + 1))
@@ -47,7 +49,7 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path):
 @pytest.mark.parametrize("merge, expected", [(None, {}), (sum_per_key, Counter())], ids=["newest", "sum"])
 def test_many_upserts_leave_few_folders_and_the_right_rows(spark, tmp_path, monkeypatch, merge, expected):
     monkeypatch.setattr(tables, "FOLD_EVERY", 3)
-    monkeypatch.setattr(tables, "GRACE_COMMITS", 2)
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
     make, table = random.Random(11), KeyedTable(spark, tmp_path, SCHEMA, ["key"], merge)
     for batch in range(20):
         before, brought = sorted(expected.items()), dict.fromkeys(make.sample(range(15), 2), batch)
@@ -62,10 +64,22 @@ def test_many_upserts_leave_few_folders_and_the_right_rows(spark, tmp_path, monk
     assert len(list(tmp_path.iterdir())) <= 4
 
 
-def test_a_writer_never_removes_what_it_did_not_write(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "GRACE_COMMITS", 0)
+def test_what_an_earlier_run_wrote_is_named_but_never_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
     Table(spark, tmp_path, SCHEMA).replace(frame(spark, SCHEMA, [(1, 1)]))
-    found, later_run = set(tmp_path.iterdir()), Table(spark, tmp_path, SCHEMA)
+    (found,) = tmp_path.iterdir()
+    monkeypatch.setattr(folders, "_made_here", set())
     for n in (2, 3):
-        later_run.replace(frame(spark, SCHEMA, [(1, n)]))
-    assert found < set(tmp_path.iterdir())
+        Table(spark, tmp_path, SCHEMA).replace(frame(spark, SCHEMA, [(1, n)]))
+    assert Table(spark, tmp_path, SCHEMA).retire() == [str(found)]
+    assert rows_of(spark.read.parquet(str(tmp_path)), "n") == [(1,), (3,)]
+
+
+def test_only_the_named_days_are_replaced_and_their_old_rows_go_after_the_grace(spark, tmp_path):
+    schema, days = "day date, n bigint", [date(2024, 3, day) for day in (1, 2, 3)]
+    DayTable(spark, tmp_path, schema).replace_days(frame(spark, schema, [(day, 1) for day in days]), days)
+    DayTable(spark, tmp_path, schema).replace_days(frame(spark, schema, [(days[1], 2)]), days[1:])
+    expected = [(days[0], 1), (days[1], 2)]
+    assert (rows_of(DayTable(spark, tmp_path, schema).read()), spark.read.parquet(str(tmp_path)).count()) == (expected, 4)
+    assert DayTable(spark, tmp_path, schema).retire(grace_seconds=0) == []
+    assert rows_of(spark.read.parquet(str(tmp_path)), "day", "n") == expected
