@@ -6,9 +6,9 @@ import logging
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.functions.text import clean_words, without_tags
@@ -16,42 +16,52 @@ from hashpulse.functions.times import day_of
 from hashpulse.functions.valence import POLARITIES
 from hashpulse.operators.frames import evaluate_once
 from hashpulse.operators.topics import TopicRules
-from hashpulse.session import cached, materialize
+from hashpulse.session import cached, materialize, tidy
 
-# A model has at most this many features, so its size does not depend on the feed's.
+# Words are hashed to this many features, so that none is left out and a model's size does not depend on the feed's.
 FEATURES = 1 << 16
 
-# Evidence that is in fewer ratings than this says more about those lines than about sentiment.
-MIN_RATINGS = 5
-
 # Every task returns a whole gradient in each iteration, which is not worth it for fewer ratings than this.
 _RATINGS_PER_TASK = 40_000
 
 logger = logging.getLogger(__name__)
 
 
-def train(
-    examples: DataFrame, classes: list[str], encoder: CountVectorizer | HashingTF, learner: Estimator, model_path: str
-) -> None:
-    """Fit ``learner`` to ``evidence`` (an array of texts) and ``truth``, and save it in a new folder."""
+def train(examples: DataFrame, classes: list[str], learner: Estimator, output: str) -> None:
+    """Fit ``learner`` to ``evidence`` (an array of texts) and ``truth``, and save it as ``model`` in ``output``."""
     stages = [
-        encoder.setParams(inputCol="evidence", outputCol="features", binary=True),
+        HashingTF(numFeatures=FEATURES, inputCol="evidence", outputCol="features", binary=True),
         learner.setLabelCol("_class"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=classes),
     ]
     indexed = StringIndexerModel.from_labels(classes, "truth", "_class").transform(examples)
-    Pipeline(stages=stages).fit(indexed).save(model_path)
+    Pipeline(stages=stages).fit(indexed).save(f"{output}/model")
 
 
-def predict(rows: DataFrame, model_path: str) -> DataFrame:
+def predict(rows: DataFrame, output: str) -> DataFrame:
     """Add the class ``predicted`` from ``evidence`` by a saved model, and its ``confidence``."""
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return PipelineModel.load(model_path).transform(rows).select(*rows.columns, "predicted", confidence)
+    return PipelineModel.load(f"{output}/model").transform(rows).select(*rows.columns, "predicted", confidence)
+
+
+def read_metrics(spark: SparkSession, output: str) -> DataFrame:
+    """The one row that is stored beside a model.
+
+    It has the numbers of ``training_rows`` and of ``judged_rows`` that the model has not seen, its
+    ``accuracy`` on those, and the ``baseline`` accuracy of always predicting the commonest class.
+    """
+    return spark.read.parquet(f"{output}/metrics")
 
 
-def accuracy(predictions: DataFrame, truth: Column) -> float | None:
-    """The share of right predictions among the rows whose ``truth`` is not null."""
-    return predictions.agg(F.avg((F.col("predicted") == truth).cast("int"))).first()[0]
+def _write_metrics(predictions: DataFrame, truth: Column, sizes: dict[str, int], output: str) -> None:
+    commonest = F.lit(max(sizes, key=sizes.get, default=None))
+    predictions.agg(
+        F.lit(sum(sizes.values())).cast("bigint").alias("training_rows"),
+        F.count(truth).alias("judged_rows"),
+        F.avg((truth == F.col("predicted")).cast("int")).alias("accuracy"),
+        F.avg((truth == commonest).cast("int")).alias("baseline"),
+    ).write.parquet(f"{output}/metrics")
+    logger.info("%s: %s", output, read_metrics(predictions.sparkSession, output).first().asDict())
 
 
 def _class_sizes(examples: DataFrame) -> dict[str, int]:
@@ -67,7 +77,7 @@ def _constant_prediction(rows: DataFrame, predicted: str | None, confidence: flo
 def with_polarity_evidence(lines: DataFrame) -> DataFrame:
     """Add the line's words and its pairs of neighbouring words, from which negation can be learned.
 
-    Every line also has the empty word, so that there is something to learn from even if no word is frequent.
+    Every line also has the empty word, so that there is something to learn from even if no line has words.
     """
     words = F.col("_words")
     pairs = F.transform(words, lambda word, position: F.concat_ws(" ", F.get(words, position - 1), word))
@@ -75,11 +85,11 @@ def with_polarity_evidence(lines: DataFrame) -> DataFrame:
     return worded.withColumn("evidence", F.concat(words, pairs, F.array(F.lit("")))).drop("_words")
 
 
-def predict_held_out_polarity(rated_lines: DataFrame, model_path: str) -> DataFrame:
+def predict_held_out_polarity(rated_lines: DataFrame, output: str) -> DataFrame:
     """Train a logistic regression on the valid ratings that are not held out, and predict those that are.
 
-    The held-out accuracy is logged. With fewer than two labels to learn from there is no model: the
-    one label is predicted, or 'neutral' if there is none.
+    The held-out accuracy is stored for ``read_metrics``. With fewer than two labels to learn from there
+    is no model: the one label is predicted, or 'neutral' if there is none.
     """
     valid_label = F.when(F.col("label").isin(*POLARITIES), F.col("label"))
     training = rated_lines.where(~F.col("holdout")).select("line", valid_label.alias("truth")).dropna(subset="truth")
@@ -87,21 +97,20 @@ def predict_held_out_polarity(rated_lines: DataFrame, model_path: str) -> DataFr
     if len(sizes) < 2:
         predicted = _constant_prediction(held_out, next(iter(sizes), "neutral"), float(len(sizes)))
     else:
-        _train_polarity(training, sizes, model_path)
-        predicted = predict(held_out, model_path)
+        _train_polarity(training, sizes, output)
+        predicted = predict(held_out, output)
     result = materialize(predicted.select("rating_id", "label", "predicted", "confidence"))
-    logger.info("polarity accuracy on the held-out ratings: %s", accuracy(result, valid_label))
+    _write_metrics(result, valid_label, sizes, output)
     return result
 
 
-def _train_polarity(training: DataFrame, sizes: dict[str, int], model_path: str) -> None:
+def _train_polarity(training: DataFrame, sizes: dict[str, int], output: str) -> None:
     size = sum(sizes.values())
     tasks = min(size // _RATINGS_PER_TASK + 1, training.sparkSession.sparkContext.defaultParallelism)
-    encoder = CountVectorizer(vocabSize=FEATURES, minDF=min(MIN_RATINGS, size))
     # Few words carry sentiment. The lasso penalty finds them, and may ease as ratings pile up.
     learner = LogisticRegression(regParam=0.7 / size**0.5, elasticNetParam=1.0, maxIter=15)
     with cached(with_polarity_evidence(training.repartition(tasks)).drop("line")) as examples:
-        train(examples, list(sizes), encoder, learner, model_path)
+        train(examples, list(sizes), learner, output)
 
 
 def with_topic_evidence(lines: DataFrame) -> DataFrame:
@@ -109,10 +118,11 @@ def with_topic_evidence(lines: DataFrame) -> DataFrame:
     return evaluate_once(lines, evidence=clean_words(without_tags("line"))).where(F.size("evidence") > 0)
 
 
-def predict_topics(lines: DataFrame, rules: TopicRules, model_path: str) -> DataFrame:
+@tidy
+def predict_topics(lines: DataFrame, rules: TopicRules, output: str) -> DataFrame:
     """Train naive Bayes on the lines that the rules give a topic, and predict all the others.
 
-    The last day is kept out of training, and the accuracy on its lines with a ``rule_topic`` is logged.
+    The last day is kept out of training, and the accuracy on its lines is stored for ``read_metrics``.
     With fewer than two topics to learn from there is no model: the one topic is predicted, or null.
     """
     last_day = lines.agg(day_of(F.max("received_at"))).scalar()
@@ -129,8 +139,8 @@ def predict_topics(lines: DataFrame, rules: TopicRules, model_path: str) -> Data
     if len(sizes) < 2:
         predicted = _constant_prediction(others, next(iter(sizes), None), 1.0 if sizes else None)
     else:
-        train(examples, list(sizes), HashingTF(numFeatures=FEATURES), NaiveBayes(smoothing=0.2), model_path)
-        predicted = predict(others, model_path)
+        train(examples, list(sizes), NaiveBayes(smoothing=0.2), output)
+        predicted = predict(others, output)
     result = materialize(predicted.select("line_id", "rule_topic", "predicted", "confidence"))
-    logger.info("topic accuracy on the last day: %s", accuracy(result, F.col("rule_topic")))
+    _write_metrics(result, F.col("rule_topic"), sizes, output)
     return result

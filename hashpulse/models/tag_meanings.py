@@ -1,137 +1,117 @@
-"""What hashtags mean, judging by the words around them.
+"""Which hashtags mean the same, judging by the words around them.
 
-One short text says little, so all the texts of a tag are pooled (Mehrotra et al., SIGIR 2013). After that
-one pass over the feed, the work is on one profile per tag.
+One short text says little, so all the texts of a tag are pooled (Mehrotra et al., SIGIR 2013). Tags of
+one subject share words without meaning the same. They give that away by being used together, which
+synonyms seldom are: a word whose tags often meet in its texts belongs to the subject, and is set aside.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashpulse.functions.text import IN_MESSAGE, clean_words, message_tags, without_tags
-from hashpulse.operators.frames import count_per_key, evaluate_once, join_aggregate, sum_per_key, top_per_group
-from hashpulse.operators.graphs import tree_tops
-from hashpulse.operators.messages import first_deliveries
-from hashpulse.operators.topics import TopicRules
-from hashpulse.session import materialize
+from hashpulse.models.association import content_words, hashtags, surprise
+from hashpulse.operators.frames import count_per_key, join_aggregate, top_per_group
+from hashpulse.session import materialize, tidy
 
-# A word is typical of a tag if it has this weight in the tag's profile, which has a length of 1.
-TYPICAL_WEIGHT = 0.1
+# A word is typical of a tag from this ``surprise`` on. Only what goes beyond it counts as its weight.
+_MIN_SURPRISE = 1.0
 
-# However much an account writes, all of it together weighs no more than this many texts.
-TEXTS_PER_ACCOUNT = 50
+# A word that a tag has only beside other tags is taken to be theirs, unless it is in this share of its texts.
+_MIN_SHARE_IN_COMPANY = 0.25
 
-_MIN_WORD_LENGTH = 3
+# A tag whose own words have less of its weight than this stands for its whole subject, and is not merged.
+_MIN_OWN_SHARE = 0.25
 
+# Fewer common words than this are a name or a set phrase, and no sign of a common meaning.
+_MIN_COMMON_WORDS = 3
 
-def word_counts(texts: DataFrame, min_texts: int) -> DataFrame:
-    """For each ``tag`` in enough distinct ``texts``: the weight (``n``) of those in which each ``word`` stands.
 
-    The input has ``text`` and its weight ``n``. Copies of a text count once, so that a much reposted
-    message does not speak for its tags alone.
-    """
-    tagged = texts.where(F.col("text").contains("#")).groupBy("text").agg(F.max("n").alias("n"))
-    # The empty word is in every text, and so counts the texts of a tag in the same pass.
-    words = F.array_append(F.array_distinct(clean_words(without_tags("text", IN_MESSAGE), _MIN_WORD_LENGTH)), "")
-    uses = (
-        evaluate_once(tagged, words=words)
-        .select("n", "words", F.explode(F.array_distinct(message_tags("text"))).alias("tag"))
-        .select("n", "tag", F.explode("words").alias("word"))
-        .withColumn("n", F.when(F.col("word") == "", 1.0).otherwise(F.col("n")))
-    )
-    counts = materialize(sum_per_key(uses, ["tag", "word"]))
-    tags = counts.where((F.col("word") == "") & (F.col("n") >= min_texts) & F.col("tag").rlike(r"\pL"))
-    sized = tags.select("tag", F.col("n").cast("bigint").alias("texts"))
-    return materialize(counts.where(F.col("word").rlike("[a-z]")).join(sized, "tag"))
-
-
-def _associations(counts: DataFrame, group: str) -> DataFrame:
-    """The words that a group has more often than chance, weighted by their local mutual information."""
-    rows = counts.withColumn("all_n", counts.agg(F.sum("n").cast("double")).scalar())
-    for key in (group, "word"):
-        rows = join_aggregate(rows, counts.groupBy(key).agg(F.sum("n").alias(f"{key}_n")), key)
-    lift = F.col("n") * F.col("all_n") / F.col(f"{group}_n") / F.col("word_n")
-    # One occurrence is discounted, since any single word is a surprise in a small group.
-    weight = ((F.col("n") - 1) * F.log(lift)).alias("weight")
-    return rows.where("n > 1").select(*counts.columns, weight).where("weight > 0")
-
-
-def profiles(counts: DataFrame) -> DataFrame:
-    """From ``word_counts``: the ``weight`` of each word for each tag, as a vector of length 1."""
-    weights = materialize(_associations(counts, "tag"))
-    lengths = weights.groupBy("tag").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
-    scaled = join_aggregate(weights, lengths, "tag").withColumn("weight", F.col("weight") / F.col("length"))
-    return materialize(scaled.select("tag", "texts", "word", "weight"))
-
-
-def families(vectors: DataFrame, min_similarity: float) -> DataFrame:
-    """From ``profiles``: each ``tag`` that is ``similar_to`` a more used one, and the ``head`` of that chain.
+@tidy
+def similar_tags(
+    posts: DataFrame, min_texts: int = 5, min_similarity: float = 0.6, max_shared_use: float = 0.05
+) -> DataFrame:
+    """Each ``tag`` that should ``merge_into`` a more used one in trends, with its ``texts`` and their ``similarity``.
 
-    Tags are not compared with all others. Each word that is typical of a tag proposes the most used tag
-    of which it is typical too, and the proposal with the best cosine ``similarity`` is kept. The two tags
-    need never have been used together.
+    ``posts`` has a ``text``, and may have an ``author_id``. Texts with the same words and tags count once,
+    so copies and reposts change nothing. All of an account's texts with a tag together count as one voice,
+    so an automated account cannot speak for a tag. A tag needs ``min_texts`` different texts to be judged.
+    A word is its subject's if two of its tags meet in more than the share ``max_shared_use`` of its texts.
+    A tag is merged only into one that is within ``min_similarity`` of it and is not merged itself.
     """
-    typical = vectors.where(F.col("weight") >= TYPICAL_WEIGHT)
-    leaders = typical.groupBy("word").agg(F.min_by("tag", F.struct(-F.col("texts"), "tag")).alias("similar_to"))
-    proposals = join_aggregate(typical, leaders, "word").select("tag", "similar_to").where("tag != similar_to")
-    theirs = vectors.select(F.col("tag").alias("similar_to"), "word", F.col("weight").alias("their_weight"))
-    compared = (
-        proposals.distinct()
-        .join(vectors, "tag")
-        .join(theirs, ["similar_to", "word"])
-        .groupBy("tag", "texts", "similar_to")
-        .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 6).alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+    author = F.col("author_id") if "author_id" in posts.columns else F.lit(None).cast("bigint")
+    seen = [hashtags("text").alias("tags"), F.sort_array(content_words("text")).alias("words")]
+    different = posts.where(F.col("text").contains("#")).groupBy(*seen).agg(F.min(author).alias("author_id"))
+    texts = materialize(different.withColumn("text_id", F.monotonically_increasing_id()))
+    typical = materialize(_typical_words(texts, min_texts))
+    marked = join_aggregate(typical, _subject_words(texts, typical, max_shared_use), "word", "left")
+    is_own, per_tag = F.isnull("shared"), Window.partitionBy("tag")
+    own_share = F.sum(F.when(is_own, F.col("weight"))).over(per_tag) / F.sum("weight").over(per_tag)
+    own = marked.withColumn("own_share", own_share).where(is_own & (F.col("own_share") >= _MIN_OWN_SHARE))
+    pairs = materialize(close_pairs(materialize(own), min_similarity))
+    to_heads = pairs.join(pairs.select(F.col("tag").alias("merge_into")), "merge_into", "left_anti")
+    nearest = top_per_group(to_heads, ["tag"], [F.desc("similarity"), "merge_into"], 1)
+    return nearest.select("tag", "texts", "merge_into", "similarity")
+
+
+def _typical_words(texts: DataFrame, min_texts: int) -> DataFrame:
+    """Each ``tag`` with its number of ``texts`` and each ``word`` that surprisingly many (``n``) voices use with it."""
+    # The empty tag and the empty word are in every text, so one count also gives the texts of each tag and word.
+    uses = texts.withColumn("tag", F.explode(F.array_append("tags", "")))
+    uses = uses.withColumn("voice", F.xxhash64("tag", F.isnull("author_id"), F.coalesce("author_id", "text_id")))
+    busy = count_per_key(uses.dropna(subset="author_id"), ["voice"], "written").where("written > 1")
+    counts = materialize(
+        join_aggregate(uses, busy, "voice", "left")
+        .withColumn("word", F.explode(F.array_append("words", "")))
+        .groupBy("tag", "word")
+        .agg(
+            F.count("*").alias("texts"),
+            F.round(F.sum(1 / F.coalesce("written", F.lit(1))), 6).alias("n"),
+            F.bool_or(F.size("tags") == 1).alias("also_alone"),
+        )
     )
-    links = materialize(top_per_group(compared, ["tag"], [F.desc("similarity"), "similar_to"], 1).drop("rank"))
-    heads = tree_tops(links.select(F.col("tag").alias("node"), F.col("similar_to").alias("parent")))
-    return links.join(heads.select(F.col("node").alias("tag"), F.col("top").alias("head")), "tag")
-
-
-def similar_tags(messages: DataFrame, min_texts: int = 5, min_similarity: float = 0.5) -> DataFrame:
-    """Each ``tag`` that is ``similar_to`` a more used one, and the tag to ``merge_into`` in trends.
-
-    That tag is never merged itself. Automated accounts write the same words around unrelated tags, so
-    the texts of very busy accounts are weighted down.
-    """
-    busy = count_per_key(messages, ["author_id"], "written").where(F.col("written") > TEXTS_PER_ACCOUNT)
-    firsts = first_deliveries(messages, "author_id", F.when(F.col("text").contains("#"), F.col("text")).alias("text"))
-    weight = F.coalesce(TEXTS_PER_ACCOUNT / F.col("written"), F.lit(1.0)).alias("n")
-    counts = word_counts(join_aggregate(firsts, busy, "author_id", "left").select("text", weight), min_texts)
-    return families(profiles(counts), min_similarity).withColumnRenamed("head", "merge_into")
-
-
-def discover_themes(
-    lines: DataFrame,
-    rules: TopicRules,
-    min_texts: int = 5,
-    min_similarity: float = 0.4,
-    min_share: float = 0.01,
-    shown: int = 10,
-) -> DataFrame:
-    """The groups of tags that share their typical words, in the lines without a topic.
-
-    Each ``theme`` is named after its most used tag, and comes with its number of tags, their ``uses`` in
-    distinct lines, its most typical ``words`` and its most used ``hashtags``. The number of themes is not
-    fixed: a group is a theme if it has ``min_share`` of all uses.
+    judged = counts.where((F.col("word") == "") & (F.col("texts") >= min_texts))
+    per_tag = judged.select("tag", "texts", F.col("n").alias("voices"))
+    share = F.col("n") / counts.where("tag = '' AND word = ''").select("n").scalar()
+    per_word = counts.where("tag = ''").select("word", share.alias("share"))
+    repeated = counts.where("tag != '' AND word != '' AND n > 1").drop("texts")
+    rows = join_aggregate(join_aggregate(repeated, per_tag, "tag"), per_word, "word")
+    rows = rows.where(F.col("also_alone") | (F.col("n") >= _MIN_SHARE_IN_COMPANY * F.col("voices")))
+    weight = surprise(F.col("n"), F.col("voices") * F.col("share")) - _MIN_SURPRISE
+    return rows.select("tag", "texts", "word", "n", weight.alias("weight")).where("weight > 0")
+
+
+def _subject_words(texts: DataFrame, typical: DataFrame, max_shared_use: float) -> DataFrame:
+    """Each ``word`` with many texts that are ``shared`` by two of the tags that it is typical of."""
+    several = texts.where(F.size("tags") > 1).select("text_id", "words", F.explode("tags").alias("tag"))
+    met = several.select("text_id", "tag", F.explode("words").alias("word")).join(typical, ["tag", "word"], "left_semi")
+    shared = count_per_key(count_per_key(met, ["text_id", "word"], "tags").where("tags > 1"), ["word"], "shared")
+    uses = typical.groupBy("word").agg(F.sum("n").alias("uses"))
+    # One meeting may be chance.
+    return shared.join(uses, "word").where(F.col("shared") - 1 > max_shared_use * F.col("uses")).drop("uses")
+
+
+def close_pairs(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``tag`` with every more used one, ``merge_into``, whose word weights have enough cosine ``similarity``.
+
+    Not all pairs are compared, and yet none is missed (Bayardo et al., WWW 2007). A tag's words are put
+    in order, those of the fewest tags first. Two tags can only be close if they have a word in common
+    before the rest of either's words is too light to reach the similarity.
     """
-    unmatched = rules.assign(lines).where(F.isnull("topic"))
-    counts = word_counts(unmatched.select(F.col("line").alias("text"), F.lit(1.0).alias("n")), min_texts)
-    heads = families(profiles(counts), min_similarity).select("tag", "head")
-    themed = materialize(counts.join(heads, "tag", "left").withColumn("theme", F.coalesce("head", "tag")))
-
-    def leading(rows: DataFrame, by: str, name: str) -> DataFrame:
-        top = top_per_group(rows, ["theme"], [F.desc(by), name], shown)
-        return top.groupBy("theme").agg(F.sort_array(F.collect_list(F.struct("rank", name)))[name])
-
-    members = themed.select("theme", "tag", "texts").distinct()
-    pooled = materialize(sum_per_key(themed.select("theme", "word", "n"), ["theme", "word"]))
+    spread = join_aggregate(weights, count_per_key(weights, ["word"], "n_tags"), "word")
+    whole, square = Window.partitionBy("tag"), F.col("weight") ** 2
+    rest = F.sum(square).over(whole.orderBy(F.desc("n_tags"), F.desc("word")))
+    unit = spread.withColumn("weight", F.col("weight") / F.sqrt(F.sum(square).over(whole)))
+    vectors = materialize(unit.select("tag", "texts", "word", "weight", (rest >= min_similarity**2).alias("leads")))
+
+    theirs = vectors.toDF("merge_into", "their_texts", "word", "their_weight", "leads")
+    is_more_used = F.struct(-F.col("their_texts"), F.col("merge_into").alias("tag")) < F.struct(-F.col("texts"), "tag")
+    candidates = vectors.where("leads").join(theirs.where("leads"), "word").where(is_more_used)
     return (
-        members.groupBy("theme")
-        .agg(F.count("*").alias("n_tags"), F.sum("texts").alias("uses"))
-        .where(F.col("uses") >= members.agg(F.sum("texts") * min_share).scalar())
-        .join(leading(_associations(pooled, "theme"), "weight", "word").toDF("theme", "words"), "theme", "left")
-        .join(leading(members, "texts", "tag").toDF("theme", "hashtags"), "theme")
-        .withColumn("words", F.coalesce("words", F.array()))
+        join_aggregate(vectors, candidates.select("tag", "merge_into").distinct(), "tag")
+        .join(theirs, ["merge_into", "word"])
+        .groupBy("tag", "texts", "merge_into")
+        .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 6).alias("similarity"), F.count("*").alias("common"))
+        .where((F.col("similarity") >= min_similarity) & (F.col("common") >= _MIN_COMMON_WORDS))
+        .drop("common")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashpulse.models import classifiers, forecast, lexicon, tag_meanings
+from hashpulse.models import classifiers, forecast, lexicon, tag_meanings, themes
 from hashpulse.plans.runs import Run
 from hashpulse.sources.tables import Tables
 
@@ -36,9 +36,14 @@ def topic_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes, with typical words and hashtags, of the lines that match no topic."""
     tables = Tables(spark, data_dir)
-    return tag_meanings.discover_themes(tables.read("feed_lines"), tables.topic_rules())
+    return themes.discover_themes(tables.read("feed_lines"), tables.topic_rules())
 
 
 def similar_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each hashtag, a more used one that stands among the same words."""
+    """The hashtags of the archive that mean the same as a more used one, judging by the words around them."""
     return tag_meanings.similar_tags(Tables(spark, data_dir).read("messages"))
+
+
+def similar_post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the posts on narrow subjects, where people use many different hashtags for one thing."""
+    return tag_meanings.similar_tags(Tables(spark, data_dir).read("tagged_posts"))

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hashpulse.models import classifiers, forecast, lexicon, tag_meanings
+from hashpulse.models import classifiers, forecast, lexicon, tag_meanings, themes
 from hashpulse.plans import learning
 from hashpulse.plans.common_sql import CLEANED_LINE, topics_of
 from tests.helpers import assert_matches_sql, at, fetch, frame, lines, messages, rows_of, topic_rules
@@ -50,6 +50,7 @@ def test_held_out_ratings_do_not_reach_the_polarity_model(spark, tmp_path):
     rated = [(n, *rating, n >= len(taught)) for n, rating in enumerate(taught + held_out)]
     predictions = classifiers.predict_held_out_polarity(frame(spark, "rated_lines", rated), str(tmp_path / "model"))
     assert [row[2] for row in rows_of(predictions)] == ["positive"] * 201 + ["neutral"] * 2
+    assert rows_of(classifiers.read_metrics(spark, tmp_path / "model")) == [(90, 201, 0.0, pytest.approx(200 / 201))]
 
 
 @pytest.mark.parametrize("labels", [[], ["negative"], ["negative", "negative", "positive"]])
@@ -85,6 +86,7 @@ def test_topics_are_learned_from_the_words_outside_the_tags(spark, tmp_path):
     rows = lines(spark, *others, *planted({"sea": {"#sea": 20}, "food": {"#food": 20}}))
     predictions = classifiers.predict_topics(rows, rules, str(tmp_path / "model"))
     assert rows_of(predictions, "line_id", "rule_topic", "predicted") == [(0, "Sea", "Food"), (1, None, "Sea")]
+    assert rows_of(classifiers.read_metrics(spark, tmp_path / "model"), "judged_rows", "accuracy") == [(1, 0.0)]
     untaught = classifiers.predict_topics(lines(spark, "rope #sea"), rules, str(tmp_path / "none"))
     assert rows_of(untaught) == [(0, "Sea", None, None)]
 
@@ -144,13 +146,31 @@ def test_tags_that_never_meet_are_merged_by_the_words_around_them(spark):
 
 def test_an_automated_account_does_not_make_unrelated_tags_alike(spark):
     people = planted({"sea": {"#sailing": 400}, "food": {"#baking": 300}, "sky": {"#stars": 4000}})
-    adverts = [{"author_id": 1, "text": f"best offer {n} {tag}"} for n in range(900) for tag in ("#sailing", "#baking")]
+    slogans = (f"best offer buy now code{n} {tag}" for n in range(900) for tag in ("#sailing", "#baking"))
+    adverts = [{"author_id": 1, "text": text} for text in slogans]
     assert tag_meanings.similar_tags(messages(spark, *people, *adverts)).collect() == []
 
 
-def test_themes_are_found_among_the_lines_without_a_topic(spark):
-    tags = {"sea": {"#sailing": 60, "#boats": 25}, "food": {"#baking": 50, "#bread": 20}, "sky": {"#stars": 40}}
-    rows, rules = lines(spark, *planted(tags), None, "", "#"), topic_rules(spark, (1, "Sky", "#stars"))
-    food, sea = rows_of(tag_meanings.discover_themes(rows, rules, shown=5), "hashtags", "words")
-    assert (food[0], sea[0]) == (["#baking", "#bread"], ["#sailing", "#boats"])
-    assert len(set(food[1]) & set(SUBJECTS["food"])) == len(set(sea[1]) & set(SUBJECTS["sea"])) == 5
+def test_rare_synonyms_merge_and_different_tags_of_a_subject_do_not_however_often_rows_are_copied(spark):
+    make = random.Random(12)
+    own_words = {"#knots": "bowline hitch splice cleat loop".split(), "#race": "buoy lap start finish horn".split()}
+    own_words |= {"#ropework": own_words["#knots"], "#sailing": [], "#boats": []}
+    texts = planted({"food": {"#baking": 300}, "sky": {"#stars": 300}})
+    for tag, uses in {"#sailing": 200, "#boats": 100, "#race": 60, "#knots": 14, "#ropework": 9}.items():
+        for _ in range(uses):
+            words = make.sample(SUBJECTS["sea"], 3) + make.sample(own_words[tag], min(3, len(own_words[tag])))
+            texts.append(" ".join([*words, tag, make.choice(["#sailing", "#boats", "", "", ""])]))
+    once, copied = (rows_of(tag_meanings.similar_tags(messages(spark, *texts * copies))) for copies in (1, 20))
+    assert [(tag, merge_into) for tag, _, merge_into, _ in once] == [("#ropework", "#knots")]
+    assert copied == once
+
+
+def test_themes_are_found_with_or_without_hashtags_and_account_for_every_line(spark):
+    make, rare = random.Random(13), "rook pawn gambit bishop endgame knight".split()
+    texts = planted({"sea": {"#sailing": 900, "#boats": 400}, "food": {"": 1200}, "sky": {"#stars": 40}})
+    texts += [" ".join(make.sample(rare, 4)) for _ in range(15)]
+    rows, rules = lines(spark, *texts, None, "", "#"), topic_rules(spark, (1, "Sky", "#stars"))
+    none, small, food, sea = rows_of(themes.discover_themes(rows, rules, shown=5), "n_lines", "hashtags", "words")
+    assert [theme[:2] for theme in (none, small, food, sea)] == [(3, []), (15, []), (1200, []), (1300, ["#sailing", "#boats"])]
+    for theme, words in [(small, rare), (food, SUBJECTS["food"]), (sea, SUBJECTS["sea"])]:
+        assert len(set(theme[2]) & set(words)) == 5
