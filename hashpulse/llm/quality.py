@@ -27,6 +27,9 @@ SAMPLE_ROWS = 6000
 _SLOT_BITS = 16
 _SLOTS = 1 << _SLOT_BITS
 
+# A text is scored as if it had so many more words that say nothing, so a few odd words do not condemn a short one.
+_NEUTRAL_WORDS = 16
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -42,7 +45,8 @@ class QualityModel:
 
     def _scores(self, texts: pa.Array) -> pa.Array:
         words = Words(texts)
-        log_odds = self.bias + words.mean(sum(self.weights[slots] for slots in _feature_slots(words)))
+        evidence = words.mean(sum(self.weights[slots] for slots in _feature_slots(words)))
+        log_odds = self.bias + evidence * words.counts / (words.counts + _NEUTRAL_WORDS)
         return pa.array(np.where(words.counts > 0, sigmoid(log_odds), 0.0))
 
 
@@ -61,8 +65,8 @@ def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0) -
     examples = drawn.mapInArrow(_examples, "draw double, pattern bigint, slots array<int>, shares array<float>")
     sample = examples.orderBy("draw").limit(sample_rows).toArrow()
     targets = labels.posterior(votes_of(sample["pattern"].to_numpy()))
-    start = float(np.log(labels.good_share / (1 - labels.good_share)))
-    return QualityModel(labels, *_fit_scorer(sample, targets, start))
+    bias = float(np.log(labels.good_share / (1 - labels.good_share)))
+    return QualityModel(labels, _fit_weights(sample, targets, bias), bias)
 
 
 def classify(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -107,25 +111,26 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, uses = np.unique(cells, return_counts=True)
         document, slots = np.divmod(cells, _SLOTS)
         offsets = offsets_of(np.bincount(document, minlength=len(batch)))
+        shares = uses / (words.counts[document] + _NEUTRAL_WORDS)
         columns = {
             "draw": batch["draw"],
             "pattern": vote_patterns(batch["text"]),
             "slots": pa.ListArray.from_arrays(offsets, slots.astype(np.int32)),
-            "shares": pa.ListArray.from_arrays(offsets, (uses / words.counts[document]).astype(np.float32)),
+            "shares": pa.ListArray.from_arrays(offsets, shares.astype(np.float32)),
         }
         yield pa.record_batch(columns).filter(words.counts > 0)
 
 
-def _fit_scorer(sample: pa.Table, targets: np.ndarray, bias: float, steps: int = 120) -> tuple[np.ndarray, float]:
+def _fit_weights(sample: pa.Table, targets: np.ndarray, bias: float, steps: int = 120) -> np.ndarray:
     """Logistic regression on soft labels, by accelerated gradient descent. Stopping early keeps the weights small."""
     listed = sample["slots"].combine_chunks()
     rows, slots = pc.list_parent_indices(listed).to_numpy(), listed.flatten().to_numpy().astype(np.intp)
     shares = sample["shares"].combine_chunks().flatten().to_numpy().astype(np.float64)
-    # The largest rate that is sure to converge: the loss curves by a quarter of an example's squared length at most.
-    rate = 4 / max(len(targets) + shares @ shares, 1)
-    current = ahead = np.append(np.zeros(_SLOTS), bias)
+    # A rate that is sure to converge: the loss curves by a quarter of an example's squared length at most.
+    rate = 4 / max(shares @ shares, 1)
+    weights = ahead = np.zeros(_SLOTS)
     for step in range(steps):
-        errors = sigmoid(ahead[-1] + np.bincount(rows, ahead[slots] * shares, len(targets))) - targets
-        moved = ahead - rate * np.append(np.bincount(slots, errors[rows] * shares, _SLOTS), errors.sum())
-        current, ahead = moved, moved + step / (step + 3) * (moved - current)
-    return current[:-1].astype(np.float32), float(current[-1])
+        errors = sigmoid(bias + np.bincount(rows, ahead[slots] * shares, len(targets))) - targets
+        moved = ahead - rate * np.bincount(slots, errors[rows] * shares, _SLOTS)
+        weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
+    return weights.astype(np.float32)
