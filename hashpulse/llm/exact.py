@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.llm.batches import bounded, bytes_of, cut_at, number_parts, offsets_of
 from hashpulse.operators.frames import join_skewed
-from hashpulse.session import discard, materialize
+from hashpulse.session import materialize, tidy
 
 BLOCK_BYTES = 1024
 
@@ -50,22 +50,19 @@ def exact_duplicates(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
     return join_skewed(named, groups, identity).select("doc_id", "keep_id", "group_size", kept, "digest")
 
 
+@tidy
 def identities(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Each row's ``doc_id`` and ``digest``, with the ``level`` and ``name`` that only equal texts share."""
     texts = documents.select(F.col("doc_id").cast("bigint"), collapse_spaces("text").cast("binary").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    finished, steps, width = [], [], block_bytes
+    finished, width = [], block_bytes
     while True:
         cut = _name_blocks(texts, width)
-        steps.append(cut)
         done = _with_names(cut, F.size("parts") == 1)
         finished.append(done.select("doc_id", "digest", F.lit(len(finished)).alias("level"), "name"))
         if cut.where(F.size("parts") > 1).isEmpty():
-            break
+            return reduce(DataFrame.union, finished)
         texts, width = _as_texts(_with_names(cut, F.size("parts") > 1)), 2 * _NAME_BYTES
-    named = materialize(reduce(DataFrame.union, finished))
-    discard(*steps)
-    return named
 
 
 def _name_blocks(texts: DataFrame, width: int) -> DataFrame:
@@ -92,11 +89,11 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         labels = label + np.arange(len(blocks.dictionary) + len(batch))
         label += len(labels)
         parts = pa.ListArray.from_arrays(offsets_of(counts), labels[blocks.indices.to_numpy()])
+        block_labels, text_labels = np.split(labels, [len(blocks.dictionary)])
         kinds = [
-            pa.table({"label": labels[: -len(batch)], "block": blocks.dictionary}),
-            pa.table({"label": labels[-len(batch) :], "doc_id": batch["doc_id"], "digest": batch["digest"]}),
+            pa.table({"label": block_labels, "block": blocks.dictionary}),
+            pa.table({"label": text_labels, "doc_id": batch["doc_id"], "digest": batch["digest"], "parts": parts}),
         ]
-        kinds[1] = kinds[1].append_column("parts", parts)
         yield from pa.concat_tables(kinds, promote_options="default").to_batches()
 
 

@@ -23,7 +23,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from hashpulse.llm.batches import bounded
 from hashpulse.llm.documents import KEY, apply_decisions, key_columns, whole_text
 from hashpulse.operators.frames import join_skewed
-from hashpulse.session import discard, materialize
+from hashpulse.session import materialize, tidy
 
 MIN_LINES, MIN_WORDS = 2, 50
 
@@ -42,22 +42,21 @@ def without_repeated_runs(
     """
 
     def rewrite(rows: DataFrame, decision: Column) -> DataFrame:
-        removed, lines = decision["lines"], F.split("text", "\n")
-        # Sorted together with the removed numbers, each removed line comes right after its own number.
-        marks = F.transform(removed, lambda number: F.struct(number.alias("n"), F.lit(None).alias("line")))
-        numbered = F.transform(lines, lambda line, number: F.struct(number.alias("n"), line.alias("line")))
-        rest = F.transform(F.array(F.sort_array(F.concat(marks, numbered))), _unmarked)[0]
+        removed = decision["lines"]
+        # As the argument of a function the lines are split once, and not again for each one that stays.
+        rest = F.transform(F.array(F.split("text", "\n")), lambda lines: _joined_without(lines, removed))[0]
         rows = rows.withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(rest))
         return rows.withColumn("removed_lines", F.coalesce(removed, F.array())) if report else rows
 
     return apply_decisions(documents, repeated_lines(documents, min_lines, min_words), rewrite)
 
 
-def _unmarked(merged: Column) -> Column:
-    stays = F.filter(merged, lambda entry, index: ~entry["n"].eqNullSafe(F.get(merged, index - 1)["n"]))
-    return F.array_join(stays["line"], "\n")
+def _joined_without(lines: Column, removed: Column) -> Column:
+    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    return F.array_join(F.transform(staying, lambda number: F.get(lines, number)), "\n")
 
 
+@tidy
 def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """The key of each document that repeats a run, with the sorted numbers (from 0) of those ``lines``.
 
@@ -78,9 +77,7 @@ def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words:
     origins = extended.groupBy(*run).agg(F.min(place).alias("origin"))
     later = join_skewed(extended, origins, run).where(place != F.col("origin"))
     numbers = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
-    repeated = materialize(numbers.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("lines")))
-    discard(positions, extended)
-    return repeated
+    return numbers.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def _positions(batches: Iterator[pa.RecordBatch], min_lines: int, min_words: int) -> Iterator[pa.RecordBatch]:

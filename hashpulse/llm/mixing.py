@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hashpulse.llm.documents import KEY, apply_decisions, key_columns
 from hashpulse.llm.ordering import ranked
 from hashpulse.operators.frames import is_small, join_skewed
-from hashpulse.session import discard, materialize
+from hashpulse.session import materialize, tidy
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -26,6 +26,7 @@ _ALMOST_CERTAIN = 0.999
 Weights = Mapping[str | None, float] | Sequence[float]
 
 
+@tidy
 def plan_mix(
     documents: DataFrame,
     weights: Weights,
@@ -59,7 +60,6 @@ def plan_mix(
         )
     )
     sources = materialize(_with_targets(_with_weights(totals, weights), budget, max_repeats))
-    discard(totals)
 
     whole = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     sources = sources.withColumns({"whole": whole, "sample_size": F.col("target") - whole * F.col("source_size")})
@@ -117,7 +117,7 @@ def _with_targets(sources: DataFrame, budget: float, max_repeats: float) -> Data
 
 def _in_pareto_order(sized: DataFrame, sources: DataFrame, preference: Column, seed: int) -> DataFrame:
     """The documents with their source's columns, their ``ranking`` value and the ``band`` of such values."""
-    if is_small(sources):
+    if is_small(sources.select("*", "stratum.source")):
         rows = sized.join(F.broadcast(sources), "stratum")
     else:
         rows = join_skewed(sized, sources, ["stratum"])

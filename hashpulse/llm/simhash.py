@@ -20,7 +20,7 @@ from xxhash import xxh64_intdigest
 from hashpulse.llm.batches import bytes_of, number_parts, per_text
 from hashpulse.llm.documents import KEY, apply_decisions, key_columns
 from hashpulse.llm.groups import local_roots, with_component_ids
-from hashpulse.session import materialize
+from hashpulse.session import materialize, tidy
 
 HASH_SEED = 42
 
@@ -31,6 +31,7 @@ _SHINGLES_AT_ONCE = 1 << 18
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 
+@tidy
 def near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 16
 ) -> DataFrame:
