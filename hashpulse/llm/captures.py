@@ -58,7 +58,7 @@ def _parsed(records: DataFrame, keep_payloads: bool) -> DataFrame:
     rows = rows.where(F.col("record_type").isin(*_CENTRES, *_COMPANIONS))
     is_centre = F.col("record_type").isin(*_CENTRES)
     is_http = F.col("record_type").isin("response", "revisit") & (F.substring("block", 1, 5) == F.lit(b"HTTP/"))
-    unnamed = F.concat(F.lit("<urn:sha256:"), F.sha2(F.concat(F.col("header").cast("binary"), "block"), 256), F.lit(">"))
+    unnamed = F.format_string("<urn:sha256:%s>", F.sha2(F.concat(F.col("header").cast("binary"), "block"), 256))
     rows = evaluate_once(
         rows,
         record_id=F.coalesce(header_value("header", "WARC-Record-ID"), unnamed),
@@ -111,4 +111,5 @@ def _originals(centres: DataFrame, attached: DataFrame) -> DataFrame:
     stored = centres.select("capture_id", "response.payload_bytes", "response.payload_digest")
     described = stored.join(attached.select("capture_id", "metadata"), "capture_id", "left")
     originals = described.select(F.col("capture_id").alias("refers_to"), F.struct("*").alias("original"))
-    return join_skewed(revisits, originals, ["refers_to"]).groupBy("capture_id").agg(F.min("original").alias("original"))
+    resolved = join_skewed(revisits, originals, ["refers_to"])
+    return resolved.groupBy("capture_id").agg(F.min("original").alias("original"))

@@ -100,7 +100,7 @@ def _feature_slots(words: Words) -> list[np.ndarray]:
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    return np.fromiter(map(xxh32_intdigest, texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint32, len(texts))
+    return np.fromiter(map(xxh32_intdigest, texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint32)
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

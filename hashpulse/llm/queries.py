@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.llm import captures, chat, embeddings, exact, licenses, lines, mixing, packing, quality, simhash, tokens, warc
+from hashpulse.llm import (
+    captures,
+    chat,
+    embeddings,
+    exact,
+    licenses,
+    lines,
+    mixing,
+    packing,
+    quality,
+    simhash,
+    tokens,
+    warc,
+)
 from hashpulse.session import scratch_path
 
 # The sources, by code point, weigh this much in turn, and share this many times the corpus's words.

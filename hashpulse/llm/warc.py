@@ -91,7 +91,7 @@ def _revisits(large: DataFrame) -> DataFrame:
     """Each ``capture`` whose payload another one stores, with that ``original`` and its ``original_uri``."""
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "capture", "uri")).alias("first")
     repeated = large.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
-    originals = repeated.select("digest", F.col("first.capture").alias("original"), F.col("first.uri").alias("original_uri"))
+    originals = repeated.select("digest", "first.capture", "first.uri").toDF("digest", "original", "original_uri")
     later = join_skewed(large.select("capture", "digest"), originals, ["digest"]).where("capture != original")
     return later.drop("digest").distinct()
 
@@ -108,8 +108,8 @@ def _transaction(date: str) -> Column:
 
     host, target = (F.regexp_extract("uri", r"^(?:[^:/?#]+://([^/?#]*))?/?([^#]*)", group) for group in (1, 2))
     request = F.concat(F.lit("GET /"), target, F.lit(" HTTP/1.1\r\n"), _fields({"Host": host}), F.lit("\r\n"))
-    http_fields = _fields({"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("payload")})
-    http_head = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), http_fields, F.lit("\r\n")).cast("binary")
+    http_fields = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length("payload")}
+    http_head = F.concat(F.lit("HTTP/1.1 200 OK\r\n"), _fields(http_fields), F.lit("\r\n")).cast("binary")
     response_fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": response_id,

@@ -44,7 +44,8 @@ class Labeller:
 
     def votes(self, words: Words) -> np.ndarray:
         toward_junk = (self.measure(words) - self.good_at) / (self.junk_at - self.good_at)
-        return np.select([words.counts < self.min_words, toward_junk <= 0, toward_junk >= 1], [ABSTAIN, GOOD, JUNK], ABSTAIN)
+        cases = [words.counts < self.min_words, toward_junk <= 0, toward_junk >= 1]
+        return np.select(cases, [ABSTAIN, GOOD, JUNK], ABSTAIN)
 
 
 def _matching(pattern: str) -> Callable[[Words], np.ndarray]:

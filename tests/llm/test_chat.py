@@ -36,9 +36,10 @@ def test_hostile_texts_and_roles_read_back(spark):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a")]
+    rows.append((None, 0, None, None))
     turns = frame(spark, TURNS, rows).selectExpr("*", "1 AS turns", "2 AS part", "3 AS formatted")
-    read = {row.conv_id: list(map(tuple, row.turns)) for row in chat.read_back(chat.format_conversations(turns)).collect()}
+    read = dict(chat.read_back(chat.format_conversations(turns)).select("conv_id", "turns").collect())
     assert read == {1: [("user", text) for text in ("a", "a", "b", "last")], None: [("", "")]}
 
 

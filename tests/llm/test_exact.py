@@ -28,7 +28,8 @@ def test_texts_of_few_different_blocks_are_told_apart_on_every_level(spark):
 
 def test_long_texts_odd_ids_and_clashing_columns(spark):
     text = long_text()
-    rows = [(3, text), (2, text.replace(" ", " \r\n")), (1, text[:-1] + "!"), (4, "x"), (4, "x"), (None, "x"), (4, " x")]
+    rows = [(3, text), (2, text.replace(" ", " \r\n")), (1, text[:-1] + "!")]
+    rows += [(4, "x"), (4, "x"), (None, "x"), (4, " x")]
     groups = exact.exact_duplicates(with_clashing_columns(frame(spark, DOCUMENTS, rows)), block_bytes=1 << 17)
     assert rows_of(groups.drop("digest")) == [
         (None, 4, 3, False),

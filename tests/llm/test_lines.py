@@ -16,7 +16,7 @@ def plainly_removed(texts, min_lines, min_words):
     removed = [set() for _ in texts]
     for place, (doc, tail) in enumerate(tails):
         for _, earlier in tails[:place]:
-            length = next((n for n, (a, b) in enumerate(zip(tail, earlier)) if a[1] != b[1]), min(len(tail), len(earlier)))
+            length = [*(one[1] == other[1] for one, other in zip(tail, earlier)), False].index(False)
             if length >= min_lines or sum(len(line.split()) for _, line in tail[:length]) >= min_words:
                 end = tail[length][0] if length < len(tail) else texts[doc].count("\n") + 1
                 removed[doc].update(range(tail[0][0], end))
@@ -54,7 +54,8 @@ def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     rows = [(None, "a\nb\nc"), (1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (4, book), (5, f"new\n{book}")]
     given = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     cleaned = lines.without_repeated_runs(given)
-    assert (cleaned.columns, rows_of(cleaned, "doc_id", "text")) == (given.columns, [(None, "c"), *rows[1:-1], (5, "new")])
+    assert cleaned.columns == given.columns
+    assert rows_of(cleaned, "doc_id", "text") == [(None, "c"), *rows[1:-1], (5, "new")]
 
 
 def test_an_empty_table_stays_empty(spark):

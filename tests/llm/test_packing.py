@@ -60,7 +60,8 @@ def test_remembered_words_give_the_tokenizers_ids(encoders, texts):
 
 def test_documents_can_be_read_back_from_their_sequences(spark, ids_of):
     make = random.Random(1)
-    rows = list(enumerate([None, "", long_text(30_000), " a" * 255, " a" * 256, *(prose(make, n) for n in range(0, 90, 5))]))
+    texts = [None, "", long_text(30_000), " a" * 255, " a" * 256, *(prose(make, n) for n in range(0, 90, 5))]
+    rows = list(enumerate(texts))
     rows += [(None, "no id"), rows[-1]]
     placed = packing.pack_documents(with_clashing_columns(frame(spark, DOCUMENTS, rows)), capacity=256).cache()
     pieces, joined = placed.collect(), dict(packing.sequences(placed).select("sequence_id", "ids").collect())
@@ -88,7 +89,7 @@ def test_documents_can_be_read_back_from_their_sequences(spark, ids_of):
 def test_packing_is_as_tight_as_sequential_best_fit(spark, draw):
     make = random.Random(2)
     lengths = [draw(make) for _ in range(6000)]
-    pieces = frame(spark, "length bigint, sequence_id string, id string", [(length, "old", "own") for length in lengths])
+    pieces = frame(spark, "length bigint, sequence_id string, id string", [(n, "old", "own") for n in lengths])
     placed = packing.best_fit(pieces.repartition(4)).collect()
     assert sorted((row.length, row.id) for row in placed) == sorted((length, "own") for length in lengths)
     assert count_gapless_sequences(placed, 2048) <= 1.005 * sequences_by_best_fit_decreasing(lengths, 2048)

@@ -15,7 +15,8 @@ def test_each_stage_does_its_part(spark):
     make = random.Random(15)
     passage, essay = prose(make, 60), prose(make, 20_000)
     texts = dict(enumerate(prose(make, 90) for _ in range(200)))
-    texts |= {200: f"{passage}\nOwn end.", 201: f"Own start.\n{passage}", 202: texts[0], 203: essay, 204: f"{essay} More."}
+    texts |= {200: f"{passage}\nOwn end.", 201: f"Own start.\n{passage}", 202: texts[0]}
+    texts |= {203: essay, 204: f"{essay} More."}
     junk = {n: prose(make, 90).upper().replace(" ", "### ") for n in range(300, 340)} | {340: None, 341: ""}
     rows = [(n, text, None, [None, "a", "b"][n % 3], len(text or "")) for n, text in (texts | junk).items()]
     docs = with_clashing_columns(frame(spark, COLUMNS, [*rows, rows[1], (None, prose(make, 90), None, None, None)]))

@@ -25,7 +25,7 @@ def test_accuracies_are_recovered_from_votes_alone():
 def test_documents_that_the_model_never_saw_are_judged_as_people_judge_them(spark, sample_dir):
     corpus, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     model = quality.train(corpus.join(labels, "doc_id", "left_anti"))
-    judged = rows_of(quality.classify(corpus, model).join(labels.withColumnRenamed("quality", "label"), "doc_id"), "label", "kept")
+    judged = rows_of(quality.classify(corpus, model).select("doc_id", "kept").join(labels, "doc_id"), "quality", "kept")
     assert np.mean([kept for label, kept in judged if label == 1]) >= 0.99
     assert np.mean([kept for label, kept in judged if label == 0]) <= 0.05
 

@@ -34,7 +34,8 @@ def test_revisits_refer_to_the_smallest_page_of_large_payloads_only(spark, tmp_p
 
 
 def test_every_record_is_a_gzip_member_and_payloads_read_back(spark, tmp_path):
-    rows = [(1, "http://a.example/", POSING), (2, None, "long " * 3_500_000), (3, "u", "x"), (3, "u", "x"), (None, "u", None)]
+    rows = [(1, "http://a.example/", POSING), (2, None, "long " * 3_500_000), (None, "u", None)]
+    rows += [(3, "u", "x")] * 2
     warc.write_archives(frame(spark, PAGES, rows), f"{tmp_path}/out")
     members = []
     for file in (tmp_path / "out").glob("*.warc.gz"):
