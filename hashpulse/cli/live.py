@@ -49,7 +49,7 @@ _TOP = {"--top": dict(type=int, default=TOP, help="the number of hashtags to pub
 _STATE = {"--state-on-disk": dict(action="store_true", help="for very many terms: keep the totals in RocksDB")}
 _GRACE = {
     "--grace-seconds": dict(
-        type=int, default=GRACE_SECONDS, help="how far behind a line may be before it is set aside (default: %(default)s)"
+        type=int, default=GRACE_SECONDS, help="how far behind a line may be and still count (default: %(default)s)"
     )
 }
 _SENTIMENT = TOPICS | WORD_LISTS

@@ -107,11 +107,12 @@ def close_pairs(weights: DataFrame, min_similarity: float) -> DataFrame:
     theirs = vectors.toDF("merge_into", "their_texts", "word", "their_weight", "leads")
     is_more_used = F.struct(-F.col("their_texts"), F.col("merge_into").alias("tag")) < F.struct(-F.col("texts"), "tag")
     candidates = vectors.where("leads").join(theirs.where("leads"), "word").where(is_more_used)
+    cosine = F.sum(F.col("weight") * F.col("their_weight"))
     return (
         join_aggregate(vectors, candidates.select("tag", "merge_into").distinct(), "tag")
         .join(theirs, ["merge_into", "word"])
         .groupBy("tag", "texts", "merge_into")
-        .agg(F.round(F.sum(F.col("weight") * F.col("their_weight")), 6).alias("similarity"), F.count("*").alias("common"))
+        .agg(F.round(cosine, 6).alias("similarity"), F.count("*").alias("common"))
         .where((F.col("similarity") >= min_similarity) & (F.col("common") >= _MIN_COMMON_WORDS))
         .drop("common")
     )

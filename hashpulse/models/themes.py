@@ -42,7 +42,8 @@ def discover_themes(lines: DataFrame, rules: TopicRules, shown: int = 10) -> Dat
     """
     unmatched = rules.assign(lines).where(F.isnull("topic"))
     seen = [content_words("line").alias("words"), hashtags("line").alias("tags")]
-    texts = materialize(count_per_key(unmatched, seen, "n_lines").withColumn("text_id", F.monotonically_increasing_id()))
+    different = count_per_key(unmatched, seen, "n_lines")
+    texts = materialize(different.withColumn("text_id", F.monotonically_increasing_id()))
     members = materialize(_communities(materialize(_links(texts.select("words").distinct()))))
 
     votes = join_aggregate(texts.select("text_id", F.explode("words").alias("word")), members, "word")
@@ -77,11 +78,12 @@ def _links(texts: DataFrame) -> DataFrame:
     rows = join_aggregate(join_aggregate(both_ways.where("n > 2"), uses, "word"), uses.toDF("other", "theirs"), "other")
     weight = F.round(surprise(F.col("n"), F.col("uses") * F.col("theirs") / max(2 * total, 1)), 3).cast("decimal(24,3)")
     strong = rows.withColumn("weight", weight).where(F.col("weight") > math.log(max(size / _CHANCE_LINKS, 1)))
-    return top_per_group(strong, ["word"], [F.desc("weight"), "other"], LINKS_PER_WORD).select("word", "other", "weight", "uses")
+    strongest = top_per_group(strong, ["word"], [F.desc("weight"), "other"], LINKS_PER_WORD)
+    return strongest.select("word", "other", "weight", "uses")
 
 
 def _communities(links: DataFrame) -> DataFrame:
-    """Each ``word`` of a theme with its ``label``, the ``weight`` of its links there, and that per use as ``loyalty``."""
+    """Each ``word`` of a theme with its ``label``, its links' ``weight`` there, and that per use as ``loyalty``."""
     labels = links.select("word", F.col("word").alias("label")).distinct()
     # A word's link to itself, as strong as its best, keeps two words from swapping their labels for ever.
     loops = links.groupBy("word", F.col("word").alias("other")).agg(F.max("weight"), F.max("uses"))
@@ -92,4 +94,5 @@ def _communities(links: DataFrame) -> DataFrame:
         labels = last_per_key(tallies, ["word"], ["weight", "label"])
     labels = materialize(labels)
     large = count_per_key(labels, ["label"], "size").where(F.col("size") >= _MIN_WORDS)
-    return join_aggregate(labels, large, "label").select("word", "label", "weight", (F.col("weight") / F.col("uses")).alias("loyalty"))
+    loyalty = (F.col("weight") / F.col("uses")).alias("loyalty")
+    return join_aggregate(labels, large, "label").select("word", "label", "weight", loyalty)

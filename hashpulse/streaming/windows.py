@@ -144,8 +144,9 @@ class TagEpisodes(LiveJob):
             pieces.withColumn("begins", begins)
             .withColumn("episode", F.count_if("begins").over(Window.partitionBy("tag").orderBy(*order)))
             .groupBy("tag", "episode")
-            .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("uses").alias("uses"))
+            .agg(F.min("started_at"), F.max("ended_at"), F.sum("uses"))
             .drop("episode")
+            .toDF(*pieces.columns)
         )
 
     def result(self) -> DataFrame:

@@ -101,7 +101,8 @@ def test_bare_payloads_are_archived_once(spark, tmp_path, name):
     (tmp_path / "feed.jsonl").write_text(json.dumps(payload(1, "hello")) + "\n{oops\n")
     source = ["--load", "2024-03-10"] if name == "load-payloads" else ["--format", "text", "--source"]
     for export in ("first", "again"):
-        main([name, *source, f"{tmp_path}/feed.jsonl", "--output", f"{tmp_path}/out", "--export", f"{tmp_path}/{export}"])
+        outputs = ["--output", f"{tmp_path}/out", "--export", f"{tmp_path}/{export}"]
+        main([name, *source, f"{tmp_path}/feed.jsonl", *outputs])
     assert [row.text for row in spark.read.parquet(f"{tmp_path}/again").collect()] == ["hello"]
 
 

@@ -66,8 +66,8 @@ def test_a_job_without_runs_refuses_to_count_twice(spark, tmp_path, feed):
 
 def test_every_interval_of_every_run_is_published_whatever_the_batches(spark, tmp_path, feed):
     lists, published = (topic_rules(spark, (1, "A", "#a")), vocabulary(spark, {"good": 2})), []
-    batches = [([(0, None), (3, "#a")], "old"), ([(3.5, "#a"), (1, "late"), (6, "#a good")], "old"), ([(9, "#a")], "new")]
-    for arrived, checkpoint in batches:
+    batches = [([(0, None), (3, "#a")], "old"), ([(3.5, "#a"), (1, "late"), (6, "#a good")], "old")]
+    for arrived, checkpoint in [*batches, ([(9, "#a")], "new")]:
         job = SentimentPublisher(spark, tmp_path / "output", *lists, [published.append])
         feed(job, "feed_lines", lines(spark, *arrived), checkpoint)
     assert rows_of(job.result()) == [
@@ -124,7 +124,8 @@ def test_stragglers_count_within_the_grace_and_are_set_aside_after_it(spark, tmp
     job, straggler = MoodShifts(spark, tmp_path / "output", rules, words, grace_seconds=60), (HOUR - 1, "#a good")
     for arrived in ([(0, "#a"), (HOUR, "#a")], [straggler] * 3, [(HOUR + 60, "#a")], [straggler] * 2):
         feed(job, "feed_lines", lines(spark, *arrived))
-    assert rows_of(job.result(), "hour_start", "n_lines", "mood", "shift") == [(at(), 4, 0.75, None), (at(HOUR), 2, 0, -0.75)]
+    moods = rows_of(job.result(), "hour_start", "n_lines", "mood", "shift")
+    assert moods == [(at(), 4, 0.75, None), (at(HOUR), 2, 0, -0.75)]
     assert rows_of(job.late_lines.read(), "line") == [("#a good",)] * 2
 
 

@@ -171,6 +171,6 @@ def test_themes_are_found_with_or_without_hashtags_and_account_for_every_line(sp
     texts += [" ".join(make.sample(rare, 4)) for _ in range(15)]
     rows, rules = lines(spark, *texts, None, "", "#"), topic_rules(spark, (1, "Sky", "#stars"))
     none, small, food, sea = rows_of(themes.discover_themes(rows, rules, shown=5), "n_lines", "hashtags", "words")
-    assert [theme[:2] for theme in (none, small, food, sea)] == [(3, []), (15, []), (1200, []), (1300, ["#sailing", "#boats"])]
+    assert [none[:2], small[:2], food[:2], sea[:2]] == [(3, []), (15, []), (1200, []), (1300, ["#sailing", "#boats"])]
     for theme, words in [(small, rare), (food, SUBJECTS["food"]), (sea, SUBJECTS["sea"])]:
         assert len(set(theme[2]) & set(words)) == 5

@@ -63,7 +63,8 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, plan_of):
     }
     rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
     with session_settings(spark, tiny_partitions):
-        joined = join_aggregate(rows, count_per_key(rows, ["key"], "n"), "key").groupBy("key").agg(F.sum("n"), F.sum("id"))
+        joined = join_aggregate(rows, count_per_key(rows, ["key"], "n"), "key")
+        joined = joined.groupBy("key").agg(F.sum("n"), F.sum("id"))
         assert len(joined.collect()) == 40_001
         assert "skew=true" in plan_of(joined)
 

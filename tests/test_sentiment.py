@@ -77,7 +77,8 @@ def test_each_of_the_full_rules_by_hand(spark, words):
 
 def test_idioms_can_come_from_a_table(spark, words):
     idioms = idiom_valences(frame(spark, "idioms", [("good grief", Decimal(-2)), ("good grief", Decimal("-1.5"))]))
-    scored = score_with_full_rules(lines(spark, "oh well then good grief", "it was really the bomb"), words, idioms=idioms)
+    texts = lines(spark, "oh well then good grief", "it was really the bomb")
+    scored = score_with_full_rules(texts, words, idioms=idioms)
     assert rows_of(scored, "line_id", "compound") == [(0, squeezed(-1.5)), (1, squeezed(-2.2))]
 
 

@@ -80,6 +80,7 @@ def test_only_the_named_days_are_replaced_and_their_old_rows_go_after_the_grace(
     DayTable(spark, tmp_path, schema).replace_days(frame(spark, schema, [(day, 1) for day in days]), days)
     DayTable(spark, tmp_path, schema).replace_days(frame(spark, schema, [(days[1], 2)]), days[1:])
     expected = [(days[0], 1), (days[1], 2)]
-    assert (rows_of(DayTable(spark, tmp_path, schema).read()), spark.read.parquet(str(tmp_path)).count()) == (expected, 4)
+    assert rows_of(DayTable(spark, tmp_path, schema).read()) == expected
+    assert spark.read.parquet(str(tmp_path)).count() == 4
     assert DayTable(spark, tmp_path, schema).retire(grace_seconds=0) == []
     assert rows_of(spark.read.parquet(str(tmp_path)), "day", "n") == expected
