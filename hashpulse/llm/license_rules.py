@@ -13,8 +13,9 @@ CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "propriet
 
 # The words with which a notice puts a work under a licence, up to the licence's name.
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|available|published|provided|covered|governed|modify it)(?: to you)? (?:under|by)"
-    r"|subject to|spdx license identifier)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"(?:(?:licensed|released|distributed|available|published|provided|covered|governed|modify it)"
+    r"(?: to you)? (?:under|by)|subject to|spdx license identifier)"
+    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
 _GNU = rf"{_GRANT}(?: gnu)?"
 _NUMBER = r"(?:(?<=gpl)|(?<=version )|(?<=license )|(?<=apache )|(?<=pl )|\bv ?)v?"
@@ -31,8 +32,10 @@ class Rule:
 
 # Sentences, or their telling parts, that are evidence by themselves.
 SENTENCES = {
-    "all-rights-reserved": r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados",
-    "public-domain": r"(?:is|are|been|hereby)(?: hereby)? (?:placed |released |dedicated )?(?:in|into|to) the public domain",
+    "all-rights-reserved": (
+        r"all rights reserved|alle rechte vorbehalten|tous droits réservés|todos los derechos reservados"
+    ),
+    "public-domain": r"(?:is|are|been|hereby) (?:placed |released |dedicated )?(?:in|into|to) the public domain",
     "unlicense-grant": r"this is free and unencumbered software released into the public domain",
     "unlicense-notice": rf"{_GRANT} unlicense",
     "cc0-notice": rf"{_GRANT} (?:cc0|creative commons (?:zero|cc0))",
@@ -41,7 +44,7 @@ SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies",
     "isc-notice": rf"{_GRANT} isc",
-    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without",
     "bsd-2-notice": rf"{_GRANT} (?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd-3-notice": rf"{_GRANT} (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
@@ -68,8 +71,11 @@ QUALIFIERS = {
     "or-later": r"\bor(?: at your option)?(?: any)? later\b",
 }
 
-# A text in which none of these occurs has no known sentence.
-KEYWORDS = r"licen[cs]|rights|rechte|droits|derechos|domain|software|redistribution|permission|under|governed|covered|subject"
+# Every known sentence has one of these words, so a text or sentence without any need not be normalised.
+KEYWORDS = (
+    r"\b(?:reserved|vorbehalten|droits|reservados|domain|software|unlicen[cs]e|cc0?|commons|mit|expat|isc|bsd|apache"
+    r"|mozilla|mpl|[al]?gpl|public|permission|redistributions?|advertising|distributed)(?:v?\d|\b)"
+)
 
 # Creative Commons: the conditions besides attribution, their suffix in the licence's name, and their category.
 _COMMONS = (
@@ -80,6 +86,7 @@ _COMMONS = (
     (("share-alike",), "-SA", "copyleft"),
     ((), "", "permissive"),
 )
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 
 def _versions(name: str, category: str, sentences: tuple[str, ...], *versions: str) -> list[Rule]:
@@ -118,7 +125,7 @@ RULES = (
     *(
         rule
         for conditions, suffix, category in _COMMONS
-        for rule in _versions(f"CC-BY{suffix}", category, ("cc-by-notice", *conditions), "1.0", "2.0", "2.5", "3.0", "4.0")
+        for rule in _versions(f"CC-BY{suffix}", category, ("cc-by-notice", *conditions), *_COMMONS_VERSIONS)
     ),
     Rule("CC0-1.0", "public-domain", ("cc0-notice", "v1.0?")),
     Rule("Unlicense", "public-domain", ("unlicense-grant",)),

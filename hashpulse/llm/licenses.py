@@ -29,6 +29,7 @@ _SENTENCE_END = re.compile(r"(?<!\b[vV])(?<!\b[vV]er)[.!?](?=\s|$)|\n[^\w\n]*(?=
 _NO_WORD = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
 _DENIED = re.compile(r"\b(?:not|never|no longer|isn t|aren t)(?: be| been)? $")
 _KNOWN = re.compile(r"\b(?:" + "|".join(f"({pattern})" for pattern in SENTENCES.values()) + r")(?:\b|(?=v?\d))")
+_KEYWORD = re.compile(KEYWORDS, re.IGNORECASE)
 _QUALIFIER = re.compile("|".join(f"({pattern})" for pattern in QUALIFIERS.values()))
 _SENTENCE_IDS, _QUALIFIER_IDS = list(SENTENCES), list(QUALIFIERS)
 
@@ -86,7 +87,7 @@ def mentions(text: str) -> Iterator[Mention]:
     start = 0
     for number, end in enumerate([*(stop.end() for stop in _SENTENCE_END.finditer(text)), len(text)]):
         raw = text[start:end]
-        sentence = normalise(raw)
+        sentence = normalise(raw) if _KEYWORD.search(raw) else ""
         known = list(_KNOWN.finditer(sentence))
         for match, until in zip(known, [*(later.start() for later in known[1:]), len(sentence)]):
             if _DENIED.search(sentence, max(match.start() - 20, 0), match.start()):
