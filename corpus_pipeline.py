@@ -13,8 +13,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.llm import lines, mixing, quality, queries, simhash
-from hashpulse.session import build_session, discard, materialize
+from hashpulse.llm import lines, mixing, packing, quality, queries, simhash
+from hashpulse.session import build_session, discard, tidy
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +39,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of all rows, copies included, in sequences of 2,048 tokens: one row per piece."""
-    return queries.packing_manifest(docs)
+    """Place the pieces of all rows, copies included, in sequences of 2,048 tokens.
+
+    There is one row per piece, with its token ``ids``; ``packing.sequences`` joins them up.
+    """
+    return packing.pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -56,7 +59,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each one's result is written as Parquet, and read by the next."""
     docs = source = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
+        earlier, docs = docs, tidy(stage)(spark, docs, sf_dir)
         if earlier is not source:
             discard(earlier)
     return docs
