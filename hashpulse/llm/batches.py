@@ -8,13 +8,26 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on about this many bytes at a time. A longer text is still taken whole.
 SLICE_BYTES = 4 << 20
 
 
+def _limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark hand over a slice at a time, unless the session says otherwise. Its default is 16 times as much."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(SLICE_BYTES))
+
+
+def map_batches(rows: DataFrame, function: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that may be wide."""
+    _limit_batch_bytes(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in slices that are not empty and hold about ``SLICE_BYTES`` of a column without nulls."""
     for batch in batches:
@@ -22,6 +35,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator
         slices = offsets_of(sizes)[:-1] // SLICE_BYTES
         for start, end in pairwise([*np.flatnonzero(np.diff(slices, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
+            # Arrow's allocator would otherwise hold on to several times what is in use.
+            pa.default_memory_pool().release_unused()
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], data_type: str, text: Column | str = "text") -> Column:
@@ -30,6 +45,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], data_type: str, text: Col
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part["text"]) for part in bounded([pa.record_batch({"text": texts})])])
 
+    _limit_batch_bytes(SparkSession.active())
     return F.arrow_udf(apply, data_type)(F.coalesce(text, F.lit("")))
 
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashpulse.llm.batches import bounded, bytes_of, cut_at, number_parts, offsets_of
+from hashpulse.llm.batches import bounded, bytes_of, cut_at, map_batches, number_parts, offsets_of
 from hashpulse.operators.frames import join_skewed
 from hashpulse.session import materialize, tidy
 
@@ -68,7 +68,7 @@ def identities(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
 def _name_blocks(texts: DataFrame, width: int) -> DataFrame:
     """Write the rows of ``_cut`` without their bytes. A block's ``name`` is the smallest label of its equals."""
     # In a fixed order, a task that has to run again hands out the same labels.
-    cut = texts.sortWithinPartitions("doc_id", "digest").mapInArrow(partial(_cut, width=width), _CUT_ROWS)
+    cut = map_batches(texts.sortWithinPartitions("doc_id", "digest"), partial(_cut, width=width), _CUT_ROWS)
     by_itself = F.when(F.isnull("block"), F.col("label"))
     equals = Window.partitionBy("block", by_itself).orderBy("label").rowsBetween(Window.unboundedPreceding, 0)
     return materialize(cut.withColumn("name", F.first("label").over(equals)).drop("block"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from hashpulse.llm.batches import bounded
+from hashpulse.llm.batches import bounded, map_batches
 from hashpulse.llm.documents import KEY, apply_decisions, key_columns, whole_text
 from hashpulse.operators.frames import join_skewed
 from hashpulse.session import materialize, tidy
@@ -68,7 +68,7 @@ def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words:
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run has at least one line and one word")
     winnow = partial(_positions, min_lines=min_lines, min_words=min_words)
-    positions = materialize(documents.select(*key_columns(), whole_text()).mapInArrow(winnow, _POSITIONS))
+    positions = materialize(map_batches(documents.select(*key_columns(), whole_text()), winnow, _POSITIONS))
     shared = positions.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     matches = join_skewed(positions, shared, ["fingerprint"])
     extended = materialize(matches.select(*KEY, "fingerprint", F.inline("extensions")))

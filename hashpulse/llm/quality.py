@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from hashpulse.llm.batches import bounded, offsets_of, per_text
+from hashpulse.llm.batches import bounded, map_batches, offsets_of, per_text
 from hashpulse.llm.documents import whole_text
 from hashpulse.llm.weak_labels import LabelModel, sigmoid, vote_patterns, votes_of
 from hashpulse.llm.words import Words
@@ -62,7 +62,7 @@ def train(documents: DataFrame, sample_rows: int = SAMPLE_ROWS, seed: int = 0) -
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
     drawn = documents.select(draw.alias("draw"), whole_text()).where(F.col("draw") * int(counts.sum()) <= sample_rows)
-    examples = drawn.mapInArrow(_examples, "draw double, pattern bigint, slots array<int>, shares array<float>")
+    examples = map_batches(drawn, _examples, "draw double, pattern bigint, slots array<int>, shares array<float>")
     sample = examples.orderBy("draw").limit(sample_rows).toArrow()
     targets = labels.posterior(votes_of(sample["pattern"].to_numpy()))
     bias = float(np.log(labels.good_share / (1 - labels.good_share)))

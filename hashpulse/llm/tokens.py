@@ -12,11 +12,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hashpulse.llm.batches import bounded, bytes_of, cut_at, number_parts
+from hashpulse.llm.batches import bounded, bytes_of, cut_at, map_batches, number_parts
 from hashpulse.llm.documents import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -24,9 +25,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids are stored as unsigned 32-bit numbers, little-endian.
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets the words that it has encoded when they take up about this much memory.
-_MEMORY_BYTES = 192 << 20
-_BYTES_PER_ENTRY = 120
+# A worker remembers about this many bytes of the words that it has met last, with their ids.
+_MEMORY_BYTES = 12 << 20
 
 _BEFORE, _BETWEEN = 1, 2
 
@@ -65,7 +65,7 @@ def token_pieces(
             yield _pieces(batch["doc_id"], ended, bounds + np.arange(len(bounds)), capacity)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), whole_text())
-    return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
@@ -100,8 +100,7 @@ class Encoder:
         self._merge = self._tokenizer.model.tokenize
         self._cuts = _safe_cuts(json.loads(definition)).ravel()
         self._is_byte_level = self._cuts.any()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = pa.record_batch({name: pa.array([], pa.binary()) for name in ("word", "ids")})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, and the offsets at which each text's begin and end."""
@@ -117,12 +116,18 @@ class Encoder:
         ids, word_bounds = bytes_of(self._ids_of(words.dictionary).take(words.indices))
         return ids.view(ID_TYPE), word_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = map(self._known.get, words)
-        return pa.array([found or self._learn(word) for word, found in zip(words, ids)], pa.large_binary())
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some different words, which then are the most recent ones that are remembered."""
+        places = pc.index_in(self._known["word"], words)
+        is_new = np.ones(len(words), bool)
+        is_new[places.drop_null().to_numpy()] = False
+        learned = pa.array(map(self._learn, words.filter(is_new).to_numpy(zero_copy_only=False)), pa.binary())
+        order = np.argsort(np.concatenate([places.drop_null().to_numpy(), np.flatnonzero(is_new)]))
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), learned]).take(order)
+
+        known = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._known.filter(places.is_null())])
+        self._known = known[: len(known) * _MEMORY_BYTES // max(known.nbytes, _MEMORY_BYTES)]
+        return ids.cast(pa.large_binary())
 
     def _learn(self, word: bytes) -> bytes:
         if self._is_byte_level and _LATIN_WORD.fullmatch(word):
@@ -130,9 +135,7 @@ class Encoder:
             numbers = [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
         else:
             numbers = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        ids = self._known[word] = struct.pack(f"<{len(numbers)}I", *numbers)
-        self._known_bytes += len(word) + len(ids) + _BYTES_PER_ENTRY
-        return ids
+        return struct.pack(f"<{len(numbers)}I", *numbers)
 
 
 def _safe_cuts(definition: dict) -> np.ndarray:

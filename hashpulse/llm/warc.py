@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.llm.batches import SLICE_BYTES
+from hashpulse.llm.batches import SLICE_BYTES, map_batches
 from hashpulse.operators.frames import broadcast_if_small, evaluate_once, join_skewed
 from hashpulse.session import discard, materialize
 from hashpulse.sinks.folders import Folder
@@ -65,7 +65,8 @@ def write_archives(
             members = [_member_less_final_zero(record.as_py(), compression_level) for record in batch[0]]
             yield pa.record_batch({"member": pa.array(members, pa.binary())})
 
-    records.mapInArrow(compress, "member binary").select(F.col("member").cast("string")).write.text(path, lineSep="\0")
+    members = map_batches(records, compress, "member binary")
+    members.select(F.col("member").cast("string")).write.text(path, lineSep="\0")
     folder = Folder(pages.sparkSession, path)
     for name in folder.names("part-"):
         (folder / f"part-{name}").move_to(folder / f"part-{name.removesuffix('.txt')}.warc.gz")
@@ -158,7 +159,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     plain = reader.text(path, pathGlobFilter="*.warc", wholetext=True)
     columns = F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("fragment")
     fragments = compressed.select(*columns).union(plain.select(*columns))
-    return fragments.mapInArrow(_records_of_files, "file string, header string, block binary")
+    return map_batches(fragments, _records_of_files, "file string, header string, block binary")
 
 
 def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
