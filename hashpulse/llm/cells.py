@@ -19,9 +19,9 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def fit_centroids(sample: np.ndarray, count: int, iterations: int = 8) -> np.ndarray:
-    """Unit centroids of unit vectors that come in random order. A cell that runs empty keeps its centroid."""
-    centroids = sample[:count].copy()
+def fit_centroids(sample: np.ndarray, seeds: np.ndarray, iterations: int = 8) -> np.ndarray:
+    """Unit centroids of unit vectors, one from each seed. A cell that runs empty keeps its centroid."""
+    centroids = seeds.copy()
     for _ in range(iterations):
         sums = np.zeros_like(centroids)
         for rows, cosines in _cosines(sample, centroids):
@@ -31,6 +31,15 @@ def fit_centroids(sample: np.ndarray, count: int, iterations: int = 8) -> np.nda
     return centroids
 
 
+def without_twins(seeds: np.ndarray, threshold: float) -> np.ndarray:
+    """The seeds less those that have a cosine of ``threshold`` or more with an earlier one.
+
+    A crowd of near copies would otherwise get many cells, and each of its vectors would visit them all.
+    """
+    firsts = [(cosines >= min(threshold, 1 - 1e-9)).argmax(axis=1) for _, cosines in _cosines(seeds, seeds)]
+    return seeds[np.concatenate(firsts) == np.arange(len(seeds))]
+
+
 def nearby_cells(vectors: np.ndarray, centroids: np.ndarray, margin: float) -> tuple[np.ndarray, pa.ListArray]:
     """Each vector's home, the nearest cell, and the other cells whose border with it is within ``margin``."""
     homes, visits = [], []

@@ -4,6 +4,9 @@ Identical vectors are folded into one node first. Each node lives in its nearest
 the cells whose border it is close to, so that a border does not part two close vectors. A crowded cell
 is cut into blocks, and each pair of blocks is one matrix product in one task. A task passes on a count
 of links and one link per node, never the pairs themselves.
+
+The core of a crowded cell, the nodes within half the linking angle of its centroid, are all linked to
+each other. They are counted instead of compared, so a huge group of near copies costs linear work.
 """
 
 from __future__ import annotations
@@ -17,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.llm.cells import fit_centroids, nearby_cells, unit_vectors
+from hashpulse.llm.cells import fit_centroids, nearby_cells, unit_vectors, without_twins
 from hashpulse.llm.groups import local_roots, with_component_ids
-from hashpulse.operators.frames import broadcast_if_small, join_skewed
-from hashpulse.session import discard, materialize
+from hashpulse.operators.frames import broadcast_if_small, count_per_key, join_skewed, sum_per_key
+from hashpulse.session import discard, materialize, tidy
 
 # The centroids are fitted on at most this many bytes of vectors, and there is one for 8 vectors at most.
 SAMPLE_BYTES = 128 << 20
@@ -29,10 +32,11 @@ _LEAST_PER_CELL, _ENOUGH_PER_CELL = 8, 64
 BLOCK_ROWS = 2048
 
 
+@tidy
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
-    reach: float = 0.4,
+    reach: float | None = None,
     sample_bytes: int = SAMPLE_BYTES,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
@@ -44,29 +48,25 @@ def near_duplicate_vectors(
     links with nothing. Repeated rows link with each other.
 
     Of two linked vectors in different cells, one is within half the greatest linked distance of their
-    border. Vectors look ``reach`` times that far: 1 provably finds every link, and the default finds
-    nearly all with a fraction of the work. Only the fit of the cells is bounded, by ``sample_bytes``.
+    border. Vectors look ``reach`` times that far, so 1 provably finds every link. The default, 3 over the
+    root of the dimension, covers three standard deviations of a difference in a random direction, at a
+    fraction of the work. Only the fit of the cells is bounded, by ``sample_bytes``.
     """
-    vectors = embeddings.select(F.col("vec_id").cast("bigint"), F.when(_is_usable(), F.col("embedding")).alias("embedding"))
-    distinct = vectors.where(F.col("embedding").isNotNull()).groupBy("embedding").agg(F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("embedding")}))
-    placed = materialize(_in_cells(nodes, reach * math.sqrt(max(2 - 2 * threshold, 0)) / 2, sample_bytes))
+    usable = F.when(_is_usable(), F.col("embedding")).alias("embedding")
+    vectors = embeddings.select(F.col("vec_id").cast("bigint"), usable)
+    distinct = count_per_key(vectors.dropna(subset="embedding"), ["embedding"], "copies")
+    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("embedding")})
+    nodes = materialize(numbered)
+    placed = materialize(_in_cells(nodes, threshold, reach, sample_bytes))
     discard(nodes)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile, threshold)
-
-    tiles = _tiles(placed, block_rows).groupBy("dimension", "cell", "low", "high")
-    found = materialize(tiles.applyInArrow(compare, "node bigint, root bigint, links bigint"))
-
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
-    counted = placed.select(*_vector_key(), "node", "copies").join(links, "node", "left")
+    found = materialize(_links(placed, threshold, block_rows))
+    counted = placed.select(*_vector_key(), "node", "copies")
+    counted = counted.join(sum_per_key(found.drop("root"), ["node"]), "node", "left")
     members = join_skewed(vectors.select("vec_id", *_vector_key()), counted, ["key_1", "key_2"], "left")
-    members = materialize(members.select("vec_id", "node", n_links).fillna({"n_links": 0}))
-    result = with_component_ids(members, found.where("node != root").select("node", "root"), "vec_id")
-    discard(placed, found, members)
-    return result.select("vec_id", "n_links", "component_id", "kept")
+    n_links = F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
+    links = found.where("node != root").select("node", "root")
+    return with_component_ids(materialize(members.select("vec_id", "node", n_links)), links, "vec_id").drop("node")
 
 
 def _is_usable() -> Column:
@@ -80,49 +80,70 @@ def _vector_key() -> list[Column]:
     return [F.xxhash64(F.lit(number), "embedding").alias(f"key_{number}") for number in (1, 2)]
 
 
-def _in_cells(nodes: DataFrame, margin: float, sample_bytes: int) -> DataFrame:
-    """Add ``home`` and ``visits``. Cells are fitted for the commonest dimension; any other is a single cell."""
-    unplaced = nodes.withColumns({"home": F.lit(0), "visits": F.array().cast("array<int>")})
+def _in_cells(nodes: DataFrame, threshold: float, reach: float | None, sample_bytes: int) -> DataFrame:
+    """Add ``home``, ``visits`` and ``is_central``. The commonest dimension gets the cells; any other is one cell."""
+    unplaced = nodes.withColumns({"home": F.lit(0), "visits": F.array().cast("array<int>"), "is_central": F.lit(False)})
     commonest = nodes.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
     if commonest is None:
         return unplaced
     dimension, count = commonest
     is_common = F.col("dimension") == dimension
-    fitted = _centroids(nodes.where(is_common), count, max(1, sample_bytes // (8 * dimension)))
+    fitted = _centroids(nodes.where(is_common), count, max(1, sample_bytes // (8 * dimension)), threshold)
     centroids = nodes.sparkSession.sparkContext.broadcast(fitted)
+    margin = (min(1, 3 / math.sqrt(dimension)) if reach is None else reach) * math.sqrt(2 - 2 * threshold) / 2
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            home, visits = nearby_cells(unit_vectors(batch["embedding"]), centroids.value, margin)
-            yield batch.append_column("home", pa.array(home)).append_column("visits", visits)
+            vectors = unit_vectors(batch["embedding"])
+            home, visits = nearby_cells(vectors, centroids.value, margin)
+            is_central = (vectors * centroids.value[home]).sum(axis=1) >= half_angle_cosine
+            added = {"home": home, "visits": visits, "is_central": is_central}
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
     return nodes.where(is_common).mapInArrow(place, unplaced.schema.toNullable()).union(unplaced.where(~is_common))
 
 
-def _centroids(nodes: DataFrame, count: int, most_rows: int) -> np.ndarray:
+def _centroids(nodes: DataFrame, count: int, most_rows: int, threshold: float) -> np.ndarray:
     """About the root of ``count`` centroids, which balances the work of placing with that of comparing."""
     cells = math.isqrt(count)
     rows = min(most_rows, cells * _ENOUGH_PER_CELL)
     draw = F.shiftrightunsigned(F.xxhash64("embedding"), 11) / float(1 << 53)
     candidates = nodes.where(draw <= (1.1 * rows + 40) / count)
     sample = unit_vectors(candidates.orderBy(draw).limit(rows).select("embedding").toArrow()[0].combine_chunks())
-    return fit_centroids(sample, max(1, min(cells, len(sample) // _LEAST_PER_CELL)))
+    seeds = sample[: max(1, min(cells, len(sample) // _LEAST_PER_CELL))]
+    return fit_centroids(sample, without_twins(seeds, threshold))
 
 
-def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each node once for every ``cell`` that it is in and every pair of blocks, ``low`` and ``high``, with its own."""
+def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it is connected to, and a number of ``links``; a node may have several."""
+    cell = ["dimension", "cell"]
     members = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-    sizes = members.groupBy("dimension", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    crowded = broadcast_if_small(materialize(sizes.where("blocks > 1")))
-    return (
-        members.join(crowded, ["dimension", "cell"], "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    at_home = F.col("cell") == F.col("home")
+    is_central = at_home & F.col("is_central")
+    sizes = members.groupBy(*cell).agg(
+        F.count("*").alias("size"),
+        F.count_if(is_central).alias("core_size"),
+        F.sum(F.when(is_central, F.col("copies"))).alias("core_copies"),
+        F.min(F.when(is_central, F.col("node"))).alias("core_root"),
+    )
+    members = members.join(broadcast_if_small(materialize(sizes.where(F.col("size") > block_rows))), cell, "left")
+    in_core = is_central & F.col("size").isNotNull()
+
+    # The core's blocks are numbered after the others, and are paired only with those.
+    blocks = F.greatest(F.ceil((F.col("size") - F.col("core_size")) / block_rows), F.lit(1))
+    core_blocks = F.zeroifnull(F.ceil(F.col("core_size") / block_rows))
+    block = F.when(in_core, blocks + F.pmod(F.hash("node"), core_blocks)).otherwise(F.pmod(F.hash("node"), blocks))
+    partners = F.sequence(F.lit(0), blocks + F.when(in_core, 0).otherwise(core_blocks) - 1)
+    visits = F.when(at_home, F.col("visits")).alias("visits")
+    tiles = (
+        members.withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .withColumn("visits", F.when(F.col("cell") == F.col("home"), F.col("visits")))
-        .drop("blocks", "partner")
+        .select(*cell, "low", "high", "block", "node", "copies", "home", visits, "embedding")
+        .groupBy(*cell, "low", "high")
     )
+    compared = tiles.applyInArrow(lambda tile: _links_in_tile(tile, threshold), "node long, root long, links long")
+    return compared.union(members.where(in_core).select("node", "core_root", F.col("core_copies") - F.col("copies")))
 
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -36,9 +36,19 @@ def test_full_reach_finds_every_link_once_although_cells_are_cut_into_blocks(spa
     assert rows_of(near_duplicate_vectors(table(spark, matrix), reach=1, block_rows=64)) == expected
 
 
-def test_the_default_reach_finds_nearly_all_pairs_at_the_threshold_and_none_below(spark):
+def test_a_crowd_of_near_copies_is_counted_exactly_together_with_its_fringe(spark):
+    make = np.random.default_rng(7)
+    spread = unit(make.normal(size=(2000, 32)))
+    cosines = np.concatenate([np.full(950, 0.995), make.uniform(0.93, 0.99, 50)])
+    matrix = np.vstack([spread, turned(make, spread[[0] * 1000], cosines)])
+    found = rows_of(near_duplicate_vectors(table(spark, matrix), block_rows=100), "vec_id", "n_links")
+    assert found == list(enumerate(((matrix @ matrix.T >= 0.95).sum(axis=1) - 1).tolist()))
+
+
+@pytest.mark.parametrize("dimension", [64, 384])
+def test_the_default_reach_finds_nearly_all_pairs_at_the_threshold_and_none_below(spark, dimension):
     make = np.random.default_rng(6)
-    base = unit(make.normal(size=(3000, 64)))
+    base = unit(make.normal(size=(3000, dimension)))
     partners = turned(make, base, np.where(np.arange(3000) < 2000, 0.95 + 1e-9, 0.95 - 1e-9))
     links = np.array(rows_of(near_duplicate_vectors(table(spark, np.vstack([base, partners]))), "vec_id", "n_links"))
     assert links[:2000, 1].mean() >= 0.97
@@ -48,8 +58,8 @@ def test_the_default_reach_finds_nearly_all_pairs_at_the_threshold_and_none_belo
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = list(enumerate(unusable * 2))
-    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0]), (22, [1.0, -1.0])]
-    rows += [(30, [1.0, 1.0, 0.0]), (31, [1.0, 1.0, 0.1])]
+    rows += [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [2.0, 2.0])]
+    rows += [(22, [1.0, -1.0]), (30, [1.0, 1.0, 0.0]), (31, [1.0, 1.0, 0.1])]
     expected = [(None, 3, 20, False), *((n, 0, n, True) for n in range(12))]
     expected += [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (22, 0, 22, True)]
     expected += [(30, 1, 30, True), (31, 1, 30, False)]
