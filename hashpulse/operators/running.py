@@ -19,6 +19,9 @@ from hashpulse.session import materialize
 
 PERIODS_PER_BLOCK = 1800
 
+# Each change of a running total searches the list of its block's periods, so those blocks are short.
+PERIODS_PER_LIST = 120
+
 
 def so_far(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     """The rows of a key up to and including the current one."""
@@ -82,7 +85,7 @@ def arrival_periods(rows: DataFrame, seconds: int, fill_empty: bool = False) ->
 
 
 def running_totals(
-    counts: DataFrame, keys: Sequence[str], periods: DataFrame, block_size: int = PERIODS_PER_BLOCK
+    counts: DataFrame, keys: Sequence[str], periods: DataFrame, block_size: int = PERIODS_PER_LIST
 ) -> DataFrame:
     """What a live count would hold after each period: every key seen so far, changed or not.
 
