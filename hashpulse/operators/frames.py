@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once. A loop over an array would compute or copy it each time."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out rows that mean much more work than their size suggests, and that Spark would give to few tasks."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from hashpulse.functions.json_values import constant
 from hashpulse.functions.text import contains_any
-from hashpulse.operators.frames import broadcast_if_small, evaluate_once, is_small, join_aggregate, rows_if_few
+from hashpulse.operators.frames import (
+    broadcast_if_small,
+    evaluate_once,
+    is_small,
+    join_aggregate,
+    rows_if_few,
+    with_value,
+)
 
 # Lists of up to this many rows become part of the plan.
 INLINE_TERMS = 500
@@ -172,12 +179,14 @@ def _candidate_pieces(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame
     anchors = _small_anchors(_as_pieces(terms))
     widths, longest = anchors.agg(F.collect_set(F.length("_anchor")), F.zeroifnull(F.max("_length"))).first()
 
-    # In the sorted list of the stretches from each position on, those that begin alike lie side by side.
-    starts = F.sequence(F.lit(1), F.greatest(F.length("_bytes"), F.lit(1)))
-    stretches = F.sort_array(F.transform(starts, lambda start: F.substring("_bytes", start, longest)))
-    encoded = evaluate_once(rows.where(F.col(text).isNotNull()), _bytes=F.col(text).cast("binary"))
+    def sorted_stretches(data: Column) -> Column:
+        """The bytes from each position on, sorted so that those that begin alike lie side by side."""
+        starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)))
+        return F.sort_array(F.transform(starts, lambda start: F.substring(data, start, longest)))
+
+    stretches = with_value(F.col(text).cast("binary"), sorted_stretches)
     positions = (
-        evaluate_once(encoded, _stretches=stretches)
+        evaluate_once(rows.where(F.col(text).isNotNull()), _stretches=stretches)
         .select("*", F.posexplode("_stretches").alias("_place", "_stretch"))
         .withColumn("_width", F.explode(constant(widths, "array<int>")))
         .where(F.length("_stretch") >= F.col("_width"))
