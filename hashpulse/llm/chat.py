@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.operators.frames import evaluate_once
+from hashpulse.operators.frames import evaluate_once, with_value
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -123,13 +123,14 @@ def read_back(formatted: DataFrame) -> DataFrame:
         texts = F.split(F.substring_index(message[1], END, 1), re.escape(SEPARATOR))
         return F.transform(texts, lambda text: F.struct(role, unescape(text).alias("text")))
 
-    def under(span: Column) -> Column:
+    def under(wide: Column, span: Column) -> Column:
         # The character before the span is decoded too, lest the span's first be taken for a byte order mark.
-        wide = F.substring("_wide", 4 * span["start"] - 3, 4 * span["length"] + 4)
-        return unescape(F.substring(F.decode(wide, "UTF-32"), 2, span["length"]))
+        stretch = F.substring(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
+        return unescape(F.substring(F.decode(stretch, "UTF-32"), 2, span["length"]))
 
     messages = F.filter(F.split("formatted", re.escape(START)), lambda message: message != "")
     turns = F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))
     # With four bytes for every code point, a span is found without scanning the text before it.
-    rows = evaluate_once(formatted, _wide=F.encode("formatted", "UTF-32"))
-    return evaluate_once(rows, turns=turns, loss_texts=F.transform("loss_spans", under)).drop("_wide")
+    encoded = F.encode("formatted", "UTF-32")
+    loss_texts = with_value(encoded, lambda wide: F.transform("loss_spans", lambda span: under(wide, span)))
+    return formatted.withColumns({"turns": turns, "loss_texts": loss_texts})

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from hashpulse.llm.batches import bounded, map_batches
 from hashpulse.llm.documents import KEY, apply_decisions, key_columns, whole_text
-from hashpulse.operators.frames import join_skewed
+from hashpulse.operators.frames import join_skewed, with_value
 from hashpulse.session import materialize, tidy
 
 MIN_LINES, MIN_WORDS = 2, 50
@@ -43,8 +43,7 @@ def without_repeated_runs(
 
     def rewrite(rows: DataFrame, decision: Column) -> DataFrame:
         removed = decision["lines"]
-        # As the argument of a function the lines are split once, and not again for each one that stays.
-        rest = F.transform(F.array(F.split("text", "\n")), lambda lines: _joined_without(lines, removed))[0]
+        rest = with_value(F.split("text", "\n"), lambda lines: _joined_without(lines, removed))
         rows = rows.withColumn("text", F.when(removed.isNull(), F.col("text")).otherwise(rest))
         return rows.withColumn("removed_lines", F.coalesce(removed, F.array())) if report else rows
 

@@ -152,7 +152,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     ``header`` is the text before the first blank line. Bytes that make no whole record, such as a
     cut-off end, come as a row without a header, and reading goes on at the next record. A task holds one
-    record of a compressed file at a time, but an uncompressed file whole.
+    record of a compressed file at a time, but an uncompressed file whole. A broken gzip stream fails the
+    job, unless ``spark.sql.files.ignoreCorruptFiles`` is set.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     compressed = reader.text(path, pathGlobFilter="*.warc.gz", lineSep=_MAGIC.decode())
