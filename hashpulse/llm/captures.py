@@ -45,11 +45,10 @@ def assemble_captures(records: DataFrame, keep_payloads: bool = True) -> DataFra
     is_centre = F.col("response").isNotNull()
     attached = materialize(_companions_by_capture(parsed.where(is_centre), parsed.where(~is_centre)))
     centres = parsed.where(is_centre).select(F.col("record_id").alias("capture_id"), "response")
-    return (
-        centres.join(attached, "capture_id", "full")
-        .join(_originals(centres, attached), "capture_id", "left")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
-    )
+    # The narrow tables are joined first, so that payloads are shuffled only once.
+    context = attached.join(_originals(centres, attached), "capture_id", "full")
+    lists = {name: F.coalesce(name, F.array()) for name in ("requests", "metadata")}
+    return centres.join(context, "capture_id", "full").withColumns(lists)
 
 
 def _parsed(records: DataFrame, keep_payloads: bool) -> DataFrame:
