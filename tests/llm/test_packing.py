@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from hashpulse.llm import packing, queries, tokens
+from hashpulse.session import session_settings
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import DOCUMENTS, documents, long_text, prose, with_clashing_columns
 
@@ -90,7 +91,8 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, draw):
     make = random.Random(2)
     lengths = [draw(make) for _ in range(6000)]
     pieces = frame(spark, "length bigint, sequence_id string, id string", [(n, "old", "own") for n in lengths])
-    placed = packing.best_fit(pieces.repartition(4)).collect()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = packing.best_fit(pieces.repartition(4)).collect()
     assert sorted((row.length, row.id) for row in placed) == sorted((length, "own") for length in lengths)
     assert count_gapless_sequences(placed, 2048) <= 1.005 * sequences_by_best_fit_decreasing(lengths, 2048)
 
