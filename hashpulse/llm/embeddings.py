@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: compared by cosine within the cells of a spherical k-means (Abbas et al., 2023).
 
 Identical vectors are folded into one node first. Each node lives in its nearest cell and also visits
-the cells whose border it is close to, so that a border does not part two close vectors. A crowded cell
-is cut into blocks, and each pair of blocks is one matrix product in one task. A task passes on a count
-of links and one link per node, never the pairs themselves.
+the cells whose border it is close to, so that a border does not part two close vectors. Crowded cells
+are divided again in the same way. A cell is then cut into blocks, and each pair of blocks is one matrix
+product in one task. A task passes on a count of links and one link per node, never the pairs themselves.
 
 The core of a crowded cell, the nodes within half the linking angle of its centroid, are all linked to
 each other. They are counted instead of compared, so a huge group of near copies costs linear work.
@@ -11,26 +11,26 @@ each other. They are counted instead of compared, so a huge group of near copies
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.llm.cells import fit_centroids, nearby_cells, unit_vectors, without_twins
+from hashpulse.llm.cell_tree import CellTree, cell_sizes
+from hashpulse.llm.cells import unit_vectors
 from hashpulse.llm.groups import local_roots, with_component_ids
 from hashpulse.operators.frames import broadcast_if_small, count_per_key, join_skewed, sum_per_key
-from hashpulse.session import discard, materialize, tidy
+from hashpulse.session import materialize, tidy
 
-# The centroids are fitted on at most this many bytes of vectors, and there is one for 8 vectors at most.
-SAMPLE_BYTES = 128 << 20
-_LEAST_PER_CELL, _ENOUGH_PER_CELL = 8, 64
+# One task fits a cell's centroids, on at most this many bytes of its vectors.
+SAMPLE_BYTES = 64 << 20
 
 BLOCK_ROWS = 2048
 
+# From about this size on, dividing a cell copies its vectors less often than pairing its blocks does.
+CELL_ROWS = 8 * BLOCK_ROWS
+
 
 @tidy
 def near_duplicate_vectors(
@@ -39,6 +39,7 @@ def near_duplicate_vectors(
     reach: float | None = None,
     sample_bytes: int = SAMPLE_BYTES,
     block_rows: int = BLOCK_ROWS,
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """Each row's ``vec_id`` with its ``n_links``, its ``component_id`` and whether it is ``kept``.
 
@@ -50,18 +51,17 @@ def near_duplicate_vectors(
     Of two linked vectors in different cells, one is within half the greatest linked distance of their
     border. Vectors look ``reach`` times that far, so 1 provably finds every link. The default, 3 over the
     root of the dimension, covers three standard deviations of a difference in a random direction, at a
-    fraction of the work. Only the fit of the cells is bounded, by ``sample_bytes``.
+    fraction of the work. A cell of more than ``cell_rows`` vectors is divided again. Only the fit of
+    each k-means is bounded, by ``sample_bytes``; every vector is placed and compared.
     """
     usable = F.when(_is_usable(), F.col("embedding")).alias("embedding")
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), usable)
     distinct = count_per_key(vectors.dropna(subset="embedding"), ["embedding"], "copies")
-    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "dimension": F.size("embedding")})
-    nodes = materialize(numbered)
-    placed = materialize(_in_cells(nodes, threshold, reach, sample_bytes))
-    discard(nodes)
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    in_cells = CellTree(threshold, reach, sample_bytes, cell_rows).members(nodes)
 
-    found = materialize(_links(placed, threshold, block_rows))
-    counted = placed.select(*_vector_key(), "node", "copies")
+    found = materialize(_links(in_cells, threshold, block_rows))
+    counted = nodes.select(*_vector_key(), "node", "copies")
     counted = counted.join(sum_per_key(found.drop("root"), ["node"]), "node", "left")
     members = join_skewed(vectors.select("vec_id", *_vector_key()), counted, ["key_1", "key_2"], "left")
     n_links = F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links")
@@ -80,67 +80,22 @@ def _vector_key() -> list[Column]:
     return [F.xxhash64(F.lit(number), "embedding").alias(f"key_{number}") for number in (1, 2)]
 
 
-def _in_cells(nodes: DataFrame, threshold: float, reach: float | None, sample_bytes: int) -> DataFrame:
-    """Add ``home``, ``visits`` and ``is_central``. The commonest dimension gets the cells; any other is one cell."""
-    unplaced = nodes.withColumns({"home": F.lit(0), "visits": F.array().cast("array<int>"), "is_central": F.lit(False)})
-    commonest = nodes.groupBy("dimension").count().orderBy(F.desc("count"), "dimension").first()
-    if commonest is None:
-        return unplaced
-    dimension, count = commonest
-    is_common = F.col("dimension") == dimension
-    fitted = _centroids(nodes.where(is_common), count, max(1, sample_bytes // (8 * dimension)), threshold)
-    centroids = nodes.sparkSession.sparkContext.broadcast(fitted)
-    margin = (min(1, 3 / math.sqrt(dimension)) if reach is None else reach) * math.sqrt(2 - 2 * threshold) / 2
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = unit_vectors(batch["embedding"])
-            home, visits = nearby_cells(vectors, centroids.value, margin)
-            is_central = (vectors * centroids.value[home]).sum(axis=1) >= half_angle_cosine
-            added = {"home": home, "visits": visits, "is_central": is_central}
-            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
-
-    return nodes.where(is_common).mapInArrow(place, unplaced.schema.toNullable()).union(unplaced.where(~is_common))
-
-
-def _centroids(nodes: DataFrame, count: int, most_rows: int, threshold: float) -> np.ndarray:
-    """About the root of ``count`` centroids, which balances the work of placing with that of comparing."""
-    cells = math.isqrt(count)
-    rows = min(most_rows, cells * _ENOUGH_PER_CELL)
-    draw = F.shiftrightunsigned(F.xxhash64("embedding"), 11) / float(1 << 53)
-    candidates = nodes.where(draw <= (1.1 * rows + 40) / count)
-    sample = unit_vectors(candidates.orderBy(draw).limit(rows).select("embedding").toArrow()[0].combine_chunks())
-    seeds = sample[: max(1, min(cells, len(sample) // _LEAST_PER_CELL))]
-    return fit_centroids(sample, without_twins(seeds, threshold))
-
-
-def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+def _links(members: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of a ``node``, a ``root`` that it is connected to, and a number of ``links``; a node may have several."""
-    cell = ["dimension", "cell"]
-    members = placed.withColumn("cell", F.explode(F.array_append("visits", F.col("home"))))
-    at_home = F.col("cell") == F.col("home")
-    is_central = at_home & F.col("is_central")
-    sizes = members.groupBy(*cell).agg(
-        F.count("*").alias("size"),
-        F.count_if(is_central).alias("core_size"),
-        F.sum(F.when(is_central, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(is_central, F.col("node"))).alias("core_root"),
-    )
-    members = members.join(broadcast_if_small(materialize(sizes.where(F.col("size") > block_rows))), cell, "left")
-    in_core = is_central & F.col("size").isNotNull()
+    large = materialize(cell_sizes(members).where(F.col("size") > block_rows))
+    members = members.join(broadcast_if_small(large), "path", "left")
+    in_core = F.col("is_central") & F.col("size").isNotNull()
 
     # The core's blocks are numbered after the others, and are paired only with those.
     blocks = F.greatest(F.ceil((F.col("size") - F.col("core_size")) / block_rows), F.lit(1))
     core_blocks = F.zeroifnull(F.ceil(F.col("core_size") / block_rows))
     block = F.when(in_core, blocks + F.pmod(F.hash("node"), core_blocks)).otherwise(F.pmod(F.hash("node"), blocks))
     partners = F.sequence(F.lit(0), blocks + F.when(in_core, 0).otherwise(core_blocks) - 1)
-    visits = F.when(at_home, F.col("visits")).alias("visits")
     tiles = (
         members.withColumns({"block": block, "partner": F.explode(partners)})
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*cell, "low", "high", "block", "node", "copies", "home", visits, "embedding")
-        .groupBy(*cell, "low", "high")
+        .select("path", "low", "high", "block", "node", "copies", "homes", "visits", "embedding")
+        .groupBy("path", "low", "high")
     )
     compared = tiles.applyInArrow(lambda tile: _links_in_tile(tile, threshold), "node long, root long, links long")
     return compared.union(members.where(in_core).select("node", "core_root", F.col("core_copies") - F.col("copies")))
@@ -148,16 +103,18 @@ def _links(placed: DataFrame, threshold: float, block_rows: int) -> DataFrame:
 
 def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Each node that has links here, with the rows that they lead to and the ``root`` of its group here."""
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    node, copies, home, block = (tile[name].to_numpy() for name in ("node", "copies", "home", "block"))
-    vectors, visits = unit_vectors(tile["embedding"].combine_chunks()), tile["visits"].combine_chunks()
+    path, low, high = (tile[name][0].as_py() for name in ("path", "low", "high"))
+    node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
+    vectors = unit_vectors(tile["embedding"].combine_chunks())
+    at_home = pc.list_element(tile["homes"], len(path) - 1).to_numpy() == path[-1]
     pairs = []
     for own, facing in {(low, high), (high, low)}:
-        residents, others = np.flatnonzero((block == own) & (home == cell)), np.flatnonzero(block == facing)
+        residents, others = np.flatnonzero((block == own) & at_home), np.flatnonzero(block == facing)
         is_link = vectors[residents] @ vectors[others].T >= threshold
-        # A pair counts once: two residents by their order, two that visit each other in the lower cell.
-        is_link &= (home[others] != cell) | (node[residents, None] < node[others])
-        is_link &= ~(_visiting(visits.take(residents), home[others]) & (home[others] < cell))
+        # A pair counts once: two residents by their order, and on each level in the one cell that hosts it.
+        is_link &= ~at_home[others] | (node[residents, None] < node[others])
+        for level in range(1, len(path)):
+            is_link &= _hosting(tile, level, residents, others) | _hosting(tile, level, others, residents).T
         one, other = np.nonzero(is_link)
         pairs.append(np.stack([residents[one], others[other]]).astype(np.int32))
     one, other = np.hstack(pairs)
@@ -166,6 +123,14 @@ def _links_in_tile(tile: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"node": node, "root": roots, "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _hosting(tile: pa.Table, level: int, hosts: np.ndarray, guests: np.ndarray) -> np.ndarray:
+    """A matrix of whether each host meets each guest at its own home. Two that visit each other use the lower cell."""
+    cell = tile["path"][0][level].as_py()
+    home = pc.list_element(tile["homes"], level).to_numpy()
+    visits = pc.list_element(tile["visits"].combine_chunks(), level).take(hosts)
+    return (home[hosts, None] == cell) & ~(_visiting(visits, home[guests]) & (home[guests] < cell))
+
+
 def _visiting(visits: pa.ListArray, cells: np.ndarray) -> np.ndarray:
     """A matrix of whether each list of visits holds each of the cells."""
     visited = visits.flatten().to_numpy()

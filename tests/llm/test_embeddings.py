@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from hashpulse.llm.cell_tree import CellTree, cell_sizes
 from hashpulse.llm.embeddings import near_duplicate_vectors
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import smallest_reachable, with_clashing_columns
@@ -25,6 +27,11 @@ def table(spark, matrix):
     return frame(spark, VECTORS, list(enumerate(matrix.tolist()))).repartition(3)
 
 
+def cells_of(vectors, tree):
+    nodes = vectors.select(F.col("vec_id").alias("node"), F.lit(1).alias("copies"), "embedding")
+    return cell_sizes(tree.members(nodes)).collect()
+
+
 def test_full_reach_finds_every_link_once_although_cells_are_cut_into_blocks(spark):
     make = np.random.default_rng(5)
     spread = unit(make.normal(size=(400, 6)))
@@ -55,6 +62,37 @@ def test_the_default_reach_finds_nearly_all_pairs_at_the_threshold_and_none_belo
     assert links[2000:3000, 1].sum() == 0
 
 
+def test_cells_that_are_divided_again_stay_small_and_count_every_link_once(spark):
+    matrix = unit(np.random.default_rng(8).normal(size=(6000, 4)))
+    vectors = table(spark, matrix)
+    options = {"threshold": 0.995, "reach": 1, "sample_bytes": 8 * 4 * 80, "cell_rows": 150}
+    cells = cells_of(vectors, CellTree(**options))
+    assert max(len(cell.path) for cell in cells) >= 4 and np.median([cell.size for cell in cells]) <= 150
+    found = rows_of(near_duplicate_vectors(vectors, block_rows=64, **options), "vec_id", "n_links")
+    assert found == list(enumerate(((matrix @ matrix.T >= 0.995).sum(axis=1) - 1).tolist()))
+
+
+def test_the_default_reach_keeps_its_recall_over_several_levels(spark):
+    make = np.random.default_rng(9)
+    base = unit(make.normal(size=(2000, 64)))
+    vectors = table(spark, np.vstack([base, turned(make, base, np.full(2000, 0.95 + 1e-9))]))
+    found = near_duplicate_vectors(vectors, sample_bytes=8 * 64 * 200, cell_rows=200)
+    assert np.mean(rows_of(found, "n_links")) >= 0.95
+
+
+def test_every_dimension_gets_cells_of_its_own(spark):
+    make = np.random.default_rng(10)
+    rows = list(enumerate(make.normal(size=(900, 8)).tolist() + make.normal(size=(400, 12)).tolist()))
+    cells = cells_of(frame(spark, VECTORS, rows), CellTree(0.95, None, 1 << 20, 1000))
+    assert [sum(cell.path[0] == dimension for cell in cells) for dimension in (8, 12)] == [30, 20]
+
+
+def test_a_dense_crowd_is_not_divided_in_vain(spark):
+    make = np.random.default_rng(11)
+    crowd = turned(make, unit(np.ones((1500, 64))), np.full(1500, 0.96))
+    assert {len(cell.path) for cell in cells_of(table(spark, crowd), CellTree(0.95, 1, 1 << 20, 100))} == {2}
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = list(enumerate(unusable * 2))
