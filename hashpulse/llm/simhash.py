@@ -27,21 +27,28 @@ HASH_SEED = 42
 # So many shingles are hashed at a time, however long a text is.
 _SHINGLES_AT_ONCE = 1 << 18
 
+# On a grid of 16 segments, two random fingerprints share a cell about once in a million times. Beyond this
+# many, those chance meetings cost more than the twice as many cells of 32 segments, where they all but vanish.
+MANY_FINGERPRINTS = 1 << 28
+
 # Lower case for A to Z, and a space for tab, line feed, vertical tab, form feed and carriage return.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
 
 @tidy
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 16
+    documents: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int | None = None
 ) -> DataFrame:
     """Each row's key with its ``fingerprint``, its ``component_id`` and whether it is ``kept``.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no such link
     is missed. ``component_id`` is the smallest ``doc_id`` that links lead to, and that document is kept.
     All texts without words are linked to each other. Repeated rows each get the same result.
+
+    ``segments`` changes only the work, never the result. By default it follows the number of rows.
     """
     members = materialize(documents.select(*key_columns(), fingerprint("text", shingle_words).alias("node")))
+    segments = segments or (32 if members.count() > MANY_FINGERPRINTS else 16)
     links = close_fingerprints(members.select("node").distinct(), max_distance, segments)
     grouped = with_component_ids(members, links, "doc_id")
     return grouped.select(*KEY, F.col("node").alias("fingerprint"), "component_id", "kept")

@@ -19,7 +19,9 @@ def plain_fingerprint(text):
     return int("0" + "".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits)), 2)
 
 
-def test_groups_equal_those_of_all_pairs(spark, tmp_path):
+@pytest.mark.parametrize("many", [simhash.MANY_FINGERPRINTS, 10], ids=["coarse grid", "fine grid"])
+def test_groups_equal_those_of_all_pairs(spark, tmp_path, monkeypatch, many):
+    monkeypatch.setattr(simhash, "MANY_FINGERPRINTS", many)
     make = random.Random(7)
     originals = [prose(make, 600) for _ in range(12)]
     texts = [f"{text} {ending}" for text in originals for ending in ("", "x", "y z", "a b c d e f")]
