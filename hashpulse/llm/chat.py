@@ -17,10 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.operators.frames import evaluate_once, with_value
+from hashpulse.operators.frames import broadcast_if_small, evaluate_once, with_value
+from hashpulse.session import materialize
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
+# A conversation of more turns than this is formatted in parts, by several tasks.
+TURNS_PER_PART = 4096
+
 # Running sums over an array are worked out in blocks of this many elements.
 _BLOCK = 128
 
@@ -35,7 +39,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """One row per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``.
 
@@ -45,13 +49,15 @@ def format_conversations(
     Rows go by ``turn``, those without one last, and ties by role and text. Repeated rows are all kept.
     A null role or text is empty, and the rows without a ``conv_id`` make one conversation.
 
-    A row has to fit one task. Where a conversation may run away, give ``turns_per_part``: each stretch
-    of that many turn numbers is then formatted by itself, as its own ``part``. Otherwise that is 0.
+    A conversation of more than ``turns_per_part`` rows ``is_split``: its range of turn numbers is cut into
+    equal stretches of that many rows on average. Each is a well-formed text in a row of its own, and ``part``
+    gives their order; for all other conversations it is 0. Rows of one turn number stay together.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    rows = turns.groupBy("conv_id", part.alias("part")).agg(in_order.alias("turns"))
+    key = ["conv_id", "part", "is_split"]
+    rows = _with_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
+    rows = rows.groupBy(*key).agg(in_order.alias("turns"))
     rows = evaluate_once(rows, messages=_merge_same_roles(F.col("turns"))).drop("turns")
     segments = F.transform("messages", lambda message: _segments(message, loss_roles))
     rows = evaluate_once(rows, segments=F.flatten(segments))
@@ -59,10 +65,23 @@ def format_conversations(
     rows = evaluate_once(rows, widths=F.transform(rendered, lambda segment: F.length(segment)))
     spans = F.zip_with("segments", "starts", _loss_span)
     return _with_starts(rows).select(
-        "conv_id", "part", F.array_join(rendered, "").alias("formatted"), F.array_compact(spans).alias("loss_spans")
+        *key, F.array_join(rendered, "").alias("formatted"), F.array_compact(spans).alias("loss_spans")
     )
 
 
+def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part`` and ``is_split``. The long conversations are found without reading any text."""
+    extent = [F.count("*").alias("count"), F.min("turn").alias("first"), F.max("turn").cast("double").alias("last")]
+    extents = turns.groupBy(F.col("conv_id").alias("long_id")).agg(*extent)
+    long = materialize(extents.where(F.col("count") > turns_per_part))
+    if long.isEmpty():
+        return turns.withColumns({"part": F.lit(0).cast("bigint"), "is_split": F.lit(False)})
+    stretch = (F.col("last") - F.col("first") + 1) * turns_per_part / F.col("count")
+    part = F.zeroifnull(F.floor((F.coalesce("turn", "last") - F.col("first")) / stretch))
+    rows = turns.join(broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+    return rows.withColumns({"part": part, "is_split": F.col("count").isNotNull()})
+
+
 def _merge_same_roles(turns: Column) -> Column:
     """One message, a ``role`` with its ``texts``, for each run of turns of one role."""
 

@@ -42,17 +42,30 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the text under the loss mask as they read back."""
+    """Format conversations, and digest the turns and the text under the loss mask as they read back.
+
+    A long conversation is formatted and read back in parts. Only its digest, which SHA-256 cannot
+    put together from those of parts, needs the plain text of all of them in one row.
+    """
     rows = chat.read_back(chat.format_conversations(turns))
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    loss_text = F.array_join("loss_texts", "")
-    return rows.select(
+    texts = {"listed": F.array_join(listed, ""), "loss_text": F.array_join("loss_texts", "")}
+    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted")}
+    whole = rows.where("NOT is_split").withColumns(texts | counts).select("conv_id", *texts, *counts)
+
+    def joined(text: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("part", text.alias("text"))))["text"], "")
+
+    if not (parts := rows.where("is_split")).isEmpty():
+        rejoined = [joined(text) for text in texts.values()] + [F.sum(count) for count in counts.values()]
+        whole = whole.union(parts.groupBy("conv_id").agg(*rejoined))
+    return whole.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length(loss_text).cast("bigint").alias("loss_chars"),
-        F.sha2(loss_text, 256).alias("loss_sha256"),
-        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        "n_turns",
+        F.sha2("listed", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 
 from hashpulse.llm import chat, queries
 from tests.helpers import frame, rows_of
@@ -49,6 +50,32 @@ def test_a_runaway_conversation_is_formatted_in_parts(spark):
     assert rows_of(parts, "part", "loss_texts") == [(0, ["0", "1"]), (1, ["2", "3"]), (2, ["4"])]
 
 
+def test_only_long_conversations_are_split_however_their_turns_are_numbered(spark):
+    rows = [(None, 10**15 * turn, "user", str(turn)) for turn in range(-5, 5)] + [(None, None, "user", "last")]
+    rows += [(1, -(2**63), "user", "a"), (1, 2**63 - 1, "user", "b")] + [(2, None, "user", "tied")] * 5
+    parts = chat.read_back(chat.format_conversations(frame(spark, TURNS, rows), turns_per_part=4))
+    assert rows_of(parts, "conv_id", "part", "is_split", "turns.text") == [
+        (None, 0, True, ["-5", "-4", "-3", "-2"]),
+        (None, 1, True, ["-1", "0", "1"]),
+        (None, 2, True, ["2", "3", "4", "last"]),
+        (1, 0, False, ["a", "b"]),
+        (2, 0, True, ["tied"] * 5),
+    ]
+
+
+def test_digests_cover_all_the_parts_of_a_runaway_conversation(spark):
+    said = [(["user", "assistant"][turn % 3 > 0], f"<|{turn}") for turn in range(3 * chat.TURNS_PER_PART)]
+    conversations = {1: said, 2: said[:4]}
+    rows = [(conv_id, turn, *spoken) for conv_id, turns in conversations.items() for turn, spoken in enumerate(turns)]
+    digests = queries.conversation_digests(frame(spark, TURNS, rows[::-1])).collect()
+    assert sorted(row.conv_id for row in digests) == [1, 2]
+    for row in digests:
+        turns = conversations[row.conv_id]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns).encode()
+        loss = "".join(text for role, text in turns if role == "assistant").encode()
+        assert row[1:5] == (len(turns), sha256(listed).hexdigest(), len(loss), sha256(loss).hexdigest())
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert queries.conversation_digests(frame(spark, TURNS, [])).collect() == []
 
