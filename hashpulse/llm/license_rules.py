@@ -6,18 +6,26 @@ place of all punctuation but the dots in version numbers.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 # From the freest to the most restricted.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "restricted", "proprietary")
 
-# The words with which a notice puts a work under a licence, up to the licence's name.
+# These words join a further licence to a notice. They count only after one, in the same sentence.
+CONJUNCTIONS = ("or", "and")
+
+# The words with which a notice puts a work under a licence, or links to one, up to the licence's name.
 _GRANT = (
-    r"(?:(?:licensed|released|distributed|available|published|provided|covered|governed|modify it)"
-    r"(?: to you)? (?:under|by)|subject to|spdx license identifier)"
-    r"(?: the terms(?: and conditions)? of)?(?: the| an?)?"
+    r"(?:(?:licensed|released|distributed|available|published|provided|covered|governed|modify (?:it|this document))"
+    r"(?: to you)? under|(?:covered|governed) by|subject to|spdx license identifier"
+    rf"|(?:opensource|spdx|gnu) org licenses?(?: old licenses)?|(?:{'|'.join(CONJUNCTIONS)})(?: under)?)"
+    r"(?: the terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| an?)?"
 )
 _GNU = rf"{_GRANT}(?: gnu)?"
+
+# What follows a licence's name in the title of its full text: a version and a date.
+_TITLE = r"(?= license version [\d.]+ (?:\d+ )?(?:january|february|june|november) \d{4})"
 _NUMBER = r"(?:(?<=gpl)|(?<=version )|(?<=license )|(?<=apache )|(?<=pl )|\bv ?)v?"
 
 
@@ -30,6 +38,26 @@ class Rule:
     sentences: tuple[str, ...]
 
 
+# Licences that only a notice tells: the name, the category, how a notice spells the name, and the versions.
+_NAMED = (
+    ("0BSD", "permissive", r"0bsd|zero clause bsd|bsd zero clause", ()),
+    ("AFL", "permissive", r"academic free|afl(?= \d)", ("2.1", "3.0")),
+    ("Artistic", "permissive", r"artistic(?= \d| license (?:version |v)?\d)", ("1.0", "2.0")),
+    ("BSL", "permissive", r"boost software|bsl(?= 1\.0)", ("1.0",)),
+    ("BUSL", "restricted", r"business source|busl", ("1.1",)),
+    ("CDDL", "copyleft", r"common development and distribution|cddl", ("1.0", "1.1")),
+    ("Elastic", "restricted", r"elastic(?= license| 2\.0)", ("2.0",)),
+    ("EPL", "copyleft", r"eclipse public|epl(?= v?\d| license)", ("1.0", "2.0")),
+    ("EUPL", "copyleft", r"european union public(?= license)|eupl", ("1.1", "1.2")),
+    ("ODbL", "copyleft", r"(?:open data commons )?open database(?= license)|odbl", ("1.0",)),
+    ("OFL", "copyleft", r"(?:sil )?(?:open font|ofl)", ("1.0", "1.1")),
+    ("OGL-UK", "permissive", r"open government(?= license)|ogl uk", ("1.0", "2.0", "3.0")),
+    ("PSF", "permissive", r"python software foundation(?= license)|psf(?= license| 2\.0)", ("2.0",)),
+    ("SSPL", "restricted", r"server side public|sspl", ("1.0",)),
+    ("WTFPL", "permissive", r"wtfpl", ()),
+    ("Zlib", "permissive", r"zlib", ()),
+)
+
 # Sentences, or their telling parts, that are evidence by themselves.
 SENTENCES = {
     "all-rights-reserved": (
@@ -38,8 +66,8 @@ SENTENCES = {
     "public-domain": r"(?:is|are|been|hereby) (?:placed |released |dedicated )?(?:in|into|to) the public domain",
     "unlicense-grant": r"this is free and unencumbered software released into the public domain",
     "unlicense-notice": rf"{_GRANT} unlicense",
-    "cc0-notice": rf"{_GRANT} (?:cc0|creative commons (?:zero|cc0))",
-    "cc-by-notice": rf"{_GRANT} (?:cc by|creative commons (?:cc by|by|attribution))",
+    "cc0-notice": rf"{_GRANT} (?:cc0|creative commons (?:zero|cc0))|creativecommons org publicdomain zero",
+    "cc-by-notice": rf"{_GRANT} (?:cc by|creative commons (?:cc by|by|attribution))|creativecommons org licenses by",
     "mit-notice": rf"{_GRANT} (?:mit|expat)",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit-condition": r"the above copyright notice and this permission notice shall be included in all copies",
@@ -52,11 +80,19 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd-endorsement": r"be used to endorse or promote products derived from this software without",
-    "apache-notice": rf"{_GRANT} apache",
+    "zlib-origin": r"the origin of this software must not be misrepresented",
+    "zlib-altered": r"altered source versions must be plainly marked as such",
+    "boost-grant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
+    "apache-notice": rf"{_GRANT} apache(?! software foundation)|apache{_TITLE}|apache org licenses(?= license \d)",
     "mpl-notice": rf"{_GRANT} (?:mozilla public|mpl)",
-    "agpl-notice": rf"{_GNU} (?:affero general public|agpl)",
-    "lgpl-notice": rf"{_GNU} (?:(?:lesser|library) general public|lgpl)",
-    "gpl-notice": rf"{_GNU} (?:general public|gpl)",
+    "agpl-notice": rf"{_GNU} (?:affero general public|agpl)|gnu affero general public{_TITLE}",
+    "lgpl-notice": (
+        rf"{_GNU} (?:(?:lesser|library) general public|lgpl)|gnu (?:lesser|library) general public{_TITLE}"
+    ),
+    "gpl-notice": rf"{_GNU} (?:general public|gpl)|gnu general public{_TITLE}",
+    "gfdl-notice": rf"{_GNU} (?:free documentation(?= license)|gfdl)|gnu free documentation{_TITLE}",
+    **{f"{name.lower()}-notice": rf"{_GRANT} (?:{spelling})" for name, _, spelling, _ in _NAMED},
+    "bsd-notice": rf"{_GRANT} bsd",
     "no-warranty": r"software is provided (?:by .{1,80} )?as is|distributed in the hope that it will be useful",
 }
 
@@ -65,16 +101,16 @@ QUALIFIERS = {
     "non-commercial": r"\b(?:nc|non ?commercial)\b",
     "no-derivatives": r"\b(?:nd|no ?deriv(?:s|atives?))\b",
     "share-alike": r"\b(?:sa|share ?alike)\b",
-    "v2.1": r"(?<![\d.])2\.1\b",
-    "v2.5": r"(?<![\d.])2\.5\b",
+    **{f"v{version}": rf"(?<![\d.]){re.escape(version)}\b" for version in ("1.1", "1.2", "1.3", "2.1", "2.5")},
     **{f"v{major}.0": rf"(?<![\d.]){major}\.0\b|{_NUMBER}{major}\b(?!\.)" for major in (1, 2, 3, 4)},
     "or-later": r"\bor(?: at your option)?(?: any)? later\b",
 }
 
 # Every known sentence has one of these words, so a text or sentence without any need not be normalised.
 KEYWORDS = (
-    r"\b(?:reserved|vorbehalten|droits|reservados|domain|software|unlicen[cs]e|cc0?|commons|mit|expat|isc|bsd|apache"
-    r"|mozilla|mpl|[al]?gpl|public|permission|redistributions?|advertising|distributed)(?:v?\d|\b)"
+    r"\b(?:reserved|vorbehalten|droits|reservados|domain|software|public|permission|redistributions?|advertising"
+    r"|distributed|(?:un)?licen[cs]e[ds]?|cc0?|(?:creative)?commons|mit|expat|isc|0?bsd|apache|mozilla|mpl|[al]?gpl"
+    r"|gfdl|afl|artistic|bu?sl|cddl|elastic|eu?pl|odbl|ofl|ogl|psf|sspl|wtfpl|zlib)(?:v?\d|\b)"
 )
 
 # Creative Commons: the conditions besides attribution, their suffix in the licence's name, and their category.
@@ -112,13 +148,22 @@ RULES = (
     Rule("BSD-2-Clause", "permissive", ("bsd-grant", "bsd-source", "bsd-binary", "no-warranty?")),
     Rule("BSD-3-Clause", "permissive", ("bsd-3-notice",)),
     Rule("BSD-2-Clause", "permissive", ("bsd-2-notice",)),
+    Rule("BSD", "permissive", ("bsd-notice",)),
     Rule("MIT", "permissive", ("mit-grant", "mit-condition", "no-warranty?")),
     Rule("MIT-0", "permissive", ("mit-grant", "no-warranty")),
     Rule("MIT", "permissive", ("mit-notice",)),
     Rule("ISC", "permissive", ("isc-grant", "no-warranty?")),
     Rule("ISC", "permissive", ("isc-notice",)),
+    Rule("Zlib", "permissive", ("zlib-origin", "zlib-altered")),
+    Rule("BSL-1.0", "permissive", ("boost-grant", "no-warranty?")),
     *_versions("Apache", "permissive", ("apache-notice",), "2.0"),
-    *_versions("MPL", "copyleft", ("mpl-notice",), "2.0"),
+    *_versions("MPL", "copyleft", ("mpl-notice",), "1.1", "2.0"),
+    *(
+        rule
+        for name, category, _, versions in _NAMED
+        for rule in _versions(name, category, (f"{name.lower()}-notice",), *versions)
+    ),
+    *_gnu_versions("GFDL", "1.1", "1.2", "1.3"),
     *_gnu_versions("AGPL", "3.0"),
     *_gnu_versions("LGPL", "2.0", "2.1", "3.0"),
     *_gnu_versions("GPL", "1.0", "2.0", "3.0"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from hashpulse.llm.batches import per_text
-from hashpulse.llm.license_rules import CATEGORIES, KEYWORDS, QUALIFIERS, RULES, SENTENCES, Rule
+from hashpulse.llm.license_rules import CATEGORIES, CONJUNCTIONS, KEYWORDS, QUALIFIERS, RULES, SENTENCES, Rule
 
 # So many sentences that are not known may lie between two sentences of a rule.
 MAX_GAP = 2
@@ -27,6 +27,7 @@ MAX_GAP = 2
 # A sentence runs over wrapped lines, and ends at a line without words or at a stop that ends no short form.
 _SENTENCE_END = re.compile(r"(?<!\b[vV])(?<!\b[vV]er)[.!?](?=\s|$)|\n[^\w\n]*(?=\n)")
 _NO_WORD = re.compile(r"(?:[^\w.]|_|(?<!\d)\.|\.(?!\d))+")
+_FIELD = re.compile(r"\blicense[\"']? ?[:=]")
 _DENIED = re.compile(r"\b(?:not|never|no longer|isn t|aren t)(?: be| been)? $")
 _KNOWN = re.compile(r"\b(?:" + "|".join(f"({pattern})" for pattern in SENTENCES.values()) + r")(?:\b|(?=v?\d))")
 _KEYWORD = re.compile(KEYWORDS, re.IGNORECASE)
@@ -77,9 +78,12 @@ def _scan(texts: pa.Array) -> pa.Array:
 
 
 def normalise(sentence: str) -> str:
-    """A sentence without what wrapping, comment marks, case, punctuation and spelling do to it."""
+    """A sentence without what wrapping, comment marks, case, punctuation and spelling do to it.
+
+    The short forms "2.0+" and "License:" are spelt out, since their meaning lies in their marks.
+    """
     plain = re.sub(r"(?<=\d)\+", " or later ", sentence.lower().replace("licenc", "licens"))
-    return _NO_WORD.sub(" ", plain).strip()
+    return _NO_WORD.sub(" ", _FIELD.sub("license licensed under ", plain)).strip()
 
 
 def mentions(text: str) -> Iterator[Mention]:
@@ -88,12 +92,15 @@ def mentions(text: str) -> Iterator[Mention]:
     for number, end in enumerate([*(stop.end() for stop in _SENTENCE_END.finditer(text)), len(text)]):
         raw = text[start:end]
         sentence = normalise(raw) if _KEYWORD.search(raw) else ""
-        known = list(_KNOWN.finditer(sentence))
+        known, has_notice = list(_KNOWN.finditer(sentence)), False
         for match, until in zip(known, [*(later.start() for later in known[1:]), len(sentence)]):
-            if _DENIED.search(sentence, max(match.start() - 20, 0), match.start()):
+            joins_nothing = not has_notice and match[0].partition(" ")[0] in CONJUNCTIONS
+            if joins_nothing or _DENIED.search(sentence, max(match.start() - 20, 0), match.start()):
+                has_notice = False
                 continue
             identifiers = [_SENTENCE_IDS[match.lastindex - 1]]
             if identifiers[0].endswith("-notice"):
+                has_notice = True
                 details = _QUALIFIER.finditer(sentence, match.end(), until)
                 identifiers += dict.fromkeys(_QUALIFIER_IDS[detail.lastindex - 1] for detail in details)
             yield from (Mention(identifier, number, end - len(raw.lstrip()), end) for identifier in identifiers)

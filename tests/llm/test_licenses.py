@@ -31,6 +31,25 @@ CASES = {
     f"All rights reserved.\n{GRANT}{SOURCE}{BINARY}": (["BSD-2-Clause"], "permissive"),
     f"{GRANT}{SOURCE}{BINARY}{ENDORSE}": (["BSD-3-Clause"], "permissive"),
     f"{MIT}\nThe pictures are available under CC BY-ND 2.0.": (["CC-BY-ND-2.0", "MIT"], "restricted"),
+    "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007": (["GPL-3.0-only"], "copyleft"),
+    "Apache License\nVersion 2.0, January 2004": (["Apache-2.0"], "permissive"),
+    "See https://creativecommons.org/licenses/by-nc-sa/4.0/ for more.": (["CC-BY-NC-SA-4.0"], "restricted"),
+    "<https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html>": (["LGPL-2.1-only"], "copyleft"),
+    '{"name": "x", "license": "MIT"}': (["MIT"], "permissive"),
+    "Name: x\nLicense: EPL-2.0": (["EPL-2.0"], "copyleft"),
+    "SPDX-License-Identifier: MIT OR Apache-2.0": (["Apache-2.0", "MIT"], "permissive"),
+    "Dual licensed under the GPL and the Mozilla Public License 1.1.": (["GPL", "MPL-1.1"], "copyleft"),
+    "Use of this code is governed by a BSD-style license.": (["BSD"], "permissive"),
+    "You may modify this document under the terms of the GNU Free Documentation License, Version 1.3\n"
+    "or any later version.": (["GFDL-1.3-or-later"], "copyleft"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "All content is available under the Open Government Licence v3.0.": (["OGL-UK-3.0"], "permissive"),
+    "Licensed under the Server Side Public License, version 1.": (["SSPL-1.0"], "restricted"),
+    "1. The origin of this software must not be misrepresented.\n2. Altered source versions must be plainly\n"
+    "marked as such, and not as the original software.": (["Zlib"], "permissive"),
+    "Published by the MIT Press. Servers are provided by Apache. We use Linux and BSD.": ([], "none"),
+    "The GNU General Public License version 3 is long. It is covered by artistic licence.": ([], "none"),
+    "It is not released under the GPL or the MIT License.": ([], "none"),
     f"{GRANT}{BINARY}{SOURCE}": ([], "unclear"),
     f"{GRANT}{SOURCE} One. Two. Three. {BINARY}": ([], "unclear"),
     "This is not licensed under the GPL. She studied at MIT, under a driving licence.": ([], "none"),
@@ -53,6 +72,12 @@ def test_rules_name_only_known_sentences():
     assert {name.removesuffix("?") for rule in RULES for name in rule.sentences} == {*SENTENCES, *QUALIFIERS}
 
 
+def test_an_identifier_line_names_its_licence():
+    for name in {rule.license for rule in RULES if rule.sentences[0].endswith("-notice") and len(rule.sentences) > 1}:
+        found = list(licenses.mentions(f"# SPDX-License-Identifier: {name}"))
+        assert [finding[0] for finding in licenses.match_rules(found)] == [name]
+
+
 def test_evidence_at_the_end_of_a_long_text_in_repeated_rows_with_clashing_columns(spark):
     text = f"😀 {long_text()}\nReleased under the\nMIT License. Bye."
     rows = licenses.scan_licenses(with_clashing_columns(frame(spark, DOCUMENTS, [(None, text)] * 2)))
