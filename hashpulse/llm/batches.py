@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Texts are worked on about this many bytes at a time. A longer text is still taken whole.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark hand over a slice at a time, unless the session says otherwise. Its default is 16 times as much."""
+    """Have Spark hand over a slice at a time, unless the session says otherwise. Its default is 64 times as much."""
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, str(SLICE_BYTES))
