@@ -13,6 +13,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,12 +76,13 @@ def _name_blocks(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Labelled rows of two kinds: each different ``block`` of a slice, and each text with the labels of its ``parts``.
+    """Labelled rows of two kinds: each new ``block`` of a slice, and each text with the labels of its ``parts``.
 
-    A block that a third of the corpus shares is thus passed on once per slice, and the texts that hold
-    it ask for its name under as many different labels.
+    A block keeps the label that it had in the slice before. One that a third of the corpus shares is thus
+    passed on once per task, and the texts that hold it ask for its name under as many different labels.
     """
     label = TaskContext.get().partitionId() << _LABEL_BITS
+    earlier = pa.table({"label": pa.array([], pa.int64()), "block": pa.array([], pa.binary())})
     for batch in bounded(batches):
         data, bounds = bytes_of(batch["text"])
         counts = np.maximum(-(-np.diff(bounds) // width), 1)
@@ -88,10 +90,13 @@ def _cut(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBat
         blocks = cut_at(data, np.append(bounds[text] + number * width, len(data))).dictionary_encode()
         labels = label + np.arange(len(blocks.dictionary) + len(batch))
         label += len(labels)
-        parts = pa.ListArray.from_arrays(offsets_of(counts), labels[blocks.indices.to_numpy()])
-        block_labels, text_labels = np.split(labels, [len(blocks.dictionary)])
+        new_labels, text_labels = np.split(labels, [len(blocks.dictionary)])
+        seen_at = pc.index_in(blocks.dictionary, earlier["block"])
+        block_labels = pc.coalesce(earlier["label"].take(seen_at), new_labels).combine_chunks()
+        earlier = pa.table({"label": block_labels, "block": blocks.dictionary})
+        parts = pa.ListArray.from_arrays(offsets_of(counts), block_labels.take(blocks.indices))
         kinds = [
-            pa.table({"label": block_labels, "block": blocks.dictionary}),
+            earlier.filter(seen_at.is_null()),
             pa.table({"label": text_labels, "doc_id": batch["doc_id"], "digest": batch["digest"], "parts": parts}),
         ]
         yield from pa.concat_tables(kinds, promote_options="default").to_batches()

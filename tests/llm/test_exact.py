@@ -44,3 +44,10 @@ def test_long_texts_odd_ids_and_clashing_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert exact.exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_blocks_keep_their_names_from_one_slice_to_the_next(spark):
+    texts = [f"shared start {n % 2} {n % 11 if n % 3 else ''}" for n in range(200)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = rows_of(exact.exact_duplicates(documents(spark, texts), block_bytes=5), "doc_id", "keep_id")
+    assert found == [(n, texts.index(text)) for n, text in enumerate(texts)]
