@@ -25,7 +25,8 @@ from hashpulse.llm.documents import KEY, apply_decisions, key_columns, whole_tex
 from hashpulse.operators.frames import join_skewed, with_value
 from hashpulse.session import materialize, tidy
 
-MIN_LINES, MIN_WORDS = 2, 50
+# Boilerplate is mostly one short line between a document's own, so by default every line is a window.
+MIN_LINES, MIN_WORDS = 1, 50
 
 _EXTENSION = pa.struct([("first_line", pa.int32()), ("last_line", pa.int32()), ("run", pa.int64())])
 _POSITIONS = """
@@ -63,6 +64,9 @@ def repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES, min_words:
     alone. Lines end at a line feed and are compared without the white space around them. Blank lines
     are skipped, and go with the line before them. A run's first occurrence, by id and then by line,
     is no repeat; so every different line survives somewhere. Rows equal in id and text are one document.
+
+    By default a line survives exactly once. A larger ``min_lines`` spares short lines that repeat alone,
+    be it by chance or as boilerplate.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("a run has at least one line and one word")

@@ -45,10 +45,24 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     make = random.Random(11)
     passage, own = prose(make, 60), [(prose(make, 20), prose(make, 20)) for _ in range(600)]
     texts = [f"{start}\n{passage}\n{end}\nA short common line." for start, end in own]
-    expected = [texts[0], *(text.replace(f"{passage}\n", "") for text in texts[1:])]
+    expected = [texts[0], *(f"{start}\n{end}" for start, end in own[1:])]
     assert rows_of(lines.without_repeated_runs(documents(spark, texts), report=False)) == list(enumerate(expected))
 
 
+def test_a_short_line_that_repeats_alone_stays_only_where_it_first_occurs(spark):
+    # The texts are made up for the test.
+    texts = ["a\nShare this.\nb", "c\n Share this.\nd\nShare this.", "e\nf\ne"]
+    cleaned = lines.without_repeated_runs(documents(spark, texts))
+    assert rows_of(cleaned) == [(0, texts[0], []), (1, "c\nd", [1, 3]), (2, "e\nf", [2])]
+
+
+def test_a_passage_that_begins_and_ends_inside_lines_loses_its_whole_line(spark):
+    make = random.Random(12)
+    start, inner, end = (prose(make, 20) for _ in range(3))
+    texts = [f"{own} {start}\n{inner}\n{end} {own}" for own in ("One.", "Two.")]
+    assert rows_of(lines.repeated_lines(documents(spark, texts)), "doc_id", "lines") == [(1, [1])]
+
+
 def test_nulls_long_texts_repeated_rows_and_clashing_columns(spark):
     book = long_text().replace(". ", ".\n")
     rows = [(None, "a\nb\nc"), (1, None), (2, ""), (3, "a\nb"), (3, "a\nb"), (4, book), (5, f"new\n{book}")]
