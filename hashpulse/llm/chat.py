@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.operators.frames import broadcast_if_small, evaluate_once, with_value
@@ -50,36 +50,50 @@ def format_conversations(
     A null role or text is empty, and the rows without a ``conv_id`` make one conversation.
 
     A conversation of more than ``turns_per_part`` rows ``is_split``: its range of turn numbers is cut into
-    equal stretches of that many rows on average. Each is a well-formed text in a row of its own, and ``part``
-    gives their order; for all other conversations it is 0. Rows of one turn number stay together.
+    equal stretches of that many rows on average. Each has a row of its own, with spans that count from its start,
+    and in the order of ``part`` their texts add up to the unsplit one. For all other conversations ``part`` is 0.
+    Rows of one turn number stay together. A part may begin inside a message, whose role is its ``role_before``.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    key = ["conv_id", "part", "is_split"]
-    rows = _with_parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
-    rows = rows.groupBy(*key).agg(in_order.alias("turns"))
+    rows = _parts(turns.select("conv_id", "turn", "role", "text"), turns_per_part)
     rows = evaluate_once(rows, messages=_merge_same_roles(F.col("turns"))).drop("turns")
-    segments = F.transform("messages", lambda message: _segments(message, loss_roles))
+    segments = F.transform("messages", lambda message, place: _segments(message, place, loss_roles))
     rows = evaluate_once(rows, segments=F.flatten(segments))
     rendered = F.transform("segments", lambda segment: F.concat(segment["lead"], segment["text"], segment["tail"]))
     rows = evaluate_once(rows, widths=F.transform(rendered, lambda segment: F.length(segment)))
     spans = F.zip_with("segments", "starts", _loss_span)
+    key = ["conv_id", "part", "is_split", "role_before"]
     return _with_starts(rows).select(
         *key, F.array_join(rendered, "").alias("formatted"), F.array_compact(spans).alias("loss_spans")
     )
 
 
-def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``is_split``. The long conversations are found without reading any text."""
+def _parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The sorted ``turns`` of each ``part``, with ``is_split`` and the ``role_before`` and ``role_after`` it.
+
+    The long conversations are found without reading any text.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    order = [F.isnull("turn"), "turn", role]
+    in_order = F.sort_array(F.collect_list(F.struct(*order, text))).alias("turns")
     extent = [F.count("*").alias("count"), F.min("turn").alias("first"), F.max("turn").cast("double").alias("last")]
     extents = turns.groupBy(F.col("conv_id").alias("long_id")).agg(*extent)
     long = materialize(extents.where(F.col("count") > turns_per_part))
     if long.isEmpty():
-        return turns.withColumns({"part": F.lit(0).cast("bigint"), "is_split": F.lit(False)})
+        alone = dict.fromkeys(["role_before", "role_after"], F.lit(None).cast("string"))
+        whole = turns.groupBy("conv_id").agg(in_order)
+        return whole.withColumns({"part": F.lit(0).cast("bigint"), "is_split": F.lit(False), **alone})
     stretch = (F.col("last") - F.col("first") + 1) * turns_per_part / F.col("count")
     part = F.zeroifnull(F.floor((F.coalesce("turn", "last") - F.col("first")) / stretch))
     rows = turns.join(broadcast_if_small(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
-    return rows.withColumns({"part": part, "is_split": F.col("count").isNotNull()})
+    rows = rows.withColumns({"part": part, "is_split": F.col("count").isNotNull()})
+
+    ends = [F.min(F.struct(*order))["role"].alias("opening"), F.max(F.struct(*order))["role"].alias("closing")]
+    borders = rows.where("is_split").groupBy("long_id", F.col("part").alias("long_part")).agg(*ends)
+    by_part = Window.partitionBy("long_id").orderBy("long_part")
+    around = {"role_before": F.lag("closing").over(by_part), "role_after": F.lead("opening").over(by_part)}
+    neighbours = broadcast_if_small(materialize(borders.withColumns(around).drop("opening", "closing")))
+    is_same_part = F.col("conv_id").eqNullSafe(F.col("long_id")) & (F.col("part") == F.col("long_part"))
+    return rows.groupBy("conv_id", "part", "is_split").agg(in_order).join(neighbours, is_same_part, "left")
 
 
 def _merge_same_roles(turns: Column) -> Column:
@@ -96,15 +110,24 @@ def _merge_same_roles(turns: Column) -> Column:
     return F.zip_with(starts, F.slice(starts, 2, F.size(turns)), message)
 
 
-def _segments(message: Column, loss_roles: Sequence[str]) -> Column:
-    """Each escaped ``text`` of a message, with the template's ``lead`` before it and ``tail`` after it."""
-    header = F.concat(F.lit(START), F.url_encode(message["role"]), F.lit("\n"))
+def _header(role: Column) -> Column:
+    return F.concat(F.lit(START), F.url_encode(role), F.lit("\n"))
+
+
+def _segments(message: Column, place: Column, loss_roles: Sequence[str]) -> Column:
+    """Each escaped ``text`` of a message, with the template's ``lead`` before it and ``tail`` after it.
+
+    ``place`` is its index in ``messages``. One that goes on across a part's border has no header or end there.
+    """
+    opens = (place > 0) | ~message["role"].eqNullSafe(F.col("role_before"))
+    closes = (place < F.size("messages") - 1) | ~message["role"].eqNullSafe(F.col("role_after"))
+    header = _header(message["role"])
 
     def segment(text: Column, index: Column) -> Column:
         return F.struct(
-            F.when(index == 0, header).otherwise(SEPARATOR).alias("lead"),
+            F.when((index == 0) & opens, header).otherwise(SEPARATOR).alias("lead"),
             escape(text).alias("text"),
-            F.when(index == F.size(message["texts"]) - 1, END).otherwise("").alias("tail"),
+            F.when((index == F.size(message["texts"]) - 1) & closes, END).otherwise("").alias("tail"),
             message["role"].isin(list(loss_roles)).alias("has_loss"),
         )
 
@@ -147,7 +170,9 @@ def read_back(formatted: DataFrame) -> DataFrame:
         stretch = F.substring(wide, 4 * span["start"] - 3, 4 * span["length"] + 4)
         return unescape(F.substring(F.decode(stretch, "UTF-32"), 2, span["length"]))
 
-    messages = F.filter(F.split("formatted", re.escape(START)), lambda message: message != "")
+    reopened = F.concat(_header(F.col("role_before")), F.substr("formatted", F.lit(len(SEPARATOR) + 1)))
+    headed = F.when(F.col("formatted").startswith(SEPARATOR), reopened).otherwise(F.col("formatted"))
+    messages = F.filter(F.split(headed, re.escape(START)), lambda message: message != "")
     turns = F.flatten(F.transform(F.transform(messages, lambda message: F.split(message, "\n", 2)), turns_of))
     # With four bytes for every code point, a span is found without scanning the text before it.
     encoded = F.encode("formatted", "UTF-32")

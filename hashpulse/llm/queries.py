@@ -44,13 +44,14 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and the text under the loss mask as they read back.
 
-    A long conversation is formatted and read back in parts. Only its digest, which SHA-256 cannot
-    put together from those of parts, needs the plain text of all of them in one row.
+    A long conversation is formatted and read back in parts. Only its two digests, which SHA-256 cannot
+    put together from those of parts, need the plain text of all of them in one row.
     """
     rows = chat.read_back(chat.format_conversations(turns))
     listed = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     texts = {"listed": F.array_join(listed, ""), "loss_text": F.array_join("loss_texts", "")}
-    counts = {"n_turns": F.size("turns"), "formatted_chars": F.length("formatted")}
+    loss_chars = F.aggregate("loss_texts", F.lit(0).cast("bigint"), lambda total, text: total + F.length(text))
+    counts = {"n_turns": F.size("turns"), "loss_chars": loss_chars, "formatted_chars": F.length("formatted")}
     whole = rows.where("NOT is_split").withColumns(texts | counts).select("conv_id", *texts, *counts)
 
     def joined(text: Column) -> Column:
@@ -63,7 +64,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         "conv_id",
         "n_turns",
         F.sha2("listed", 256).alias("turns_sha256"),
-        F.length("loss_text").cast("bigint").alias("loss_chars"),
+        "loss_chars",
         F.sha2("loss_text", 256).alias("loss_sha256"),
         "formatted_chars",
     )

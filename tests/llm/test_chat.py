@@ -76,6 +76,30 @@ def test_digests_cover_all_the_parts_of_a_runaway_conversation(spark):
         assert row[1:5] == (len(turns), sha256(listed).hexdigest(), len(loss), sha256(loss).hexdigest())
 
 
+def test_parts_add_up_to_the_unsplit_conversation(spark):
+    make, roles = random.Random(4), ["user", "assistant", "assistant", None, "odd\n+"]
+    numbers = [*range(20), *range(60, 80), None]
+    rows = [(make.choice([1, None]), *map(make.choice, (numbers, roles, FRAGMENTS))) for _ in range(120)]
+    rows += [(2, turn, "assistant", "") for turn in range(10)] + [(3, 0, "user", "short")]
+
+    def added_up(turns_per_part):
+        parts = chat.read_back(chat.format_conversations(frame(spark, TURNS, rows), turns_per_part=turns_per_part))
+        whole = {}
+        for row in parts.orderBy("part").collect():
+            formatted, turns, loss_texts = whole.get(row.conv_id, ("", [], []))
+            whole[row.conv_id] = (formatted + row.formatted, turns + row.turns, loss_texts + row.loss_texts)
+        return whole
+
+    assert added_up(3) == added_up(len(rows))
+
+
+def test_a_runaway_monologue_counts_as_one_message(spark):
+    count = chat.TURNS_PER_PART + 1
+    turns = frame(spark, TURNS, [(1, turn, "assistant", "a") for turn in range(count)])
+    formatted = f"{chat.START}assistant\n{chat.SEPARATOR.join('a' * count)}{chat.END}"
+    assert rows_of(queries.conversation_digests(turns), "loss_chars", "formatted_chars") == [(count, len(formatted))]
+
+
 def test_an_empty_table_gives_no_conversations(spark):
     assert queries.conversation_digests(frame(spark, TURNS, [])).collect() == []
 
