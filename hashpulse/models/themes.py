@@ -1,6 +1,6 @@
 """Themes as communities of words that are used together.
 
-Every word is linked to the words that it stands near most surprisingly often. Labels then spread along
+Every word is linked to all the words that it stands near surprisingly often. Labels then spread along
 those links (Raghavan et al., 2007), so the number of themes is not fixed and a small one has its own label.
 Lines, and through them hashtags, go to the theme that their words speak for most.
 """
@@ -15,18 +15,14 @@ from pyspark.sql import functions as F
 from hashpulse.models.association import content_words, hashtags, surprise
 from hashpulse.operators.frames import count_per_key, join_aggregate, last_per_key, sum_per_key, top_per_group
 from hashpulse.operators.topics import TopicRules
-from hashpulse.session import materialize, tidy
+from hashpulse.session import discard, materialize, tidy
 
 # Words are near each other up to this distance, so the work grows in step with a line's length.
 NEAR_WORDS = 8
 
-LINKS_PER_WORD = 12
-
 # A link has to be so surprising that chance alone would make about this many, however large the feed.
 _CHANCE_LINKS = 100
 
-_SPREADING_STEPS = 6
-
 # Fewer words than this are a set phrase, and no theme.
 _MIN_WORDS = 4
 
@@ -66,7 +62,7 @@ def discover_themes(lines: DataFrame, rules: TopicRules, shown: int = 10) -> Dat
 
 
 def _links(texts: DataFrame) -> DataFrame:
-    """Each ``word`` with its most surprising partners (``other``), their ``weight``, and its own ``uses`` in pairs."""
+    """Each ``word`` with all its surprising partners (``other``), their ``weight``, and its own ``uses`` in pairs."""
     placed = texts.select("words", F.posexplode("words").alias("place", "word"))
     near = placed.select("word", F.explode(F.slice("words", F.col("place") + 2, NEAR_WORDS)).alias("other"))
     ends = [F.least("word", "other").alias("word"), F.greatest("word", "other").alias("other")]
@@ -78,21 +74,48 @@ def _links(texts: DataFrame) -> DataFrame:
     rows = join_aggregate(join_aggregate(both_ways.where("n > 2"), uses, "word"), uses.toDF("other", "theirs"), "other")
     weight = F.round(surprise(F.col("n"), F.col("uses") * F.col("theirs") / max(2 * total, 1)), 3).cast("decimal(24,3)")
     strong = rows.withColumn("weight", weight).where(F.col("weight") > math.log(max(size / _CHANCE_LINKS, 1)))
-    strongest = top_per_group(strong, ["word"], [F.desc("weight"), "other"], LINKS_PER_WORD)
-    return strongest.select("word", "other", "weight", "uses")
+    return strong.select("word", "other", "weight", "uses")
 
 
 def _communities(links: DataFrame) -> DataFrame:
     """Each ``word`` of a theme with its ``label``, its links' ``weight`` there, and that per use as ``loyalty``."""
-    labels = links.select("word", F.col("word").alias("label")).distinct()
+    labels = _settled_labels(links)
+    large = count_per_key(labels, ["label"], "size").where(F.col("size") >= _MIN_WORDS)
+    loyalty = (F.col("weight") / F.col("uses")).alias("loyalty")
+    return join_aggregate(labels, large, "label").select("word", "label", "weight", loyalty)
+
+
+def _settled_labels(links: DataFrame) -> DataFrame:
+    """Let each ``word`` take the ``label`` with the most ``weight`` among its links, until none changes.
+
+    Links weigh the same both ways, so words that all move at once either settle or come to swing between two
+    states (Poljak and Sura, 1983). From then on linked words take turns. Each move then adds weight inside the
+    labels, or at a tie goes to a larger label, which cannot go on for ever.
+    """
     # A word's link to itself, as strong as its best, keeps two words from swapping their labels for ever.
     loops = links.groupBy("word", F.col("word").alias("other")).agg(F.max("weight"), F.max("uses"))
-    links = materialize(links.union(loops))
-    for _ in range(_SPREADING_STEPS):
+    labels = materialize(loops.select("word", F.col("word").alias("label"), F.col("word").alias("before")))
+    links, take_turns = materialize(links.union(loops)), False
+    while True:
         heard = join_aggregate(links, labels.select(F.col("word").alias("other"), "label"), "other")
         tallies = heard.groupBy("word", "uses", "label").agg(F.sum("weight").alias("weight"))
-        labels = last_per_key(tallies, ["word"], ["weight", "label"])
-    labels = materialize(labels)
-    large = count_per_key(labels, ["label"], "size").where(F.col("size") >= _MIN_WORDS)
-    loyalty = (F.col("weight") / F.col("uses")).alias("loyalty")
-    return join_aggregate(labels, large, "label").select("word", "label", "weight", loyalty)
+        history = labels.select("word", F.col("label").alias("before"), F.col("before").alias("earlier"))
+        chosen = materialize(last_per_key(tallies, ["word"], ["weight", "label"]).join(history, "word"))
+        discard(labels)
+        moved, new = chosen.agg(*(F.count_if(F.col("label") != F.col(name)) for name in ("before", "earlier"))).first()
+        if not moved:
+            return chosen
+        labels, take_turns = chosen, take_turns or not new
+        if take_turns:
+            labels = materialize(_in_turns(chosen, links))
+            discard(chosen)
+
+
+def _in_turns(chosen: DataFrame, links: DataFrame) -> DataFrame:
+    """Of two linked words that both move, hold one back. The order is by hash, so that no long queues form."""
+    moving = chosen.where(F.col("label") != F.col("before")).select("word")
+    rivals = join_aggregate(join_aggregate(links, moving, "word"), moving.toDF("other"), "other")
+    own, theirs = (F.struct(F.xxhash64(end).alias("hash"), F.col(end).alias("word")) for end in ("word", "other"))
+    waiting = rivals.where(own > theirs).select("word", F.lit(True).alias("waits")).distinct()
+    label = F.when(F.col("waits"), F.col("before")).otherwise(F.col("label"))
+    return chosen.join(waiting, "word", "left").select("word", label.alias("label"), "before")

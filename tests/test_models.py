@@ -174,3 +174,27 @@ def test_themes_are_found_with_or_without_hashtags_and_account_for_every_line(sp
     assert [none[:2], small[:2], food[:2], sea[:2]] == [(3, []), (15, []), (1200, []), (1300, ["#sailing", "#boats"])]
     for theme, words in [(small, rare), (food, SUBJECTS["food"]), (sea, SUBJECTS["sea"])]:
         assert len(set(theme[2]) & set(words)) == 5
+
+
+def test_a_word_keeps_all_its_surprising_partners(spark):
+    pairs = [["hub", f"spoke{n}"] for n in range(20)] + [[f"left{n}", f"right{n}"] for n in range(20)]
+    links = themes._links(frame(spark, "words array<string>", [(pair,) for pair in pairs] * 5))
+    assert {row.other for row in links.where("word = 'hub'").collect()} == {f"spoke{n}" for n in range(20)}
+
+
+def theme_labels(spark, links):
+    both_ways = [(*ends, weight, 1.0) for one, other, weight in links for ends in [(one, other), (other, one)]]
+    members = themes._communities(frame(spark, "word string, other string, weight bigint, uses double", both_ways))
+    return [label for _, label in rows_of(members, "word", "label")]
+
+
+def test_a_label_spreads_to_the_end_of_a_long_chain(spark):
+    assert theme_labels(spark, [(f"w{n}", f"w{n + 1}", n + 1) for n in range(9)]) == ["w9"] * 10
+
+
+def test_two_sides_that_would_swap_labels_for_ever_settle(spark):
+    labels = theme_labels(spark, [(one, other, 1) for one in "aceg" for other in "bdfh"])
+    assert len(labels) == 8
+    for place, label in enumerate(labels):
+        heard = [label, *labels[1 - place % 2 :: 2]]
+        assert heard.count(label) == max(map(heard.count, heard))
