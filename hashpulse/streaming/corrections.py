stream_early_reposts: copy an original only to the shards of its reposts

Symptom: The job took 1,387 CPU seconds a GB on 800,000 messages (JVM 1,375, Python 0, GC 10).
Evidence: The stream join took 51 of 70 JVM seconds and stored 2,672,023 rows, because every original went to all four shards although nine in ten are never reposted.
Fix: Store an original once, and pass it to a shard when the first repost gets there; a viral message is still matched in several tasks. This takes two more state stores a partition, so they no longer reserve disk ahead, and the job needs a new checkpoint and output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1655 -> 1140 s, shuffle 1.11 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7018 -> 3152 s, shuffle 6.67 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.41 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1591 -> 1093 s, shuffle 1.11 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.40 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -130,7 +130,12 @@ class _RepostMatches(LiveJob):
     """Joins every version of a repost to every version of its original, whichever is read first."""
 
     state_mode = "append"
-    settings = {**STATE_ON_DISK, "spark.sql.streaming.join.stateFormatVersion": "3"}
+    settings = {
+        **STATE_ON_DISK,
+        "spark.sql.streaming.join.stateFormatVersion": "3",
+        # Every partition has five stores, and each would reserve megabytes of disk before it holds a row.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    }
 
     def __init__(self, spark: SparkSession, output: str, within_seconds: int, shards: int):
         super().__init__(spark, output)
@@ -144,12 +149,14 @@ class _RepostMatches(LiveJob):
         rows = stream.select("msg_id", _version(), "created_at", "repost_of", "author_id")
         originals = rows.where(F.isnull("repost_of")).drop("repost_of", "author_id").dropDuplicates()
         originals = originals.toDF("msg_id", "msg_version", "posted_at")
-        reposts = rows.dropna(subset="repost_of").dropDuplicates()
+        reposts = rows.dropna(subset="repost_of")
         reposts = reposts.toDF("repost_id", "repost_version", "created_at", "msg_id", "author_id")
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self._shards - 1)))
+        reposts = reposts.withColumn("shard", F.pmod(F.hash("repost_id"), self._shards))
+        # Most originals are never reposted, so one is copied to a shard only when a repost of it has got there.
+        copies = originals.join(reposts.select("msg_id", "shard").dropDuplicates(), "msg_id")
         return (
-            reposts.withColumn("shard", F.pmod(F.hash("repost_id"), self._shards))
-            .join(originals.withColumn("shard", every_shard), ["msg_id", "shard"])
+            reposts.dropDuplicates()
+            .join(copies, ["msg_id", "shard"])
             .where((F.col("created_at") - F.col("posted_at")).between(duration(0), duration(self._within)))
             .withColumn("delay", whole_seconds("posted_at", "created_at"))
         )

@@ -110,6 +110,46 @@ def test_the_reposts_of_a_viral_message_are_matched_in_several_tasks(spark, tmp_
     assert len(list((tmp_path / "output" / "matches").glob("commit=2-*/*.parquet"))) > 1
 
 
+def state_operators(spark, folder, rows, **options):
+    """What Spark reports on each stateful step of ``EarlyReposts`` after one batch of the rows."""
+    rows.write.parquet(str(folder / "inbox"))
+    stream = open_stream(spark, "messages", str(folder / "inbox"))
+    queries = EarlyReposts(spark, folder / "output", **options).start(stream, str(folder / "checkpoint"), None)
+    for query in queries:
+        query.awaitTermination()
+    return [operator for query in queries for operator in query.recentProgress[0].stateOperators]
+
+
+def test_an_original_is_copied_only_to_the_shards_of_its_reposts(spark, tmp_path):
+    delivered_twice = [{"msg_id": n, "received_at": at(seconds)} for n in range(200) for seconds in (0, 1)]
+    rows = messages(spark, *delivered_twice, {"msg_id": 200, "repost_of": 0})
+    joins = [step for step in state_operators(spark, tmp_path, rows, shards=16) if "Join" in step.operatorName]
+    assert 200 < sum(join.numRowsUpdated for join in joins) < 210
+
+
+def test_odd_and_repeated_reposts_count_alike_before_and_after_their_original(spark, tmp_path, feed):
+    def row(msg_id, repost_of, written, author_id=None, received=0):
+        times = {"created_at": None if written is None else at(written), "received_at": at(received)}
+        return {"msg_id": msg_id, "repost_of": repost_of, "author_id": author_id, **times}
+
+    before = [row(10, 1, 5, 7), row(10, 1, 5, 7), row(11, 99, 5), row(12, 2, 1, received=9), row(13, 13, 0)]
+    originals = [row(1, None, 0), row(1, None, 0), row(2, None, 0, received=9), row(3, None, None), row(None, None, 0)]
+    after = [row(n, 1, HOUR) for n in range(20, 40)] + [row(10, 1, 5, 7, received=3), row(None, 1, 9, 8)]
+    ignored = [row(14, 1, HOUR + 1), row(15, 1, -1), row(16, 1, None), row(17, 10, 6), row(18, 3, 0)]
+    received_earlier = [row(2, None, -30, received=1), row(12, 1, 2, 7, received=1), row(19, 2, 10)]
+    job, results = EarlyReposts(spark, tmp_path / "output"), []
+    for arrived in (before, [], originals, after + ignored, received_earlier):
+        feed(job, "messages", messages(spark, *arrived))
+        results.append(rows_of(job.result()))
+    assert results == [
+        [],
+        [],
+        [(1, 1, 1, 5), (2, 1, 0, 1)],
+        [(1, 22, 2, 5), (2, 1, 0, 1)],
+        [(1, 23, 2, 2), (2, 1, 0, 40)],
+    ]
+
+
 def test_uses_out_of_order_extend_their_episode_or_are_set_aside(spark, tmp_path, feed):
     job = TagEpisodes(spark, tmp_path / "output", gap_seconds=100, grace_seconds=150)
     for times in ([0, 200], [100, 49], [1000], [210, 850]):
