stream_early_reposts: write state without looking each key up again

Symptom: The job took 949 CPU seconds a GB on 800,000 messages (JVM 930, Python 0, GC 15).
Evidence: Its four largest stateful stages took 42 of 48 JVM seconds, and RocksDB read every key again before each write only to keep a count of its rows.
Fix: Turn that count off for this job's two queries. Their progress reports no longer give numRowsTotal; the state and the results stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1655 -> 1140 s, shuffle 1.11 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.40 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 7018 -> 3152 s, shuffle 6.67 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.41 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1591 -> 1093 s, shuffle 1.11 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.40 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -23,6 +23,9 @@ from hashpulse.session import cached
 from hashpulse.sinks.tables import KeyedTable
 from hashpulse.streaming.job import STATE_ON_DISK, JobGroup, LiveJob
 
+# To report ``numRowsTotal``, the store would look up every key once more before it writes it.
+_UNCOUNTED_STATE = {**STATE_ON_DISK, "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}
+
 
 class OriginalTagTotals(LiveJob):
     """Totals of tracked tags over a stream of lines, in which a line that is delivered again counts once.
@@ -131,7 +134,7 @@ class _RepostMatches(LiveJob):
 
     state_mode = "append"
     settings = {
-        **STATE_ON_DISK,
+        **_UNCOUNTED_STATE,
         "spark.sql.streaming.join.stateFormatVersion": "3",
         # Every partition has five stores, and each would reserve megabytes of disk before it holds a row.
         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
@@ -172,7 +175,7 @@ class _FirstVersions(LiveJob):
     """Stores the ``first`` received version of the few messages whose deliveries contradict each other."""
 
     state_mode = "update"
-    settings = STATE_ON_DISK
+    settings = _UNCOUNTED_STATE
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)

@@ -127,6 +127,12 @@ def test_an_original_is_copied_only_to_the_shards_of_its_reposts(spark, tmp_path
     assert 200 < sum(join.numRowsUpdated for join in joins) < 210
 
 
+def test_a_new_message_is_looked_up_once_before_it_is_remembered(spark, tmp_path):
+    steps = state_operators(spark, tmp_path, messages(spark, *["never reposted"] * 200))
+    for name in ("dedupe", "stateStoreSave"):
+        assert sum(step.customMetrics["rocksdbGetCount"] for step in steps if step.operatorName == name) == 200
+
+
 def test_odd_and_repeated_reposts_count_alike_before_and_after_their_original(spark, tmp_path, feed):
     def row(msg_id, repost_of, written, author_id=None, received=0):
         times = {"created_at": None if written is None else at(written), "received_at": at(received)}
