simhash_near_dedup: keep isolated fingerprints off the grid

Symptom: Shuffle grew as the input to the power 1.16, from 21 MB on 0.10 GB to 138 MB on 0.51 GB.
Evidence: 119 MB of it were the 33 grid copies of every fingerprint (7,783,050 rows). They compress less as partitions are added, from 11 to 15 bytes a row, and most have no partner to meet.
Fix: Before the grid, drop fingerprints that agree with no other in enough blocks of bits to be within the distance. The filter only counts; every link is still found on the grid and verified exactly.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 384 -> 298 s, shuffle 0.21 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 68 -> 76 MB; at 6 GB of input CPU 1630 -> 1218 s, shuffle 2.19 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.43 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 235 -> 168 MB; with hot keys, at 0.6 GB of input CPU 228 -> 294 s, shuffle 0.17 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 71 -> 72 MB.

@@ -4,16 +4,18 @@ A 64-bit fingerprint is cut into segments, and the number of set bits in each ma
 Flipping one bit moves that point by one step, so the Manhattan distance of two points is a lower bound
 of their fingerprints' bit distance. Every fingerprint is sent to the grid cells within half the allowed
 distance. Any two that could be close enough meet in a cell between them, and are compared there exactly.
+Fingerprints that are provably far from all others are filtered out before they are copied to their cells.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -31,6 +33,9 @@ _SHINGLES_AT_ONCE = 1 << 18
 # many, those chance meetings cost more than the twice as many cells of 32 segments, where they all but vanish.
 MANY_FINGERPRINTS = 1 << 28
 
+# The share of fingerprints that may get onto the grid by pure chance, before the filter compares more bits.
+_CHANCE_SHARE = 0.1
+
 # Lower case for A to Z, and a space for tab, line feed, vertical tab, form feed and carriage return.
 _FOLDED = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 
@@ -48,8 +53,10 @@ def near_duplicates(
     ``segments`` changes only the work, never the result. By default it follows the number of rows.
     """
     members = materialize(documents.select(*key_columns(), fingerprint("text", shingle_words).alias("node")))
-    segments = segments or (32 if members.count() > MANY_FINGERPRINTS else 16)
-    links = close_fingerprints(members.select("node").distinct(), max_distance, segments)
+    size = members.count()
+    segments = segments or (32 if size > MANY_FINGERPRINTS else 16)
+    nodes = _without_isolated(members.select("node").distinct(), _block_masks(max_distance, size))
+    links = close_fingerprints(nodes, max_distance, segments)
     grouped = with_component_ids(members, links, "doc_id")
     return grouped.select(*KEY, F.col("node").alias("fingerprint"), "component_id", "kept")
 
@@ -108,6 +115,28 @@ def _bit_counts(document: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.hstack([histogram.reshape(-1, 256).astype(np.float32) @ bits_of_byte for histogram in histograms])
 
 
+def _block_masks(max_distance: int, size: int) -> list[int]:
+    """Bit masks, under one of which any two fingerprints within ``max_distance`` bits are equal.
+
+    So many flipped bits spoil at most as many blocks, and there is a mask for each choice of the other blocks.
+    More blocks make more and wider masks, under which fewer of ``size`` fingerprints are equal by chance.
+    """
+    for intact in (2, 3, 4):
+        count = max(max_distance, 0) + intact
+        blocks = [(1 << 64 * (block + 1) // count) - (1 << 64 * block // count) for block in range(count)]
+        masks = [sum(chosen) for chosen in combinations(blocks, intact)]
+        if sum(size / 2 ** mask.bit_count() for mask in masks) <= _CHANCE_SHARE:
+            break
+    return np.array(masks, np.uint64).astype(np.int64).tolist()
+
+
+def _without_isolated(nodes: DataFrame, masks: list[int]) -> DataFrame:
+    """Leave out the fingerprints that are alone under each of the ``masks``. This counts, and forms no pairs."""
+    masked = F.explode(F.array(*(F.col("node").bitwiseAND(mask) for mask in masks)))
+    alike = F.count("*").over(Window.partitionBy("masked"))
+    return nodes.withColumn("masked", masked).withColumn("alike", alike).where("alike > 1").select("node").distinct()
+
+
 def close_fingerprints(nodes: DataFrame, max_distance: int = 2, segments: int = 16) -> DataFrame:
     """Links (``node``, ``root``) that connect all fingerprints within ``max_distance`` bits of each other.
 

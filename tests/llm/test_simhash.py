@@ -1,6 +1,7 @@
 """Fingerprints and groups, against plain Python and all pairs."""
 
 import random
+from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -48,6 +49,46 @@ def test_the_grid_misses_no_close_pair_across_batch_borders(spark, max_distance,
     assert {node: found.get(node, node) for node in signed} == groups
 
 
+def test_only_fingerprints_that_may_have_a_partner_are_sent_to_the_grid(spark, monkeypatch):
+    search, searched = simhash.close_fingerprints, []
+
+    def noting_search(nodes, *options):
+        searched.extend(row.node % 2**64 for row in nodes.collect())
+        return search(nodes, *options)
+
+    monkeypatch.setattr(simhash, "close_fingerprints", noting_search)
+    original = prose(random.Random(9), 600)
+    near_copies = [f"{original} ending {n}" for n in range(10)]
+    unrelated = [f"text number {n}" for n in range(200)] * 2
+    simhash.near_duplicates(documents(spark, near_copies + unrelated))
+    assert sorted(searched) == sorted(set(map(plain_fingerprint, near_copies)))
+
+
+@pytest.mark.parametrize("size", [0, 10**9, 10**12])
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
+def test_the_filter_keeps_a_close_pair_whichever_bits_differ(spark, max_distance, size):
+    make, prints = random.Random(10), []
+    for bits in combinations(range(64), max_distance):
+        one = make.getrandbits(64)
+        prints += [one, one ^ sum(1 << bit for bit in bits)]
+    signed = [value - (value >> 63 << 64) for value in prints]
+    kept = simhash._without_isolated(frame(spark, "node bigint", zip(signed)), simhash._block_masks(max_distance, size))
+    assert sorted(kept.toArrow()["node"].to_pylist()) == sorted(set(signed))
+
+
+def test_null_empty_and_repeated_rows_each_get_their_group(spark):
+    rows = [(4, None), (3, ""), (None, " "), (7, "twice"), (7, "twice"), (None, "twice"), (7, "alone"), (None, "no id")]
+    groups = simhash.near_duplicates(frame(spark, DOCUMENTS, rows))
+    assert rows_of(groups, "doc_id", "component_id", "kept") == [
+        (None, None, True),
+        (None, 3, False),
+        (None, 7, False),
+        (3, 3, True),
+        (4, 3, False),
+        *[(7, 7, True)] * 3,
+    ]
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(n, "the same words again") for n in range(5, 500)]
     rows += [(1, "twice"), (1, "twice"), (None, "twice"), (None, "alone"), (6, "another text under a used id")]
